@@ -1,0 +1,72 @@
+"""The few file operations that the DataFrame API lacks, on whichever file system a path names."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._to_path(self._path, name)
+
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder exists at this relative path."""
+        return self._system.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The names of the folder's direct children, sorted; none if it does not exist."""
+        if not self._system.exists(self._path):
+            return []
+        return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see either complete or not at all."""
+        draft = f"{name}.draft"
+        stream = self._system.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Move a file from one relative path to another."""
+        if not self._system.rename(self._child(old), self._child(new)):
+            raise OSError(f"could not rename {old} to {new} in {self._path.toString()}")
+
+    def create_temporary(self) -> TemporaryFolder:
+        """Create this folder, which must be new, to last no longer than the application."""
+        if self._system.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+        return TemporaryFolder(self._system, self._path)
+
+
+class TemporaryFolder:
+    """A folder that this run has just created: the only kind that the library ever removes."""
+
+    def __init__(self, system, path) -> None:
+        self._system = system
+        self._path = path
+        self.path: str = path.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,0 +1,90 @@
+"""Intermediate results, written to the cluster's shared folder so that they survive the loss of any executor.
+
+A written table also has a true size on disk, which is what Spark checks before it broadcasts a side of a join.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ledgermart.sources.files import Folder, TemporaryFolder
+
+SMALL_INPUT_SETTING = "spark.ledgermart.smallInputBytes"
+_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermart-"))
+    return context.getCheckpointDir()
+
+
+def _create_folder(spark: SparkSession, root: str) -> TemporaryFolder:
+    return Folder(spark, f"{root}/ledgermart-{uuid4().hex}").create_temporary()
+
+
+_session_folder = cache(_create_folder)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. It lasts as long as the enclosing scope, or else the application."""
+    return f"{_scope.get() or _session_folder(spark, shared_root(spark)).path}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results written inside the block when it ends, so that long jobs do not pile them up."""
+    folder = _create_folder(spark, shared_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and return a scan of the written result, in their own session or in ``into``."""
+    spark = into or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, taking the row count (as ``rows``) and further aggregates in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, F.count("*").alias("rows"), *named)), observation.get
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that the rows are computed from is so small that one task could take all of it.
+
+    This runs no job: it adds up the sizes of the sources, and a source of unknown size counts as huge.
+    """
+    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < limit
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare rows for several readers: materialize them, unless computing them again is cheaper than a write."""
+    return rows if is_small(rows) else materialize(rows)
