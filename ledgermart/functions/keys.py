@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS_IN_A_LONG = 18
+# As many final digits as are sure to fit in 64 bits.
+_TRAILING_NUMBER = r"\d{1,18}\z"
 
 
 def hash_key(*parts: Column) -> Column:
@@ -22,7 +23,6 @@ def serial_key(identifier: Column) -> Column:
     Plain 64-bit hashes start to collide at a few billion values. Here only the id's stem and length are hashed, and its
     trailing number is mixed in reversibly, so two ids of one series never share a key. Other ids get a plain hash.
     """
-    length = F.length(identifier)
-    digits = F.least(length - F.length(F.rtrim(identifier, F.lit("0123456789"))), F.lit(_DIGITS_IN_A_LONG))
-    number = F.when(digits > 0, F.right(identifier, digits).cast("long")).otherwise(0)
-    return F.xxhash64(F.left(identifier, length - digits), length).bitwiseXOR(number)
+    digits = F.regexp_extract(identifier, _TRAILING_NUMBER, 0)
+    stem = F.left(identifier, F.length(identifier) - F.length(digits))
+    return F.xxhash64(stem, F.length(digits)).bitwiseXOR(F.concat(F.lit("0"), digits).cast("long"))

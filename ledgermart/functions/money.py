@@ -11,18 +11,16 @@ MONEY = "decimal(38,9)"
 def multiply(amount: Column, rate: Column) -> Column:
     """``amount * rate``, rounded half away from zero to nine decimals; null if the type cannot hold it.
 
-    A direct product needs 18 decimals and so has room for only 20 whole digits. Here the factors are split into whole
-    and fractional parts, and only the product of the two fractions is rounded.
+    The direct product has 18 decimals and so room for only 20 whole digits. Beyond that, the amount's whole part and its
+    fraction are multiplied separately, of which only the second needs rounding.
     """
-    whole_amount, amount_fraction = _split(amount)
-    whole_rate, rate_fraction = _split(rate)
-    exact = F.try_add(F.try_multiply(whole_amount, rate), amount_fraction * whole_rate)
-    return F.try_add(exact, F.round(amount_fraction * rate_fraction, 9)).cast(MONEY)
 
+    def rounded_product(factor: Column) -> Column:
+        return F.try_multiply(factor, rate).cast(MONEY)
 
-def _split(value: Column) -> tuple[Column, Column]:
-    fraction = value % 1
-    return (value - fraction).cast("decimal(29,0)"), fraction
+    fraction = amount % 1
+    in_parts = F.try_add(rounded_product((amount - fraction).cast("decimal(29,0)")), rounded_product(fraction))
+    return F.coalesce(rounded_product(amount), in_parts)
 
 
 def total(amount: Column | str) -> Column:

@@ -35,7 +35,7 @@ def parse_dotted_date(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """An instant written as a date, ``T`` or a space, a time with up to six decimals and an optional offset."""
     # The session is in UTC, so a trailing Z says nothing; without it the cast skips a zone lookup per row.
-    return F.when(_has_shape(text, _TIME), F.rtrim(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(_has_shape(text, _TIME), F.replace(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_number(text: Column) -> Column:

@@ -39,14 +39,15 @@ def json_type(document: Column, path: str = "$") -> Column:
 def json_text(document: Column, path: str) -> Column:
     """A string's content, or a number or boolean as text; null for anything else."""
     text = F.try_variant_get(document, path, "string")
-    # Spark renders objects and arrays as text too. Looking a type up is slow, so only look-alikes are checked.
+    # Spark renders objects and arrays as text too, so text that looks like one must prove to be a string.
     looks_nested = text.startswith("{") | text.startswith("[")
-    return F.when(~looks_nested | _has_type(document, path, "STRING"), text)
+    return F.when(~looks_nested | json_string(document, path).isNotNull(), text)
 
 
 def json_string(document: Column, path: str) -> Column:
     """A string's content; null for anything else, including numbers."""
-    return F.when(_has_type(document, path, "STRING"), F.try_variant_get(document, path, "string"))
+    # Of all JSON values only a string can be read as bytes, which is much faster than asking for its type.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def json_number(document: Column, path: str) -> Column:
@@ -78,7 +79,9 @@ def json_members(document: Column, path: str) -> Column:
 
 def json_source(document: Column, path: str) -> Column:
     """The whole value written as JSON text; null if the path is absent."""
-    return F.to_json(json_value(document, path))
+    # Reading a value as text is the cheaper way to write it, but leaves a string unquoted and loses a JSON null.
+    unless_string = F.when(json_string(document, path).isNull(), F.try_variant_get(document, path, "string"))
+    return F.coalesce(unless_string, F.to_json(json_value(document, path)))
 
 
 def _has_type(document: Column, path: str, variant_type: str) -> Column:

@@ -10,11 +10,11 @@ from ledgermart.mart.dimensions import MERCHANT_IDENTITY, TYPE_IDENTITY
 from ledgermart.mart.ledger import has_merchant, with_category, with_customer_version
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import surrogate_key
-from ledgermart.operators.matching import lookup
+from ledgermart.operators.matching import complete, lookup
+from ledgermart.sources.scratch import materialize
 
 # Stored facts are partitioned by this column, so that a query on some months reads only those.
 FACT_PARTITION = "transaction_month"
-LOADED = "loaded"
 
 
 def transaction_facts(
@@ -49,25 +49,24 @@ def transaction_facts(
     )
 
 
-def with_load_outcome(
+def left_out_transactions(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, rules: BusinessRules = STANDARD
 ) -> DataFrame:
-    """Add ``outcome``: ``loaded`` if the staged transaction becomes a fact, or else the first reason why it does not.
+    """The staged transactions that do not become facts, with the first reason that applies as ``outcome``.
 
     A customer's versions have no gaps and no end, so the time of the first is all there is to check.
     """
-    first_loads = customers.groupBy("customer_id").agg(F.min("valid_from").alias("_first_load"))
-    owners = lookup(accounts, first_loads, ["customer_id"]).select("account_id", "account_key", "_first_load")
-    at, first_load = F.col("transaction_timestamp"), F.col("_first_load")
+    first_loads = customers.groupBy("customer_id").agg(F.min("valid_from").alias("first_load"))
+    owners = lookup(accounts, first_loads, ["customer_id"]).select("account_id", F.lit(True).alias("known"), "first_load")
+    at, first_load = F.col("transaction_timestamp"), F.col("first_load")
     outcome = (
-        F.when(F.lit(rules.keep_unresolved), LOADED)
-        .when(F.col("account_key").isNull(), "unknown_account")
+        F.when(F.col("known").isNull(), "unknown_account")
         .when(first_load.isNull(), "unknown_customer")
         .when(at.isNull(), "no_time")
         .when((at < first_load) & F.lit(not rules.backdate_first_version), "before_first_version")
-        .otherwise(LOADED)
     )
-    return lookup(transactions, owners, ["account_id"]).select(*transactions.columns, outcome.alias("outcome"))
+    judged = lookup(transactions, materialize(owners), ["account_id"]).withColumn("outcome", outcome)
+    return complete(judged, "outcome").where(F.lit(not rules.keep_unresolved)).select(*transactions.columns, "outcome")
 
 
 def enrich_transactions(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.sources.sizes import shuffle_partitions
 
 # Unless told otherwise, models learn from what happened before this day and are judged on what came after.
 CUT_OFF = date(2024, 8, 1)
@@ -52,9 +53,8 @@ def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name
     if not measured["rows"]:
         return rows.withColumn(name, F.lit(0))
     vectors = rows.withColumn("_vector", array_to_vector(profile))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     learner = KMeans(featuresCol="_vector", predictionCol=name, k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS)
-    model = learner.fit(vectors.repartition(partitions, row_id).sortWithinPartitions(row_id))
+    model = learner.fit(vectors.repartition(shuffle_partitions(rows), row_id).sortWithinPartitions(row_id))
     return materialize(model.transform(vectors).drop("_vector"))
 
 

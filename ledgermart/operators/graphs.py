@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import lookup
 from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.sources.sizes import shuffle_partitions
 
 _LEVELS_BETWEEN_MERGES = 16
+_EDGES_PER_PART = 100_000
 
 
 def links_by_shared_key(holdings: DataFrame, node: str, keys: Sequence[str], max_holders: int | None = None) -> DataFrame:
@@ -100,15 +102,30 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             F.sum("weight").alias("out_weight"),
         )
     )
-    weighted = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    shares = materialize(weighted.select("node", "target", (F.col("weight") / F.col("out_weight")).alias("share")))
-
     node_count = max(counted["rows"], 1)
-    received, score = nodes.select("node").limit(0), F.lit(1 / node_count)
-    for _ in range(iterations):
-        flows = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-        received, measured = materialize_measured(
-            flows.agg((damping * F.sum(score * F.col("share"))).alias("inflow")), passed_on=F.sum("inflow")
-        )
-        score = F.zeroifnull("inflow") + (1 - (measured["passed_on"] or 0)) / node_count
+    shares = _partitioned_shares(edges, nodes).persist()
+    try:
+        received, score = shares.select("node", "parts").limit(0), F.lit(1 / node_count)
+        for _ in range(iterations):
+            copies = received.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+            flows = shares.join(copies, ["node", "part"], "left").groupBy(F.col("target").alias("node"), "parts")
+            received, measured = materialize_measured(
+                flows.agg((damping * F.sum(score * F.col("share"))).alias("inflow")), passed_on=F.sum("inflow")
+            )
+            score = F.zeroifnull("inflow") + (1 - (measured["passed_on"] or 0)) / node_count
+    finally:
+        shares.unpersist()
     return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_degree", "out_degree")
+
+
+def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its source ``node``, partitioned once so that the iterations shuffle only scores.
+
+    A hub's edges are dealt into several parts, and its score is copied to each. ``parts`` is the target's number of them.
+    """
+    parts = (F.floor(F.col("out_degree") / _EDGES_PER_PART) + 1).alias("parts")
+    leaving = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    share, part = F.col("weight") / F.col("out_weight"), F.pmod(F.xxhash64("target"), parts)
+    shares = leaving.select("node", part.alias("part"), "target", share.alias("share"))
+    shares = materialize(shares.join(nodes.select(F.col("node").alias("target"), parts), "target"))
+    return shares.repartition(shuffle_partitions(edges), "node", "part").sortWithinPartitions("node", "part")

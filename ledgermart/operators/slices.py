@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.columns import with_computed_once
 from ledgermart.operators.matching import join_null_safe
-from ledgermart.sources.scratch import is_small, materialize_measured
+from ledgermart.sources.scratch import materialize_measured
+from ledgermart.sources.sizes import is_small, shuffle_partitions
 
 IS_HOT, SLICE = "_is_hot", "_slice"
 
@@ -28,9 +29,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     if is_small(rows):
         return rows
     rows, measured = materialize_measured(rows)
-    settings = rows.sparkSession.conf
-    most_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))), measured["rows"] // most_slices)
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    slice_rows = max(min_slice_rows, measured["rows"] // most_slices)
     if measured["rows"] <= slice_rows:
         return rows
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import floor_div
+from ledgermart.operators.columns import with_computed_once
 from ledgermart.operators.matching import lookup
 from ledgermart.operators.timeline import Timeline
 from ledgermart.sources.scratch import materialize, materialize_measured
@@ -34,18 +35,19 @@ def point_in_time_join(
     time cells with a few dozen versions each, and the cell becomes part of the join key. That also spreads the key's
     facts over many tasks. Short histories, the usual case, have no grid and are not copied.
     """
-    start, end = F.col(valid_from), F.col(valid_to)
-    in_force = at.isNotNull() & (start.isNull() | (start <= at)) & (end.isNull() | (at < end))
+    facts = with_computed_once(facts, "_at", at)
+    start, moment, end = F.col(valid_from), F.col("_at"), F.col(valid_to)
+    in_force = (F.coalesce(start, moment) <= moment) & (end.isNull() | (moment < end))
     versions = materialize(versions)
     grids, long_histories = materialize_measured(_grids(versions, keys, start))
     if not long_histories["rows"]:
-        return lookup(facts, versions, keys, how, in_force)
+        return lookup(facts, versions, keys, how, in_force).drop("_at")
 
     zero = F.lit(0).cast("long")
     covered = F.sequence(F.coalesce(_cell(start), zero), F.coalesce(_cell(end), "_grid.last_cell", zero))
     versions = lookup(versions, grids, keys).withColumn("_cell", F.explode(covered)).drop("_grid")
-    facts = lookup(facts, grids, keys).withColumn("_cell", F.coalesce(_cell(at), zero)).drop("_grid")
-    return lookup(facts, materialize(versions), [*keys, "_cell"], how, in_force).drop("_cell")
+    facts = lookup(facts, grids, keys).withColumn("_cell", F.coalesce(_cell(moment), zero)).drop("_grid")
+    return lookup(facts, materialize(versions), [*keys, "_cell"], how, in_force).drop("_at", "_cell")
 
 
 def _grids(versions: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_of
-from ledgermart.mart.facts import FACT_PARTITION, LOADED, with_load_outcome
+from ledgermart.mart.facts import FACT_PARTITION, left_out_transactions
 from ledgermart.mart.ledger import daily_rates, with_category
-from ledgermart.operators.columns import with_surrogate_key
+from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.matching import lookup, matching, not_matching
 from ledgermart.session import run_together
 from ledgermart.sources.raw import Batch, RawLayer
 from ledgermart.sources.schemas import CUSTOMERS
 from ledgermart.sources.scratch import materialize, scratch_scope
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import insert_missing, revise, stored_or_empty, upsert
+from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert, with_removals
 from ledgermart.staging.transforms import stage_accounts
 from ledgermart.warehouse import Warehouse
 
@@ -30,7 +30,8 @@ MART_FEEDS = ("raw_customers", "raw_accounts", "raw_transactions", "raw_fx_rates
 
 def upsert_accounts(warehouse: Warehouse, raw_accounts: DataFrame, batch_id: str | None = None) -> None:
     """Apply account images to the staged accounts. A known account is replaced, whole, only by a later load."""
-    upsert(warehouse.table("stg_accounts"), stage_accounts(raw_accounts), ["_ingested_at"], batch_id)
+    with scratch_scope(warehouse.spark):
+        upsert(warehouse.table("stg_accounts"), stage_accounts(raw_accounts), ["_ingested_at"], batch_id)
 
 
 def merge_customers(warehouse: Warehouse, raw_customers: DataFrame, batch_id: str) -> None:
@@ -48,8 +49,8 @@ def merge_customers(warehouse: Warehouse, raw_customers: DataFrame, batch_id: st
         raise FileNotFoundError(f"history cannot be repaired: {warehouse.target} has no raw customer log")
     raw_layer.append(CUSTOMERS, raw_customers, batch_id)
 
-    log = matching(raw_layer.table(CUSTOMERS).read(), raw_customers, ["id"])
     with scratch_scope(warehouse.spark):
+        log = matching(raw_layer.table(CUSTOMERS).read(), raw_customers, ["id"])
         versions = warehouse.using(raw_customers=log).derive("dim_customer")
         named = raw_customers.select(F.col("id").alias("customer_id"))
         revise(dimension, matching(stored_or_empty(dimension, versions), named, ["customer_id"]), versions, batch_id)
@@ -61,7 +62,7 @@ def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
         return
     arrived = warehouse.using(**{name: batch[name] for name in MART_FEEDS})
     dimension_updates = [
-        partial(_update_ledger_dimensions, arrived, batch_id),
+        partial(_update_types_and_merchants, arrived, batch_id),
         partial(merge_customers, warehouse, batch["raw_customers"], batch_id),
         partial(_update_accounts, warehouse, batch["raw_accounts"], batch_id),
         partial(_append_staged, arrived, "stg_currency_rates", batch_id),
@@ -70,99 +71,109 @@ def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
         dimension_updates.append(partial(warehouse.refresh, "dim_datetime"))
     with scratch_scope(warehouse.spark):
         run_together(warehouse.spark, dimension_updates)
-        _update_facts(warehouse, materialize(_affected_transactions(warehouse, batch, batch_id)), batch_id)
+        _update_facts(warehouse, _affected_earlier_transactions(warehouse, batch_id), batch_id)
 
 
 def unresolved(warehouse: Warehouse) -> StoredTable:
-    """The transactions that are not facts yet, with the reason. They are tried again when their account or owner changes."""
+    """The transactions that are not facts yet, and why. Each is tried again when its account or customer changes."""
     return warehouse.store("quarantine", "unresolved_transactions", ["transaction_id"])
 
 
+def narrowed_to(warehouse: Warehouse, transactions: DataFrame) -> Warehouse:
+    """The warehouse with only these staged transactions, their accounts and the versions of those accounts' owners.
+
+    Each dimension is scanned once, and everything after that takes work in proportion to the transactions.
+    """
+    accounts = materialize(matching(warehouse["dim_account"], transactions, ["account_id"]))
+    customers = materialize(matching(warehouse["dim_customer"], accounts, ["customer_id"]))
+    return warehouse.using(stg_transactions=transactions, dim_account=accounts, dim_customer=customers)
+
+
 def _append_staged(arrived: Warehouse, name: str, batch_id: str) -> DataFrame:
     table = arrived.table(name)
     table.append(arrived.derive(name), batch_id)
     return table.written_by(batch_id)
 
 
-def _merge_differences(table: StoredTable, rows: DataFrame, batch_id: str) -> None:
-    stored = matching(stored_or_empty(table, rows), rows, table.keys)
-    table.merge(not_matching(rows, stored, rows.columns), batch_id=batch_id)
-
-
 def _update_accounts(warehouse: Warehouse, raw_accounts: DataFrame, batch_id: str) -> None:
     upsert_accounts(warehouse, raw_accounts, batch_id)
     upserted = warehouse.using(stg_accounts=warehouse.table("stg_accounts").written_by(batch_id))
-    _merge_differences(warehouse.table("dim_account"), upserted.derive("dim_account"), batch_id)
+    put_changed(warehouse.table("dim_account"), upserted.derive("dim_account"), batch_id)
 
 
-def _update_ledger_dimensions(arrived: Warehouse, batch_id: str) -> None:
+def _update_types_and_merchants(arrived: Warehouse, batch_id: str) -> None:
     """Stage the batch's transactions and codes, then add new types and merchants and reword old merchants."""
     appends = [partial(_append_staged, arrived, name, batch_id) for name in ("stg_transactions", "stg_mcc_directory")]
     transactions, codes = run_together(arrived.spark, appends)
     seen = arrived.using(stg_transactions=transactions)
 
-    def update_types() -> None:
-        insert_missing(seen.table("dim_transaction_type"), seen.derive("dim_transaction_type"), batch_id)
-
-    def update_merchants() -> None:
-        table, merchants = seen.table("dim_merchant"), seen.derive("dim_merchant")
-        recoded = matching(stored_or_empty(table, merchants), codes, ["mcc"]).drop("category")
-        reworded = with_category(recoded, seen["mcc_categories"], seen.rules)
-        _merge_differences(table, materialize(merchants.unionByName(reworded).distinct()), batch_id)
-
-    run_together(arrived.spark, [update_types, update_merchants])
+    merchants = seen.derive("dim_merchant")
+    recoded = matching(stored_or_empty(seen.table("dim_merchant"), merchants), codes, ["mcc"])
+    reworded = with_category(recoded.drop("category"), seen["mcc_categories"], seen.rules)
+    updates = [
+        partial(put_changed, seen.table("dim_transaction_type"), seen.derive("dim_transaction_type"), batch_id),
+        partial(put_changed, seen.table("dim_merchant"), merchants.unionByName(reworded).distinct(), batch_id),
+    ]
+    run_together(arrived.spark, updates)
 
 
-def _affected_transactions(warehouse: Warehouse, batch: Batch, batch_id: str) -> DataFrame:
-    """The batch's own transactions, and the earlier ones whose account, customer version or rate it has changed.
+def _affected_earlier_transactions(warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """The transactions of earlier batches whose account, customer version or rate this batch has changed.
 
     The earlier ledger is scanned once, and is not shuffled as long as the changes are small enough to broadcast.
     """
-    ledger = warehouse.table("stg_transactions")
-    accounts = materialize(_affected_accounts(warehouse, batch["raw_customers"], batch_id))
     earlier_rates = daily_rates(warehouse.table("stg_currency_rates").read(except_batch=batch_id))
-    rates = not_matching(warehouse["daily_rates"], earlier_rates, earlier_rates.columns)
-    earlier = ledger.read(except_batch=batch_id)
-    at = F.col("transaction_timestamp")
+    changes = [
+        not_matching(warehouse["daily_rates"], earlier_rates, earlier_rates.columns),
+        _affected_accounts(warehouse, batch_id),
+    ]
+    rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
+
+    earlier, at = warehouse.table("stg_transactions").read(except_batch=batch_id), F.col("transaction_timestamp")
     marked = lookup(earlier.withColumn("rate_date", F.to_date(at)), rates, ["currency_code", "rate_date"])
     marked = lookup(marked, accounts, ["account_id"])
-    affected = marked.where(F.col("rate_to_uah").isNotNull() | F.col("throughout") | (at >= F.col("since")))
-    new = ledger.written_by(batch_id).withColumn("is_new", F.lit(True))
-    return affected.select(*earlier.columns, F.lit(False).alias("is_new")).unionByName(new)
+    is_affected = F.col("rate_to_uah").isNotNull() | F.col("throughout") | (at >= F.col("since"))
+    return materialize(marked.where(is_affected).select(earlier.columns))
 
 
-def _affected_accounts(warehouse: Warehouse, raw_customers: DataFrame, batch_id: str) -> DataFrame:
+def _affected_accounts(warehouse: Warehouse, batch_id: str) -> DataFrame:
     """Accounts whose facts may change: ``throughout`` their history, or ``since`` a change to their owner's versions.
 
-    An image leaves its customer's versions before its own load time as they were.
+    A customer image leaves the versions before its own load time as they were. A new first version, though, changes why
+    the customer's still earlier transactions are unresolved.
     """
-    loads = raw_customers.groupBy(F.col("id").alias("customer_id")).agg(F.min("_ingested_at").alias("since"))
+    images = RawLayer(warehouse.spark, warehouse.target).table(CUSTOMERS).written_by(batch_id)
+    loads = images.groupBy(F.col("id").alias("customer_id")).agg(F.min("_ingested_at").alias("since"))
     revised = matching(loads, warehouse.table("dim_customer").written_by(batch_id), ["customer_id"])
-    versions = matching(warehouse["dim_customer"], loads, ["customer_id"])
-    first_loads = versions.groupBy("customer_id").agg(F.min("valid_from").alias("first_load"))
-    # A new first version also changes why the customer's still earlier transactions are unresolved.
-    owners = revised.join(first_loads, "customer_id").withColumn("throughout", F.col("since") <= F.col("first_load"))
-    by_owner = lookup(warehouse["dim_account"], owners, ["customer_id"], "inner")
+    versions = lookup(warehouse["dim_customer"], revised, ["customer_id"], "inner")
+    owners = versions.groupBy("customer_id", "since").agg((F.col("since") <= F.min("valid_from")).alias("throughout"))
+
+    through_owner = lookup(warehouse["dim_account"], owners, ["customer_id"], "inner")
     changed = warehouse.table("dim_account").written_by(batch_id).withColumn("throughout", F.lit(True))
     return (
-        by_owner.unionByName(changed, allowMissingColumns=True)
+        through_owner.unionByName(changed, allowMissingColumns=True)
         .groupBy("account_id")
         .agg(F.max("throughout").alias("throughout"), F.min("since").alias("since"))
     )
 
 
-def _update_facts(warehouse: Warehouse, transactions: DataFrame, batch_id: str) -> None:
-    judged = with_load_outcome(transactions, warehouse["dim_account"], warehouse["dim_customer"], warehouse.rules)
-    left_out = materialize(judged.where(F.col("outcome") != LOADED))
-
-    def merge_facts() -> None:
-        facts = warehouse.using(stg_transactions=transactions).derive("fact_transactions")
-        lost = with_surrogate_key(left_out.where(~F.col("is_new")), "transaction_key", ["transaction_id"])
-        lost = lost.withColumn(FACT_PARTITION, month_of("transaction_timestamp"))
-        warehouse.table("fact_transactions").merge(facts, lost, batch_id)
+def _update_facts(warehouse: Warehouse, earlier: DataFrame, batch_id: str) -> None:
+    new = warehouse.table("stg_transactions").written_by(batch_id)
+    transactions = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+    batch = narrowed_to(warehouse, transactions)
 
-    def merge_unresolved() -> None:
-        table, waiting = unresolved(warehouse), left_out.drop("is_new")
-        revise(table, matching(stored_or_empty(table, waiting), transactions, table.keys), waiting, batch_id)
+    def find_left_out() -> DataFrame:
+        return materialize(left_out_transactions(transactions, batch["dim_account"], batch["dim_customer"], batch.rules))
 
-    run_together(warehouse.spark, [merge_facts, merge_unresolved])
+    facts, left_out = run_together(batch.spark, [partial(batch.derive, "fact_transactions"), find_left_out])
+    lost = left_out.where(~F.col("is_new")).select(
+        surrogate_key(["transaction_id"]).alias("transaction_key"),
+        month_of("transaction_timestamp").alias(FACT_PARTITION),
+    )
+    waiting = left_out.drop("is_new")
+    was_waiting = matching(stored_or_empty(unresolved(batch), waiting), earlier, ["transaction_id"])
+    writes = [
+        partial(batch.table("fact_transactions").merge, with_removals(facts, lost), batch_id),
+        partial(revise, unresolved(batch), was_waiting, waiting, batch_id),
+    ]
+    run_together(batch.spark, writes)

@@ -39,7 +39,8 @@ def rebuild(warehouse: Warehouse, run_id: str | None = None, staging_only: bool
     ``staging_only`` pauses the run before the mart. ``strict`` holds back every daily load that has a malformed value,
     instead of staging that value as null.
     """
-    run_id = run_id or f"rebuild-{warehouse.table(FACTS).version() + 1}"
+    last_facts = warehouse.table(FACTS).last_write()
+    run_id = run_id or f"rebuild-after-{last_facts.number if last_facts else 0}"
     warehouse.check_raw_schemas()
     if strict:
         gate_loads(warehouse, run_id)

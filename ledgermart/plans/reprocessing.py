@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import multiply
 from ledgermart.mart.ledger import with_amount_uah, with_class
 from ledgermart.mart.rules import STANDARD, BusinessRules
-from ledgermart.operators.matching import complete, lookup
+from ledgermart.operators.matching import complete, lookup, not_matching
 from ledgermart.operators.ranking import first_per_key
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import insert_missing
+from ledgermart.sources.upserts import stored_or_empty
 from ledgermart.warehouse import Warehouse
 
 # A refund from a subscription service counts as a refund, and money that leaves is always a debit.
@@ -42,7 +42,8 @@ def book_first_conversions(warehouse: Warehouse) -> None:
     converted = complete(with_amount_uah(foreign, first_rates, warehouse.rules), "amount", "rate_to_uah")
     rate_date = F.col("transaction_date").alias("rate_date")
     booked = converted.select("transaction_id", "amount", "currency_code", rate_date, "rate_to_uah", "amount_uah")
-    insert_missing(converted_amounts(warehouse), booked)
+    books = converted_amounts(warehouse)
+    books.merge(not_matching(booked, stored_or_empty(books, booked), books.keys))
 
 
 def restate_amounts(warehouse: Warehouse) -> DataFrame:
@@ -52,7 +53,7 @@ def restate_amounts(warehouse: Warehouse) -> DataFrame:
     """
     books, journal = converted_amounts(warehouse), rate_adjustments(warehouse)
     if journal.exists():
-        _post(journal, books, journal.last_batch_id())
+        _post_latest(journal, books)
     latest = warehouse["daily_rates"].withColumnRenamed("rate_to_uah", "new_rate")
     corrected = lookup(
         books.read(), latest, ["currency_code", "rate_date"], "inner", F.col("rate_to_uah") != F.col("new_rate")
@@ -68,13 +69,14 @@ def restate_amounts(warehouse: Warehouse) -> DataFrame:
         multiply(F.col("amount"), F.col("new_rate")).alias("new_amount_uah"),
     )
     journal.append(adjustments.withColumn("adjustment_uah", F.col("new_amount_uah") - F.col("old_amount_uah")))
-    return _post(journal, books, journal.last_batch_id()).drop("amount")
+    return _post_latest(journal, books).drop("amount")
 
 
-def _post(journal: StoredTable, books: StoredTable, batch_id: str) -> DataFrame:
+def _post_latest(journal: StoredTable, books: StoredTable) -> DataFrame:
+    batch_id = journal.last_write().batch_id
     entries = journal.written_by(batch_id)
     restated = entries.withColumnsRenamed({"new_rate": "rate_to_uah", "new_amount_uah": "amount_uah"})
-    books.merge(restated.drop("old_rate", "old_amount_uah", "adjustment_uah"), batch_id=batch_id)
+    books.merge(restated.drop("old_rate", "old_amount_uah", "adjustment_uah"), batch_id)
     return entries
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.functions.money import or_zero, total
-from ledgermart.mart.facts import LOADED, with_load_outcome
+from ledgermart.functions.money import negate, or_zero, total
+from ledgermart.mart.facts import left_out_transactions
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.operators.timeline import Timeline
@@ -16,12 +16,24 @@ from ledgermart.warehouse import Warehouse
 
 
 def ledger_fact_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count and total the ledger's rows by whether they become facts or why not, and store those that do not."""
+    """Count and total the ledger's rows by whether they become facts or why not, and store those that do not.
+
+    What is loaded is the whole ledger less what is left out, so the ledger is joined only once.
+    """
     warehouse = Warehouse.for_writing(spark, source, target)
-    judged = with_load_outcome(warehouse["stg_transactions"], warehouse["dim_account"], warehouse["dim_customer"])
-    warehouse.store("quarantine", "left_out_transactions").replace(judged.where(F.col("outcome") != LOADED))
-    return judged.groupBy("outcome", "currency_code").agg(
-        F.count("*").alias("transaction_count"), total("amount").alias("total_amount")
+    ledger, table = warehouse["stg_transactions"], warehouse.store("quarantine", "left_out_transactions")
+    table.replace(left_out_transactions(ledger, warehouse["dim_account"], warehouse["dim_customer"]))
+
+    left_out, loaded, amount = table.read(), F.lit("loaded"), F.col("amount")
+    entries = (
+        left_out.select("outcome", "currency_code", F.lit(1).alias("rows"), amount)
+        .union(ledger.select(loaded, "currency_code", F.lit(1), amount))
+        .union(left_out.select(loaded, "currency_code", F.lit(-1), negate(amount)))
+    )
+    return (
+        entries.groupBy("outcome", "currency_code")
+        .agg(F.sum("rows").alias("transaction_count"), total(amount).alias("total_amount"))
+        .where(F.col("transaction_count") > 0)
     )
 
 

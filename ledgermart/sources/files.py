@@ -13,6 +13,11 @@ class Folder:
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The folder's path in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 

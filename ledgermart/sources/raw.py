@@ -49,6 +49,17 @@ class RawLayer:
         """Append one batch to several tables, given by name. After a stop, only the tables that lack it get it."""
         run_together(self.spark, [partial(self.append, FEEDS[name], rows, batch_id) for name, rows in batch.items()])
 
+    def landed_batch(self, batch_id: str) -> Batch:
+        """What each table received under a batch id; no rows for the feeds that had no such delivery."""
+        self.create()
+        tables = {name: self.table(feed) for name, feed in FEEDS.items()}
+        if not any(table.has_batch(batch_id) for table in tables.values()):
+            raise FileNotFoundError(f"no batch {batch_id!r} has landed at {self.location}")
+        return {
+            name: table.written_by(batch_id) if table.has_batch(batch_id) else table.read().limit(0)
+            for name, table in tables.items()
+        }
+
     def inventory(self) -> DataFrame:
         """What the tables hold: row counts and first and last load times per table, quarter and source."""
         stamps = (

@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.sources.files import Folder, TemporaryFolder
-
-SMALL_INPUT_SETTING = "spark.ledgermart.smallInputBytes"
-_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+from ledgermart.sources.sizes import is_small
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -75,16 +73,6 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, F.count("*").alias("rows"), *named)), observation.get
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from is so small that one task could take all of it.
-
-    This runs no job: it adds up the sizes of the sources, and a source of unknown size counts as huge.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < limit
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for several readers: materialize them, unless computing them again is cheaper than a write."""
     return rows if is_small(rows) else materialize(rows)

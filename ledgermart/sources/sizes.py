@@ -1,0 +1,34 @@
+"""Decisions that depend on how large an input is. None of them runs a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.ledgermart.smallInputBytes"
+
+_MIB = 1024 * 1024
+_SMALL_INPUT_BYTES = 8 * _MIB
+# Spark does not cut files into pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 * _MIB
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The total size of the sources that the rows are computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that the rows are computed from is so small that one task could take all of it."""
+    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal a scan of only a few megabytes over the cores before costly parsing. Anything larger is left as it is."""
+    size, cores = source_bytes(rows), min(rows.sparkSession.sparkContext.defaultParallelism, 16)
+    return rows.repartition(cores) if _MIB < size < cores * _MIN_SPLIT_BYTES / 2 else rows

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,25 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ledgermart.operators.matching import matching, not_matching
+from ledgermart.operators.matching import not_matching
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.sources.files import Folder
 from ledgermart.sources.schemas import require_schema
 
+# The partition column that tells which write a stored row came from.
+WRITE = "_write"
+# In the rows given to a merge, true in this optional column deletes the row's key.
+REMOVED = "_removed"
+
 _MARKER = "_schema.json"
-_WRITE, _REMOVED = "_write", "_removed"
 _SNAPSHOT, _APPEND, _CHANGES = "snapshot", "append", "changes"
 _BATCH_ID = re.compile(r"[A-Za-z0-9_.-]+")
-_FOLDER = re.compile(rf"{_WRITE}=(\d+)-({_SNAPSHOT}|{_APPEND}|{_CHANGES})-(.+)")
+_FOLDER = re.compile(rf"{WRITE}=(\d+)-({_SNAPSHOT}|{_APPEND}|{_CHANGES})-(.+)")
 _MERGES_BETWEEN_COMPACTIONS = 32
 
 
-class _Write(NamedTuple):
-    folder: str
+class Write(NamedTuple):
+    """One write to a table: a snapshot of all its rows, appended rows, or merged changes."""
+
     number: int
     kind: str
     batch_id: str
 
+    @property
+    def name(self) -> str:
+        """The write's value in the ``_write`` column. Later writes have greater names."""
+        return f"{self.number:010d}-{self.kind}-{self.batch_id}"
+
+    @property
+    def folder(self) -> str:
+        """The write's subfolder."""
+        return f"{WRITE}={self.name}"
+
 
 class StoredTable:
     """A table at ``path``. ``keys`` identify a row, a null being a value like any other; only merges need them.
@@ -54,137 +69,136 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
 
+    @property
+    def location(self) -> str:
+        """The table's path in full, with its file system."""
+        return self._folder.location
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._completed())
+        return self.last_write() is not None
 
     def has_batch(self, batch_id: str | None) -> bool:
         """Whether a write of this batch has been completed."""
-        return batch_id is not None and any(write.batch_id == batch_id for write in self._completed())
-
-    def last_batch_id(self) -> str:
-        """The batch id of the latest completed write; a write that was given none gets a random one."""
-        return self._completed()[-1].batch_id
-
-    def version(self) -> int:
-        """A number that rises with each completed write; 0 before the first."""
-        return max((write.number for write in self._completed()), default=0)
+        return batch_id is not None and any(self._completed(batch_id))
+
+    def last_write(self) -> Write | None:
+        """The latest completed write."""
+        return next(self._completed(), None)
+
+    def current_writes(self) -> list[Write]:
+        """The writes that make up the current rows, newest first: the latest snapshot and all after it."""
+        writes = []
+        for write in self._completed():
+            writes.append(write)
+            if write.kind == _SNAPSHOT:
+                break
+        return writes
+
+    def obsolete_writes(self) -> list[Write]:
+        """Replaced and abandoned writes, whose data files a retention job may clear away once no reader uses them."""
+        current = self.current_writes()
+        return [write for write in self._started() if current and write < current[0] and write not in current]
 
     def read(self, except_batch: str | None = None) -> DataFrame:
         """The current rows, optionally without those that one batch appended. Later writes do not change them."""
-        writes = self._current()
+        writes = self.current_writes()
         schema = self._schema(writes)
-        skipped = [write.folder.partition("=")[2] for write in writes if write.batch_id == except_batch]
         rows = self._scan([write for write in writes if write.kind != _CHANGES], schema)
-        rows = (rows.where(~F.col(_WRITE).isin(skipped)) if skipped else rows).select(schema.names)
+        skipped = [write.name for write in writes if write.batch_id == except_batch]
+        rows = (rows.where(~F.col(WRITE).isin(skipped)) if skipped else rows).select(schema.names)
         merges = [write for write in writes if write.kind == _CHANGES]
         if not merges:
             return rows
         changes = self._scan(merges, schema)
-        newest = latest_per_key(changes, self.keys, [_WRITE]) if len(merges) > 1 else changes
-        changed = newest.where(~F.col(_REMOVED)).select(schema.names)
-        return not_matching(rows, changes, self.keys).unionByName(changed)
+        newest = latest_per_key(changes, self.keys, [WRITE]) if len(merges) > 1 else changes
+        return not_matching(rows, changes, self.keys).union(newest.where(~F.col(REMOVED)).select(schema.names))
 
     def written_by(self, batch_id: str) -> DataFrame:
         """The rows that one batch added, changed or removed."""
-        writes = [write for write in self._completed() if write.batch_id == batch_id]
+        writes = list(self._completed(batch_id))
         schema = self._schema(writes)
         return self._scan(writes, schema).select(schema.names)
 
     def create(self, schema: StructType) -> None:
         """Declare an empty table, unless the table exists."""
         if not self.exists():
-            self._folder.publish_text(f"{self._next_folder(_SNAPSHOT, None)}/{_MARKER}", schema.json())
+            self._publish(self._next_write(_SNAPSHOT, None), schema)
 
     def replace(
         self, rows: DataFrame, batch_id: str | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the contents. ``check`` sees the written rows first, and by raising keeps the old contents."""
-        if not self.has_batch(batch_id):
-            self._write(rows, rows.schema, _SNAPSHOT, batch_id, check)
+        if self.has_batch(batch_id):
+            return
+        write = self._write(rows, _SNAPSHOT, batch_id)
+        if check:
+            check(self._scan([write], rows.schema))
+        self._publish(write, rows.schema)
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Add rows, which must fit the table's schema."""
         if not self.has_batch(batch_id):
             schema = self._fitted_schema(rows)
-            self._write(rows.select(schema.names), schema, _APPEND, batch_id)
+            self._publish(self._write(rows.select(schema.names), _APPEND, batch_id), schema)
 
-    def merge(self, rows: DataFrame, removed: DataFrame | None = None, batch_id: str | None = None) -> None:
-        """Insert or replace ``rows`` by key and delete the keys in ``removed``, in one step; a key may occur once.
+    def merge(self, changes: DataFrame, batch_id: str | None = None) -> None:
+        """Insert, replace or delete rows by key in one step. A key may occur only once in ``changes``.
 
         Only the changes are written. Readers apply them, until enough have gathered to be worth a new snapshot.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge on")
-        if not self.exists():
-            self.replace(rows, batch_id)
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        current = self.current_writes()
+        if not current:
+            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), batch_id)
         elif not self.has_batch(batch_id):
-            if sum(write.kind == _CHANGES for write in self._current()) >= _MERGES_BETWEEN_COMPACTIONS:
+            schema = self._fitted_schema(changes.drop(REMOVED))
+            if sum(write.kind == _CHANGES for write in current) >= _MERGES_BETWEEN_COMPACTIONS:
                 self.compact()
-            changes = rows.withColumn(_REMOVED, F.lit(False))
-            if removed is not None:
-                known = [name for name in removed.columns if name in rows.columns]
-                deletions = removed.select(*known, F.lit(True).alias(_REMOVED))
-                changes = changes.unionByName(deletions, allowMissingColumns=True)
-            self._write(changes, self._fitted_schema(rows), _CHANGES, batch_id)
+            self._publish(self._write(changes, _CHANGES, batch_id), schema)
 
     def compact(self) -> None:
-        """Fold merged changes into a new snapshot, after which :meth:`folders` hold the rows as plain Parquet."""
-        if any(write.kind == _CHANGES for write in self._current()):
+        """Fold merged changes, if there are any, into a new snapshot that any Parquet reader can use as it is."""
+        if any(write.kind == _CHANGES for write in self.current_writes()):
             self.replace(self.read())
 
-    def folders(self) -> list[str]:
-        """The subfolders that the current rows are read from."""
-        return [write.folder for write in self._current()]
-
-    def obsolete_folders(self) -> list[str]:
-        """The subfolders of replaced contents and abandoned writes, for a retention job to clear away."""
-        current, version = self._current(), self.version()
-        return [write.folder for write in self._started() if write not in current and write.number < version]
-
-    def _started(self) -> list[_Write]:
+    def _started(self) -> list[Write]:
         names = filter(None, map(_FOLDER.fullmatch, self._folder.names()))
-        return [_Write(name[0], int(name[1]), name[2], name[3]) for name in names]
-
-    def _completed(self) -> list[_Write]:
-        return [write for write in self._started() if self._folder.holds(f"{write.folder}/{_MARKER}")]
+        return sorted((Write(int(name[1]), name[2], name[3]) for name in names), reverse=True)
 
-    def _current(self) -> list[_Write]:
-        writes = self._completed()
-        return writes[max((i for i, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0) :]
+    def _completed(self, batch_id: str | None = None) -> Iterator[Write]:
+        for write in self._started():
+            if batch_id in (None, write.batch_id) and self._folder.holds(f"{write.folder}/{_MARKER}"):
+                yield write
 
-    def _schema(self, writes: list[_Write]) -> StructType:
+    def _schema(self, writes: list[Write]) -> StructType:
         if not writes:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+            raise FileNotFoundError(f"no such rows have been stored at {self.path}")
         return StructType.fromJson(json.loads(self._folder.read_text(f"{writes[0].folder}/{_MARKER}")))
 
     def _fitted_schema(self, rows: DataFrame) -> StructType:
-        current = self._current()
-        schema = self._schema(current) if current else rows.schema
+        last = self.last_write()
+        schema = self._schema([last]) if last else rows.schema
         require_schema(rows.schema, schema, self.path)
         return schema
 
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        bookkeeping = [StructField(_REMOVED, BooleanType()), StructField(_WRITE, StringType())]
+    def _scan(self, writes: list[Write], schema: StructType) -> DataFrame:
+        bookkeeping = [StructField(REMOVED, BooleanType()), StructField(WRITE, StringType())]
         reader = self.spark.read.schema(StructType([*schema, *bookkeeping])).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
-    def _next_folder(self, kind: str, batch_id: str | None) -> str:
+    def _next_write(self, kind: str, batch_id: str | None) -> Write:
         if batch_id is not None and not _BATCH_ID.fullmatch(batch_id):
             raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-': {batch_id!r}")
-        number = max((write.number for write in self._started()), default=0) + 1
-        return f"{_WRITE}={number:010d}-{kind}-{batch_id or uuid4().hex}"
-
-    def _write(
-        self,
-        rows: DataFrame,
-        schema: StructType,
-        kind: str,
-        batch_id: str | None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        folder = self._next_folder(kind, batch_id)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        if check:
-            check(self.spark.read.schema(schema).parquet(f"{self.path}/{folder}"))
-        self._folder.publish_text(f"{folder}/{_MARKER}", schema.json())
+        return Write(max((write.number for write in self._started()), default=0) + 1, kind, batch_id or uuid4().hex)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: str | None) -> Write:
+        write = self._next_write(kind, batch_id)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write.folder}")
+        return write
+
+    def _publish(self, write: Write, schema: StructType) -> None:
+        self._folder.publish_text(f"{write.folder}/{_MARKER}", schema.json())

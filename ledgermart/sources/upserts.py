@@ -1,4 +1,8 @@
-"""Ways to bring a keyed table up to date. Each compares a batch with the stored rows and writes only what differs."""
+"""Ways to bring a keyed table up to date. Each compares a batch with the stored rows and writes only what differs.
+
+The stored table is first narrowed to the batch's keys, so it is scanned but, for a small batch, never shuffled.
+A batch must have one row per key.
+"""
 
 from __future__ import annotations
 
@@ -8,38 +12,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import join_null_safe, matching, not_matching
-from ledgermart.sources.tables import StoredTable
+from ledgermart.sources.scratch import reusable
+from ledgermart.sources.tables import REMOVED, StoredTable
 
 
 def upsert(
-    table: StoredTable,
-    rows: DataFrame,
-    rank_by: Sequence[str],
-    batch_id: str | None = None,
-    least_wins: bool = False,
+    table: StoredTable, rows: DataFrame, rank_by: Sequence[str], batch_id: str | None = None, least_wins: bool = False
 ) -> None:
     """Insert new keys, and replace a stored row only by one with greater ``rank_by`` values (or with lesser ones).
 
-    ``rows`` has one row per key. The outcome does not depend on the order of the batches or on their being repeated.
+    The outcome does not depend on the order of the batches or on their being repeated.
     """
     if table.exists():
-        rank, stored_rank = F.struct(*rank_by), F.col("_stored_rank")
+        rows, rank, stored_rank = reusable(rows), F.struct(*rank_by), F.col("_stored_rank")
         stored = matching(table.read(), rows, table.keys).select(*table.keys, rank.alias("_stored_rank"))
         beaten = stored_rank <= rank if least_wins else stored_rank >= rank
         rows = join_null_safe(rows, stored, table.keys, "left_anti", beaten)
-    table.merge(rows, batch_id=batch_id)
+    table.merge(rows, batch_id)
 
 
-def insert_missing(table: StoredTable, rows: DataFrame, batch_id: str | None = None) -> None:
-    """Insert the rows whose key the table lacks. ``rows`` has one row per key."""
+def put_changed(table: StoredTable, rows: DataFrame, batch_id: str | None = None) -> None:
+    """Insert new keys, and replace the stored rows that differ from the given ones."""
     if table.exists():
-        rows = not_matching(rows, matching(table.read(), rows, table.keys), table.keys)
-    table.merge(rows, batch_id=batch_id)
+        rows = reusable(rows)
+        rows = not_matching(rows, matching(table.read(), rows, table.keys), rows.columns)
+    table.merge(rows, batch_id)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, batch_id: str) -> DataFrame:
+    """Append the distinct rows that the table does not hold yet, and return them."""
+    seen = matching(stored_or_empty(table, rows), rows, rows.columns)
+    table.append(not_matching(rows.distinct(), seen, rows.columns), batch_id)
+    return table.written_by(batch_id)
 
 
 def revise(table: StoredTable, before: DataFrame, after: DataFrame, batch_id: str | None = None) -> None:
     """Turn the stored rows ``before`` into the rows ``after``, leaving the rest of the table as it is."""
-    table.merge(not_matching(after, before, after.columns), not_matching(before, after, table.keys), batch_id)
+    old, new = F.col("old"), F.col("new")
+    pairs = join_null_safe(
+        after.select(*table.keys, F.struct(*after.columns).alias("new")),
+        before.select(*table.keys, F.struct(*after.columns).alias("old")),
+        table.keys,
+        "full",
+    )
+    changes = pairs.where(~new.eqNullSafe(old)).select(F.coalesce(new, old).alias("row"), new.isNull().alias(REMOVED))
+    table.merge(changes.select("row.*", REMOVED), batch_id)
+
+
+def with_removals(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Changes for a merge that stores ``rows`` and deletes the keys in ``removed``, which has some of their columns."""
+    deletions = removed.withColumn(REMOVED, F.lit(True))
+    return rows.withColumn(REMOVED, F.lit(False)).unionByName(deletions, allowMissingColumns=True)
 
 
 def stored_or_empty(table: StoredTable, like: DataFrame) -> DataFrame:

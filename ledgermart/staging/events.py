@@ -10,6 +10,7 @@ from ledgermart.operators.columns import where_computed
 from ledgermart.operators.payloads import JsonFields, flatten_json
 from ledgermart.operators.ranking import first_per_key
 from ledgermart.sources.schemas import AUDIT_COLUMNS
+from ledgermart.sources.sizes import across_cores
 
 EVENT_FIELDS = {
     "event_id": ("$.eventId", json_text),
@@ -49,7 +50,8 @@ DELIVERY_ORDER = ["_ingested_at", "event_payload", "_source_system"]
 
 def parse_messages(raw: DataFrame, more_fields: JsonFields | None = None) -> DataFrame:
     """Add the event's columns, and ``more_fields``, to each raw message. Works on a batch or a stream."""
-    return flatten_json(raw, "event_payload", {**EVENT_FIELDS, **(more_fields or {})})
+    messages = raw if raw.isStreaming else across_cores(raw)
+    return flatten_json(messages, "event_payload", {**EVENT_FIELDS, **(more_fields or {})})
 
 
 def stage_app_events(raw: DataFrame) -> DataFrame:

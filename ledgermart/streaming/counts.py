@@ -35,12 +35,8 @@ def start_event_counts(warehouse: Warehouse, messages: DataFrame, interval: str
         .agg(F.count("*").alias("message_count"), F.max(at).alias("last_event_at"))
     )
     mistimed = where_computed(judged, "on_time", lambda verdict: ~verdict).select(APP_EVENTS.schema.names)
-
-    def store_counts(updated: DataFrame, batch_id: str) -> None:
-        hourly_counts(warehouse).merge(updated, batch_id=batch_id)
-
     return [
-        start(warehouse, "hourly_counts", counts, store_counts, interval),
+        start(warehouse, "hourly_counts", counts, hourly_counts(warehouse).merge, interval),
         start(warehouse, "mistimed_messages", mistimed, mistimed_messages(warehouse).append, interval),
     ]
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.mart.facts import LOADED, with_load_outcome
-from ledgermart.plans.incremental import unresolved
+from ledgermart.mart.facts import left_out_transactions
+from ledgermart.plans.incremental import narrowed_to, unresolved
 from ledgermart.session import run_together
-from ledgermart.sources.upserts import insert_missing
+from ledgermart.sources.upserts import put_changed
 from ledgermart.staging.transforms import stage_transactions
 from ledgermart.streaming.runner import start
 from ledgermart.warehouse import Warehouse
@@ -31,16 +30,18 @@ def start_fact_loading(warehouse: Warehouse, transactions: DataFrame, interval:
 
 
 def _load(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
-    batch = warehouse.using(stg_transactions=staged)
-
     def extend(dimension: str) -> None:
-        insert_missing(batch.table(dimension), batch.derive(dimension), batch_id)
+        put_changed(warehouse.table(dimension), warehouse.using(stg_transactions=staged).derive(dimension), batch_id)
+
+    # The dimensions come first, so that a reader never finds a fact that points to a missing row.
+    extensions = [partial(extend, "dim_transaction_type"), partial(extend, "dim_merchant")]
+    batch, *_ = run_together(warehouse.spark, [partial(narrowed_to, warehouse, staged), *extensions])
+
+    def append_facts() -> None:
+        batch.table("fact_transactions").append(batch.derive("fact_transactions"), batch_id)
 
     def quarantine() -> None:
-        judged = with_load_outcome(staged, batch["dim_account"], batch["dim_customer"], batch.rules)
-        unresolved(batch).append(judged.where(F.col("outcome") != LOADED), batch_id)
+        left_out = left_out_transactions(staged, batch["dim_account"], batch["dim_customer"], batch.rules)
+        unresolved(batch).append(left_out, batch_id)
 
-    preparations = [partial(extend, "dim_transaction_type"), partial(extend, "dim_merchant"), quarantine]
-    facts, *_ = run_together(batch.spark, [partial(batch.derive, "fact_transactions"), *preparations])
-    # Facts come last, so that a reader never finds one that points to a missing dimension row.
-    batch.table("fact_transactions").append(facts, batch_id)
+    run_together(warehouse.spark, [append_facts, quarantine])

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart.operators.columns import where_computed
-from ledgermart.operators.matching import complete, lookup, matching, not_matching
+from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.timeline import with_run_start
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import revise, stored_or_empty
+from ledgermart.sources.upserts import append_unseen, revise, stored_or_empty
 from ledgermart.staging.events import parse_messages
 from ledgermart.streaming.runner import start
 from ledgermart.warehouse import Warehouse
@@ -39,11 +39,9 @@ def start_login_alerts(
     alerts = login_alerts(warehouse)
 
     def apply_batch(arrived: DataFrame, batch_id: str) -> None:
-        known = matching(stored_or_empty(failures, arrived), arrived, _FAILURE)
-        failures.append(not_matching(arrived.distinct(), known, _FAILURE), batch_id)
+        new = _as_runs(append_unseen(failures, arrived, batch_id))
         if runs.has_batch(batch_id):
             return
-        new = _as_runs(failures.written_by(batch_id))
         before = materialize(_runs_near(stored_or_empty(runs, new), new, max_pause))
         after = materialize(_join_runs(before.unionByName(new), max_pause))
         is_burst = F.col("failure_count") >= min_failures

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart.functions.money import negate
 from ledgermart.operators.columns import where_computed
-from ledgermart.operators.matching import complete, matching, not_matching
+from ledgermart.operators.matching import complete, not_matching
 from ledgermart.operators.temporal import nearby_join
 from ledgermart.session import run_together
 from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import stored_or_empty
+from ledgermart.sources.upserts import append_unseen, with_removals
 from ledgermart.staging.events import DETAIL_FIELDS, parse_messages
 from ledgermart.staging.transforms import stage_transactions
 from ledgermart.streaming.runner import start
@@ -46,20 +46,17 @@ def start_transfer_confirmation(
         return nearby_join(claimed, booked, _PAYMENT, "event_timestamp", "transaction_timestamp", tolerance)
 
     def apply_batch(arrived: DataFrame, batch_id: str) -> None:
-        claimed = complete(arrived, *_CLAIM).select(_CLAIM)
-        known = matching(stored_or_empty(claims, claimed), claimed, _CLAIM)
         appends = [
-            partial(claims.append, not_matching(claimed.distinct(), known, _CLAIM), batch_id),
+            partial(append_unseen, claims, complete(arrived, *_CLAIM).select(_CLAIM), batch_id),
             partial(bookings.append, complete(arrived, *_BOOKING).select(_BOOKING), batch_id),
         ]
-        run_together(warehouse.spark, appends)
-
-        new_claims, old_claims = claims.written_by(batch_id), claims.read(except_batch=batch_id)
+        new_claims, _ = run_together(warehouse.spark, appends)
+        old_claims = claims.read(except_batch=batch_id)
         found = materialize(match(new_claims, bookings.read()).union(match(old_claims, bookings.written_by(batch_id))))
         still_open = not_matching(new_claims, found, _CLAIM)
         no_longer_open = not_matching(found, new_claims, _CLAIM).select(_CLAIM).distinct()
-        changes = still_open.unionByName(found, allowMissingColumns=True)
-        transfer_confirmations(warehouse).merge(changes, no_longer_open, batch_id)
+        rows = still_open.unionByName(found, allowMissingColumns=True)
+        transfer_confirmations(warehouse).merge(with_removals(rows, no_longer_open), batch_id)
 
     both = _claims(messages).unionByName(_bookings(transactions), allowMissingColumns=True)
     return start(warehouse, "transfer_confirmation", both, apply_batch, interval)

@@ -17,6 +17,7 @@ from ledgermart.session import configure
 from ledgermart.sources.raw import check_raw_table, read_raw_table
 from ledgermart.sources.schemas import FEEDS
 from ledgermart.sources.scratch import scratch_path
+from ledgermart.sources.sizes import across_cores
 from ledgermart.sources.tables import StoredTable
 from ledgermart.staging import events, rejects, transforms
 
@@ -37,7 +38,9 @@ class Definition(NamedTuple):
 STAGING = {
     "stg_customers": Definition(lambda w: transforms.stage_customers(w["raw_customers"]), "staging", "customer_id"),
     "stg_accounts": Definition(lambda w: transforms.stage_accounts(w["raw_accounts"]), "staging", "account_id"),
-    "stg_transactions": Definition(lambda w: transforms.stage_transactions(w["raw_transactions"]), "staging"),
+    "stg_transactions": Definition(
+        lambda w: transforms.stage_transactions(across_cores(w["raw_transactions"])), "staging"
+    ),
     "stg_currency_rates": Definition(lambda w: transforms.stage_currency_rates(w["raw_fx_rates"]), "staging"),
     "stg_app_events": Definition(lambda w: events.stage_app_events(w["raw_app_events"]), "staging"),
     "stg_mcc_directory": Definition(lambda w: transforms.stage_mcc_directory(w["raw_mcc_codes"]), "staging"),
