@@ -76,8 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land one delivery of files in the raw layer."""
-    delivery = landing.Delivery(options.path, options.batch_id, options.loaded_at)
-    _LANDINGS[options.feed](RawLayer(spark, options.warehouse), delivery)
+    layer = RawLayer(spark, options.warehouse)
+    layer.create()
+    _LANDINGS[options.feed](layer, landing.Delivery(options.path, options.batch_id, options.loaded_at))
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -79,13 +79,11 @@ def approx_frequent_merchants(spark: SparkSession, source: str, min_share: float
             F.count("*").alias("total_count"),
         )
     )
-    merged = partial.agg(
+    # Spark fails on merging no sketches at all; under a constant key a task without any has no group to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total_count").alias("total_count"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
-    return (
-        complete(merged, "total_count")
-        .select(F.inline(leaders).alias("merchant_name", "count_estimate"), "total_count")
-        .where(F.col("count_estimate") >= min_share * F.col("total_count"))
-    )
+    estimates = merged.select(F.inline(leaders).alias("merchant_name", "count_estimate"), "total_count")
+    return estimates.where(F.col("count_estimate") >= min_share * F.col("total_count"))

@@ -62,7 +62,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "id": pick(CUSTOMERS),
             "first_name": pick(NAMES),
             "last_name": pick(["c", "bc", "c", "c"]),
-            "phone_number": pick([f"+999 (0) {random.randrange(150):07d}", "12345", "none", None, None]),
+            "phone_number": pick([f"+999 (0) {random.randrange(200):07d}", "12345", "none", None, None]),
             "status": pick(STATUSES),
             "registration_date": pick(["2023-10-01"] * 5 + [" 2023-12-01 ", "2021-05-17", "2023-02-29", "2023", None]),
             "_ingested_at": moment(),
@@ -100,7 +100,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         time = moment()
         details = {
             "device": pick(["phone", "Phone", "tablet", "{odd}", 7, True, {"model": "x"}, None]),
-            "ipAddress": pick(["", "192.0.2.1", None, None, f"2001:db8::{random.randrange(900)}"][2:]),
+            "ipAddress": pick(["", None, f"2001:db8::{random.randrange(900)}"]),
             "featureName": pick(["pay", "scan", "", ["pay"]]),
             "fromAccount": pick(ACCOUNTS),
             "amount": pick(["10", "10.00", 10, 25.5, "-3", "ten"]),
