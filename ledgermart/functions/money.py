@@ -11,8 +11,8 @@ MONEY = "decimal(38,9)"
 def multiply(amount: Column, rate: Column) -> Column:
     """``amount * rate``, rounded half away from zero to nine decimals; null if the type cannot hold it.
 
-    The direct product has 18 decimals and so room for only 20 whole digits. Beyond that, the amount's whole part and its
-    fraction are multiplied separately, of which only the second needs rounding.
+    The direct product has 18 decimals and so room for only 20 whole digits. Beyond that, the amount's whole part and
+    its fraction are multiplied separately, of which only the second needs rounding.
     """
 
     def rounded_product(factor: Column) -> Column:

@@ -57,7 +57,8 @@ def left_out_transactions(
     A customer's versions have no gaps and no end, so the time of the first is all there is to check.
     """
     first_loads = customers.groupBy("customer_id").agg(F.min("valid_from").alias("first_load"))
-    owners = lookup(accounts, first_loads, ["customer_id"]).select("account_id", F.lit(True).alias("known"), "first_load")
+    known = F.lit(True).alias("known")
+    owners = lookup(accounts, first_loads, ["customer_id"]).select("account_id", known, "first_load")
     at, first_load = F.col("transaction_timestamp"), F.col("first_load")
     outcome = (
         F.when(F.col("known").isNull(), "unknown_account")

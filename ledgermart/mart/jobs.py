@@ -60,7 +60,9 @@ def transactions_in_uah(spark: SparkSession, source: str) -> DataFrame:
     """Each transaction converted to the base currency at the rate of its own day."""
     warehouse = Warehouse(spark, source)
     converted = with_amount_uah(warehouse["stg_transactions"], warehouse["daily_rates"])
-    return converted.select("transaction_id", "transaction_date", "amount", "currency_code", "rate_to_uah", "amount_uah")
+    return converted.select(
+        "transaction_id", "transaction_date", "amount", "currency_code", "rate_to_uah", "amount_uah"
+    )
 
 
 def transactions_enriched(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from ledgermart.operators.enrichment import MERCHANT_NAME_ENDS, classify, conver
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.temporal import point_in_time_join
+from ledgermart.sources.scratch import materialize
 from ledgermart.staging.transforms import UNKNOWN_MCC
 
 
@@ -49,7 +50,7 @@ def with_merchant(transactions: DataFrame, rules: BusinessRules = STANDARD) -> D
 
 
 def with_shop(transactions: DataFrame, rules: BusinessRules = STANDARD) -> DataFrame:
-    """Add ``shop``: a looser merchant name in lower case, which a refund shares with its charge whatever their codes."""
+    """Add ``shop``: a looser merchant name in lower case, which a refund shares with its charge under any code."""
     prefixes = [REFUND_PREFIX, *(prefix.lower() for prefix in rules.merchant_prefixes)]
     shop = strip(before_first(without_prefix(F.col("shop"), *prefixes), *MERCHANT_NAME_ENDS))
     return transactions.withColumn("shop", F.lower("description")).withColumn("shop", shop)
@@ -89,15 +90,15 @@ def with_customer_version(
 ) -> DataFrame:
     """Add ``columns`` from the version of the customer that was valid at the transaction's time.
 
-    Versions begin when they were loaded, so a transaction can be older than all of them. With ``backdate`` it then takes
-    the first.
+    Versions begin when they were loaded, so a transaction can be older than all of them. With ``backdate`` it then
+    takes the first.
     """
-    start = F.col("valid_from")
+    bounds = F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
+    versions = customers.select("customer_id", *columns, *bounds)
     if backdate:
-        first_loads = customers.groupBy("customer_id").agg(F.min("valid_from").alias("first_load"))
-        customers = lookup(customers, first_loads, ["customer_id"])
-        start = F.nullif(start, F.col("first_load"))
-    versions = customers.select("customer_id", *columns, start.alias("_from"), F.col("valid_to").alias("_to"))
+        first_loads = versions.groupBy("customer_id").agg(F.min("_from").alias("first_load"))
+        opened = lookup(versions, first_loads, ["customer_id"]).withColumn("_from", F.nullif("_from", "first_load"))
+        versions = materialize(opened.drop("first_load"))
     at = F.col("transaction_timestamp")
     return point_in_time_join(transactions, versions, ["customer_id"], at, how, "_from", "_to").drop("_from", "_to")
 

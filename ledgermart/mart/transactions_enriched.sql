@@ -7,7 +7,8 @@ SELECT
         ORDER BY c.valid_from
         LIMIT 1
     ) AS customer_status,
-    t.transaction_timestamp, transaction_type, t.mcc, m.merchant_name, k.category, t.amount, t.currency_code, amount_uah,
+    t.transaction_timestamp, transaction_type, t.mcc, m.merchant_name, k.category,
+    t.amount, t.currency_code, amount_uah,
     if(
         t.transaction_timestamp IS NOT NULL AND amount_uah < 0
             AND transaction_type IN ('POS Purchase', 'Bill Payment', 'Online Subscription'),

@@ -22,8 +22,8 @@ _IDENTITY = ["customer_id", "status"]
 def unusual_customer_scores(spark: SparkSession, source: str) -> DataFrame:
     """A queue of all customers for manual review, the most unusual first, with the measure that stands out most.
 
-    The score is the Mahalanobis distance of a customer's behaviour from the average. It is high for an extreme value, and
-    also for a rare combination of ordinary ones, such as many devices with few logins.
+    The score is the Mahalanobis distance of a customer's behaviour from the average. It is high for an extreme value,
+    and also for a rare combination of ordinary ones, such as many devices with few logins.
     """
     behaviour = materialize(_behaviour(Warehouse(spark, source)))
     scored = with_distance_from_average(behaviour, [name for name in behaviour.columns if name not in _IDENTITY])

@@ -26,8 +26,8 @@ def forecast_daily_volume(
 ) -> DataFrame:
     """Forecast each merchant category code's transactions for every day of the horizon, beside the actual count.
 
-    A forecast is the code's level, a mean of its history in which recent days weigh more, times its weekday factor. Both
-    are plain sums, so all codes are fitted in one aggregation and days without transactions need no rows.
+    A forecast is the code's level, a mean of its history in which recent days weigh more, times its weekday factor.
+    Both are plain sums, so all codes are fitted in one aggregation and days without transactions need no rows.
     """
     history = [history_end - timedelta(days=age) for age in range((history_end - history_start).days + 1)]
     if len(history) < len(_WEEKDAYS):

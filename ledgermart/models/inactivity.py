@@ -18,7 +18,7 @@ _RECENT_SHARES = (1 / 6, 1 / 3, 2 / 3, 1)
 
 
 def predict_inactivity(spark: SparkSession, source: str, cut_off: date = CUT_OFF, window_days: int = 60) -> DataFrame:
-    """For each customer who bought in the window before ``cut_off``: the chance of buying nothing in the window after it.
+    """For each customer who bought in the window before ``cut_off``: the chance of buying nothing in the one after.
 
     ``went_inactive`` is what really happened. The model learns from snapshots of the same question at earlier dates,
     whose outcomes were all known by the cut-off.

@@ -46,8 +46,8 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], label: st
 def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name: str) -> DataFrame:
     """Group rows by k-means on the array column ``profile``, and add each row's cluster number.
 
-    The starting centres are sampled, so the rows are first put in an order that depends on their ids alone. The same rows
-    then give the same clusters however they were stored.
+    The starting centres are sampled, so the rows are first put in an order that depends on their ids alone. The same
+    rows then give the same clusters however they were stored.
     """
     rows, measured = materialize_measured(rows)
     if not measured["rows"]:
@@ -58,10 +58,11 @@ def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name
     return materialize(model.transform(vectors).drop("_vector"))
 
 
-def dense_profile(slot: Column | str, value: Column | str, slots: Column) -> Column:
-    """Aggregate: the group's values as an array in the order of ``slots``, with zero where it has no row.
+def counts_by(slot: str, count: str) -> Column:
+    """Aggregate: a map from slot to count, for a group that has been reduced to one row for each of a few slots."""
+    return F.map_from_entries(F.collect_list(F.struct(slot, count)))
 
-    A group has at most one row per slot, so what is gathered is no larger than the result.
-    """
-    values = F.map_from_entries(F.collect_list(F.struct(slot, value)))
-    return F.transform(slots, lambda wanted: F.coalesce(F.try_element_at(values, wanted).cast("double"), F.lit(0.0)))
+
+def shares(counts: str, total: str, slots: Column) -> Column:
+    """Each slot's share of ``total`` as an array in the order of ``slots``, zero where the map ``counts`` lacks it."""
+    return F.transform(slots, lambda slot: F.zeroifnull(F.try_element_at(counts, slot)) / F.col(total))

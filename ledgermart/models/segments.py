@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.mart.ledger import with_category
-from ledgermart.models.learning import dense_profile, with_cluster
+from ledgermart.models.learning import counts_by, shares, with_cluster
 from ledgermart.operators.matching import complete
 from ledgermart.warehouse import Warehouse
 
 
 def customer_segments(spark: SparkSession, source: str, segments: int = 6, min_purchases: int = 10) -> DataFrame:
-    """Cluster customers by each category's share of their purchases, and give their distance from their segment's mean."""
+    """Cluster customers by each category's share of their purchases; ``distance`` is from the segment's mean."""
     warehouse = Warehouse(spark, source)
     directory = complete(warehouse["mcc_categories"], "category")
     # The dimensions of the model: at most one wording for each four-digit code.
@@ -24,12 +24,9 @@ def customer_segments(spark: SparkSession, source: str, segments: int = 6, min_p
         purchases.groupBy("customer_id", "category")
         .count()
         .groupBy("customer_id")
-        .agg(
-            F.sum("count").alias("purchase_count"),
-            dense_profile("category", "count", categories.cast("array<string>")).alias("profile"),
-        )
+        .agg(F.sum("count").alias("purchase_count"), counts_by("category", "count").alias("profile"))
         .where(F.col("purchase_count") >= min_purchases)
-        .withColumn("profile", F.transform("profile", lambda count: count / F.col("purchase_count")))
+        .withColumn("profile", shares("profile", "purchase_count", categories.cast("array<string>")))
     )
     members = with_cluster(profiles, "customer_id", "profile", segments, "segment")
 

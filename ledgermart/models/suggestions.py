@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.mart.ledger import at_named_merchants, with_owner
-from ledgermart.models.learning import CUT_OFF, dense_profile, with_cluster
+from ledgermart.models.learning import CUT_OFF, counts_by, shares, with_cluster
 from ledgermart.operators.matching import lookup
 from ledgermart.operators.timeline import Timeline
 from ledgermart.sources.scratch import materialize, materialize_measured
@@ -47,14 +47,15 @@ def _taste_groups(visits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("merchants"), F.sum("purchases").alias("purchases"))
         .groupBy("customer_id")
         .agg(
-            dense_profile("slot", "merchants", F.sequence(F.lit(0), F.lit(_TASTE_DIMENSIONS - 1))).alias("profile"),
-            F.sum("merchants").alias("all_merchants"),
+            counts_by("slot", "merchants").alias("profile"),
+            F.sum("merchants").alias("merchants"),
             F.sum("purchases").alias("purchases"),
         )
-        # Square roots of shares keep the few very common codes from deciding everything.
-        .withColumn("profile", F.transform("profile", lambda merchants: F.sqrt(merchants / F.col("all_merchants"))))
+        .withColumn("profile", shares("profile", "merchants", F.sequence(F.lit(0), F.lit(_TASTE_DIMENSIONS - 1))))
+        # Square roots keep the few very common codes from deciding everything.
+        .withColumn("profile", F.transform("profile", lambda share: F.sqrt(share)))
     )
-    return with_cluster(profiles, "customer_id", "profile", _TASTE_GROUPS, "group").select("customer_id", "purchases", "group")
+    return with_cluster(profiles, "customer_id", "profile", _TASTE_GROUPS, "group").drop("profile", "merchants")
 
 
 def _rankings(visits: DataFrame, all_visits: int) -> DataFrame:
@@ -71,7 +72,8 @@ def _rankings(visits: DataFrame, all_visits: int) -> DataFrame:
     candidates = lookup(lookup(candidates, groups, ["group"], "inner"), preferences, ["group", "mcc"])
     usual_share = F.col("usual_share")
     group_share = (F.zeroifnull("visits") + _PRIOR_VISITS * usual_share) / (F.col("group_visits") + _PRIOR_VISITS)
-    scored = candidates.select("group", "merchant_name", (-F.col("customers") * group_share / usual_share).alias("order"))
+    appeal = F.col("customers") * group_share / usual_share
+    scored = candidates.select("group", "merchant_name", (-appeal).alias("order"))
     return Timeline.of(scored, ["group"], ["order", "merchant_name"]).with_position("position").rows.drop("order")
 
 

@@ -10,7 +10,7 @@ from ledgermart.mart.ledger import at_named_merchants, with_merchant
 from ledgermart.mart.rules import REFUND_PREFIX
 from ledgermart.operators.graphs import connected_components, links_by_shared_key
 from ledgermart.operators.matching import lookup, matching
-from ledgermart.sources.scratch import materialize, reusable
+from ledgermart.sources.scratch import materialize
 from ledgermart.warehouse import Warehouse
 
 _MIN_PHONE_DIGITS = 10
@@ -28,7 +28,8 @@ def linked_customers(spark: SparkSession, source: str, max_holders: int = 20) ->
     customers = log.select("customer_id").distinct()
     phones = log.select("customer_id", F.lit("phone").alias("kind"), digits_only(F.col("phone_number")).alias("value"))
     logins = warehouse["unique_app_events"].where((F.col("event_type") == "user_login") & (F.col("ip_address") != ""))
-    addresses = matching(logins, customers, ["customer_id"]).select("customer_id", F.lit("address"), "ip_address")
+    known = matching(logins, customers, ["customer_id"], unique=True)
+    addresses = known.select("customer_id", F.lit("address"), "ip_address")
     holdings = materialize(phones.where(F.length("value") >= _MIN_PHONE_DIGITS).union(addresses).distinct())
 
     links = links_by_shared_key(holdings, "customer_id", ["kind", "value"], max_holders)
@@ -51,21 +52,38 @@ def merchant_resolution(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("form_id", _digest(F.col("mcc"), form, F.when(form == "", name).otherwise("")))
     )
     forms = names.where(F.length(form) >= _MIN_LETTERS_FOR_A_TYPO).select("form_id", "mcc", form).distinct()
-    links = links_by_shared_key(reusable(_typo_patterns(forms)), "form_id", ["pattern"])
+    links = links_by_shared_key(materialize(_typo_patterns(_sharing_a_half(forms))), "form_id", ["pattern"])
 
     grouped = _with_group(names, F.col("form_id"), links)
     groups = grouped.groupBy("group_id").agg(
         F.min_by(name, F.struct(-F.col("transaction_count"), name)).alias("canonical_name"),
         F.count("*").alias("group_size"),
     )
-    return lookup(grouped, groups, ["group_id"]).select("mcc", name, "transaction_count", "canonical_name", "group_size")
+    resolved = lookup(grouped, groups, ["group_id"])
+    return resolved.select("mcc", name, "transaction_count", "canonical_name", "group_size")
+
+
+def _sharing_a_half(forms: DataFrame) -> DataFrame:
+    """The forms that can have a neighbour at all, since one typo leaves the first or the second half of a name intact.
+
+    Halves are measured on the shorter of the two, which is either the form itself or one letter less.
+    """
+    form = F.col("form")
+    halves = [
+        F.xxhash64("mcc", shorter, F.lit(side), cut(form, F.floor(shorter / 2).cast("int")))
+        for shorter in (F.length(form), F.length(form) - 1)
+        for side, cut in enumerate((F.left, F.right))
+    ]
+    holdings = forms.withColumn("half", F.explode(F.array(*halves)))
+    shared = holdings.groupBy("half").count().where(F.col("count") > 1)
+    return matching(holdings, shared, ["half"], unique=True).drop("half").distinct()
 
 
 def _typo_patterns(forms: DataFrame) -> DataFrame:
     """Each form with a wildcard in place of each letter in turn, and with one inserted at each position in turn.
 
-    Two forms share a pattern exactly if one replaced, inserted or deleted letter separates them, so no two names are ever
-    compared. Patterns are kept as digests, which makes the output linear in the length of a name.
+    Two forms share a pattern exactly if one replaced, inserted or deleted letter separates them, so no two names are
+    ever compared. Patterns are kept as digests, which makes the output linear in the length of a name.
     """
     form, kept, skipped = F.col("form"), F.col("kept"), F.col("skipped")
     positions = forms.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(form))))

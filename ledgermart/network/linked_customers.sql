@@ -18,4 +18,6 @@ WITH RECURSIVE holdings AS (
     JOIN holdings ours ON ours.id = other_id
     JOIN holdings theirs USING (kind, value)
 )
-SELECT customer_id, min(other_id) AS group_id, count(DISTINCT other_id) AS group_size FROM connected GROUP BY customer_id
+SELECT customer_id, min(other_id) AS group_id, count(DISTINCT other_id) AS group_size
+FROM connected
+GROUP BY customer_id

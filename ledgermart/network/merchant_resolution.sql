@@ -18,7 +18,9 @@ WITH RECURSIVE names AS (
 ), connected AS (
     SELECT mcc, merchant_name, transaction_count, merchant_name AS member FROM names
     UNION
-    SELECT c.mcc, merchant_name, transaction_count, other FROM connected c JOIN links l ON l.mcc = c.mcc AND one = member
+    SELECT c.mcc, merchant_name, transaction_count, other
+    FROM connected c
+    JOIN links l ON l.mcc = c.mcc AND one = member
 )
 SELECT
     c.mcc, c.merchant_name, c.transaction_count,

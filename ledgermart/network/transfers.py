@@ -29,13 +29,13 @@ def transfer_edges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def transfer_rank(spark: SparkSession, source: str, iterations: int = 20) -> DataFrame:
-    """Each customer's PageRank in the transfer network, weighted by transfer counts. Those who collect money rank high."""
+    """Each customer's PageRank in the network, weighted by transfer counts. Those who collect money rank high."""
     ranks = page_rank(_weighted_edges(Warehouse(spark, source)), iterations)
     return ranks.toDF("customer_id", "score", "payer_count", "payee_count")
 
 
 def review_exposure(spark: SparkSession, source: str, status: str = "UNDER_REVIEW") -> DataFrame:
-    """Everyone whom chains of transfers reach from customers with ``status``, with the distance and the nearest of them."""
+    """Everyone whom chains of transfers reach from customers with ``status``, with the nearest and its distance."""
     warehouse = Warehouse(spark, source)
     flagged = warehouse["stg_customers"].where(F.col("status") == status).select(F.col("customer_id").alias("node"))
     return nearest_sources(_weighted_edges(warehouse), flagged).toDF("customer_id", "hops", "nearest_source")
@@ -51,4 +51,5 @@ def _transfers_between_customers(warehouse: Warehouse) -> DataFrame:
 
 
 def _weighted_edges(warehouse: Warehouse) -> DataFrame:
-    return _transfers_between_customers(warehouse).groupBy("payer_id", "payee_id").count().toDF("source", "target", "weight")
+    counted = _transfers_between_customers(warehouse).groupBy("payer_id", "payee_id").count()
+    return counted.toDF("source", "target", "weight")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.matching import lookup
+from ledgermart.operators.matching import complete, lookup
 from ledgermart.sources.scratch import materialize, materialize_measured
 from ledgermart.sources.sizes import shuffle_partitions
 
@@ -20,7 +20,9 @@ _LEVELS_BETWEEN_MERGES = 16
 _EDGES_PER_PART = 100_000
 
 
-def links_by_shared_key(holdings: DataFrame, node: str, keys: Sequence[str], max_holders: int | None = None) -> DataFrame:
+def links_by_shared_key(
+    holdings: DataFrame, node: str, keys: Sequence[str], max_holders: int | None = None
+) -> DataFrame:
     """Edges (``source``, ``target``) that connect all nodes holding the same key, from distinct rows of node and key.
 
     Each holder is linked to the key's least holder, which connects them with one edge apiece instead of one per pair.
@@ -34,7 +36,7 @@ def links_by_shared_key(holdings: DataFrame, node: str, keys: Sequence[str], max
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected ``edges`` with the least node of its ``component``, except that least node itself.
+    """Each ``node`` of the undirected ``edges`` with the least node of its ``component``, which gets no row itself.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014), until every component is one star. Even a long chain takes only about log n iterations.
@@ -45,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ends = links.select(node, parent).union(links.select(parent, F.lit(None)))
         neighbourhoods, found = materialize_measured(
-            ends.groupBy(node).agg(F.min(parent).alias("least"), F.count("*").alias("degree")).where("least IS NOT NULL"),
+            complete(ends.groupBy(node).agg(F.min(parent).alias("least"), F.count("*").alias("degree")), "least"),
             unsettled=F.count_if(F.col("degree") > 1),
         )
         if not found["unsettled"]:
@@ -67,21 +69,20 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every ``node`` reachable from ``sources`` along ``edges``, with its fewest ``hops`` and the least such ``origin``.
+    """Every ``node`` that ``edges`` lead to from ``sources``, with its fewest ``hops`` and the least such ``origin``.
 
     A breadth-first search from all sources at once. Each iteration follows only the edges of the nodes just reached.
     """
-    frontier, found = materialize_measured(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    frontier, found = materialize_measured(start)
     edges = materialize(edges.select(F.col("source").alias("node"), "target"))
     levels = [frontier]
     while found["rows"]:
         if len(levels) > _LEVELS_BETWEEN_MERGES:
             levels = [materialize(reduce(DataFrame.union, levels))]
-        steps = edges.join(frontier, "node").select(F.col("target").alias("node"), "hops", "origin")
-        unseen = steps.join(reduce(DataFrame.union, levels), "node", "left_anti")
-        frontier, found = materialize_measured(
-            unseen.groupBy("node").agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-        )
+        steps = edges.join(frontier, "node").groupBy(F.col("target").alias("node"))
+        reached = steps.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
+        frontier, found = materialize_measured(reached.join(reduce(DataFrame.union, levels), "node", "left_anti"))
         levels.append(frontier)
     return reduce(DataFrame.union, levels)
 
@@ -121,7 +122,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each edge's ``share`` of its source ``node``, partitioned once so that the iterations shuffle only scores.
 
-    A hub's edges are dealt into several parts, and its score is copied to each. ``parts`` is the target's number of them.
+    A hub's edges are dealt into several parts, and its score is copied to each. ``parts`` is the target's number of
+    them.
     """
     parts = (F.floor(F.col("out_degree") / _EDGES_PER_PART) + 1).alias("parts")
     leaving = edges.withColumnRenamed("source", "node").join(nodes, "node")

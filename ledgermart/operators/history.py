@@ -22,7 +22,7 @@ def drop_unchanged(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequen
 
 
 def scd2(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[Column | str]) -> DataFrame:
-    """Build type 2 history: one row per version, with ``valid_from``, ``valid_to`` and ``is_current`` in place of ``at``.
+    """Build type 2 history: a row per version, with ``valid_from``, ``valid_to`` and ``is_current`` in place of ``at``.
 
     A version lasts from its own time up to, but not including, the next version's, so a key's versions neither overlap
     nor leave gaps. Untracked columns are those of the version's first row.

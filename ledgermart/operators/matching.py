@@ -34,14 +34,21 @@ def lookup(
     return join_null_safe(rows, complete(table, *keys), keys, how, also)
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, a null matching a null."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_semi")
+def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``other``, a null matching a null.
+
+    Spark cannot split a hot key on that side, so its keys are made distinct first, unless they are ``unique`` anyway.
+    """
+    return join_null_safe(rows, _key_set(other, keys, unique), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """The rows that :func:`matching` leaves out."""
+    return join_null_safe(rows, _key_set(other, keys, unique), keys, "left_anti")
 
 
-def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, a null matching a null."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_anti")
+def _key_set(rows: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:
+    return rows.select(*keys) if unique else rows.select(*keys).distinct()
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:

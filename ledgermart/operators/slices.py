@@ -23,8 +23,8 @@ _SAMPLES_PER_SLICE = 20
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add ``_is_hot`` and ``_slice`` if any key has more rows than a fair share of one task; otherwise add nothing.
 
-    A hot key's slices are numbered in the order of ``order_by``; any other key is the single slice 0. The cuts come from
-    a sample, so they follow the data however it is spread over time. They decide only how the work is divided.
+    A hot key's slices are numbered in the order of ``order_by``; any other key is the single slice 0. The cuts come
+    from a sample, so they follow the data however it is spread over time. They decide only how the work is divided.
     """
     if is_small(rows):
         return rows

@@ -29,7 +29,8 @@ def point_in_time_join(
 ) -> DataFrame:
     """Attach to each fact the version of its key for which ``valid_from <= at < valid_to``.
 
-    A null bound is open, a null time matches nothing, and a key's versions must not overlap.
+    A null bound is open, a null time matches nothing, and a key's versions must not overlap. They are read more than
+    once, so they should be a stored or materialized table.
 
     Joining on the key alone would test a fact against its key's whole history. So a long history gets a grid of equal
     time cells with a few dozen versions each, and the cell becomes part of the join key. That also spreads the key's
@@ -38,7 +39,6 @@ def point_in_time_join(
     facts = with_computed_once(facts, "_at", at)
     start, moment, end = F.col(valid_from), F.col("_at"), F.col(valid_to)
     in_force = (F.coalesce(start, moment) <= moment) & (end.isNull() | (moment < end))
-    versions = materialize(versions)
     grids, long_histories = materialize_measured(_grids(versions, keys, start))
     if not long_histories["rows"]:
         return lookup(facts, versions, keys, how, in_force).drop("_at")
@@ -82,7 +82,7 @@ def nearby_join(
 def sums_between(
     periods: DataFrame, events: DataFrame, keys: Sequence[str], start: Column, end: Column, at: str, **values: Column
 ) -> DataFrame:
-    """Add to each distinct period the sums of ``values`` over its key's events from ``start`` to ``end``, both included.
+    """Add to each distinct period the sums of ``values`` over its key's events from ``start`` through ``end``.
 
     Periods may overlap. Each sum is the difference of two readings of a running total, so an event is handled once
     however many periods it falls into.

@@ -110,7 +110,8 @@ class Timeline:
         hot_slices = self._rows.where(IS_HOT).groupBy(*slice_keys)
         summaries = hot_slices.agg(*(summary(value).alias(name) for name, value in values.items()))
         in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
-        carries = summaries.select(*slice_keys, *(across(F.col(name), in_order).alias(carried[name]) for name in values))
+        handed_over = (across(F.col(name), in_order).alias(carried[name]) for name in values)
+        carries = summaries.select(*slice_keys, *handed_over)
         # One row per slice of a hot key, and their number is bounded by that of the shuffle partitions.
         rows = join_null_safe(rows, F.broadcast(carries), slice_keys, "left")
         rows = rows.withColumns({name: combine(F.col(name), F.col(carried[name])) for name in values})

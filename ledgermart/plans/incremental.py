@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_of
-from ledgermart.mart.facts import FACT_PARTITION, left_out_transactions
+from ledgermart.mart.facts import FACT_PARTITION
 from ledgermart.mart.ledger import daily_rates, with_category
 from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.matching import lookup, matching, not_matching
@@ -124,7 +124,7 @@ def _affected_earlier_transactions(warehouse: Warehouse, batch_id: str) -> DataF
     """
     earlier_rates = daily_rates(warehouse.table("stg_currency_rates").read(except_batch=batch_id))
     changes = [
-        not_matching(warehouse["daily_rates"], earlier_rates, earlier_rates.columns),
+        not_matching(warehouse["daily_rates"], earlier_rates, earlier_rates.columns, unique=True),
         _affected_accounts(warehouse, batch_id),
     ]
     rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
@@ -161,17 +161,14 @@ def _update_facts(warehouse: Warehouse, earlier: DataFrame, batch_id: str) -> No
     new = warehouse.table("stg_transactions").written_by(batch_id)
     transactions = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     batch = narrowed_to(warehouse, transactions)
-
-    def find_left_out() -> DataFrame:
-        return materialize(left_out_transactions(transactions, batch["dim_account"], batch["dim_customer"], batch.rules))
-
-    facts, left_out = run_together(batch.spark, [partial(batch.derive, "fact_transactions"), find_left_out])
+    steps = [partial(batch.derive, "fact_transactions"), partial(batch.settled, "left_out_transactions")]
+    facts, left_out = run_together(batch.spark, steps)
     lost = left_out.where(~F.col("is_new")).select(
         surrogate_key(["transaction_id"]).alias("transaction_key"),
         month_of("transaction_timestamp").alias(FACT_PARTITION),
     )
     waiting = left_out.drop("is_new")
-    was_waiting = matching(stored_or_empty(unresolved(batch), waiting), earlier, ["transaction_id"])
+    was_waiting = matching(stored_or_empty(unresolved(batch), waiting), earlier, ["transaction_id"], unique=True)
     writes = [
         partial(batch.table("fact_transactions").merge, with_removals(facts, lost), batch_id),
         partial(revise, unresolved(batch), was_waiting, waiting, batch_id),

@@ -43,13 +43,13 @@ def book_first_conversions(warehouse: Warehouse) -> None:
     rate_date = F.col("transaction_date").alias("rate_date")
     booked = converted.select("transaction_id", "amount", "currency_code", rate_date, "rate_to_uah", "amount_uah")
     books = converted_amounts(warehouse)
-    books.merge(not_matching(booked, stored_or_empty(books, booked), books.keys))
+    books.merge(not_matching(booked, stored_or_empty(books, booked), books.keys, unique=True))
 
 
 def restate_amounts(warehouse: Warehouse) -> DataFrame:
     """Bring the booked amounts to the latest rates, touching only those that differ, and return the adjustments made.
 
-    The journal is written first and the books follow it, so a run that stopped between the two is completed by the next.
+    The journal is written first and the books follow it, so the next run completes one that stopped between the two.
     """
     books, journal = converted_amounts(warehouse), rate_adjustments(warehouse)
     if journal.exists():
@@ -81,7 +81,7 @@ def _post_latest(journal: StoredTable, books: StoredTable) -> DataFrame:
 
 
 def rate_restatement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Book foreign amounts at the rates first published, restate those whose rate was corrected, and list the changes."""
+    """Book foreign amounts at the rates first published, then restate and list those whose rate was corrected."""
     warehouse = Warehouse.for_writing(spark, source, target)
     book_first_conversions(warehouse)
     return restate_amounts(warehouse)

@@ -16,10 +16,10 @@ from ledgermart.operators.tracing import trace_record
 from ledgermart.warehouse import Warehouse
 
 
-def customer_as_landed(warehouse: Warehouse, customer_id: str) -> DataFrame:
-    """Every status that was landed for a customer, oldest first."""
+def customer_as_landed(warehouse: Warehouse, customer_id: str, in_order: bool = True) -> DataFrame:
+    """Every status that was landed for a customer, by default oldest first."""
     columns = [F.col("id").alias("customer_id"), "status", "_ingested_at"]
-    return trace_record(warehouse["raw_customers"], "id", customer_id, columns, ["_ingested_at"])
+    return trace_record(warehouse["raw_customers"], "id", customer_id, columns, ["_ingested_at"] if in_order else [])
 
 
 def customer_as_staged(warehouse: Warehouse, customer_id: str) -> DataFrame:
@@ -28,11 +28,11 @@ def customer_as_staged(warehouse: Warehouse, customer_id: str) -> DataFrame:
     return trace_record(warehouse["stg_customers"], "customer_id", customer_id, columns)
 
 
-def customer_versions(warehouse: Warehouse, customer_id: str) -> DataFrame:
-    """A customer's versions in the dimension, oldest first."""
+def customer_versions(warehouse: Warehouse, customer_id: str, in_order: bool = True) -> DataFrame:
+    """A customer's versions in the dimension, by default oldest first."""
     versions = _narrowed(warehouse, "raw_customers", "id", customer_id)["dim_customer"]
     columns = ["customer_key", "customer_id", "status", "valid_from", "valid_to", "is_current"]
-    return trace_record(versions, "customer_id", customer_id, columns, ["valid_from"])
+    return trace_record(versions, "customer_id", customer_id, columns, ["valid_from"] if in_order else [])
 
 
 def transaction_as_landed(warehouse: Warehouse, transaction_id: str) -> DataFrame:
@@ -66,10 +66,11 @@ def transaction_in_mart(warehouse: Warehouse, transaction_id: str, current_only:
 def trace_customer(spark: SparkSession, source: str, customer_id: str = "cu1000000") -> DataFrame:
     """One customer's rows in all three layers, numbered within each layer from the oldest."""
     warehouse = Warehouse(spark, source)
+    names = {"_ingested_at": "recorded_at", "valid_from": "recorded_at"}
     layers = _stack(
-        raw=customer_as_landed(warehouse, customer_id).withColumnRenamed("_ingested_at", "recorded_at"),
-        staging=customer_as_staged(warehouse, customer_id).withColumnRenamed("_ingested_at", "recorded_at"),
-        mart=customer_versions(warehouse, customer_id).withColumnRenamed("valid_from", "recorded_at"),
+        raw=customer_as_landed(warehouse, customer_id, in_order=False).withColumnsRenamed(names),
+        staging=customer_as_staged(warehouse, customer_id).withColumnsRenamed(names),
+        mart=customer_versions(warehouse, customer_id, in_order=False).withColumnsRenamed(names),
     )
     # Repeated raw rows are alike in every column, so any order among them gives the same result.
     distinguished = layers.withColumn("copy", F.monotonically_increasing_id())

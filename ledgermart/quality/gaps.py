@@ -16,7 +16,8 @@ from ledgermart.warehouse import Warehouse
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """The ids that one staged table refers to and its parent lacks, with the number of rows that refer to each."""
     warehouse = Warehouse(spark, source)
-    customers, accounts, transactions = (warehouse[name] for name in ("stg_customers", "stg_accounts", "stg_transactions"))
+    customers, accounts = warehouse["stg_customers"], warehouse["stg_accounts"]
+    transactions = warehouse["stg_transactions"]
     coded = transactions.where(F.col("mcc") != UNKNOWN_MCC)
     relations = [
         orphans("account_customer", accounts, customers, "customer_id"),
@@ -38,7 +39,9 @@ def missing_rates(spark: SparkSession, source: str) -> DataFrame:
     """The currencies and days whose transactions cannot be converted, with the last earlier day that had a rate."""
     warehouse = Warehouse(spark, source)
     foreign = warehouse["stg_transactions"].where(F.col("currency_code") != warehouse.rules.base_currency)
-    dated = where_computed(foreign.withColumn("transaction_date", F.to_date("transaction_timestamp")), "transaction_date")
+    dated = where_computed(foreign, "transaction_timestamp").withColumn(
+        "transaction_date", F.to_date("transaction_timestamp")
+    )
     needed = dated.groupBy("currency_code", "transaction_date").agg(
         F.count("*").alias("transaction_count"), total("amount").alias("total_amount")
     )

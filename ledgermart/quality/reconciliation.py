@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.dates import month_of
 from ledgermart.functions.money import negate, or_zero, total
-from ledgermart.mart.facts import left_out_transactions
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.operators.timeline import Timeline
-from ledgermart.sources.scratch import materialize, reusable
+from ledgermart.sources.scratch import materialize
 from ledgermart.staging.transforms import account_images
 from ledgermart.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def ledger_fact_reconciliation(spark: SparkSession, source: str, target: str | N
     """
     warehouse = Warehouse.for_writing(spark, source, target)
     ledger, table = warehouse["stg_transactions"], warehouse.store("quarantine", "left_out_transactions")
-    table.replace(left_out_transactions(ledger, warehouse["dim_account"], warehouse["dim_customer"]))
+    table.replace(warehouse["left_out_transactions"])
 
     left_out, loaded, amount = table.read(), F.lit("loaded"), F.col("amount")
     entries = (
@@ -43,7 +43,29 @@ def fact_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     Those looser joins are an easy mistake in hand-written SQL and inflate every total. The repeats are counted by
     multiplying group sizes; they are never produced.
     """
-    warehouse = Warehouse(spark, source)
+    facts = _with_repeats(Warehouse(spark, source))
+    return facts.select("transaction_id", "type_matches", "merchant_matches", "rate_matches", "joined_rows")
+
+
+def fanout_overstatement(spark: SparkSession, source: str) -> DataFrame:
+    """Per month, the facts' true count and net amount beside those that the looser joins would report.
+
+    It explains why figures change when a report moves from such SQL to this warehouse.
+    """
+    amount, repeats = F.col("transaction_amount_uah"), F.col("joined_rows")
+    return (
+        _with_repeats(Warehouse(spark, source))
+        .groupBy(month_of("transaction_date_key").alias("month"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.sum(repeats).alias("joined_rows"),
+            total(amount).alias("net_uah"),
+            total(amount * repeats).alias("joined_net_uah"),
+        )
+    )
+
+
+def _with_repeats(warehouse: Warehouse) -> DataFrame:
     types = warehouse["dim_transaction_type"].groupBy("transaction_type").agg(F.count("*").alias("types"))
     merchants = warehouse["dim_merchant"].groupBy("mcc").agg(F.count("*").alias("merchants"))
     wordings = warehouse["stg_mcc_directory"].select("mcc", "mcc_category_description").distinct()
@@ -56,7 +78,7 @@ def fact_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     facts = lookup(facts, quotes.agg(F.count("*").alias("quotes")), ["currency_code", "transaction_date_key"])
     one = F.lit(1)
     matches = facts.select(
-        "transaction_id",
+        "*",
         F.col("types").alias("type_matches"),
         (F.coalesce("merchants", one) * F.coalesce("wordings", one)).alias("merchant_matches"),
         F.coalesce("quotes", one).alias("rate_matches"),
@@ -95,7 +117,7 @@ def customer_lineage_audit(spark: SparkSession, source: str) -> DataFrame:
 def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Compare each change between two reported balances of an account with the transactions booked in between."""
     warehouse = Warehouse(spark, source)
-    periods = reusable(_balance_periods(account_images(warehouse["raw_accounts"])))
+    periods = materialize(_balance_periods(account_images(warehouse["raw_accounts"])))
     bounds = periods.select("account_id", "period_start", "period_end", "account_currency")
     # A period includes its end but not its start, the reverse of a version.
     just_before = F.col("transaction_timestamp") - F.expr("INTERVAL 1 MICROSECOND")

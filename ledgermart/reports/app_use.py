@@ -58,7 +58,8 @@ def app_active_customers(
     day and by the pause that follows it, and to spread those counts, not the customers, over the days of the pause.
     """
     longest, day = max(ACTIVITY_SPANS_IN_DAYS), F.col("day")
-    events = Warehouse(spark, source)["customer_events"].select("customer_id", F.to_date("event_timestamp").alias("day"))
+    events = Warehouse(spark, source)["customer_events"]
+    events = events.select("customer_id", F.to_date("event_timestamp").alias("day"))
     active_days = events.where(day.between(first_day - timedelta(days=longest), last_day)).distinct()
     # One row per customer and day of the range, so the window is small for every customer.
     next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
@@ -93,7 +94,7 @@ def feature_adoption(spark: SparkSession, source: str) -> DataFrame:
 
 
 def onboarding_funnel(spark: SparkSession, source: str, since: date = FIRST_DAY, days: int = 30) -> DataFrame:
-    """Per registration month: how many new customers took each onboarding step, in order, within their first ``days``."""
+    """Per registration month: how many new customers took each onboarding step, in order, in their first ``days``."""
     warehouse = Warehouse(spark, source)
     registered = F.col("registration_date")
     newcomers = warehouse["stg_customers"].where(registered >= since).select("customer_id", registered)
@@ -116,7 +117,8 @@ def onboarding_funnel(spark: SparkSession, source: str, since: date = FIRST_DAY,
 
 def _onboarding_actions(warehouse: Warehouse) -> DataFrame:
     step = F.coalesce(*(F.when(F.col("event_type") == kind, name) for name, kind in ONBOARDING_STEPS.items() if kind))
-    events = warehouse["customer_events"].select("customer_id", step.alias("step"), F.col("event_timestamp").alias("at"))
+    at = F.col("event_timestamp").alias("at")
+    events = warehouse["customer_events"].select("customer_id", step.alias("step"), at)
     purchases = warehouse["customer_purchases"].select("customer_id", F.lit("purchased"), "transaction_timestamp")
     return complete(events, "step").union(purchases)
 

@@ -78,7 +78,7 @@ def _ledger_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, source: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Score each buying customer from 1 to 5 on recency, frequency and spend, by the share of customers who do worse."""
+    """Score each buying customer from 1 to 5 on recency, frequency and spend, by the share of those who do worse."""
     purchases = Warehouse(spark, source)["customer_purchases"].where(F.col("transaction_date") < report_date)
     customers, measured = materialize_measured(
         purchases.groupBy("customer_id").agg(
@@ -111,7 +111,8 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     registered = complete(warehouse["stg_customers"], "registration_date")
     cohorts = registered.select("customer_id", month_of("registration_date").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    buying = warehouse["purchases"].select("account_id", month_of("transaction_date").alias("activity_month")).distinct()
+    activity_month = month_of("transaction_date").alias("activity_month")
+    buying = warehouse["purchases"].select("account_id", activity_month).distinct()
     active = (
         lookup(with_owner(buying, warehouse["stg_accounts"], "inner"), cohorts, ["customer_id"], "inner")
         .where(F.col("activity_month") >= F.col("cohort_month"))

@@ -23,7 +23,7 @@ _SKETCH_MERGE_GROUPS = 256
 def approx_category_reach(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate the distinct customers of each merchant category code, per month and over ``all`` time.
 
-    One HyperLogLog sketch is stored per code and month. The overall figures come from merging those, not from the ledger.
+    One HyperLogLog sketch is stored per code and month. The overall figures come from merging those.
     """
     warehouse = Warehouse.for_writing(spark, source, target)
     owned = with_owner(warehouse["stg_transactions"], warehouse["stg_accounts"], "inner")
@@ -59,15 +59,20 @@ def approx_spend_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return (
         lookup(purchases, estimates, ["mcc"])
         .groupBy("mcc")
-        .agg(F.count("*").alias("purchase_count"), F.min(spend).alias("min_uah"), *quantiles, F.max(spend).alias("max_uah"))
+        .agg(
+            F.count("*").alias("purchase_count"),
+            F.min(spend).alias("min_uah"),
+            *quantiles,
+            F.max(spend).alias("max_uah"),
+        )
     )
 
 
 def approx_frequent_merchants(spark: SparkSession, source: str, min_share: float = 0.0045) -> DataFrame:
     """The merchants with about ``min_share`` or more of all transactions at named merchants, with estimated counts.
 
-    Each task fills one frequent-items sketch, so the long tail of names is never shuffled. The sketches are merged in two
-    steps, so that no task has to read them all.
+    Each task fills one frequent-items sketch, so the long tail of names is never shuffled. The sketches are merged in
+    two steps, so that no task has to read them all.
     """
     names = at_named_merchants(with_merchant(Warehouse(spark, source)["stg_transactions"]))
     counters = F.lit(_MERCHANT_COUNTERS)

@@ -28,7 +28,8 @@ def duplicate_charges(spark: SparkSession, source: str, within: timedelta = time
     charges = complete(Warehouse(spark, source)["stg_transactions"], *alike).where(F.col("amount") < 0)
     timed = where_computed(charges, "transaction_timestamp").select(*alike, *order)
     paired = Timeline.of(timed, alike, order).with_previous("previous", *order).rows
-    return paired.where(F.col("transaction_timestamp") <= F.col("previous.transaction_timestamp") + F.lit(within)).select(
+    follows_closely = F.col("transaction_timestamp") <= F.col("previous.transaction_timestamp") + F.lit(within)
+    return paired.where(follows_closely).select(
         "transaction_id",
         "account_id",
         "amount",
@@ -40,7 +41,7 @@ def duplicate_charges(spark: SparkSession, source: str, within: timedelta = time
 
 
 def refund_matching(spark: SparkSession, source: str, within: timedelta = timedelta(days=90)) -> DataFrame:
-    """Each refund with the latest charge of its account, currency and shop that is at least as large and not too old."""
+    """Each refund with the latest recent charge of its account, currency and shop that is at least as large."""
     ledger = Warehouse(spark, source)["stg_transactions"]
     keys, at, amount = ["account_id", "currency_code", "shop"], "transaction_timestamp", F.col("amount")
 

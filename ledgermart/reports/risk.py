@@ -22,7 +22,8 @@ from ledgermart.warehouse import Warehouse
 def dispute_chats(events: DataFrame) -> DataFrame:
     """The support chats that name a transaction, with its ``transaction_id``."""
     chats = events.where(F.col("event_type") == "support_chat_initiated")
-    named = complete(with_details(chats, {"transaction_id": ("$.details.transactionId", json_string)}), "transaction_id")
+    fields = {"transaction_id": ("$.details.transactionId", json_string)}
+    named = complete(with_details(chats, fields), "transaction_id")
     return named.select("event_id", "customer_id", "event_timestamp", "transaction_id", "_ingested_at")
 
 
@@ -45,7 +46,7 @@ def disputed_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def new_device_transfers(spark: SparkSession, source: str, within: timedelta = timedelta(minutes=60)) -> DataFrame:
-    """Possible account takeovers: money sent soon after a customer who had logged in before first uses another device."""
+    """Possible account takeovers: money sent soon after a customer's first login from another device."""
     warehouse = Warehouse(spark, source)
     first_login = F.col("first_login_at")
     logins = complete(warehouse["customer_events"], "device").where(F.col("event_type") == "user_login")

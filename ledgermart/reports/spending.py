@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_of
-from ledgermart.functions.money import inflow, negate, outflow, total
+from ledgermart.functions.money import inflow, negate, or_zero, outflow, total
 from ledgermart.mart.ledger import at_named_merchants, with_category
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import top_per_key
@@ -30,6 +30,22 @@ def daily_operations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def activity_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Every day of the calendar with its facts and their money in and out, so that days without any stand out."""
+    warehouse = Warehouse(spark, source)
+    calendar, amount = warehouse["dim_datetime"], F.col("transaction_amount_uah")
+    days = warehouse["fact_transactions"].groupBy(F.col("transaction_date_key").alias("full_date"))
+    totals = days.agg(
+        F.count("*").alias("facts"), F.sum(inflow(amount)).alias("in"), F.sum(outflow(amount)).alias("out")
+    )
+    return calendar.join(totals, "full_date", "left").select(
+        *calendar.columns,
+        F.zeroifnull("facts").alias("transaction_count"),
+        or_zero("in").alias("inflow_uah"),
+        or_zero("out").alias("outflow_uah"),
+    )
+
+
 def spend_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Outgoing money by year, quarter, month and merchant category. ``level`` counts the columns a row is grouped by.
 
@@ -56,7 +72,7 @@ def spend_rollup(spark: SparkSession, source: str) -> DataFrame:
 def spend_by_status_then_and_now(spark: SparkSession, source: str) -> DataFrame:
     """Monthly outgoing money by account type, by the customer's status at the time and by their status today."""
     warehouse = Warehouse(spark, source)
-    versions = materialize(warehouse["dim_customer"])
+    versions = warehouse.settled("dim_customer")
     current = versions.where("is_current").select("customer_id", F.col("status").alias("status_now"))
     rows = (
         _outgoing_facts(warehouse.using(dim_customer=versions))
@@ -80,7 +96,8 @@ def top_merchants(spark: SparkSession, source: str, count: int = 10) -> DataFram
     """The ``count`` merchants with the most spend in each month and category, with their share of that spend."""
     warehouse = Warehouse(spark, source)
     group = ["month", "category"]
-    purchases = complete(with_category(at_named_merchants(warehouse["purchases"]), warehouse["mcc_categories"]), "category")
+    named = at_named_merchants(warehouse["purchases"])
+    purchases = complete(with_category(named, warehouse["mcc_categories"]), "category")
     merchants = materialize(
         purchases.withColumn("month", month_of("transaction_date"))
         .groupBy(*group, "merchant_name")

@@ -1,4 +1,4 @@
-"""Landing deliveries in the raw layer. A delivery lands whole or not at all, and only once however often it is offered."""
+"""Landing deliveries in the raw layer. Each lands whole or not at all, and once however often it is offered."""
 
 from __future__ import annotations
 

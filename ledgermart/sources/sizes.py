@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.ledgermart.smallInputBytes"
 
-_MIB = 1024 * 1024
-_SMALL_INPUT_BYTES = 8 * _MIB
-# Spark does not cut files into pieces smaller than this.
-_MIN_SPLIT_BYTES = 4 * _MIB
+_SMALL_INPUT_BYTES = 8 << 20
+# Below the first size a shuffle costs more than it saves; above the second Spark cuts enough splits by itself.
+_WORTH_SPREADING_BYTES = range(1 << 20, 16 << 20)
+_MAX_SPREAD_TASKS = 16
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -30,5 +30,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def across_cores(rows: DataFrame) -> DataFrame:
     """Deal a scan of only a few megabytes over the cores before costly parsing. Anything larger is left as it is."""
-    size, cores = source_bytes(rows), min(rows.sparkSession.sparkContext.defaultParallelism, 16)
-    return rows.repartition(cores) if _MIB < size < cores * _MIN_SPLIT_BYTES / 2 else rows
+    if rows.isStreaming or source_bytes(rows) not in _WORTH_SPREADING_BYTES:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS))

@@ -112,7 +112,8 @@ class StoredTable:
             return rows
         changes = self._scan(merges, schema)
         newest = latest_per_key(changes, self.keys, [WRITE]) if len(merges) > 1 else changes
-        return not_matching(rows, changes, self.keys).union(newest.where(~F.col(REMOVED)).select(schema.names))
+        untouched = not_matching(rows, changes, self.keys, unique=True)
+        return untouched.union(newest.where(~F.col(REMOVED)).select(schema.names))
 
     def written_by(self, batch_id: str) -> DataFrame:
         """The rows that one batch added, changed or removed."""

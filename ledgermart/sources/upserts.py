@@ -25,7 +25,7 @@ def upsert(
     """
     if table.exists():
         rows, rank, stored_rank = reusable(rows), F.struct(*rank_by), F.col("_stored_rank")
-        stored = matching(table.read(), rows, table.keys).select(*table.keys, rank.alias("_stored_rank"))
+        stored = matching(table.read(), rows, table.keys, unique=True).select(*table.keys, rank.alias("_stored_rank"))
         beaten = stored_rank <= rank if least_wins else stored_rank >= rank
         rows = join_null_safe(rows, stored, table.keys, "left_anti", beaten)
     table.merge(rows, batch_id)
@@ -35,14 +35,15 @@ def put_changed(table: StoredTable, rows: DataFrame, batch_id: str | None = None
     """Insert new keys, and replace the stored rows that differ from the given ones."""
     if table.exists():
         rows = reusable(rows)
-        rows = not_matching(rows, matching(table.read(), rows, table.keys), rows.columns)
+        stored = matching(table.read(), rows, table.keys, unique=True)
+        rows = not_matching(rows, stored, rows.columns, unique=True)
     table.merge(rows, batch_id)
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, batch_id: str) -> DataFrame:
     """Append the distinct rows that the table does not hold yet, and return them."""
     seen = matching(stored_or_empty(table, rows), rows, rows.columns)
-    table.append(not_matching(rows.distinct(), seen, rows.columns), batch_id)
+    table.append(not_matching(rows.distinct(), seen, rows.columns, unique=True), batch_id)
     return table.written_by(batch_id)
 
 

@@ -1,7 +1,9 @@
 WITH details AS (
     SELECT event_id, event_type, details_payload AS d, [
         try_cast(if(
-            json_type(value) = 'DOUBLE', value ->> '$', regexp_extract(value ->> '$', '^ *([+-]?\d{1,29}(\.\d+)?) *$', 1)
+            json_type(value) = 'DOUBLE',
+            value ->> '$',
+            regexp_extract(value ->> '$', '^ *([+-]?\d{1,29}(\.\d+)?) *$', 1)
         ) AS DECIMAL(38, 9))
         FOR value IN json_extract(details_payload, ['$.initialCreditLimit', '$.amount', '$.oldLimit', '$.newLimit'])
     ] AS numbers

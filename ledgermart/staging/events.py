@@ -50,8 +50,7 @@ DELIVERY_ORDER = ["_ingested_at", "event_payload", "_source_system"]
 
 def parse_messages(raw: DataFrame, more_fields: JsonFields | None = None) -> DataFrame:
     """Add the event's columns, and ``more_fields``, to each raw message. Works on a batch or a stream."""
-    messages = raw if raw.isStreaming else across_cores(raw)
-    return flatten_json(messages, "event_payload", {**EVENT_FIELDS, **(more_fields or {})})
+    return flatten_json(across_cores(raw), "event_payload", {**EVENT_FIELDS, **(more_fields or {})})
 
 
 def stage_app_events(raw: DataFrame) -> DataFrame:

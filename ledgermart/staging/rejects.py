@@ -80,7 +80,9 @@ CHECKS = {
 def find_rejects(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per malformed value in any row of the given raw tables, with its record and load time."""
     found = (
-        CHECKS[name](rows).select(F.lit(name).alias("table_name"), "field_name", "record_id", "raw_value", "_ingested_at")
+        CHECKS[name](rows).select(
+            F.lit(name).alias("table_name"), "field_name", "record_id", "raw_value", "_ingested_at"
+        )
         for name, rows in raw_tables.items()
     )
     return reduce(DataFrame.union, found)

@@ -4,7 +4,9 @@ FROM (
     FROM raw_customers
     WHERE try_cast(regexp_extract(registration_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) IS NULL
     UNION ALL
-    SELECT 'raw_accounts', 'credit_limit', id, credit_limit, _ingested_at FROM typed_account_rows WHERE typed_limit IS NULL
+    SELECT 'raw_accounts', 'credit_limit', id, credit_limit, _ingested_at
+    FROM typed_account_rows
+    WHERE typed_limit IS NULL
     UNION ALL
     SELECT 'raw_accounts', 'balance', id, balance, _ingested_at FROM typed_account_rows WHERE typed_balance IS NULL
     UNION ALL

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.mart.facts import left_out_transactions
 from ledgermart.plans.incremental import narrowed_to, unresolved
 from ledgermart.session import run_together
 from ledgermart.sources.upserts import put_changed
@@ -41,7 +40,6 @@ def _load(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
         batch.table("fact_transactions").append(batch.derive("fact_transactions"), batch_id)
 
     def quarantine() -> None:
-        left_out = left_out_transactions(staged, batch["dim_account"], batch["dim_customer"], batch.rules)
-        unresolved(batch).append(left_out, batch_id)
+        unresolved(batch).append(batch["left_out_transactions"], batch_id)
 
     run_together(warehouse.spark, [append_facts, quarantine])

@@ -31,7 +31,7 @@ def start(
     apply_batch: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a job that calls ``apply_batch(rows, batch_id)`` for each micro-batch, and saves its progress under ``name``.
+    """Start a job that calls ``apply_batch(rows, batch_id)`` for each micro-batch and saves progress under ``name``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without one it ends when the stream is drained.
     A micro-batch replayed after a failure gets the same ``batch_id``, which is how stored tables recognise it.

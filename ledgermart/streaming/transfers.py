@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermart.functions.dates import month_of
 from ledgermart.functions.money import negate
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete, not_matching
@@ -36,25 +37,28 @@ def start_transfer_confirmation(
 ) -> StreamingQuery:
     """Keep :func:`transfer_confirmations` from the two streams, either of which may be arbitrarily late.
 
-    A claim matches a transaction that takes its amount from its account within ``tolerance`` of its time. Both sides are
-    stored, and each batch matches only its new claims and its new transactions against the other side.
+    A claim matches a transaction that takes its amount from its account within ``tolerance`` of its time. Both sides
+    are stored, and each batch matches only its new claims and its new transactions against the other side.
     """
     claims = warehouse.store("staging", "transfer_claims")
-    bookings = warehouse.store("staging", "transfer_bookings")
+    bookings = warehouse.store("staging", "transfer_bookings", partition_by=["month"])
 
     def match(claimed: DataFrame, booked: DataFrame) -> DataFrame:
-        return nearby_join(claimed, booked, _PAYMENT, "event_timestamp", "transaction_timestamp", tolerance)
+        times = "event_timestamp", "transaction_timestamp"
+        return nearby_join(claimed, booked.select(_BOOKING), _PAYMENT, *times, tolerance)
 
     def apply_batch(arrived: DataFrame, batch_id: str) -> None:
+        booked = complete(arrived, *_BOOKING).select(*_BOOKING, month_of("transaction_timestamp").alias("month"))
         appends = [
             partial(append_unseen, claims, complete(arrived, *_CLAIM).select(_CLAIM), batch_id),
-            partial(bookings.append, complete(arrived, *_BOOKING).select(_BOOKING), batch_id),
+            partial(bookings.append, booked, batch_id),
         ]
         new_claims, _ = run_together(warehouse.spark, appends)
         old_claims = claims.read(except_batch=batch_id)
-        found = materialize(match(new_claims, bookings.read()).union(match(old_claims, bookings.written_by(batch_id))))
+        in_reach = bookings.read().where(F.col("month").isin(_months_in_reach(new_claims, tolerance)))
+        found = materialize(match(new_claims, in_reach).union(match(old_claims, bookings.written_by(batch_id))))
         still_open = not_matching(new_claims, found, _CLAIM)
-        no_longer_open = not_matching(found, new_claims, _CLAIM).select(_CLAIM).distinct()
+        no_longer_open = not_matching(found, new_claims, _CLAIM, unique=True).select(_CLAIM).distinct()
         rows = still_open.unionByName(found, allowMissingColumns=True)
         transfer_confirmations(warehouse).merge(with_removals(rows, no_longer_open), batch_id)
 
@@ -67,6 +71,13 @@ def transfer_confirmations(warehouse: Warehouse) -> StoredTable:
     return warehouse.store("mart", "transfer_confirmations", [*_CLAIM, "transaction_id"])
 
 
+def _months_in_reach(claims: DataFrame, tolerance: timedelta) -> list[date]:
+    """The few months of the stored ledger that have to be read for these claims."""
+    at, reach = F.col("event_timestamp"), F.lit(tolerance)
+    months = F.sequence(month_of(at - reach), month_of(at + reach), F.expr("INTERVAL 1 MONTH"))
+    return [month for (month,) in claims.select(F.explode(months)).distinct().collect()]
+
+
 def _claims(messages: DataFrame) -> DataFrame:
     events = parse_messages(messages, {name: DETAIL_FIELDS[name] for name in ("from_account", "amount", "currency")})
     sent = where_computed(events, "event_type", lambda kind: kind == "p2p_transfer_success")

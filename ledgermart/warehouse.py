@@ -16,7 +16,7 @@ from ledgermart.operators.matching import complete
 from ledgermart.session import configure
 from ledgermart.sources.raw import check_raw_table, read_raw_table
 from ledgermart.sources.schemas import FEEDS
-from ledgermart.sources.scratch import scratch_path
+from ledgermart.sources.scratch import materialize, scratch_path
 from ledgermart.sources.sizes import across_cores
 from ledgermart.sources.tables import StoredTable
 from ledgermart.staging import events, rejects, transforms
@@ -63,7 +63,9 @@ DIMENSIONS = {
 }
 
 _FACTS = Definition(
-    lambda w: facts.transaction_facts(w["described_transactions"], w["dim_account"], w["dim_customer"], w.rules),
+    lambda w: facts.transaction_facts(
+        w["described_transactions"], w["dim_account"], w.settled("dim_customer"), w.rules
+    ),
     "mart",
     "transaction_key",
     (facts.FACT_PARTITION,),
@@ -77,9 +79,12 @@ _VIEWS = {
     ),
     "enriched_transactions": Definition(
         lambda w: facts.enrich_transactions(
-            w["described_transactions"], w["stg_accounts"], w["dim_customer"], w["mcc_categories"], w.rules
+            w["described_transactions"], w["stg_accounts"], w.settled("dim_customer"), w["mcc_categories"], w.rules
         )
     ),
+    "left_out_transactions": Definition(
+        lambda w: facts.left_out_transactions(w["stg_transactions"], w["dim_account"], w["dim_customer"], w.rules)
+    ),
     "purchases": Definition(lambda w: where_computed(w["described_transactions"], "spend_uah")),
     "customer_purchases": Definition(lambda w: ledger.with_owner(w["purchases"], w["stg_accounts"], "inner")),
     "customer_events": Definition(lambda w: complete(w["unique_app_events"], "customer_id", "event_timestamp")),
@@ -88,7 +93,9 @@ _VIEWS = {
 DEFINITIONS = {
     **STAGING,
     "unique_app_events": Definition(lambda w: events.first_deliveries(w["raw_app_events"]), "staging", "event_id"),
-    "rejected_values": Definition(lambda w: rejects.find_rejects({raw: w[raw] for raw in rejects.CHECKS}), "quarantine"),
+    "rejected_values": Definition(
+        lambda w: rejects.find_rejects({name: w[name] for name in rejects.CHECKS}), "quarantine"
+    ),
     **DIMENSIONS,
     "fact_transactions": _FACTS,
     **_VIEWS,
@@ -98,8 +105,8 @@ DEFINITIONS = {
 class Warehouse:
     """The raw tables in ``source`` and everything derived from them.
 
-    ``warehouse[name]`` reads a table if it has been stored under ``target``, which defaults to ``source``, and otherwise
-    derives it. So the same report runs on a built warehouse or straight on a raw archive.
+    ``warehouse[name]`` reads a table if it has been stored under ``target``, which defaults to ``source``, and
+    otherwise derives it. So the same report runs on a built warehouse or straight on a raw archive.
     """
 
     def __init__(
@@ -129,6 +136,10 @@ class Warehouse:
         """Compute a table from those it is made from, whether or not it has been stored."""
         return DEFINITIONS[name].derive(self)
 
+    def settled(self, name: str) -> DataFrame:
+        """A defined table in a form that is cheap to read again: as it is stored, or else written to scratch space."""
+        return self[name] if name in self._substitutes or self.has_stored(name) else materialize(self.derive(name))
+
     def using(self, **substitutes: DataFrame) -> Warehouse:
         """The same warehouse with the given rows in place of some tables, such as one batch in place of the ledger."""
         other = Warehouse(self.spark, self.source, self.target, self.rules)

@@ -1,4 +1,4 @@
-"""A small bank that is as awkward as possible. Every name, number and message is made up, and many are corrupt on purpose.
+"""A small bank that is as awkward as possible. Every value is made up, and many are corrupt on purpose.
 
 Values come from short lists and times from a coarse grid, so ties, repeats and exact boundaries are everywhere. One
 customer, one account and one shop each take about a third of the rows.
@@ -12,7 +12,7 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from tests.support import at, write_archive
+from tests.support import at, message, write_archive
 
 CUSTOMERS = ["cu1000000"] * 9 + [f"c{n}" for n in range(16)] + ["", "Ж"]
 ACCOUNTS = ["a0"] * 14 + [f"a{n}" for n in range(1, 28)] + [""]
@@ -114,7 +114,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "customerId": pick([*CUSTOMERS, "nobody", 12, None]),
             "eventType": pick(EVENT_TYPES),
             "timestamp": pick([as_text(time)] * 40 + [20240101, []]),
-            "details": pick([{key: value for key, value in details.items() if random.random() < 0.8}] * 20 + [None, "x"]),
+            "details": pick([dict(random.sample(sorted(details.items()), 7))] * 20 + [None, "x"]),
         }
         text = json.dumps(payload, ensure_ascii=pick([True, False]))
         broken = [text[:40], f"{text} x", f"[{text}]", json.dumps({"eventId": "bare"}), "7", "", None]
@@ -141,13 +141,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def with_repeats(rows: list[dict]) -> list[dict]:
         return rows + random.sample(rows, len(rows) // 10)
 
-    subscription = {"account_id": "a1", "amount": Decimal(-9), "currency": "UAH", "description": "Oplata: Gym", "mcc": "7777"}
+    subscription = {"account_id": "a1", "amount": -9, "currency": "UAH", "description": "Oplata: Gym", "mcc": "7777"}
     monthly = [{**subscription, "transaction_id": f"m{n}", "transaction_date": f"{DAYS[n]}"} for n in (0, 2, 3, 4, 5)]
+    attempts = (DAYS[3] + timedelta(minutes=random.randrange(240)) for _ in range(80))
+    attack = [message(f"f{n}", "login_failed", str(time), CUSTOMERS[0]) for n, time in enumerate(attempts)]
     return {
         "raw_customers": with_repeats([customer() for _ in range(220)]),
         "raw_accounts": with_repeats([account() for _ in range(320)]),
         "raw_transactions": [transaction(number) for number in range(1500)] + monthly,
-        "raw_app_events": with_repeats([event() for _ in range(1200)]),
+        "raw_app_events": with_repeats([event() for _ in range(1200)] + attack),
         "raw_fx_rates": with_repeats([response() for _ in range(50)]),
         "raw_mcc_codes": with_repeats([code() for _ in range(30)]),
     }

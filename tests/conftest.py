@@ -20,11 +20,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # PySpark turns instants into naive datetimes of the process's zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
-    session = start_session(
-        "local[4]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))},
-    )
+    local_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    session = start_session("local[4]", local_settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

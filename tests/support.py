@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -62,6 +63,13 @@ def interrupted_before_publishing(table_name: str) -> Iterator[None]:
         yield
 
 
+def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run(name)`` side by side for the selected tests of a fixture; one tiny job leaves most cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in sorted({test.callspec.params["name"] for test in tests})}
+
+
 def write_raw_file(path: Path, table: str, rows: Sequence[dict]) -> None:
     """Write rows of a raw table. Columns left out are null, except for the audit columns, which have defaults."""
     stamped = [{"_ingested_at": at("2024-01-01"), "_source_system": "test", **row} for row in rows]

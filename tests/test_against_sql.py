@@ -1,8 +1,10 @@
-"""Every job that plain SQL can state must agree with that SQL, and must get there by a plan that scales."""
+"""Every job that plain SQL can state must agree with that SQL, and every job must use plans that scale."""
 
 from __future__ import annotations
 
 import re
+from concurrent.futures import Future
+from contextvars import ContextVar
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,8 @@ import ledgermart
 from ledgermart.cli import JOBS
 from ledgermart.crosscheck import plain_sql
 from ledgermart.plans.trace import trace_customer, trace_transaction
-from tests.support import assert_matches_sql, physical_plan
+from ledgermart.sources.scratch import materialize
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, run_ahead, settings
 
 ALL_JOBS = {**JOBS, "trace_customer": trace_customer, "trace_transaction": trace_transaction}
 STATED_IN_SQL = sorted(ALL_JOBS.keys() & {path.stem for path in Path(ledgermart.__file__).parent.rglob("*.sql")})
@@ -21,31 +24,43 @@ STATED_IN_SQL = sorted(ALL_JOBS.keys() & {path.stem for path in Path(ledgermart.
 DOES_NOT_SCALE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Sort .*\n.*Exchange SinglePartition")
 
 
-@pytest.fixture
-def plans(monkeypatch) -> list[str]:
-    """The plans of everything that is written while the test runs."""
-    seen, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def on_sample_bank(request, spark, sample_data) -> dict[str, Future]:
+    return run_ahead(request, lambda name: materialize(ALL_JOBS[name](spark, str(sample_data / "sf0.001"))))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_bank(request, spark, awkward_bank) -> dict[str, Future]:
+    """Each job's result on the paths meant for large data, with the plans of everything it wrote on the way."""
+    plans: ContextVar[list[str]] = ContextVar("plans")
+    write = DataFrameWriter.parquet
 
     def record_and_write(writer, *arguments, **options):
-        seen.append(physical_plan(writer._df))
+        plans.get().append(physical_plan(writer._df))
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return seen
+    def run(name):
+        plans.set([])
+        return materialize(ALL_JOBS[name](spark, awkward_bank)), plans.get()
+
+    with settings(spark, AS_IF_HUGE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        return run_ahead(request, run)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_sample_bank(on_sample_bank, sample_data, name):
+    assert_matches_sql(on_sample_bank[name].result(), plain_sql(name), str(sample_data / "sf0.001"))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_bank(spark, sample_data, name):
-    source = str(sample_data / "sf0.001")
-    assert_matches_sql(ALL_JOBS[name](spark, source), plain_sql(name), source)
+def test_awkward_bank(on_awkward_bank, awkward_bank, name):
+    result, _ = on_awkward_bank[name].result()
+    assert_matches_sql(result, plain_sql(name), awkward_bank)
 
 
 @pytest.mark.parametrize("name", sorted(ALL_JOBS))
-def test_awkward_bank_on_the_paths_for_large_data(spark, awkward_bank, as_if_huge, plans, name):
-    result = ALL_JOBS[name](spark, awkward_bank)
-    for plan in [*plans, physical_plan(result)]:
-        assert not DOES_NOT_SCALE.search(plan)
-    if name in STATED_IN_SQL:
-        assert_matches_sql(result, plain_sql(name), awkward_bank)
-    else:
-        assert result.collect()
+def test_plans_scale(on_awkward_bank, name):
+    result, plans = on_awkward_bank[name].result()
+    assert not result.isEmpty()
+    assert not [plan for plan in plans if DOES_NOT_SCALE.search(plan)]

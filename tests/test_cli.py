@@ -34,7 +34,8 @@ def test_land_rebuild_load_stream_publish_and_report(spark, tmp_path, run, capsy
     land("transactions", "2024-02-01", f"{ledger}\nt2,a,-2,USD,Pokupka: Kiosk,1234,2024-02-01 09:00:00\n")
     land("rates", "2024-02-01", '[{"cc": "USD", "rate": 40}]')
     run("load", "2024-02-01")
-    write_raw_file(tmp_path / "inbox" / "1.parquet", "raw_app_events", [message("e", "user_login", "2024-02-01 09:00:00")])
+    login = message("e", "user_login", "2024-02-01 09:00:00")
+    write_raw_file(tmp_path / "inbox" / "1.parquet", "raw_app_events", [login])
     run("stream", "app-events", tmp_path / "inbox")
     assert published() == {("t1", -5, "Ada"): 1}
     run("publish", "--prefix", "cli_")

@@ -55,7 +55,8 @@ def test_a_quantile_keeps_digits_that_a_double_would_lose(spark, tmp_path):
 
 def test_frequent_merchants_stand_out_from_more_names_than_the_sketch_can_hold(spark, tmp_path):
     counts = Counter({"Giant": 20_000, "Just enough": 300, "Too few": 239, **{f"Stall {n}": 1 for n in range(39_461)}})
-    ledger = [{**PURCHASE, "transaction_id": str(n), "description": name} for n, name in enumerate([*counts.elements(), "", None])]
+    names = [*counts.elements(), "", None]
+    ledger = [{**PURCHASE, "transaction_id": str(n), "description": name} for n, name in enumerate(names)]
     found = approx_frequent_merchants(spark, write_archive(tmp_path, raw_transactions=ledger)).collect()
     assert {row.merchant_name for row in found} == {"Giant", "Just enough"}
     for row in found:

@@ -18,7 +18,7 @@ from ledgermart.operators.payloads import flatten_json
 from tests.support import at
 
 TEXT_CASES = {
-    strip: {"\t a b\xa0\n": "a b", "　 ": "", "​x": "​x"},
+    strip: {"\t a b\xa0\n": "a b", "\u3000\u2003": "", "\u200bx": "\u200bx"},
     proper_name: {
         " jean-luc  O'NEIL\t": "Jean-Luc  O'neil",
         "\xa0марія-ҐАННА": "Марія-Ґанна",

@@ -29,7 +29,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 def test_the_nearest_source_wins_and_then_the_least(spark):
     chain = [(n, n + 1) for n in range(10, 30)]
-    edges = spark.createDataFrame([(2, 10), (1, 10), (0, 5), (5, 10), (30, 10), (99, 1), *chain], "source int, target int")
+    pairs = [(2, 10), (1, 10), (0, 5), (5, 10), (30, 10), (99, 1), *chain]
+    edges = spark.createDataFrame(pairs, "source int, target int")
     found = nearest_sources(edges, spark.createDataFrame([(0,), (1,), (2,), (7,)], "node int"))
     expected = [(0, 0, 0), (1, 0, 1), (2, 0, 2), (7, 0, 7), (5, 1, 0), *((n, n - 9, 1) for n in range(10, 31))]
     assert bag(found) == Counter(expected)

@@ -34,7 +34,9 @@ def test_a_late_image_splits_moves_and_removes_versions(spark, tmp_path):
         return Warehouse(spark, write_archive(tmp_path / name, raw_customers=log))["raw_customers"]
 
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    first = images("first", ("split", 1, "A"), ("split", 5, "A"), ("moved", 1, "A"), ("moved", 5, "B"), ("other", 1, "A"))
+    first = images(
+        "first", ("split", 1, "A"), ("split", 5, "A"), ("moved", 1, "A"), ("moved", 5, "B"), ("other", 1, "A")
+    )
     merge_customers(warehouse, first, "first")
     late = images("late", ("split", 3, "B"), ("moved", 3, "B"))
     merge_customers(warehouse, late, "late")
@@ -83,7 +85,8 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
         load_batch(warehouse, {feed: arrived[feed] for feed in MART_FEEDS}, name)
 
     def quote(rate, landed):
-        return {"rates_payload": f'[{{"cc": "USD", "rate": {rate}}}]', "_request_date": day.date(), "_ingested_at": landed}
+        payload = f'[{{"cc": "USD", "rate": {rate}}}]'
+        return {"rates_payload": payload, "_request_date": day.date(), "_ingested_at": landed}
 
     warehouse, day, later = Warehouse(spark, f"{tmp_path}/warehouse", rules=rules), at("2024-02-01"), at("2024-05-01")
     payments = [("settled", "a", "UAH"), ("restated", "a", "USD"), ("waiting", "late", "UAH")]
@@ -100,7 +103,9 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
     load(
         "second",
         raw_customers=[{"id": "c", "status": "B", "_ingested_at": later}],
-        raw_accounts=[{"id": name, "customer_id": "c", "balance": "2", "_ingested_at": later} for name in ("a", "late")],
+        raw_accounts=[
+            {"id": name, "customer_id": "c", "balance": "2", "_ingested_at": later} for name in ("a", "late")
+        ],
         raw_fx_rates=[quote(39, later)],
     )
     rewritten = warehouse.table("fact_transactions").written_by("second")

@@ -48,7 +48,8 @@ def test_a_customer_dump_is_stamped_and_lands_once(layer, deliver):
 
 
 def test_descriptions_and_amounts_survive(layer, deliver):
-    descriptions = ['a,"b"', '"', '""', "back\\", "\\N", "null", "a\nb", "a\r\nb", "a\rb", "\n", " x ", "\0", "é" * 99_000]
+    descriptions = ['a,"b"', '"', '""', "back\\", "\\N", "null", "a\nb", "a\r\nb", "a\rb", "\n", " x ", "\0"]
+    descriptions.append("é" * 99_000)
     quoted = (text.replace('"', '""') for text in descriptions)
     lines = [f't,a,-12345678901234567890.000000001,UAH,"{text}",0042,soon' for text in quoted]
     landing.land_ledger_dump(layer, deliver({"dump.csv": "\n".join([LEDGER_HEADER, *lines])}))
@@ -69,12 +70,14 @@ def test_a_file_with_the_wrong_header_is_refused_and_can_be_sent_again(layer, de
     with pytest.raises(READ_FAILURES):
         landing.land_mcc_file(layer, deliver({"codes.csv": "category_description,mcc_code\nVets,0742\n"}))
     landing.land_mcc_file(layer, deliver({"codes.csv": 'mcc_code,category_description\n0742,"Pets, vets"\n,\n'}))
-    assert bag(layer.table(MCC_CODES).read(), *MCC_CODES.delivered.names) == Counter([("0742", "Pets, vets"), (None, None)])
+    landed = bag(layer.table(MCC_CODES).read(), *MCC_CODES.delivered.names)
+    assert landed == Counter([("0742", "Pets, vets"), (None, None)])
 
 
 def test_account_fields_are_taken_by_name_and_stay_text(layer, deliver):
     landing.land_account_changes(layer, deliver({"feed.json": '{"balance": 1.50, "id": "007", "currency": ""}\n\n'}))
-    assert bag(layer.table(ACCOUNTS).read(), "id", "balance", "currency", "created_at") == {("007", "1.50", "", None): 1}
+    landed = bag(layer.table(ACCOUNTS).read(), "id", "balance", "currency", "created_at")
+    assert landed == {("007", "1.50", "", None): 1}
 
 
 @pytest.mark.parametrize("bad_line", ['{"id": "a"', '{"id": "a"}{"id": "b"}', '[{"id": "a"}]'])

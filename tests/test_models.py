@@ -63,7 +63,9 @@ def test_codes_are_recovered_without_looking_at_the_test_rows(spark, source, alt
     assert found.where("NOT coalesce(predicted_mcc, '') RLIKE '^[0-9]{4}$'").isEmpty()
 
     ids = set(tested.transaction_id)
-    recoded = altered(raw_transactions=lambda rows: [{**r, "mcc": "0000"} if r["transaction_id"] in ids else r for r in rows])
+    recoded = altered(
+        raw_transactions=lambda rows: [{**row, "mcc": "0000"} if row["transaction_id"] in ids else row for row in rows]
+    )
     columns = ["transaction_id", "predicted_mcc"]
     assert bag(predict_missing_mcc(spark, recoded), *columns) == bag(found, *columns)
 
@@ -93,11 +95,13 @@ def test_inactivity_is_foreseen_from_the_past_alone(spark, source, altered):
 def test_disputes_are_foreseen_from_earlier_chats_alone(spark, source, altered, purchases):
     found = predict_disputes(spark, source).toPandas().set_index("transaction_id")
     disputed = set(run_sql(plain_sql("disputed_transactions"), source)["transaction_id"].to_pylist())
-    assert found.disputed.to_dict() == {name: name in disputed for name in purchases[purchases.day >= CUT_OFF].transaction_id}
+    scored = purchases[purchases.day >= CUT_OFF].transaction_id
+    assert found.disputed.to_dict() == {name: name in disputed for name in scored}
     assert found.score.between(0, 1).all() and area_under_roc(found.disputed, found.score) >= 0.65
 
     cut_off = datetime.combine(CUT_OFF, datetime.min.time(), UTC)
-    blind = predict_disputes(spark, altered(raw_app_events=lambda rows: [r for r in rows if r["_ingested_at"] < cut_off]))
+    earlier_chats_only = altered(raw_app_events=lambda rows: [row for row in rows if row["_ingested_at"] < cut_off])
+    blind = predict_disputes(spark, earlier_chats_only)
     assert dict(blind.select("transaction_id", "score").collect()) == pytest.approx(found.score.to_dict())
 
 
@@ -111,7 +115,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, source, altered):
     def repeated(row):
         return daily.get((row.mcc, last_day - timedelta(days=(last_day - row.forecast_date).days % 7)), 0)
 
-    assert sum(abs(row.actual - row.forecast) for row in found) <= 0.9 * sum(abs(row.actual - repeated(row)) for row in found)
+    error = sum(abs(row.actual - row.forecast) for row in found)
+    assert error <= 0.9 * sum(abs(row.actual - repeated(row)) for row in found)
     blind = forecast_daily_volume(spark, altered(raw_transactions=without(ids_from(source, "2024-09-02")))).collect()
     assert {row[:2]: row.forecast for row in blind} == pytest.approx({row[:2]: row.forecast for row in found})
 
@@ -133,7 +138,8 @@ def test_suggestions_beat_the_most_popular_merchants(spark, source, altered, pur
 
 
 def test_suggestions_skip_what_is_used_and_end_with_the_ranking(spark, either_size):
-    rankings = spark.createDataFrame([(0, name, n) for n, name in enumerate("abcdef", 1)], ["group", "merchant_name", "position"])
+    ranked = [(0, name, position) for position, name in enumerate("abcdef", start=1)]
+    rankings = spark.createDataFrame(ranked, ["group", "merchant_name", "position"])
     used = {"some": "abd", "most": "abcef", "all": "abcdef"}
     visits = [(who, 0, name) for who, names in used.items() for name in names]
     found = first_unused(spark.createDataFrame(visits, ["customer_id", "group", "merchant_name"]), rankings, count=2)
@@ -158,4 +164,5 @@ def test_a_taken_over_account_heads_the_queue(spark, altered):
 
 def test_a_rare_combination_of_ordinary_values_is_unusual(spark):
     rows = spark.createDataFrame([(n, n, 1) for n in range(100)] + [(25, 75, 1)], "a int, b int, constant int")
-    assert tuple(with_distance_from_average(rows, rows.columns).orderBy("score", ascending=False).first())[:2] == (25, 75)
+    highest = with_distance_from_average(rows, rows.columns).orderBy("score", ascending=False).first()
+    assert (highest.a, highest.b) == (25, 75)

@@ -82,15 +82,18 @@ def test_history_keeps_returns_and_tells_null_from_empty(spark, either_size):
     values = [("ab", "c"), ("ab", "c"), ("a", "bc"), ("ab", "c"), (None, None), (None, None), ("", None)]
     rows = [("k", minute(n), n, *pair) for n, pair in enumerate(values)] + [("only nulls", START, 9, None, None)]
     log = spark.createDataFrame(rows, "key string, time timestamp, untracked int, a string, b string")
-    assert sorted(row.untracked for row in drop_unchanged(log, ["key"], "time", ["a", "b"]).collect()) == [0, 2, 3, 4, 6, 9]
+    changes = drop_unchanged(log, ["key"], "time", ["a", "b"])
+    assert sorted(row.untracked for row in changes.collect()) == [0, 2, 3, 4, 6, 9]
     versions = scd2(log.where("key = 'k'"), ["key"], "time", ["a", "b"])
-    expected = [(start, minute(start), end and minute(end), not end) for start, end in zip([0, 2, 3, 4, 6], [2, 3, 4, 6, None])]
+    spans = [(0, 2), (2, 3), (3, 4), (4, 6), (6, None)]
+    expected = [(start, minute(start), end and minute(end), end is None) for start, end in spans]
     assert bag(versions, "untracked", "valid_from", "valid_to", "is_current") == Counter(expected)
 
 
 def test_month_end_states_carry_forward(spark):
     loads = [("a", "2023-05-01"), ("a", "2024-02-29 23:59:59"), ("a", "2024-04-01"), ("b", "2024-03-01")]
-    log = spark.createDataFrame([(key, at(time), n) for n, (key, time) in enumerate(loads)], "key string, time timestamp, n int")
+    rows = [(key, at(time), n) for n, (key, time) in enumerate(loads)]
+    log = spark.createDataFrame(rows, "key string, time timestamp, n int")
     states = month_end_states(log, ["key"], ["time"], date(2024, 1, 15), date(2024, 3, 1))
     assert sorted((row.month.month, row.n) for row in states.collect()) == [(1, 0), (2, 1), (3, 1), (3, 3)]
 
@@ -139,7 +142,7 @@ def test_latest_at_least_descends_three_levels(spark, either_size):
     requests = random_rows(150, seed=2, minutes=3100, keys=["hot", "hot", "a", "b"], values=[1, 2, 3, 4, 5])
     expected = {}
     for key, time, n, size in requests:
-        fitting = [(when, other) for owner, when, other, value in offers if owner == key and when <= time and value >= size]
+        fitting = [offer[1:3] for offer in offers if offer[0] == key and offer[1] <= time and offer[3] >= size]
         if fitting:
             expected[n] = max(fitting)[1]
     frames = (spark.createDataFrame(rows, SCHEMA) for rows in (requests, offers))

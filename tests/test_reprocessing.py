@@ -50,4 +50,5 @@ def test_each_correction_is_journalled_once_even_across_a_stop(spark, tmp_path):
 def test_history_is_reclassified_by_the_rules_given(spark, tmp_path):
     source = write_archive(tmp_path, raw_transactions=[{**PAYMENT, "description": "Pokupka: Taxi 7"}])
     rules = replace(STANDARD, type_rules=(Rule("Travel", ("%taxi%",)), *STANDARD.type_rules))
-    assert bag(reclassify_history(spark, source, new_rules=rules)) == {("POS Purchase", "Debit", "Travel", "Debit", 1, 0): 1}
+    moves = reclassify_history(spark, source, new_rules=rules)
+    assert bag(moves) == {("POS Purchase", "Debit", "Travel", "Debit", 1, 0): 1}

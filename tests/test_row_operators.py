@@ -29,7 +29,8 @@ def test_the_newest_row_wins_whole_and_later_columns_break_ties(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("b", 1, "x"), ("b", 1, "y"), ("b", 1, None), (None, 1, "z")]
     log = spark.createDataFrame(rows, "key string, time int, value string")
     assert bag(latest_per_key(log, ["key"], ["time", "value"])) == Counter([rows[1], rows[3], rows[5]])
-    assert bag(top_per_key(log.where("key = 'b'"), ["key"], ["value"], 2), "rank", "value") == Counter([(1, None), (2, "x")])
+    first_two = top_per_key(log.where("key = 'b'"), ["key"], ["value"], 2)
+    assert bag(first_two, "rank", "value") == Counter([(1, None), (2, "x")])
 
 
 def test_null_keys_match_in_set_operations_but_not_in_lookups(spark):

@@ -22,7 +22,7 @@ def warehouse(spark, awkward_bank):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, as_if_huge, how):
-    rows = spark.range(0, 300_000, 1, 16).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     table = latest_per_key(spark.range(300_000).selectExpr("id AS key", "-id AS value"), ["key"], ["value"])
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
@@ -54,11 +54,13 @@ def test_filters_do_not_make_a_message_be_parsed_again(warehouse):
 
 
 def test_scans_read_only_the_columns_and_rows_needed(spark, warehouse):
-    assert "struct<transaction_id:string,description:string>" in physical_plan(classify_transactions(spark, warehouse.source))
+    classified = classify_transactions(spark, warehouse.source)
+    assert "struct<transaction_id:string,description:string>" in physical_plan(classified)
     assert "EqualTo(transaction_id,t)" in physical_plan(transaction_as_staged(warehouse, "t"))
     assert "EqualTo(id,c)" in physical_plan(customer_as_staged(warehouse, "c"))
 
 
 def test_a_query_on_one_month_reads_only_that_month_of_the_facts(spark, awkward_bank):
     facts = Warehouse.for_writing(spark, awkward_bank).refresh("fact_transactions")
-    assert re.search(r"PartitionFilters: \[[^\]]*2024-01-01", physical_plan(facts.where("transaction_month = '2024-01-01'")))
+    january = facts.where("transaction_month = '2024-01-01'")
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-01-01", physical_plan(january))

@@ -147,6 +147,7 @@ def test_a_transaction_is_traced_through_the_layers(built):
 
 
 def test_a_trace_needs_no_built_warehouse(spark, source):
-    assert [row.layer for row in trace.trace_transaction(spark, source, "atlas").collect()] == ["raw", "staging", "mart"]
+    layers = [row.layer for row in trace.trace_transaction(spark, source, "atlas").collect()]
+    assert layers == ["raw", "staging", "mart"]
     assert trace.trace_transaction(spark, source, "unknown").isEmpty()
     assert trace.trace_customer(spark, source, "unknown").isEmpty()

@@ -93,12 +93,14 @@ def test_on_time_messages_are_counted_and_the_rest_set_aside(warehouse, batch, s
         time = event.event_timestamp
         if time and timedelta(minutes=-5) <= event._ingested_at - time <= timedelta(hours=24):
             hours[time.replace(minute=0, second=0, microsecond=0), event.event_type].append(time)
-    assert bag(hourly_counts(warehouse).read()) == Counter((*key, len(times), max(times)) for key, times in hours.items())
+    expected = Counter((*key, len(times), max(times)) for key, times in hours.items())
+    assert bag(hourly_counts(warehouse).read()) == expected
     assert mistimed_messages(warehouse).read().count() == len(events) - sum(map(len, hours.values()))
 
 
 def test_claims_meet_their_transactions_whichever_comes_first(warehouse, batch, stream_awkward_bank):
-    stream_awkward_bank(start_transfer_confirmation, "raw_app_events", "raw_transactions", stop="transfer_confirmations")
+    feeds = "raw_app_events", "raw_transactions"
+    stream_awkward_bank(start_transfer_confirmation, *feeds, stop="transfer_confirmations")
     sent = parse_messages(batch["raw_app_events"], DETAIL_FIELDS).where("event_type = 'p2p_transfer_success'")
     claims = sent.selectExpr("event_id", "event_timestamp", "from_account", "amount", "upper(currency)").dropna()
     ledger = batch["stg_transactions"].dropna(subset=["amount", "transaction_timestamp"]).collect()
