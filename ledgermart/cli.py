@@ -25,7 +25,7 @@ from ledgermart.staging import jobs as staging_jobs
 from ledgermart.streaming.counts import start_event_counts
 from ledgermart.streaming.facts import start_fact_loading
 from ledgermart.streaming.logins import start_login_alerts
-from ledgermart.streaming.runner import read_feed, wait_for
+from ledgermart.streaming.runner import read_feed
 from ledgermart.streaming.staging import start_customer_state, start_event_staging
 from ledgermart.streaming.transfers import start_transfer_confirmation
 from ledgermart.warehouse import Warehouse
@@ -96,7 +96,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in one folder per feed."""
     start, wanted = _STREAMS[options.job]
     streams = [read_feed(spark, folder, feed) for folder, feed in zip(options.folders, wanted, strict=True)]
-    wait_for(start(_warehouse(spark, options), *streams, interval=options.interval))
+    start(_warehouse(spark, options), *streams, interval=options.interval).awaitTermination()
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:

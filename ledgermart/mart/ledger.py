@@ -14,6 +14,7 @@ from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.sources.scratch import materialize
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.transforms import UNKNOWN_MCC
 
 
@@ -63,7 +64,7 @@ def at_named_merchants(rows: DataFrame) -> DataFrame:
 
 def with_category(rows: DataFrame, categories: DataFrame, rules: BusinessRules = STANDARD) -> DataFrame:
     """Add the ``category`` of the row's code; it is null under codes that are unlisted or have no merchants."""
-    return lookup(rows, categories.where(has_merchant(rules)), ["mcc"])
+    return lookup(rows, broadcast_if_small(categories.where(has_merchant(rules))), ["mcc"])
 
 
 def with_amount_uah(transactions: DataFrame, rates: DataFrame, rules: BusinessRules = STANDARD) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgermart.models.learning import CUT_OFF, learn_probability
 from ledgermart.operators.matching import lookup
 from ledgermart.reports.risk import dispute_chats
 from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.warehouse import Warehouse
 
 # A code's dispute rate starts as the overall rate, with the weight of this many disputes.
@@ -45,7 +46,7 @@ def predict_disputes(spark: SparkSession, source: str, cut_off: date = CUT_OFF)
         rate=F.zeroifnull(F.try_divide(disputed_count, count)),
     )
     relative_risk = (disputed_count + _PRIOR_DISPUTES) / (count * overall["rate"] + _PRIOR_DISPUTES)
-    codes = examples.groupBy("mcc").agg(F.log(relative_risk).alias("code_risk"))
+    codes = broadcast_if_small(examples.groupBy("mcc").agg(F.log(relative_risk).alias("code_risk")))
 
     features = [*map(F.col, traits), F.zeroifnull("code_risk")]
     score = learn_probability(lookup(examples, codes, ["mcc"]), features, "disputed", weight="count")

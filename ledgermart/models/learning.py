@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.sources.scratch import materialize, materialize_measured
-from ledgermart.sources.sizes import shuffle_partitions
+from ledgermart.sources.sizes import partitions_for
 
 # Unless told otherwise, models learn from what happened before this day and are judged on what came after.
 CUT_OFF = date(2024, 8, 1)
@@ -20,6 +20,7 @@ CUT_OFF = date(2024, 8, 1)
 _SEED = 1
 _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 50
+_PROFILES_PER_TASK = 10_000
 
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], label: str, weight: str | None = None) -> Column:
@@ -54,7 +55,8 @@ def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name
         return rows.withColumn(name, F.lit(0))
     vectors = rows.withColumn("_vector", array_to_vector(profile))
     learner = KMeans(featuresCol="_vector", predictionCol=name, k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS)
-    model = learner.fit(vectors.repartition(shuffle_partitions(rows), row_id).sortWithinPartitions(row_id))
+    partitions = partitions_for(rows, measured["rows"], _PROFILES_PER_TASK)
+    model = learner.fit(vectors.repartition(partitions, row_id).sortWithinPartitions(row_id))
     return materialize(model.transform(vectors).drop("_vector"))
 
 

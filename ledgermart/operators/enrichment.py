@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import MONEY, multiply
 from ledgermart.functions.text import before_first, strip, without_prefix
 from ledgermart.operators.matching import lookup
+from ledgermart.sources.sizes import broadcast_if_small
 
 # What follows a merchant's name in a description: a city after a comma, or a branch number.
 MERCHANT_NAME_ENDS = (",", " #")
@@ -62,7 +63,7 @@ def convert_currency(
     rate is always 1. No rate is borrowed from another day: without one, both columns are null.
     """
     in_base = F.col(currency) == base
-    return lookup(rows, rates.select(currency, day, rate), [currency, day]).withColumns(
+    return lookup(rows, broadcast_if_small(rates.select(currency, day, rate)), [currency, day]).withColumns(
         {
             rate: F.when(in_base, F.lit(1).cast(MONEY)).otherwise(F.col(rate)),
             output: F.when(in_base, F.col(amount)).otherwise(multiply(F.col(amount), F.col(rate))),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.sources.scratch import materialize, materialize_measured
-from ledgermart.sources.sizes import shuffle_partitions
+from ledgermart.sources.sizes import partitions_for
 
 _LEVELS_BETWEEN_MERGES = 16
 _EDGES_PER_PART = 100_000
@@ -94,7 +94,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     score among all nodes. Scores add up to 1, so that share and the random jump together are simply whatever the edges
     did not pass on: one number per iteration, measured while the iteration is written.
     """
-    edges = materialize(edges.select("source", "target", "weight"))
+    edges, edge_count = materialize_measured(edges.select("source", "target", "weight"))
     ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(None)))
     nodes, counted = materialize_measured(
         ends.groupBy("node").agg(
@@ -104,7 +104,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         )
     )
     node_count = max(counted["rows"], 1)
-    shares = _partitioned_shares(edges, nodes).persist()
+    # Partitioned once and kept, the edges stay where they are and each iteration shuffles only scores.
+    partitions = partitions_for(edges, edge_count["rows"], _EDGES_PER_PART)
+    shares = _shares(edges, nodes).repartition(partitions, "node", "part").sortWithinPartitions("node", "part")
+    shares.persist()
     try:
         received, score = shares.select("node", "parts").limit(0), F.lit(1 / node_count)
         for _ in range(iterations):
@@ -119,8 +122,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_degree", "out_degree")
 
 
-def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its source ``node``, partitioned once so that the iterations shuffle only scores.
+def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its source ``node``, and the ``part`` of that node's edges it belongs to.
 
     A hub's edges are dealt into several parts, and its score is copied to each. ``parts`` is the target's number of
     them.
@@ -129,5 +132,4 @@ def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     leaving = edges.withColumnRenamed("source", "node").join(nodes, "node")
     share, part = F.col("weight") / F.col("out_weight"), F.pmod(F.xxhash64("target"), parts)
     shares = leaving.select("node", part.alias("part"), "target", share.alias("share"))
-    shares = materialize(shares.join(nodes.select(F.col("node").alias("target"), parts), "target"))
-    return shares.repartition(shuffle_partitions(edges), "node", "part").sortWithinPartitions("node", "part")
+    return materialize(shares.join(nodes.select(F.col("node").alias("target"), parts), "target"))

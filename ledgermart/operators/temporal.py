@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import floor_div
 from ledgermart.operators.columns import with_computed_once
-from ledgermart.operators.matching import lookup
+from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.timeline import Timeline
 from ledgermart.sources.scratch import materialize, materialize_measured
 
-_VERSIONS_PER_CELL = 32
+_MAX_VERSIONS_COMPARED = 128
+_VERSIONS_PER_CELL = 16
 _BRANCHING = 64
 
 
@@ -33,28 +34,31 @@ def point_in_time_join(
     once, so they should be a stored or materialized table.
 
     Joining on the key alone would test a fact against its key's whole history. So a long history gets a grid of equal
-    time cells with a few dozen versions each, and the cell becomes part of the join key. That also spreads the key's
-    facts over many tasks. Short histories, the usual case, have no grid and are not copied.
+    time cells with a handful of versions each, and the cell becomes part of the join key. A cell that is still crowded,
+    because the versions came in a burst, gets a finer grid of its own. Short histories, the usual case, need none.
     """
     facts = with_computed_once(facts, "_at", at)
-    start, moment, end = F.col(valid_from), F.col("_at"), F.col(valid_to)
-    in_force = (F.coalesce(start, moment) <= moment) & (end.isNull() | (moment < end))
-    grids, long_histories = materialize_measured(_grids(versions, keys, start))
-    if not long_histories["rows"]:
-        return lookup(facts, versions, keys, how, in_force).drop("_at")
-
-    zero = F.lit(0).cast("long")
+    start, moment, end, zero = F.col(valid_from), F.col("_at"), F.col(valid_to), F.lit(0).cast("long")
     covered = F.sequence(F.coalesce(_cell(start), zero), F.coalesce(_cell(end), "_grid.last_cell", zero))
-    versions = lookup(versions, grids, keys).withColumn("_cell", F.explode(covered)).drop("_grid")
-    facts = lookup(facts, grids, keys).withColumn("_cell", F.coalesce(_cell(moment), zero)).drop("_grid")
-    return lookup(facts, materialize(versions), [*keys, "_cell"], how, in_force).drop("_at", "_cell")
-
-
-def _grids(versions: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
-    first, last = F.min(F.unix_micros(start)), F.max(F.unix_micros(start))
+    cells: list[str] = []
+    while True:
+        place = [*keys, *cells]
+        grids, crowded = materialize_measured(_grids(versions, place, start, end))
+        if not crowded["rows"]:
+            in_force = (F.coalesce(start, moment) <= moment) & (end.isNull() | (moment < end))
+            return lookup(facts, versions, place, how, in_force).drop("_at", *cells)
+        cells.append(f"_cell_{len(cells)}")
+        versions = materialize(lookup(versions, grids, place).withColumn(cells[-1], F.explode(covered)).drop("_grid"))
+        facts = lookup(facts, grids, place).withColumn(cells[-1], F.coalesce(_cell(moment), zero)).drop("_grid")
+
+
+def _grids(versions: DataFrame, place: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """A grid for each crowded place, reaching from its first change of version to its last."""
+    first, last = F.min(F.unix_micros(end)), F.max(F.unix_micros(start))
     cells = F.ceil(F.count("*") / _VERSIONS_PER_CELL)
     grid = F.struct(first.alias("origin"), ((last - first + 1) / cells).alias("width"), (cells - 1).alias("last_cell"))
-    return versions.groupBy(*keys).agg(grid.alias("_grid")).where(F.col("_grid.last_cell") > 0)
+    is_crowded = (F.count("*") > _MAX_VERSIONS_COMPARED) & (first < last)
+    return complete(versions.groupBy(*place).agg(F.when(is_crowded, grid).alias("_grid")), "_grid")
 
 
 def _cell(moment: Column) -> Column:

@@ -20,6 +20,7 @@ from ledgermart.session import run_together
 from ledgermart.sources.raw import Batch, RawLayer
 from ledgermart.sources.schemas import CUSTOMERS
 from ledgermart.sources.scratch import materialize, scratch_scope
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert, with_removals
 from ledgermart.staging.transforms import stage_accounts
@@ -130,8 +131,8 @@ def _affected_earlier_transactions(warehouse: Warehouse, batch_id: str) -> DataF
     rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
 
     earlier, at = warehouse.table("stg_transactions").read(except_batch=batch_id), F.col("transaction_timestamp")
-    marked = lookup(earlier.withColumn("rate_date", F.to_date(at)), rates, ["currency_code", "rate_date"])
-    marked = lookup(marked, accounts, ["account_id"])
+    dated = earlier.withColumn("rate_date", F.to_date(at))
+    marked = lookup(lookup(dated, broadcast_if_small(rates), ["currency_code", "rate_date"]), accounts, ["account_id"])
     is_affected = F.col("rate_to_uah").isNotNull() | F.col("throughout") | (at >= F.col("since"))
     return materialize(marked.where(is_affected).select(earlier.columns))
 

@@ -12,6 +12,7 @@ from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import lookup
 from ledgermart.session import run_together
 from ledgermart.sources.scratch import scratch_scope
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.jobs import gate_loads
 from ledgermart.staging.rejects import CHECKS
 from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, STAGING, Warehouse
@@ -83,9 +84,10 @@ def facts_in_context(warehouse: Warehouse) -> DataFrame:
     """The star joined up by its keys: each fact dated within the calendar, with what its dimensions say about it."""
     calendar = warehouse["dim_datetime"].select(F.col("full_date").alias("transaction_date_key"), "year", "month_name")
     rows = warehouse[FACTS].drop("transaction_type", "merchant_name")
-    rows = lookup(rows, calendar, ["transaction_date_key"], "inner")
+    rows = lookup(rows, broadcast_if_small(calendar), ["transaction_date_key"], "inner")
+    types = warehouse["dim_transaction_type"].select("transaction_type_key", "transaction_type")
+    rows = lookup(rows, broadcast_if_small(types), ["transaction_type_key"])
     attributes = {
-        "dim_transaction_type": ["transaction_type"],
         "dim_account": ["account_type"],
         "dim_customer": ["first_name", "status"],
         "dim_merchant": ["merchant_name", "category"],

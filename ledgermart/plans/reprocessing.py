@@ -12,6 +12,7 @@ from ledgermart.mart.ledger import with_amount_uah, with_class
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import complete, lookup, not_matching
 from ledgermart.operators.ranking import first_per_key
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import stored_or_empty
 from ledgermart.warehouse import Warehouse
@@ -54,7 +55,7 @@ def restate_amounts(warehouse: Warehouse) -> DataFrame:
     books, journal = converted_amounts(warehouse), rate_adjustments(warehouse)
     if journal.exists():
         _post_latest(journal, books)
-    latest = warehouse["daily_rates"].withColumnRenamed("rate_to_uah", "new_rate")
+    latest = broadcast_if_small(warehouse["daily_rates"].withColumnRenamed("rate_to_uah", "new_rate"))
     corrected = lookup(
         books.read(), latest, ["currency_code", "rate_date"], "inner", F.col("rate_to_uah") != F.col("new_rate")
     )

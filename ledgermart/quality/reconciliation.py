@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from ledgermart.functions.money import negate, or_zero, total
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.operators.timeline import Timeline
+from ledgermart.session import run_together
 from ledgermart.sources.scratch import materialize
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.transforms import account_images
 from ledgermart.warehouse import Warehouse
 
@@ -66,16 +70,20 @@ def fanout_overstatement(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _with_repeats(warehouse: Warehouse) -> DataFrame:
-    types = warehouse["dim_transaction_type"].groupBy("transaction_type").agg(F.count("*").alias("types"))
-    merchants = warehouse["dim_merchant"].groupBy("mcc").agg(F.count("*").alias("merchants"))
     wordings = warehouse["stg_mcc_directory"].select("mcc", "mcc_category_description").distinct()
-    quotes = warehouse["stg_currency_rates"].groupBy("currency_code", F.col("rate_date").alias("transaction_date_key"))
-
-    # Once written, these two summaries of the ledger are known to be small, which spares the facts two shuffles.
-    facts = lookup(warehouse["fact_transactions"], materialize(types), ["transaction_type"])
-    facts = lookup(facts, materialize(merchants), ["mcc"])
-    facts = lookup(facts, wordings.groupBy("mcc").agg(F.count("*").alias("wordings")), ["mcc"])
-    facts = lookup(facts, quotes.agg(F.count("*").alias("quotes")), ["currency_code", "transaction_date_key"])
+    quotes = warehouse["stg_currency_rates"].withColumnRenamed("rate_date", "transaction_date_key")
+    loose_joins = {
+        "types": (warehouse["dim_transaction_type"], ["transaction_type"]),
+        "merchants": (warehouse["dim_merchant"], ["mcc"]),
+        "wordings": (wordings, ["mcc"]),
+        "quotes": (quotes, ["currency_code", "transaction_date_key"]),
+    }
+    counts = (rows.groupBy(keys).agg(F.count("*").alias(name)) for name, (rows, keys) in loose_joins.items())
+    # Once written, the counts are known to be small, which spares the facts a shuffle for each.
+    steps = [lambda: warehouse["fact_transactions"], *(partial(materialize, rows) for rows in counts)]
+    facts, *written = run_together(warehouse.spark, steps)
+    for sizes, (_, keys) in zip(written, loose_joins.values()):
+        facts = lookup(facts, broadcast_if_small(sizes), keys)
     one = F.lit(1)
     matches = facts.select(
         "*",

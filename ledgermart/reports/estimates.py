@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.mart.ledger import at_named_merchants, with_merchant, with_owner
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.sources.scratch import materialize
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.warehouse import Warehouse
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
@@ -57,7 +58,7 @@ def approx_spend_quantiles(spark: SparkSession, source: str) -> DataFrame:
         F.max(F.when(F.col("rounded") == F.col("estimates")[i], spend)).alias(name) for i, name in enumerate(_QUANTILES)
     )
     return (
-        lookup(purchases, estimates, ["mcc"])
+        lookup(purchases, broadcast_if_small(estimates), ["mcc"])
         .groupBy("mcc")
         .agg(
             F.count("*").alias("purchase_count"),

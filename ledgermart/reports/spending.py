@@ -11,6 +11,7 @@ from ledgermart.mart.ledger import at_named_merchants, with_category
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import top_per_key
 from ledgermart.sources.scratch import materialize
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.warehouse import Warehouse
 
 
@@ -54,7 +55,7 @@ def spend_rollup(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     levels = ["year", "quarter", "month", "category"]
     calendar = warehouse["dim_datetime"].withColumnRenamed("full_date", "transaction_date_key")
-    dated = lookup(_outgoing_facts(warehouse), calendar, ["transaction_date_key"], "inner")
+    dated = lookup(_outgoing_facts(warehouse), broadcast_if_small(calendar), ["transaction_date_key"], "inner")
     per_customer = (
         with_category(dated, warehouse["mcc_categories"])
         .groupBy(*levels, "customer_id")

@@ -23,11 +23,24 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a table that does not grow with the ledger, such as rates or codes, after checking that it is small.
+
+    If it is not, it takes part in an ordinary shuffle join.
+    """
+    return table.hint("broadcast") if is_small(table) else table
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
+    """A number of partitions for rows that an iteration passes over many times, where tiny tasks would add up."""
+    return min(row_count // rows_per_task + 1, shuffle_partitions(rows))
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Deal a scan of only a few megabytes over the cores before costly parsing. Anything larger is left as it is."""
     if rows.isStreaming or source_bytes(rows) not in _WORTH_SPREADING_BYTES:

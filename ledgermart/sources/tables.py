@@ -121,9 +121,9 @@ class StoredTable:
         schema = self._schema(writes)
         return self._scan(writes, schema).select(schema.names)
 
-    def create(self, schema: StructType) -> None:
-        """Declare an empty table, unless the table exists."""
-        if not self.exists():
+    def create(self, schema: StructType, replace: bool = False) -> None:
+        """Declare an empty table. An existing one is left as it is, unless ``replace`` is set."""
+        if replace or not self.exists():
             self._publish(self._next_write(_SNAPSHOT, None), schema)
 
     def replace(

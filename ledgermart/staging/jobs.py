@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import matching, not_matching
 from ledgermart.session import run_together
+from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.events import DETAIL_FIELDS, EVENT_COLUMNS, with_details
 from ledgermart.staging.rejects import CHECKS, judge_loads
 from ledgermart.warehouse import Warehouse
@@ -67,10 +68,10 @@ def gate_loads(warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:
 
     writes = []
     for name, rows in raw_tables.items():
-        refused = verdicts.where((F.col("table_name") == name) & ~F.col("accepted"))
+        refused = broadcast_if_small(verdicts.where((F.col("table_name") == name) & ~F.col("accepted")))
         dated = rows.withColumn("load_date", F.to_date("_ingested_at"))
         for layer, choose in (("accepted", not_matching), ("held", matching)):
-            chosen = choose(dated, refused, ["load_date"]).drop("load_date")
+            chosen = choose(dated, refused, ["load_date"], unique=True).drop("load_date")
             writes.append(partial(warehouse.store(layer, name).replace, chosen, batch_id))
     run_together(warehouse.spark, writes)
     return verdicts

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.operators.columns import where_computed
+from ledgermart.operators.matching import complete, matching
+from ledgermart.session import run_together
 from ledgermart.sources.schemas import APP_EVENTS
 from ledgermart.sources.tables import StoredTable
+from ledgermart.sources.upserts import stored_or_empty
 from ledgermart.staging.events import parse_messages
 from ledgermart.streaming.runner import start
 from ledgermart.warehouse import Warehouse
@@ -20,25 +23,31 @@ MAX_DELAY = timedelta(hours=24)
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 
 
-def start_event_counts(warehouse: Warehouse, messages: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-    """Start two queries: one keeps :func:`hourly_counts` of on-time messages, one fills :func:`mistimed_messages`.
+def start_event_counts(warehouse: Warehouse, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep :func:`hourly_counts` of on-time messages, and put the others in :func:`mistimed_messages`.
 
-    Timeliness is judged by each message's own two times, so it does not depend on how the stream is split. The counts
-    are a streaming aggregation whose state has one row per hour and type, whatever the traffic.
+    Timeliness is judged by each message's own two times, so it does not depend on how the stream is split.
     """
-    at, landed = F.col("event_timestamp"), F.col("_ingested_at")
-    on_time = F.coalesce(at.between(landed - F.lit(MAX_DELAY), landed + F.lit(MAX_CLOCK_LEAD)), F.lit(False))
-    judged = parse_messages(messages).withColumn("on_time", on_time)
-    counts = (
-        where_computed(judged, "on_time", lambda verdict: verdict)
-        .groupBy(F.date_trunc("hour", at).alias("window_start"), "event_type")
-        .agg(F.count("*").alias("message_count"), F.max(at).alias("last_event_at"))
-    )
-    mistimed = where_computed(judged, "on_time", lambda verdict: ~verdict).select(APP_EVENTS.schema.names)
-    return [
-        start(warehouse, "hourly_counts", counts, hourly_counts(warehouse).merge, interval),
-        start(warehouse, "mistimed_messages", mistimed, mistimed_messages(warehouse).append, interval),
-    ]
+    counts, at, landed = hourly_counts(warehouse), F.col("event_timestamp"), F.col("_ingested_at")
+
+    def add_to_counts(on_time: DataFrame, batch_id: str) -> None:
+        hours = on_time.groupBy(F.date_trunc("hour", at).alias("window_start"), "event_type")
+        new = hours.agg(F.count("*").alias("message_count"), F.max(at).alias("last_event_at"))
+        both = new.unionByName(matching(stored_or_empty(counts, new), new, counts.keys, unique=True))
+        totals = F.sum("message_count").alias("message_count"), F.max("last_event_at").alias("last_event_at")
+        counts.merge(both.groupBy(counts.keys).agg(*totals), batch_id)
+
+    def apply_batch(judged: DataFrame, batch_id: str) -> None:
+        writes = [
+            partial(add_to_counts, judged.where(F.col("mistimed").isNull()), batch_id),
+            partial(mistimed_messages(warehouse).append, complete(judged, "mistimed").select("mistimed.*"), batch_id),
+        ]
+        run_together(warehouse.spark, writes)
+
+    is_on_time = at.between(landed - F.lit(MAX_DELAY), landed + F.lit(MAX_CLOCK_LEAD))
+    mistimed = F.when(is_on_time, None).otherwise(F.struct(*APP_EVENTS.schema.names)).alias("mistimed")
+    judged = parse_messages(messages).select("event_type", at, mistimed)
+    return start(warehouse, "event_counts", judged, apply_batch, interval)
 
 
 def hourly_counts(warehouse: Warehouse) -> StoredTable:

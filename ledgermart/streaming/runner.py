@@ -46,16 +46,5 @@ def start(
             # Written once, the batch can be read several times and has a size by which Spark chooses its joins.
             apply_batch(materialize(rows, into=spark), f"{incarnation}-{number}")
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(on_batch)
+    writer = stream.writeStream.option("checkpointLocation", progress).foreachBatch(on_batch)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-
-def wait_for(started: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
-    queries = started if isinstance(started, list) else [started]
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()

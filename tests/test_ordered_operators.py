@@ -99,11 +99,12 @@ def test_month_end_states_carry_forward(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_point_in_time_join_with_a_long_history(spark, how):
-    bounds = [None, *map(minute, sorted(Random(1).sample(range(20, 180), 120))), None]
+def test_point_in_time_join_with_a_long_history_and_a_burst_in_it(spark, how):
+    burst = [minute(90) + timedelta(microseconds=n) for n in range(1, 400)]
+    bounds = [None, *sorted([*map(minute, Random(1).sample(range(20, 180), 120)), *burst]), None]
     versions = [("hot", start, end, n) for n, (start, end) in enumerate(zip(bounds, bounds[1:])) if n != 40]
     versions += [("a", minute(50), minute(100), -1), ("a", minute(100), None, -2), (None, None, None, -3)]
-    facts = [*random_rows(500), ("hot", None, -1, None)]
+    facts = [*random_rows(500), ("hot", None, -1, None), *(("hot", time, -2, None) for time in burst)]
 
     def in_force(key, time):
         known = (version for version in versions if key and time and version[0] == key)

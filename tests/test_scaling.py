@@ -11,6 +11,7 @@ from ledgermart.mart.jobs import classify_transactions
 from ledgermart.operators.matching import lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.plans.trace import customer_as_staged, transaction_as_staged
+from ledgermart.sources.sizes import SMALL_INPUT_SETTING
 from ledgermart.warehouse import Warehouse
 from tests.support import physical_plan, settings
 
@@ -36,6 +37,12 @@ def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, a
     assert "skew=true" in physical_plan(total)
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
+def test_rates_are_broadcast_only_while_they_are_small(spark, warehouse, as_if_huge, limit, join):
+    with settings(spark, {SMALL_INPUT_SETTING: limit}):
+        assert join in physical_plan(warehouse["described_transactions"])
+
+
 @pytest.mark.parametrize("name", ["stg_customers", "stg_accounts", "unique_app_events"])
 def test_copies_of_a_key_are_dropped_before_the_only_shuffle(warehouse, name):
     plan = physical_plan(warehouse[name])

@@ -61,6 +61,14 @@ def test_columns_are_matched_by_name_and_must_fit(table, rows):
     assert bag(table.read()) == {("a", 1): 1}
 
 
+def test_declaring_a_table_again_empties_it_only_on_request(table, rows):
+    table.append(rows(("a", 1)))
+    table.create(rows().schema)
+    assert table.read().count() == 1
+    table.create(rows().schema, replace=True)
+    assert table.read().isEmpty()
+
+
 def test_a_batch_id_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="batch id"):
         table.append(rows(), "../elsewhere")

@@ -15,7 +15,7 @@ from ledgermart.staging.events import DETAIL_FIELDS, parse_messages
 from ledgermart.streaming.counts import hourly_counts, mistimed_messages, start_event_counts
 from ledgermart.streaming.facts import start_fact_loading
 from ledgermart.streaming.logins import login_alerts, start_login_alerts
-from ledgermart.streaming.runner import read_feed, wait_for
+from ledgermart.streaming.runner import read_feed
 from ledgermart.streaming.staging import (
     current_customers,
     start_customer_state,
@@ -45,7 +45,8 @@ def deliver(warehouse, tmp_path):
     def deliver_and_drain(start, number, **tables):
         for name, rows in tables.items():
             write_raw_file(tmp_path / name / f"{number}.parquet", name, rows)
-        wait_for(start(warehouse, *(read_feed(warehouse.spark, f"{tmp_path}/{name}", FEEDS[name]) for name in tables)))
+        streams = (read_feed(warehouse.spark, f"{tmp_path}/{name}", FEEDS[name]) for name in tables)
+        start(warehouse, *streams).awaitTermination()
 
     return deliver_and_drain
 
