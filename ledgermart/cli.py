@@ -83,7 +83,7 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild staging and mart from the raw tables, or resume a rebuild that was stopped."""
-    rebuild.rebuild(_warehouse(spark, options), options.run_id, strict=options.strict)
+    rebuild.rebuild(_warehouse(spark, options), options.run_id, on_malformed=options.on_malformed)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,7 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--loaded-at", type=datetime.fromisoformat, default=datetime.now(UTC), help="with a zone")
 
     command = add(_rebuild, builds=True)
-    command.add_argument("--strict", action="store_true", help="hold back every daily load with a malformed value")
+    command.add_argument(
+        "--on-malformed",
+        type=rebuild.OnMalformed,
+        choices=list(rebuild.OnMalformed),
+        default=rebuild.OnMalformed.NULL,
+        help="stage a malformed value as null, hold back its daily load, or fail",
+    )
     command.add_argument("--run-id", help="a new id starts afresh instead of resuming")
 
     add(_load, builds=True).add_argument("batch_id")

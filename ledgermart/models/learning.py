@@ -54,7 +54,10 @@ def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name
     if not measured["rows"]:
         return rows.withColumn(name, F.lit(0))
     vectors = rows.withColumn("_vector", array_to_vector(profile))
-    learner = KMeans(featuresCol="_vector", predictionCol=name, k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS)
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    learner = KMeans(
+        featuresCol="_vector", predictionCol=name, k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, solver="row"
+    )
     partitions = partitions_for(rows, measured["rows"], _PROFILES_PER_TASK)
     model = learner.fit(vectors.repartition(partitions, row_id).sortWithinPartitions(row_id))
     return materialize(model.transform(vectors).drop("_vector"))

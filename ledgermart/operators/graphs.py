@@ -125,8 +125,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each edge's ``share`` of its source ``node``, and the ``part`` of that node's edges it belongs to.
 
-    A hub's edges are dealt into several parts, and its score is copied to each. ``parts`` is the target's number of
-    them.
+    A hub's edges are dealt into several parts, and its score is copied to each. ``parts`` counts those of the target.
     """
     parts = (F.floor(F.col("out_degree") / _EDGES_PER_PART) + 1).alias("parts")
     leaving = edges.withColumnRenamed("source", "node").join(nodes, "node")

@@ -24,9 +24,7 @@ from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert, with_removals
 from ledgermart.staging.transforms import stage_accounts
-from ledgermart.warehouse import Warehouse
-
-MART_FEEDS = ("raw_customers", "raw_accounts", "raw_transactions", "raw_fx_rates", "raw_mcc_codes")
+from ledgermart.warehouse import MART_FEEDS, Warehouse
 
 
 def upsert_accounts(warehouse: Warehouse, raw_accounts: DataFrame, batch_id: str | None = None) -> None:
@@ -91,8 +89,18 @@ def narrowed_to(warehouse: Warehouse, transactions: DataFrame) -> Warehouse:
 
 
 def _append_staged(arrived: Warehouse, name: str, batch_id: str) -> DataFrame:
-    table = arrived.table(name)
-    table.append(arrived.derive(name), batch_id)
+    """Stage a batch's rows, except those that a rebuild or another batch has staged already, and return them.
+
+    Such rows have the same load times, so only that stretch of the stored table is read, and it is usually empty.
+    """
+    table, rows = arrived.table(name), arrived.derive(name)
+    if table.exists() and not table.has_batch(batch_id):
+        loaded = F.col("_ingested_at")
+        span = rows.select(F.unix_micros(F.min(loaded)), F.unix_micros(F.max(loaded))).first()
+        same_loads = table.read().where(loaded.between(*(F.timestamp_micros(F.lit(edge)) for edge in span)))
+        if not same_loads.isEmpty():
+            rows = not_matching(rows, same_loads, rows.columns)
+    table.append(rows, batch_id)
     return table.written_by(batch_id)
 
 

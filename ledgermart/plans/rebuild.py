@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from enum import StrEnum
 from functools import partial, reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from ledgermart.session import run_together
 from ledgermart.sources.scratch import scratch_scope
 from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.jobs import gate_loads
-from ledgermart.staging.rejects import CHECKS
-from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, STAGING, Warehouse
+from ledgermart.staging.rejects import CHECKS, require_well_formed
+from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, MART_FEEDS, STAGING, Warehouse
 
 FACTS = "fact_transactions"
 
@@ -31,24 +33,43 @@ _STAGING_REPORT = {
 _MART_INPUTS = ["stg_accounts", "stg_transactions", "stg_currency_rates", "stg_mcc_directory"]
 
 
-def rebuild(warehouse: Warehouse, run_id: str | None = None, staging_only: bool = False, strict: bool = False) -> None:
-    """Replace every staging and mart table, in the order in which they depend on each other. Raw tables are only read.
+class OnMalformed(StrEnum):
+    """What a rebuild does about a landed value that cannot be typed."""
+
+    # Stage the value as null.
+    NULL = "null"
+    # Hold back the whole daily load that it came in.
+    HOLD = "hold"
+    # Fail before any staging or mart table is replaced.
+    FAIL = "fail"
+
 
-    Tables that already carry ``run_id`` are kept, so a stopped run continues where it was. The default id changes
-    whenever the facts, which come last, are written: an unfinished run is resumed and a finished one is repeated.
+def rebuild(
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    staging_only: bool = False,
+    on_malformed: OnMalformed = OnMalformed.NULL,
+) -> None:
+    """Replace every staging and mart table, in the order in which they depend on each other. Raw tables are only read.
 
-    ``staging_only`` pauses the run before the mart. ``strict`` holds back every daily load that has a malformed value,
-    instead of staging that value as null.
+    Tables that already carry ``run_id`` are kept, so a stopped run continues where it was. The default id changes with
+    the options and whenever the facts, which come last, are written: an unfinished run is resumed, a finished one is
+    repeated. ``staging_only`` pauses the run before the mart.
     """
-    last_facts = warehouse.table(FACTS).last_write()
-    run_id = run_id or f"rebuild-after-{last_facts.number if last_facts else 0}"
+    if run_id is None:
+        last_facts = warehouse.table(FACTS).last_write()
+        options = crc32(repr((warehouse.source, warehouse.rules, on_malformed)).encode())
+        run_id = f"rebuild-{last_facts.number if last_facts else 0}-{options:08x}"
     warehouse.check_raw_schemas()
-    if strict:
+    # The rejects and the unique events are kept only on request, but once they are, they must not fall behind.
+    if warehouse.has_stored("rejected_values"):
+        warehouse.refresh("rejected_values", run_id)
+    if on_malformed == OnMalformed.FAIL:
+        require_well_formed({name: warehouse[name] for name in CHECKS})
+    elif on_malformed == OnMalformed.HOLD:
         gate_loads(warehouse, run_id)
         warehouse = warehouse.using(**{name: warehouse.store("accepted", name).read() for name in CHECKS})
-    # These two are kept only on request, but once they are, they must not fall behind the others.
-    extras = [name for name in ("unique_app_events", "rejected_values") if warehouse.has_stored(name)]
-    _refresh_together(warehouse, [*STAGING, *extras], run_id)
+    _refresh_together(warehouse, [*STAGING, *filter(warehouse.has_stored, ["unique_app_events"])], run_id)
     if not staging_only:
         refresh_mart(warehouse, run_id)
 
@@ -137,6 +158,7 @@ def staging_report(warehouse: Warehouse) -> DataFrame:
 def mart_layer_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the star from the staged tables, staging any that are missing, and report on its keys."""
     warehouse = Warehouse.for_writing(spark, source, target)
+    warehouse.check_raw_schemas(MART_FEEDS)
     _refresh_together(warehouse, [name for name in _MART_INPUTS if not warehouse.has_stored(name)])
     refresh_mart(warehouse)
     return mart_report(warehouse)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_of
 from ledgermart.functions.money import negate, or_zero, total
+from ledgermart.operators.history import scd2
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.operators.timeline import Timeline
@@ -94,6 +95,24 @@ def _with_repeats(warehouse: Warehouse) -> DataFrame:
     return matches.withColumn("joined_rows", F.col("type_matches") * F.col("merchant_matches") * F.col("rate_matches"))
 
 
+def reassigned_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions made while their account had another owner than now, with both owners.
+
+    The star keeps no history of accounts, so it credits these to the present owner.
+    """
+    warehouse = Warehouse(spark, source)
+    log = account_images(warehouse["raw_accounts"]).select(
+        "account_id", F.col("customer_id").alias("owner_then"), "_ingested_at"
+    )
+    present = warehouse["stg_accounts"].select("account_id", F.col("customer_id").alias("owner_now"))
+    differs = ~F.col("owner_then").eqNullSafe(F.col("owner_now"))
+    owners = scd2(log, ["account_id"], "_ingested_at", ["owner_then"])
+    former = materialize(lookup(owners, present, ["account_id"], "inner", differs))
+    at = F.col("transaction_timestamp")
+    reassigned = point_in_time_join(warehouse["stg_transactions"], former, ["account_id"], at, "inner")
+    return reassigned.select("transaction_id", "account_id", at, "amount", "currency_code", "owner_then", "owner_now")
+
+
 def customer_lineage_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per customer: what the raw log holds, how many versions came of it, and whether staging and the mart agree."""
     warehouse = Warehouse(spark, source)

@@ -1,4 +1,4 @@
-"""Readers for the files that the feeds deliver. They change no value, and fail on a record that does not fit."""
+"""Readers for what the feeds deliver. They change no value, and fail on a record that does not fit."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermart.operators.payloads import flatten_json
+from ledgermart.sources.schemas import APP_EVENTS
 
 _LAST_DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
 
@@ -65,3 +66,15 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     undated = F.raise_error(F.concat(F.lit("no request date in the path "), file_path))
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("value").alias("rates_payload"), F.coalesce(day, undated).alias("_request_date"))
+
+
+def messages_from_kafka(records: DataFrame) -> DataFrame:
+    """Turn the rows of Spark's Kafka source, batch or stream, into raw app events.
+
+    The load time is the record's own, so a replay gives the same rows.
+    """
+    return records.select(
+        F.col("value").cast("string").alias("event_payload"),
+        F.col("timestamp").alias("_ingested_at"),
+        F.lit(APP_EVENTS.source_system).alias("_source_system"),
+    )

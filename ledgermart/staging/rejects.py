@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.parsing import parse_date, parse_dotted_date, parse_number, parse_time
-from ledgermart.functions.variants import json_number, json_text
+from ledgermart.functions.variants import json_text, json_type
 from ledgermart.operators.payloads import explode_json_array, flatten_json
 
 
+class MalformedValue(ValueError):
+    """A landed value cannot be given its type."""
+
+
 def _malformed(name: str, parse: Callable[[Column], Column]) -> Column:
     return F.when(parse(F.col(name)).isNull(), F.col(name))
 
@@ -58,11 +62,11 @@ def _event_rejects(raw: DataFrame) -> DataFrame:
 
 def _rate_rejects(raw: DataFrame) -> DataFrame:
     responses = flatten_json(raw, "rates_payload", {}, is_valid="is_json")
-    fields = {"rate": ("$.rate", json_text), "number": ("$.rate", json_number), "day": ("$.exchangedate", json_text)}
+    fields = {"rate": ("$.rate", json_text), "kind": ("$.rate", json_type), "day": ("$.exchangedate", json_text)}
     bad_quotes = _list_rejects(
         explode_json_array(raw, "rates_payload", fields),
         "_request_date",
-        rate=F.when(F.col("number").isNull(), F.col("rate")),
+        rate=F.when(F.col("kind") != "number", _malformed("rate", parse_number)),
         exchangedate=_malformed("day", parse_dotted_date),
     )
     return _list_rejects(responses, "_request_date", rates_payload=_unless_valid("rates_payload")).union(bad_quotes)
@@ -88,6 +92,13 @@ def find_rejects(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def require_well_formed(raw_tables: Mapping[str, DataFrame]) -> None:
+    """Raise :class:`MalformedValue`, naming one example, if the raw tables have any reject."""
+    reject = find_rejects(raw_tables).first()
+    if reject:
+        raise MalformedValue(f"{reject.table_name}.{reject.field_name} is malformed in record {reject.record_id}")
+
+
 def judge_loads(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """A verdict on each load, which is one table's rows from one day: it is accepted only if it has no rejects."""
     load_date = F.to_date("_ingested_at").alias("load_date")

@@ -21,6 +21,9 @@ from ledgermart.sources.sizes import across_cores
 from ledgermart.sources.tables import StoredTable
 from ledgermart.staging import events, rejects, transforms
 
+# The raw tables that the star is made from.
+MART_FEEDS = ("raw_customers", "raw_accounts", "raw_transactions", "raw_fx_rates", "raw_mcc_codes")
+
 
 class DuplicateKey(ValueError):
     """Two rows of a table share what should be a unique key."""

@@ -29,6 +29,7 @@ def test_land_rebuild_load_stream_publish_and_report(spark, tmp_path, run, capsy
     land("accounts", "2024-01-31", '{"id": "a", "customer_id": "c"}')
     land("transactions", "2024-01-31", f"{ledger}\nt1,a,-5,UAH,Pokupka: Kiosk,1234,2024-01-31 09:00:00\n")
     run("rebuild")
+    run("load", "2024-01-31")
     run("publish", "--prefix", "cli_")
 
     land("transactions", "2024-02-01", f"{ledger}\nt2,a,-2,USD,Pokupka: Kiosk,1234,2024-02-01 09:00:00\n")
@@ -40,7 +41,7 @@ def test_land_rebuild_load_stream_publish_and_report(spark, tmp_path, run, capsy
     assert published() == {("t1", -5, "Ada"): 1}
     run("publish", "--prefix", "cli_")
     assert published() == {("t1", -5, "Ada"): 1, ("t2", -80, "Ada"): 1}
-    assert spark.table("cli_raw.raw_transactions").count() == 2
+    assert spark.table("cli_raw.raw_transactions").count() == spark.table("cli_staging.stg_transactions").count() == 2
     assert spark.table("cli_staging.unique_app_events").count() == 1
 
     run("run", "daily_operations", "--output", tmp_path / "report")

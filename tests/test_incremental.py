@@ -7,11 +7,10 @@ from functools import reduce
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgermart.mart.facts import left_out_transactions
 from ledgermart.mart.rules import LOSSLESS, STANDARD
-from ledgermart.plans.incremental import MART_FEEDS, load_batch, merge_customers, unresolved, upsert_accounts
+from ledgermart.plans.incremental import load_batch, merge_customers, unresolved, upsert_accounts
 from ledgermart.sources.raw import quarterly_batches
-from ledgermart.warehouse import DIMENSIONS, Warehouse
+from ledgermart.warehouse import DIMENSIONS, MART_FEEDS, Warehouse
 from tests.support import Interruption, at, bag, interrupted_before_publishing, write_archive
 
 
@@ -74,8 +73,7 @@ def test_the_star_equals_a_full_build_after_each_stopped_and_repeated_batch(spar
     full = Warehouse(spark, awkward_bank)
     for name in DIMENSIONS:
         assert bag(warehouse.table(name).read()) == bag(full[name])
-    left_out = left_out_transactions(full["stg_transactions"], full["dim_account"], full["dim_customer"])
-    assert bag(unresolved(warehouse).read()) == bag(left_out)
+    assert bag(unresolved(warehouse).read()) == bag(full["left_out_transactions"])
 
 
 @pytest.mark.parametrize("rules", [STANDARD, LOSSLESS], ids=["standard", "lossless"])

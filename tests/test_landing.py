@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from ledgermart.sources import landing
 from ledgermart.sources.raw import RawLayer, quarterly_batches, stamp_audit
-from ledgermart.sources.readers import UnreadableDelivery
+from ledgermart.sources.readers import UnreadableDelivery, messages_from_kafka
 from ledgermart.sources.schemas import ACCOUNTS, APP_EVENTS, CUSTOMERS, FEEDS, FX_RATES, MCC_CODES, TRANSACTIONS
 from ledgermart.warehouse import Warehouse
 from tests.support import Interruption, at, bag, interrupted_before_publishing
@@ -97,6 +97,13 @@ def test_no_message_is_lost_or_repeated_when_landing_stops_between_the_two_store
     assert bag(layer.quarantine(APP_EVENTS).read(), "event_payload") == Counter([('{"cut',), ("",), ("{} {}",)])
 
 
+def test_kafka_records_fit_the_raw_table(spark, layer):
+    schema = "key binary, value binary, offset long, timestamp timestamp"
+    records = spark.createDataFrame([(None, '"так"'.encode(), 7, at("2024-01-02"))], schema)
+    layer.append(APP_EVENTS, messages_from_kafka(records), "offsets-0-7")
+    assert bag(layer.table(APP_EVENTS).read()) == {('"так"', at("2024-01-02"), "MobileAppStream"): 1}
+
+
 def test_responses_land_whole_with_the_date_in_their_path(layer, deliver):
     whole = '[\r\n {"txt": "Євро"}\n]\n'
     landing.land_rate_responses(layer, deliver({"2024-01-02/first.json": whole, "1999-01-01/2024-01-03.json": "[{"}))

@@ -15,7 +15,7 @@ from ledgermart.models.codes import predict_missing_mcc
 from ledgermart.models.disputes import predict_disputes
 from ledgermart.models.forecast import forecast_daily_volume
 from ledgermart.models.inactivity import predict_inactivity
-from ledgermart.models.learning import CUT_OFF
+from ledgermart.models.learning import CUT_OFF, with_cluster
 from ledgermart.models.segments import customer_segments
 from ledgermart.models.suggestions import first_unused, recommend_merchants
 from ledgermart.sources.schemas import FEEDS
@@ -84,6 +84,13 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, source, purc
     assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_fewer_distinct_profiles_than_clusters(spark, kinds):
+    rows = spark.range(5).selectExpr("id", f"array(double(id % {kinds}), 1d) AS profile")
+    clustered = with_cluster(rows, "id", "profile", 6, "cluster")
+    assert len(bag(clustered, "cluster")) == clustered.select("profile", "cluster").distinct().count() == kinds
+
+
 def test_inactivity_is_foreseen_from_the_past_alone(spark, source, altered):
     found = predict_inactivity(spark, source).toPandas().set_index("customer_id")
     assert found.score.between(0, 1).all() and area_under_roc(found.went_inactive, found.score) >= 0.7

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgermart.plans.rebuild import rebuild, refresh_mart
+from ledgermart.plans.rebuild import OnMalformed, rebuild, refresh_mart
 from ledgermart.sources.schemas import SchemaMismatch
-from ledgermart.staging.rejects import CHECKS, find_rejects
+from ledgermart.staging.rejects import CHECKS, MalformedValue, find_rejects
 from ledgermart.warehouse import DIMENSIONS, STAGING, DuplicateKey, Warehouse
 from tests.awkward_bank import awkward_tables
 from tests.support import Interruption, bag, interrupted_before_publishing, write_archive
@@ -61,9 +61,16 @@ def test_a_table_with_a_repeated_key_is_not_published(spark, awkward_bank, tmp_p
     assert not warehouse.has_stored("dim_account")
 
 
-def test_a_strict_rebuild_stages_only_loads_without_malformed_values(spark, awkward_bank, tmp_path):
+def test_a_malformed_value_can_stop_the_rebuild(spark, tmp_path):
+    source = write_archive(tmp_path / "raw", raw_accounts=[{"id": "a7", "balance": "1,5"}])
+    with pytest.raises(MalformedValue, match="raw_accounts.balance .* a7"):
+        rebuild(Warehouse(spark, source, f"{tmp_path}/built"), on_malformed=OnMalformed.FAIL)
+    assert not (tmp_path / "built").exists()
+
+
+def test_loads_with_malformed_values_can_be_held_back(spark, awkward_bank, tmp_path):
     warehouse = Warehouse(spark, awkward_bank, str(tmp_path))
-    rebuild(warehouse, staging_only=True, strict=True)
+    rebuild(warehouse, staging_only=True, on_malformed=OnMalformed.HOLD)
     accepted, held = ({name: warehouse.store(layer, name).read() for name in CHECKS} for layer in ("accepted", "held"))
     for name in CHECKS:
         assert bag(accepted[name]) + bag(held[name]) == bag(warehouse[name])
