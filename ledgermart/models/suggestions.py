@@ -35,7 +35,7 @@ def recommend_merchants(
     visits, measured = materialize_measured(
         owned.groupBy("customer_id", "merchant_name").agg(F.count("*").alias("purchases"), F.max("mcc").alias("mcc"))
     )
-    visits = lookup(visits.drop("purchases"), _taste_groups(visits), ["customer_id"], "inner")
+    visits = materialize(lookup(visits.drop("purchases"), _taste_groups(visits), ["customer_id"], "inner"))
     rankings = materialize(_rankings(visits, max(measured["rows"], 1)))
     return first_unused(visits.where(F.col("purchases") >= min_purchases), rankings, count)
 

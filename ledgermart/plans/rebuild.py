@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import lookup
 from ledgermart.session import run_together
+from ledgermart.sources.raw import record_source
 from ledgermart.sources.scratch import scratch_scope
 from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.jobs import gate_loads
@@ -70,6 +71,7 @@ def rebuild(
         gate_loads(warehouse, run_id)
         warehouse = warehouse.using(**{name: warehouse.store("accepted", name).read() for name in CHECKS})
     _refresh_together(warehouse, [*STAGING, *filter(warehouse.has_stored, ["unique_app_events"])], run_id)
+    record_source(warehouse.spark, warehouse.target, warehouse.source)
     if not staging_only:
         refresh_mart(warehouse, run_id)
 

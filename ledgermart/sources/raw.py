@@ -16,6 +16,8 @@ from ledgermart.sources.tables import StoredTable
 
 Batch = Mapping[str, DataFrame]
 
+_SOURCE_NOTES = "_built_from"
+
 
 class RawLayer:
     """The raw tables of the warehouse at ``location``."""
@@ -86,6 +88,20 @@ def stamp_audit(rows: DataFrame, source_system: str, loaded_at: datetime | None
     return rows.withColumns({"_ingested_at": moment, "_source_system": F.lit(source_system)})
 
 
+def record_source(spark: SparkSession, target: str, source: str) -> None:
+    """Note in ``target`` that its tables were built from the raw tables in another folder."""
+    notes, location = Folder(spark, f"{target}/{_SOURCE_NOTES}"), Folder(spark, source).location
+    if Folder(spark, source_of(spark, target)).location != location:
+        notes.publish_text(f"{len(notes.names()):06d}", location)
+
+
+def source_of(spark: SparkSession, location: str) -> str:
+    """The folder with the raw tables of the warehouse at ``location``: the one last recorded, or else its own."""
+    notes = Folder(spark, f"{location}/{_SOURCE_NOTES}")
+    numbered = [name for name in notes.names() if name.isdigit()]
+    return notes.read_text(numbered[-1]) if numbered else location
+
+
 def read_raw_table(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
     """A feed's rows: those landed in the warehouse at ``location``, or else the export ``<table>.parquet`` there."""
     table = _landed_table(spark, location, feed)

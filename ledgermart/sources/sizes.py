@@ -8,7 +8,7 @@ SMALL_INPUT_SETTING = "spark.ledgermart.smallInputBytes"
 
 _SMALL_INPUT_BYTES = 8 << 20
 # Below the first size a shuffle costs more than it saves; above the second Spark cuts enough splits by itself.
-_WORTH_SPREADING_BYTES = range(1 << 20, 16 << 20)
+_WORTH_SPREADING_BYTES = range(1 << 20, 32 << 20)
 _MAX_SPREAD_TASKS = 16
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete
 from ledgermart.session import configure
-from ledgermart.sources.raw import check_raw_table, read_raw_table
+from ledgermart.sources.raw import check_raw_table, read_raw_table, source_of
 from ledgermart.sources.schemas import FEEDS
 from ledgermart.sources.scratch import materialize, scratch_path
 from ledgermart.sources.sizes import across_cores
@@ -116,7 +117,7 @@ class Warehouse:
         self, spark: SparkSession, source: str, target: str | None = None, rules: BusinessRules = STANDARD
     ) -> None:
         self.spark = configure(spark)
-        self.source = source
+        self.source = source_of(spark, source)
         self.target = target or source
         self.rules = rules
         self._substitutes: dict[str, DataFrame] = {}
@@ -145,7 +146,7 @@ class Warehouse:
 
     def using(self, **substitutes: DataFrame) -> Warehouse:
         """The same warehouse with the given rows in place of some tables, such as one batch in place of the ledger."""
-        other = Warehouse(self.spark, self.source, self.target, self.rules)
+        other = copy(self)
         other._substitutes = {**self._substitutes, **substitutes}
         return other
 

@@ -146,6 +146,11 @@ def test_a_transaction_is_traced_through_the_layers(built):
     assert bag(in_history) == {("book", Decimal("-2.5"), "USD", Decimal("-100.25"), "Mira", "March"): 1}
 
 
+def test_a_warehouse_built_elsewhere_finds_its_raw_tables(spark, built):
+    traced = trace.trace_customer(spark, built.target, "mira")
+    assert bag(traced, "layer") == {("raw",): 3, ("staging",): 1, ("mart",): 2}
+
+
 def test_a_trace_needs_no_built_warehouse(spark, source):
     layers = [row.layer for row in trace.trace_transaction(spark, source, "atlas").collect()]
     assert layers == ["raw", "staging", "mart"]
