@@ -11,7 +11,7 @@ from ledgermart.mart.ledger import has_merchant, with_category, with_customer_ve
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.matching import complete, lookup
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 
 # Stored facts are partitioned by this column, so that a query on some months reads only those.
 FACT_PARTITION = "transaction_month"

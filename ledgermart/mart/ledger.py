@@ -13,8 +13,8 @@ from ledgermart.operators.enrichment import MERCHANT_NAME_ENDS, classify, conver
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.temporal import point_in_time_join
-from ledgermart.sources.scratch import materialize
-from ledgermart.sources.sizes import broadcast_if_small
+from ledgermart.runtime.scratch import materialize
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.staging.transforms import UNKNOWN_MCC
 
 

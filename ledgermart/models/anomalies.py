@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import is_night
 from ledgermart.mart.ledger import with_owner
 from ledgermart.operators.timeline import Timeline
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.warehouse import Warehouse
 
 # Added to the correlations' diagonal, so that nearly redundant measures cannot turn noise into a high score.

@@ -12,7 +12,7 @@ from ledgermart.functions.text import letters_only
 from ledgermart.mart.ledger import with_shop
 from ledgermart.models.learning import CUT_OFF
 from ledgermart.operators.matching import complete, lookup
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.staging.transforms import UNKNOWN_MCC
 from ledgermart.warehouse import Warehouse
 

@@ -11,8 +11,8 @@ from ledgermart.functions.dates import is_night, midnight
 from ledgermart.models.learning import CUT_OFF, learn_probability
 from ledgermart.operators.matching import lookup
 from ledgermart.reports.risk import dispute_chats
-from ledgermart.sources.scratch import materialize, materialize_measured
-from ledgermart.sources.sizes import broadcast_if_small
+from ledgermart.runtime.scratch import materialize, materialize_measured
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.warehouse import Warehouse
 
 # A code's dispute rate starts as the overall rate, with the weight of this many disputes.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.reports.period import FIRST_DAY
-from ledgermart.sources.scratch import materialize_measured
+from ledgermart.runtime.scratch import materialize_measured
 from ledgermart.warehouse import Warehouse
 
 _HALF_LIFE_IN_DAYS = 56

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.models.learning import CUT_OFF, learn_probability
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.warehouse import Warehouse
 
 _TRAINING_SNAPSHOTS = 7

@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.sources.scratch import materialize, materialize_measured
-from ledgermart.sources.sizes import partitions_for
+from ledgermart.runtime.scratch import materialize, materialize_measured
+from ledgermart.runtime.sizes import partitions_for
 
 # Unless told otherwise, models learn from what happened before this day and are judged on what came after.
 CUT_OFF = date(2024, 8, 1)

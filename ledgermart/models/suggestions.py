@@ -11,7 +11,7 @@ from ledgermart.mart.ledger import at_named_merchants, with_owner
 from ledgermart.models.learning import CUT_OFF, counts_by, shares, with_cluster
 from ledgermart.operators.matching import lookup
 from ledgermart.operators.timeline import Timeline
-from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.runtime.scratch import materialize, materialize_measured
 from ledgermart.warehouse import Warehouse
 
 _TASTE_GROUPS = 8

@@ -10,7 +10,7 @@ from ledgermart.mart.ledger import at_named_merchants, with_merchant
 from ledgermart.mart.rules import REFUND_PREFIX
 from ledgermart.operators.graphs import connected_components, links_by_shared_key
 from ledgermart.operators.matching import lookup, matching
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.warehouse import Warehouse
 
 _MIN_PHONE_DIGITS = 10

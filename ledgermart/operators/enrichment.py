@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import MONEY, multiply
 from ledgermart.functions.text import before_first, strip, without_prefix
 from ledgermart.operators.matching import lookup
-from ledgermart.sources.sizes import broadcast_if_small
+from ledgermart.runtime.sizes import broadcast_if_small
 
 # What follows a merchant's name in a description: a city after a comma, or a branch number.
 MERCHANT_NAME_ENDS = (",", " #")

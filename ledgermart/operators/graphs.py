@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import complete, lookup
-from ledgermart.sources.scratch import materialize, materialize_measured
-from ledgermart.sources.sizes import partitions_for
+from ledgermart.runtime.scratch import materialize, materialize_measured
+from ledgermart.runtime.sizes import partitions_for
 
 _LEVELS_BETWEEN_MERGES = 16
 _EDGES_PER_PART = 100_000

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.columns import with_computed_once
 from ledgermart.operators.matching import join_null_safe
-from ledgermart.sources.scratch import materialize_measured
-from ledgermart.sources.sizes import is_small, shuffle_partitions
+from ledgermart.runtime.scratch import materialize_measured
+from ledgermart.runtime.sizes import is_small, shuffle_partitions
 
 IS_HOT, SLICE = "_is_hot", "_slice"
 

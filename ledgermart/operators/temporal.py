@@ -12,7 +12,7 @@ from ledgermart.functions.dates import floor_div
 from ledgermart.operators.columns import with_computed_once
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.timeline import Timeline
-from ledgermart.sources.scratch import materialize, materialize_measured
+from ledgermart.runtime.scratch import materialize, materialize_measured
 
 _MAX_VERSIONS_COMPARED = 128
 _VERSIONS_PER_CELL = 16

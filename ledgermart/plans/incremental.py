@@ -16,11 +16,11 @@ from ledgermart.mart.facts import FACT_PARTITION
 from ledgermart.mart.ledger import daily_rates, with_category
 from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.matching import lookup, matching, not_matching
+from ledgermart.runtime.scratch import materialize, scratch_scope
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
 from ledgermart.sources.raw import Batch, RawLayer
 from ledgermart.sources.schemas import CUSTOMERS
-from ledgermart.sources.scratch import materialize, scratch_scope
-from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert, with_removals
 from ledgermart.staging.transforms import stage_accounts

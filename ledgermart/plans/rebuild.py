@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import lookup
+from ledgermart.runtime.scratch import scratch_scope
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
 from ledgermart.sources.raw import record_source
-from ledgermart.sources.scratch import scratch_scope
-from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.jobs import gate_loads
 from ledgermart.staging.rejects import CHECKS, require_well_formed
 from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, MART_FEEDS, STAGING, Warehouse

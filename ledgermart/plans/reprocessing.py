@@ -12,7 +12,7 @@ from ledgermart.mart.ledger import with_amount_uah, with_class
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import complete, lookup, not_matching
 from ledgermart.operators.ranking import first_per_key
-from ledgermart.sources.sizes import broadcast_if_small
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import stored_or_empty
 from ledgermart.warehouse import Warehouse

@@ -9,7 +9,7 @@ from ledgermart.functions.dates import floor_div
 from ledgermart.functions.variants import json_members, json_type
 from ledgermart.operators.matching import lookup
 from ledgermart.operators.timeline import Timeline
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.staging.events import parse_messages
 from ledgermart.warehouse import Warehouse
 

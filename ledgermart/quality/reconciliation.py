@@ -13,9 +13,9 @@ from ledgermart.operators.history import scd2
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.operators.timeline import Timeline
+from ledgermart.runtime.scratch import materialize
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
-from ledgermart.sources.scratch import materialize
-from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.transforms import account_images
 from ledgermart.warehouse import Warehouse
 

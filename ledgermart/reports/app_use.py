@@ -17,7 +17,7 @@ from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.timeline import with_run_start
 from ledgermart.reports.period import FIRST_DAY, LAST_DAY
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.staging.events import with_details
 from ledgermart.warehouse import Warehouse
 

@@ -14,7 +14,7 @@ from ledgermart.operators.history import month_end_states
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.timeline import Timeline
 from ledgermart.reports.period import FIRST_DAY, LAST_DAY, REPORT_DATE
-from ledgermart.sources.scratch import materialize_measured
+from ledgermart.runtime.scratch import materialize_measured
 from ledgermart.warehouse import Warehouse
 
 _SCORE_LEVELS = 5

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.mart.ledger import at_named_merchants, with_merchant, with_owner
 from ledgermart.operators.matching import complete, lookup
-from ledgermart.sources.scratch import materialize
-from ledgermart.sources.sizes import broadcast_if_small
+from ledgermart.runtime.scratch import materialize
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.warehouse import Warehouse
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.

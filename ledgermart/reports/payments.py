@@ -14,7 +14,7 @@ from ledgermart.operators.columns import where_computed, with_computed_once
 from ledgermart.operators.matching import complete, lookup, matching
 from ledgermart.operators.temporal import latest_at_least
 from ledgermart.operators.timeline import Timeline
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.warehouse import Warehouse
 
 _MONTHLY_GAP_IN_DAYS = (27, 33)

@@ -14,7 +14,7 @@ from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete, lookup, matching
 from ledgermart.operators.temporal import sums_between
 from ledgermart.operators.timeline import with_trailing
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.staging.events import with_details
 from ledgermart.warehouse import Warehouse
 

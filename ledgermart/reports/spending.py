@@ -10,8 +10,8 @@ from ledgermart.functions.money import inflow, negate, or_zero, outflow, total
 from ledgermart.mart.ledger import at_named_merchants, with_category
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import top_per_key
-from ledgermart.sources.scratch import materialize
-from ledgermart.sources.sizes import broadcast_if_small
+from ledgermart.runtime.scratch import materialize
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.warehouse import Warehouse
 
 

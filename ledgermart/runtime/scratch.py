@@ -16,8 +16,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.sources.files import Folder, TemporaryFolder
-from ledgermart.sources.sizes import is_small
+from ledgermart.runtime.files import Folder, TemporaryFolder
+from ledgermart.runtime.sizes import is_small
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -10,6 +10,7 @@ _SMALL_INPUT_BYTES = 8 << 20
 # Below the first size a shuffle costs more than it saves; above the second Spark cuts enough splits by itself.
 _WORTH_SPREADING_BYTES = range(1 << 20, 32 << 20)
 _MAX_SPREAD_TASKS = 16
+_MIN_ITERATION_TASKS = 4
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -38,7 +39,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def partitions_for(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
     """A number of partitions for rows that an iteration passes over many times, where tiny tasks would add up."""
-    return min(row_count // rows_per_task + 1, shuffle_partitions(rows))
+    return min(max(row_count // rows_per_task, _MIN_ITERATION_TASKS), shuffle_partitions(rows))
 
 
 def across_cores(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Getting data in and keeping it: feed schemas, file readers, landing, stored tables and scratch space."""
+"""Getting data in and keeping it: feed schemas, readers, landing and stored tables."""

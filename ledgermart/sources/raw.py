@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import midnight, quarter_of
+from ledgermart.runtime.files import Folder
 from ledgermart.session import configure, run_together
-from ledgermart.sources.files import Folder
 from ledgermart.sources.schemas import FEEDS, Feed, require_schema
 from ledgermart.sources.tables import StoredTable
 

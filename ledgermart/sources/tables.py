@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ledgermart.operators.matching import not_matching
 from ledgermart.operators.ranking import latest_per_key
-from ledgermart.sources.files import Folder
+from ledgermart.runtime.files import Folder
 from ledgermart.sources.schemas import require_schema
 
 # The partition column that tells which write a stored row came from.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import join_null_safe, matching, not_matching
-from ledgermart.sources.scratch import reusable
+from ledgermart.runtime.scratch import reusable
 from ledgermart.sources.tables import REMOVED, StoredTable
 
 

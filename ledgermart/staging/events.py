@@ -9,8 +9,8 @@ from ledgermart.functions.variants import json_boolean, json_length, json_number
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.payloads import JsonFields, flatten_json
 from ledgermart.operators.ranking import first_per_key
+from ledgermart.runtime.sizes import across_cores
 from ledgermart.sources.schemas import AUDIT_COLUMNS
-from ledgermart.sources.sizes import across_cores
 
 EVENT_FIELDS = {
     "event_id": ("$.eventId", json_text),

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import matching, not_matching
+from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
-from ledgermart.sources.sizes import broadcast_if_small
 from ledgermart.staging.events import DETAIL_FIELDS, EVENT_COLUMNS, with_details
 from ledgermart.staging.rejects import CHECKS, judge_loads
 from ledgermart.warehouse import Warehouse

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.timeline import with_run_start
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import append_unseen, revise, stored_or_empty
 from ledgermart.staging.events import parse_messages

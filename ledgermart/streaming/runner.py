@@ -12,10 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermart.runtime.files import Folder
+from ledgermart.runtime.scratch import materialize, scratch_scope
 from ledgermart.session import configure
-from ledgermart.sources.files import Folder
 from ledgermart.sources.schemas import Feed
-from ledgermart.sources.scratch import materialize, scratch_scope
 from ledgermart.warehouse import Warehouse
 
 

@@ -14,8 +14,8 @@ from ledgermart.functions.money import negate
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete, not_matching
 from ledgermart.operators.temporal import nearby_join
+from ledgermart.runtime.scratch import materialize
 from ledgermart.session import run_together
-from ledgermart.sources.scratch import materialize
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import append_unseen, with_removals
 from ledgermart.staging.events import DETAIL_FIELDS, parse_messages

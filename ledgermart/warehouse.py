@@ -14,11 +14,11 @@ from ledgermart.mart import dimensions, facts, ledger
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete
+from ledgermart.runtime.scratch import materialize, scratch_path
+from ledgermart.runtime.sizes import across_cores
 from ledgermart.session import configure
 from ledgermart.sources.raw import check_raw_table, read_raw_table, source_of
 from ledgermart.sources.schemas import FEEDS
-from ledgermart.sources.scratch import materialize, scratch_path
-from ledgermart.sources.sizes import across_cores
 from ledgermart.sources.tables import StoredTable
 from ledgermart.staging import events, rejects, transforms
 

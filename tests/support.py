@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgermart.operators.slices import MIN_SLICE_ROWS_SETTING
+from ledgermart.runtime.sizes import SMALL_INPUT_SETTING
 from ledgermart.sources.schemas import FEEDS
-from ledgermart.sources.sizes import SMALL_INPUT_SETTING
 from ledgermart.sources.tables import StoredTable
 
 AS_IF_HUGE = {SMALL_INPUT_SETTING: "0", MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}

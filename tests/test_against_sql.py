@@ -14,7 +14,7 @@ import ledgermart
 from ledgermart.cli import JOBS
 from ledgermart.crosscheck import plain_sql
 from ledgermart.plans.trace import trace_customer, trace_transaction
-from ledgermart.sources.scratch import materialize
+from ledgermart.runtime.scratch import materialize
 from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan, run_ahead, settings
 
 ALL_JOBS = {**JOBS, "trace_customer": trace_customer, "trace_transaction": trace_transaction}

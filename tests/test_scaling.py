@@ -11,7 +11,7 @@ from ledgermart.mart.jobs import classify_transactions
 from ledgermart.operators.matching import lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.plans.trace import customer_as_staged, transaction_as_staged
-from ledgermart.sources.sizes import SMALL_INPUT_SETTING
+from ledgermart.runtime.sizes import SMALL_INPUT_SETTING
 from ledgermart.warehouse import Warehouse
 from tests.support import physical_plan, settings
 

@@ -9,9 +9,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from ledgermart.runtime.scratch import materialize, scratch_scope, shared_root
 from ledgermart.session import run_together
 from ledgermart.sources.schemas import SchemaMismatch
-from ledgermart.sources.scratch import materialize, scratch_scope, shared_root
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import append_unseen, put_changed, revise, upsert, with_removals
 from tests.support import Interruption, bag, interrupted_before_publishing
