@@ -70,7 +70,7 @@ def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
         dimension_updates.append(partial(warehouse.refresh, "dim_datetime"))
     with scratch_scope(warehouse.spark):
         run_together(warehouse.spark, dimension_updates)
-        _update_facts(warehouse, _affected_earlier_transactions(warehouse, batch_id), batch_id)
+        _update_facts(warehouse, batch_id)
 
 
 def unresolved(warehouse: Warehouse) -> StoredTable:
@@ -126,50 +126,54 @@ def _update_types_and_merchants(arrived: Warehouse, batch_id: str) -> None:
     run_together(arrived.spark, updates)
 
 
-def _affected_earlier_transactions(warehouse: Warehouse, batch_id: str) -> DataFrame:
-    """The transactions of earlier batches whose account, customer version or rate this batch has changed.
-
-    The earlier ledger is scanned once, and is not shuffled as long as the changes are small enough to broadcast.
-    """
-    earlier_rates = daily_rates(warehouse.table("stg_currency_rates").read(except_batch=batch_id))
-    changes = [
-        not_matching(warehouse["daily_rates"], earlier_rates, earlier_rates.columns, unique=True),
-        _affected_accounts(warehouse, batch_id),
-    ]
-    rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
-
-    earlier, at = warehouse.table("stg_transactions").read(except_batch=batch_id), F.col("transaction_timestamp")
-    dated = earlier.withColumn("rate_date", F.to_date(at))
-    marked = lookup(lookup(dated, broadcast_if_small(rates), ["currency_code", "rate_date"]), accounts, ["account_id"])
-    is_affected = F.col("rate_to_uah").isNotNull() | F.col("throughout") | (at >= F.col("since"))
-    return materialize(marked.where(is_affected).select(earlier.columns))
+def _changed_rates(warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """The daily rates that the batch has added or corrected."""
+    before = daily_rates(warehouse.table("stg_currency_rates").read(except_batch=batch_id))
+    return not_matching(warehouse["daily_rates"], before, before.columns, unique=True)
 
 
 def _affected_accounts(warehouse: Warehouse, batch_id: str) -> DataFrame:
     """Accounts whose facts may change: ``throughout`` their history, or ``since`` a change to their owner's versions.
 
-    A customer image leaves the versions before its own load time as they were. A new first version, though, changes why
-    the customer's still earlier transactions are unresolved.
+    Of an account, facts depend only on its owner. A customer image leaves the versions before its own load time as they
+    were, but a new first version changes why the customer's still earlier transactions are unresolved.
     """
     images = RawLayer(warehouse.spark, warehouse.target).table(CUSTOMERS).written_by(batch_id)
     loads = images.groupBy(F.col("id").alias("customer_id")).agg(F.min("_ingested_at").alias("since"))
     revised = matching(loads, warehouse.table("dim_customer").written_by(batch_id), ["customer_id"])
     versions = lookup(warehouse["dim_customer"], revised, ["customer_id"], "inner")
     owners = versions.groupBy("customer_id", "since").agg((F.col("since") <= F.min("valid_from")).alias("throughout"))
-
     through_owner = lookup(warehouse["dim_account"], owners, ["customer_id"], "inner")
-    changed = warehouse.table("dim_account").written_by(batch_id).withColumn("throughout", F.lit(True))
+
+    accounts, ownership = warehouse.table("dim_account"), ["account_id", "customer_id"]
+    written = accounts.written_by(batch_id)
+    same_owner = matching(accounts.read(except_batch=batch_id), written, ownership, unique=True)
+    newly_owned = not_matching(written, same_owner, ownership, unique=True).withColumn("throughout", F.lit(True))
     return (
-        through_owner.unionByName(changed, allowMissingColumns=True)
+        through_owner.unionByName(newly_owned, allowMissingColumns=True)
         .groupBy("account_id")
         .agg(F.max("throughout").alias("throughout"), F.min("since").alias("since"))
     )
 
 
-def _update_facts(warehouse: Warehouse, earlier: DataFrame, batch_id: str) -> None:
-    new = warehouse.table("stg_transactions").written_by(batch_id)
-    transactions = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-    batch = narrowed_to(warehouse, transactions)
+def _affected(transactions: DataFrame, rates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The transactions that the changes bear on. They are scanned, but not shuffled while the changes are small."""
+    at = F.col("transaction_timestamp")
+    dated = transactions.withColumn("rate_date", F.to_date(at))
+    marked = lookup(lookup(dated, broadcast_if_small(rates), ["currency_code", "rate_date"]), accounts, ["account_id"])
+    is_affected = F.col("rate_to_uah").isNotNull() | F.col("throughout") | (at >= F.col("since"))
+    return marked.where(is_affected).select(transactions.columns)
+
+
+def _update_facts(warehouse: Warehouse, batch_id: str) -> None:
+    """Derive facts again for the batch's own transactions and for the earlier ones that it affects."""
+    changes = [_changed_rates(warehouse, batch_id), _affected_accounts(warehouse, batch_id)]
+    rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
+    ledger = warehouse.table("stg_transactions")
+    earlier = materialize(_affected(ledger.read(except_batch=batch_id), rates, accounts))
+    new = ledger.written_by(batch_id).withColumn("is_new", F.lit(True))
+    batch = narrowed_to(warehouse, new.union(earlier.withColumn("is_new", F.lit(False))))
+
     steps = [partial(batch.derive, "fact_transactions"), partial(batch.settled, "left_out_transactions")]
     facts, left_out = run_together(batch.spark, steps)
     lost = left_out.where(~F.col("is_new")).select(
@@ -177,7 +181,7 @@ def _update_facts(warehouse: Warehouse, earlier: DataFrame, batch_id: str) -> No
         month_of("transaction_timestamp").alias(FACT_PARTITION),
     )
     waiting = left_out.drop("is_new")
-    was_waiting = matching(stored_or_empty(unresolved(batch), waiting), earlier, ["transaction_id"], unique=True)
+    was_waiting = _affected(stored_or_empty(unresolved(batch), waiting), rates, accounts)
     writes = [
         partial(batch.table("fact_transactions").merge, with_removals(facts, lost), batch_id),
         partial(revise, unresolved(batch), was_waiting, waiting, batch_id),

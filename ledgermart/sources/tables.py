@@ -101,13 +101,13 @@ class StoredTable:
         return [write for write in self._started() if current and write < current[0] and write not in current]
 
     def read(self, except_batch: str | None = None) -> DataFrame:
-        """The current rows, optionally without those that one batch appended. Later writes do not change them."""
+        """The current rows, optionally as if one recent batch had not come. Later writes do not change them."""
         writes = self.current_writes()
         schema = self._schema(writes)
         rows = self._scan([write for write in writes if write.kind != _CHANGES], schema)
         skipped = [write.name for write in writes if write.batch_id == except_batch]
         rows = (rows.where(~F.col(WRITE).isin(skipped)) if skipped else rows).select(schema.names)
-        merges = [write for write in writes if write.kind == _CHANGES]
+        merges = [write for write in writes if write.kind == _CHANGES and write.batch_id != except_batch]
         if not merges:
             return rows
         changes = self._scan(merges, schema)

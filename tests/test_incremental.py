@@ -91,7 +91,7 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
     load(
         "first",
         raw_customers=[{"id": "c", "status": "A"}],
-        raw_accounts=[{"id": "a", "customer_id": "c", "balance": "1"}],
+        raw_accounts=[{"id": "a", "customer_id": "c", "account_type": "classic"}],
         raw_fx_rates=[quote(40, day)],
         raw_transactions=[
             {"transaction_id": name, "account_id": account, "amount": 1, "currency": code, "transaction_date": str(day)}
@@ -102,7 +102,7 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
         "second",
         raw_customers=[{"id": "c", "status": "B", "_ingested_at": later}],
         raw_accounts=[
-            {"id": name, "customer_id": "c", "balance": "2", "_ingested_at": later} for name in ("a", "late")
+            {"id": name, "customer_id": "c", "account_type": "premium", "_ingested_at": later} for name in ("a", "late")
         ],
         raw_fx_rates=[quote(39, later)],
     )
