@@ -21,10 +21,9 @@ from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
 from ledgermart.sources.raw import Batch, RawLayer
 from ledgermart.sources.schemas import CUSTOMERS
-from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert, with_removals
 from ledgermart.staging.transforms import stage_accounts
-from ledgermart.warehouse import MART_FEEDS, Warehouse
+from ledgermart.warehouse import FACTS, MART_FEEDS, UNRESOLVED, Warehouse
 
 
 def upsert_accounts(warehouse: Warehouse, raw_accounts: DataFrame, batch_id: str | None = None) -> None:
@@ -56,9 +55,14 @@ def merge_customers(warehouse: Warehouse, raw_customers: DataFrame, batch_id: st
 
 
 def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
-    """Apply one batch of the five ``MART_FEEDS`` to the star: dimensions first, then new and affected facts."""
-    if warehouse.table("fact_transactions").has_batch(batch_id) and unresolved(warehouse).has_batch(batch_id):
+    """Apply one batch of the five ``MART_FEEDS`` to the star: dimensions first, then new and affected facts.
+
+    What cannot become a fact yet is kept as unresolved, and tried again when its account or customer changes.
+    """
+    if all(warehouse.table(name).has_batch(batch_id) for name in (FACTS, UNRESOLVED)):
         return
+    if warehouse.has_stored(FACTS) and not warehouse.has_stored(UNRESOLVED):
+        warehouse.refresh(UNRESOLVED)
     arrived = warehouse.using(**{name: batch[name] for name in MART_FEEDS})
     dimension_updates = [
         partial(_update_types_and_merchants, arrived, batch_id),
@@ -73,11 +77,6 @@ def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
         _update_facts(warehouse, batch_id)
 
 
-def unresolved(warehouse: Warehouse) -> StoredTable:
-    """The transactions that are not facts yet, and why. Each is tried again when its account or customer changes."""
-    return warehouse.store("quarantine", "unresolved_transactions", ["transaction_id"])
-
-
 def narrowed_to(warehouse: Warehouse, transactions: DataFrame) -> Warehouse:
     """The warehouse with only these staged transactions, their accounts and the versions of those accounts' owners.
 
@@ -174,16 +173,16 @@ def _update_facts(warehouse: Warehouse, batch_id: str) -> None:
     new = ledger.written_by(batch_id).withColumn("is_new", F.lit(True))
     batch = narrowed_to(warehouse, new.union(earlier.withColumn("is_new", F.lit(False))))
 
-    steps = [partial(batch.derive, "fact_transactions"), partial(batch.settled, "left_out_transactions")]
+    steps = [partial(batch.derive, FACTS), lambda: materialize(batch.derive(UNRESOLVED))]
     facts, left_out = run_together(batch.spark, steps)
     lost = left_out.where(~F.col("is_new")).select(
         surrogate_key(["transaction_id"]).alias("transaction_key"),
         month_of("transaction_timestamp").alias(FACT_PARTITION),
     )
     waiting = left_out.drop("is_new")
-    was_waiting = _affected(stored_or_empty(unresolved(batch), waiting), rates, accounts)
+    was_waiting = _affected(stored_or_empty(batch.table(UNRESOLVED), waiting), rates, accounts)
     writes = [
-        partial(batch.table("fact_transactions").merge, with_removals(facts, lost), batch_id),
-        partial(revise, unresolved(batch), was_waiting, waiting, batch_id),
+        partial(batch.table(FACTS).merge, with_removals(facts, lost), batch_id),
+        partial(revise, batch.table(UNRESOLVED), was_waiting, waiting, batch_id),
     ]
     run_together(batch.spark, writes)

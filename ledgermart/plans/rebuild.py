@@ -18,9 +18,7 @@ from ledgermart.session import run_together
 from ledgermart.sources.raw import record_source
 from ledgermart.staging.jobs import gate_loads
 from ledgermart.staging.rejects import CHECKS, require_well_formed
-from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, MART_FEEDS, STAGING, Warehouse
-
-FACTS = "fact_transactions"
+from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, FACTS, MART_FEEDS, STAGING, UNRESOLVED, Warehouse
 
 # Per staging table: the raw table it is made from, and the column whose distinct values the report counts.
 _STAGING_REPORT = {
@@ -79,6 +77,8 @@ def rebuild(
 def refresh_mart(warehouse: Warehouse, run_id: str | None = None) -> None:
     """Replace the dimensions and then the facts. A table in which two rows share a key fails and is not published."""
     _refresh_together(warehouse, DIMENSIONS, run_id, verify_key=True)
+    if warehouse.has_stored(UNRESOLVED):
+        _refresh_together(warehouse, [UNRESOLVED], run_id)
     _refresh_together(warehouse, [FACTS], run_id, verify_key=True)
 
 

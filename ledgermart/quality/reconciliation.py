@@ -17,7 +17,7 @@ from ledgermart.runtime.scratch import materialize
 from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
 from ledgermart.staging.transforms import account_images
-from ledgermart.warehouse import Warehouse
+from ledgermart.warehouse import UNRESOLVED, Warehouse
 
 
 def ledger_fact_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -26,10 +26,8 @@ def ledger_fact_reconciliation(spark: SparkSession, source: str, target: str | N
     What is loaded is the whole ledger less what is left out, so the ledger is joined only once.
     """
     warehouse = Warehouse.for_writing(spark, source, target)
-    ledger, table = warehouse["stg_transactions"], warehouse.store("quarantine", "left_out_transactions")
-    table.replace(warehouse["left_out_transactions"])
-
-    left_out, loaded, amount = table.read(), F.lit("loaded"), F.col("amount")
+    ledger, left_out = warehouse["stg_transactions"], warehouse.refresh(UNRESOLVED)
+    loaded, amount = F.lit("loaded"), F.col("amount")
     entries = (
         left_out.select("outcome", "currency_code", F.lit(1).alias("rows"), amount)
         .union(ledger.select(loaded, "currency_code", F.lit(1), amount))

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.plans.incremental import narrowed_to, unresolved
+from ledgermart.plans.incremental import narrowed_to
 from ledgermart.session import run_together
 from ledgermart.sources.upserts import put_changed
 from ledgermart.staging.transforms import stage_transactions
 from ledgermart.streaming.runner import start
-from ledgermart.warehouse import Warehouse
+from ledgermart.warehouse import FACTS, UNRESOLVED, Warehouse
 
 _LOOKUP_TABLES = ("dim_customer", "dim_account", "stg_currency_rates", "stg_mcc_directory")
 
@@ -22,6 +22,7 @@ def start_fact_loading(warehouse: Warehouse, transactions: DataFrame, interval:
 
     Customers, accounts, rates and codes are read from their stored tables, which are built first if they are missing.
     A transaction without an account or a customer version is kept, with the reason, among the unresolved ones.
+    All of them are staged as well, so that a later batch load can revise their facts.
     """
     missing = [name for name in _LOOKUP_TABLES if not warehouse.has_stored(name)]
     run_together(warehouse.spark, [partial(warehouse.refresh, name) for name in missing])
@@ -36,10 +37,8 @@ def _load(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
     extensions = [partial(extend, "dim_transaction_type"), partial(extend, "dim_merchant")]
     batch, *_ = run_together(warehouse.spark, [partial(narrowed_to, warehouse, staged), *extensions])
 
-    def append_facts() -> None:
-        batch.table("fact_transactions").append(batch.derive("fact_transactions"), batch_id)
+    def append(name: str) -> None:
+        batch.table(name).append(batch.derive(name), batch_id)
 
-    def quarantine() -> None:
-        unresolved(batch).append(batch["left_out_transactions"], batch_id)
-
-    run_together(warehouse.spark, [append_facts, quarantine])
+    keep_staged = partial(batch.table("stg_transactions").append, staged, batch_id)
+    run_together(warehouse.spark, [partial(append, FACTS), partial(append, UNRESOLVED), keep_staged])

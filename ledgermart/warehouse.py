@@ -25,6 +25,10 @@ from ledgermart.staging import events, rejects, transforms
 # The raw tables that the star is made from.
 MART_FEEDS = ("raw_customers", "raw_accounts", "raw_transactions", "raw_fx_rates", "raw_mcc_codes")
 
+# Every staged transaction is in exactly one of these two tables.
+FACTS = "fact_transactions"
+UNRESOLVED = "unresolved_transactions"
+
 
 class DuplicateKey(ValueError):
     """Two rows of a table share what should be a unique key."""
@@ -66,15 +70,6 @@ DIMENSIONS = {
     ),
 }
 
-_FACTS = Definition(
-    lambda w: facts.transaction_facts(
-        w["described_transactions"], w["dim_account"], w.settled("dim_customer"), w.rules
-    ),
-    "mart",
-    "transaction_key",
-    (facts.FACT_PARTITION,),
-)
-
 _VIEWS = {
     "daily_rates": Definition(lambda w: ledger.daily_rates(w["stg_currency_rates"])),
     "mcc_categories": Definition(lambda w: ledger.mcc_categories(w["stg_mcc_directory"])),
@@ -86,9 +81,6 @@ _VIEWS = {
             w["described_transactions"], w["stg_accounts"], w.settled("dim_customer"), w["mcc_categories"], w.rules
         )
     ),
-    "left_out_transactions": Definition(
-        lambda w: facts.left_out_transactions(w["stg_transactions"], w["dim_account"], w["dim_customer"], w.rules)
-    ),
     "purchases": Definition(lambda w: where_computed(w["described_transactions"], "spend_uah")),
     "customer_purchases": Definition(lambda w: ledger.with_owner(w["purchases"], w["stg_accounts"], "inner")),
     "customer_events": Definition(lambda w: complete(w["unique_app_events"], "customer_id", "event_timestamp")),
@@ -101,7 +93,19 @@ DEFINITIONS = {
         lambda w: rejects.find_rejects({name: w[name] for name in rejects.CHECKS}), "quarantine"
     ),
     **DIMENSIONS,
-    "fact_transactions": _FACTS,
+    FACTS: Definition(
+        lambda w: facts.transaction_facts(
+            w["described_transactions"], w["dim_account"], w.settled("dim_customer"), w.rules
+        ),
+        "mart",
+        "transaction_key",
+        (facts.FACT_PARTITION,),
+    ),
+    UNRESOLVED: Definition(
+        lambda w: facts.left_out_transactions(w["stg_transactions"], w["dim_account"], w["dim_customer"], w.rules),
+        "quarantine",
+        "transaction_id",
+    ),
     **_VIEWS,
 }
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ledgermart.mart.rules import LOSSLESS, STANDARD
-from ledgermart.plans.incremental import load_batch, merge_customers, unresolved, upsert_accounts
+from ledgermart.plans.incremental import load_batch, merge_customers, upsert_accounts
 from ledgermart.sources.raw import quarterly_batches
-from ledgermart.warehouse import DIMENSIONS, MART_FEEDS, Warehouse
+from ledgermart.warehouse import DIMENSIONS, MART_FEEDS, UNRESOLVED, Warehouse
 from tests.support import Interruption, at, bag, interrupted_before_publishing, write_archive
 
 
@@ -73,7 +73,7 @@ def test_the_star_equals_a_full_build_after_each_stopped_and_repeated_batch(spar
     full = Warehouse(spark, awkward_bank)
     for name in DIMENSIONS:
         assert bag(warehouse.table(name).read()) == bag(full[name])
-    assert bag(unresolved(warehouse).read()) == bag(full["left_out_transactions"])
+    assert bag(warehouse.table(UNRESOLVED).read()) == bag(full[UNRESOLVED])
 
 
 @pytest.mark.parametrize("rules", [STANDARD, LOSSLESS], ids=["standard", "lossless"])
@@ -108,4 +108,4 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
     )
     rewritten = warehouse.table("fact_transactions").written_by("second")
     assert bag(rewritten, "transaction_id", "transaction_amount_uah") == {("restated", 39): 1, ("waiting", 1): 1}
-    assert unresolved(warehouse).read().isEmpty()
+    assert warehouse.table(UNRESOLVED).read().isEmpty()

@@ -9,7 +9,6 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgermart.plans.incremental import unresolved
 from ledgermart.sources.schemas import FEEDS
 from ledgermart.staging.events import DETAIL_FIELDS, parse_messages
 from ledgermart.streaming.counts import hourly_counts, mistimed_messages, start_event_counts
@@ -23,7 +22,7 @@ from ledgermart.streaming.staging import (
     unidentified_messages,
 )
 from ledgermart.streaming.transfers import start_transfer_confirmation, transfer_confirmations
-from ledgermart.warehouse import Warehouse
+from ledgermart.warehouse import UNRESOLVED, Warehouse
 from tests.awkward_bank import awkward_tables
 from tests.support import at, bag, interrupted_before_publishing, message, write_raw_file
 
@@ -81,9 +80,9 @@ def test_customer_ties_are_settled_across_batches(warehouse, batch, stream_awkwa
 
 def test_every_transaction_becomes_a_fact_or_is_kept_aside(warehouse, batch, stream_awkward_bank):
     stream_awkward_bank(start_fact_loading, "raw_transactions", stop="unresolved_transactions")
-    for name in ("fact_transactions", "dim_merchant", "dim_transaction_type"):
+    for name in ("stg_transactions", "fact_transactions", UNRESOLVED, "dim_merchant", "dim_transaction_type"):
         assert bag(warehouse.table(name).read()) == bag(batch[name])
-    kept = bag(warehouse["fact_transactions"], "transaction_id") + bag(unresolved(warehouse).read(), "transaction_id")
+    kept = bag(warehouse["fact_transactions"], "transaction_id") + bag(warehouse[UNRESOLVED], "transaction_id")
     assert kept == bag(batch["raw_transactions"], "transaction_id")
 
 
