@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -30,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermart-"))
+    context.setCheckpointDir(_create_folder(spark, Path(tempfile.gettempdir()).as_uri()).path)
     return context.getCheckpointDir()
 
 
@@ -41,9 +42,14 @@ def _create_folder(spark: SparkSession, root: str) -> TemporaryFolder:
 _session_folder = cache(_create_folder)
 
 
+def application_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder that lasts as long as the application."""
+    return f"{_session_folder(spark, shared_root(spark)).path}/{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. It lasts as long as the enclosing scope, or else the application."""
-    return f"{_scope.get() or _session_folder(spark, shared_root(spark)).path}/{uuid4().hex}"
+    return f"{_scope.get()}/{uuid4().hex}" if _scope.get() else application_path(spark)
 
 
 @contextmanager
