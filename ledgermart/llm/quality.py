@@ -35,8 +35,6 @@ _REPEAT_WINDOW = 5
 _COUNTED_BYTES_PER_FLUSH = 32 << 20
 # References are gathered from shares rounded to this many parts, so sums are exact and medians need little memory.
 _SHARE_PARTS = 10_000
-# Another language is assumed only if its common words cover this many times more of a text than the labelled one's.
-_LABEL_ADVANTAGE = 2
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -46,8 +44,10 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_character_distance: float = 0.22
-    max_word_distance: float = 0.34
+    max_character_distance: float = 0.13
+    max_word_distance: float = 0.31
+    # So many words of any make-up, such as a phone number or a key, are never held against a text's characters.
+    stray_words: int = 2
     # Shorter texts say too little for a distance to be held against them.
     min_characters_judged: int = 100
     min_words_judged: int = 50
@@ -72,8 +72,8 @@ def quality_report(
     of five that occurs more than once). A document fails the base rules with too few words or too many repeated ones.
     Otherwise it is kept unless a distance exceeds its limit by more than chance explains in a text of its length.
 
-    A null text has no words. A null language is a language like any other, and a text that plainly is in another
-    language than its label is judged as that. Where a language has too few documents for a reference, characters are
+    A null text has no words. A null language is a language like any other, and a text that has more of another language's
+    common words is judged as that. Where a language has too few documents for a reference, characters are
     compared with those of the whole corpus, and a distance without any reference is null and rejects nothing. Repeated
     rows are each returned. Other columns are ignored, and an empty table gives no rows.
     """
@@ -129,7 +129,7 @@ def _judged(docs: DataFrame, rules: QualityRules, id_column: str, text_column: s
         }
     )
     # Characters come in words, so it is the words that count as independent draws for both histograms.
-    character_limit = _limit(rules.max_character_distance, len(CHARACTER_CLASSES), words)
+    character_limit = _limit(rules.max_character_distance, len(CHARACTER_CLASSES), words, rules.stray_words)
     word_limit = _limit(rules.max_word_distance, rules.common_words + 1, words)
     reason = F.when(too_short, "too_short").when(repetitive, "repetitive")
     reason = reason.when(F.col("character_distance") > character_limit, "unusual_characters")
@@ -146,9 +146,9 @@ def _judged(docs: DataFrame, rules: QualityRules, id_column: str, text_column: s
     )
 
 
-def _limit(distance: float, bins: int, draws: Column) -> Column:
-    """Widen a limit by the divergence that so few draws from the reference itself would show on average."""
-    return F.sqrt(distance**2 + (bins - 1) / (8 * log(2) * F.greatest(draws, F.lit(1))))
+def _limit(distance: float, bins: int, draws: Column, stray_draws: int = 0) -> Column:
+    """Widen a limit by the divergence that so few draws from the reference show on average, and that strays can add."""
+    return F.sqrt(distance**2 + ((bins - 1) / (8 * log(2)) + stray_draws) / F.greatest(draws, F.lit(1)))
 
 
 def _plain_words(text: str) -> list[bytes]:
@@ -250,7 +250,7 @@ class _WordHistogram:
         known = np.fromiter(filter(None, map(self._numbers.get, words)), np.int64)
         uses = np.bincount(known, minlength=len(self._numbers) + 1)[self._members]
         coverage = uses.sum(axis=1)
-        if coverage.max() > _LABEL_ADVANTAGE * coverage[language]:
+        if coverage.max() > coverage[language]:
             language = int(coverage.argmax())
         return language, np.append(uses[language], len(words) - coverage[language]) / len(words)
 
