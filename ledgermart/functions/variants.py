@@ -1,4 +1,8 @@
-"""Typed reads from parsed JSON. Each reader takes a variant column and a path such as ``$.details.device``."""
+"""Typed reads from parsed JSON. Each reader takes a variant column and a path such as ``$.details.device``.
+
+A variant would respell numbers (1.50 as 1.5) and round long ones. So :func:`numbers_as_strings` first turns each number
+into a string that begins with a mark, and the readers here take such a string for the number, exactly as written.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +21,20 @@ _JSON_TYPES = {
     "OBJECT": "object",
     "ARRAY": "array",
     "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
     "BOOLEAN": "boolean",
     "VOID": "null",
 }
 
+# Two of the code points that Unicode reserves for a program's internal use.
+_NUMBER_MARK = "\ufdd0\ufdef"
+# Everything from the previous number up to the next one outside strings, and that number unless it stands as a key.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+
+
+def numbers_as_strings(text: Column | str) -> Column:
+    """JSON text with every number turned into a marked string. It is valid exactly if the text was."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
 
 def json_value(document: Column, path: str) -> Column:
     """The value as a variant; null if the path is absent."""
@@ -33,28 +44,30 @@ def json_value(document: Column, path: str) -> Column:
 def json_type(document: Column, path: str = "$") -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if the path is absent."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    return F.try_element_at(names, F.regexp_extract(F.schema_of_variant(json_value(document, path)), "^[A-Z]+", 0))
+    name = F.try_element_at(names, F.regexp_extract(F.schema_of_variant(json_value(document, path)), "^[A-Z]+", 0))
+    return F.when(_string_or_number(document, path).startswith(_NUMBER_MARK), "number").otherwise(name)
 
 
 def json_text(document: Column, path: str) -> Column:
-    """A string's content, or a number or boolean as text; null for anything else."""
-    text = F.try_variant_get(document, path, "string")
-    # Spark renders objects and arrays as text too, so text that looks like one must prove to be a string.
-    looks_nested = text.startswith("{") | text.startswith("[")
-    return F.when(~looks_nested | json_string(document, path).isNotNull(), text)
+    """A string's content, or a number or boolean as it was written; null for anything else."""
+    other = F.try_variant_get(document, path, "string")
+    written = F.replace(_string_or_number(document, path), F.lit(_NUMBER_MARK))
+    return F.coalesce(written, F.when(other.isin("true", "false"), other))
 
 
 def json_string(document: Column, path: str) -> Column:
     """A string's content; null for anything else, including numbers."""
-    # Of all JSON values only a string can be read as bytes, which is much faster than asking for its type.
-    return F.try_variant_get(document, path, "binary").cast("string")
+    text = _string_or_number(document, path)
+    return F.when(~text.startswith(_NUMBER_MARK), text)
 
 
 def json_number(document: Column, path: str) -> Column:
     """An exact decimal from a JSON number or from well-formed number text; null for anything else."""
-    text = F.try_variant_get(document, path, "string")
-    has_exponent = _has_type(document, path, "DOUBLE")
-    return F.coalesce(parse_number(text), F.when(has_exponent, text.try_cast(MONEY)))
+    text = _string_or_number(document, path)
+    number = F.replace(text, F.lit(_NUMBER_MARK))
+    # With an exponent this long a number is zero or out of range, and working it out exactly could take hours.
+    extreme = F.when(number.rlike(r"[eE][+-]?0*+\d{6}"), number.try_cast("double").try_cast(MONEY))
+    return F.when(text.startswith(_NUMBER_MARK), extreme.otherwise(number.try_cast(MONEY))).otherwise(parse_number(text))
 
 
 def json_boolean(document: Column, path: str) -> Column:
@@ -80,8 +93,14 @@ def json_members(document: Column, path: str) -> Column:
 def json_source(document: Column, path: str) -> Column:
     """The whole value written as JSON text; null if the path is absent."""
     # Reading a value as text is the cheaper way to write it, but leaves a string unquoted and loses a JSON null.
-    unless_string = F.when(json_string(document, path).isNull(), F.try_variant_get(document, path, "string"))
-    return F.coalesce(unless_string, F.to_json(json_value(document, path)))
+    unless_string = F.when(_string_or_number(document, path).isNull(), F.try_variant_get(document, path, "string"))
+    text = F.coalesce(unless_string, F.to_json(json_value(document, path)))
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([-+.eE0-9]+)"', "$1")
+
+
+def _string_or_number(document: Column, path: str) -> Column:
+    # Of all variant values only a string can be read as bytes, which is much faster than asking for its type.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def _has_type(document: Column, path: str, variant_type: str) -> Column:

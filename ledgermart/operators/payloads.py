@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.variants import JsonReader, json_elements
+from ledgermart.functions.variants import JsonReader, json_elements, numbers_as_strings
 from ledgermart.operators.columns import with_computed_once
 
 JsonFields = Mapping[str, tuple[str, JsonReader]]
@@ -17,12 +17,14 @@ def flatten_json(rows: DataFrame, payload: str, fields: JsonFields, is_valid: st
     """Add a column for each of ``fields``, given as ``name: (path, reader)``.
 
     All of them are null where ``payload`` is not exactly one valid JSON value. ``is_valid`` names an optional further
-    column that tells whether it is.
+    column that tells whether it is. Spark's parser also takes for invalid a string of more than 20 million characters,
+    and values nested a thousand deep.
     """
     # Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element of
     # an array whose second is the text's own hash: that is found in second place only if the text was a single value.
     seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
+    exact = numbers_as_strings(payload)
+    sealed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]")))
     document = F.col("_document")
     intact = F.when(F.try_variant_get(document, "$[1]", "long") == seal, document)
     parsed = with_computed_once(rows.withColumn("_document", sealed), "_document", intact)

@@ -127,3 +127,22 @@ def test_json_numbers_keep_digits_that_a_double_would_lose(spark):
     expected = {"123456789012345678.1234567895": Decimal("123456789012345678.123456790"), "2.5e-3": Decimal("0.0025")}
     rows = spark.createDataFrame([(text,) for text in expected], "payload string")
     assert dict(flatten_json(rows, "payload", {"number": ("$", variants.json_number)}).collect()) == expected
+
+
+def test_json_numbers_are_read_exactly_as_written(spark):
+    expected = {
+        "1.50": Decimal("1.5"),
+        "10.0": Decimal(10),
+        "-0": Decimal(0),
+        "1e3": Decimal(1000),
+        "1234567890" * 4: None,
+        "12345678901234567.891e0": Decimal("12345678901234567.891"),
+        "1234567890.123456789E+0": Decimal("1234567890.123456789"),
+        "1e400": None,
+        "1e-999999999": Decimal(0),
+    }
+    payloads = [(f'{{"k\\"1": "2\\\\", "a": {{"n": {number}}}}}',) for number in expected]
+    readers = {"text": variants.json_text, "number": variants.json_number, "kind": variants.json_type}
+    fields = {name: ("$.a.n", read) for name, read in readers.items()} | {"whole": ("$.a", variants.json_source)}
+    read = flatten_json(spark.createDataFrame(payloads, "payload string"), "payload", fields).drop("payload")
+    assert set(map(tuple, read.collect())) == {(text, value, "number", f'{{"n":{text}}}') for text, value in expected.items()}

@@ -102,6 +102,7 @@ def test_only_exactly_one_json_value_is_valid(spark):
     valid = ["{}", " [1] ", "null", '"text"', "7", '{"a": 1, "a": 2}', '{\n"a": 1\n}']
     # Made-up texts that a lenient parser would accept in part.
     invalid = ["", " ", '{"a": 1} x', "{}{}", "1, 2", "1]", "[1", "{'a': 1}", "NaN", "[1,]", "01", None]
+    invalid += ["{1: 2}", "{12 : 3}", "1.", "-", "+1", "1e", ".5", "[1 2]"]
     checked = flatten_json(texts(spark, valid + invalid), "description", {}, is_valid="valid")
     assert dict(checked.collect()) == {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)}
 
