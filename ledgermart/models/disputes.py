@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import is_night, midnight
-from ledgermart.models.learning import CUT_OFF, learn_probability
+from ledgermart.models.learning import CUT_OFF, MAX_ITERATIONS, learn_probability
 from ledgermart.operators.matching import lookup
 from ledgermart.reports.risk import dispute_chats
 from ledgermart.runtime.scratch import materialize, materialize_measured
@@ -19,7 +19,9 @@ from ledgermart.warehouse import Warehouse
 _PRIOR_DISPUTES = 2
 
 
-def predict_disputes(spark: SparkSession, source: str, cut_off: date = CUT_OFF) -> DataFrame:
+def predict_disputes(
+    spark: SparkSession, source: str, cut_off: date = CUT_OFF, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Score each purchase from ``cut_off`` on by its size, currency, hour and the dispute record of its category code.
 
     The model learns only from purchases made, and chats landed, before the cut-off. ``disputed`` uses all chats.
@@ -49,7 +51,7 @@ def predict_disputes(spark: SparkSession, source: str, cut_off: date = CUT_OFF)
     codes = broadcast_if_small(examples.groupBy("mcc").agg(F.log(relative_risk).alias("code_risk")))
 
     features = [*map(F.col, traits), F.zeroifnull("code_risk")]
-    score = learn_probability(lookup(examples, codes, ["mcc"]), features, "disputed", weight="count")
+    score = learn_probability(lookup(examples, codes, ["mcc"]), features, "disputed", "count", max_iterations)
     return lookup(purchases.where(~F.col("is_past")), codes, ["mcc"]).select(
         "transaction_id", F.col("disputed_at").isNotNull().alias("disputed"), score.alias("score")
     )

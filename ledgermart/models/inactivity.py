@@ -7,27 +7,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.models.learning import CUT_OFF, learn_probability
+from ledgermart.models.learning import CUT_OFF, MAX_ITERATIONS, learn_probability
 from ledgermart.runtime.scratch import materialize
 from ledgermart.warehouse import Warehouse
 
-_TRAINING_SNAPSHOTS = 7
 _DAYS_BETWEEN_SNAPSHOTS = 30
 # The recent parts of the window, as shares of it, in which buying days are counted.
 _RECENT_SHARES = (1 / 6, 1 / 3, 2 / 3, 1)
 
 
-def predict_inactivity(spark: SparkSession, source: str, cut_off: date = CUT_OFF, window_days: int = 60) -> DataFrame:
+def predict_inactivity(
+    spark: SparkSession,
+    source: str,
+    cut_off: date = CUT_OFF,
+    window_days: int = 60,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """For each customer who bought in the window before ``cut_off``: the chance of buying nothing in the one after.
 
     ``went_inactive`` is what really happened. The model learns from snapshots of the same question at earlier dates,
-    whose outcomes were all known by the cut-off.
+    30 days apart through the whole history, whose outcomes were all known by the cut-off.
     """
-    shifts = [0, *(window_days + i * _DAYS_BETWEEN_SNAPSHOTS for i in range(_TRAINING_SNAPSHOTS))]
     buying_days = Warehouse(spark, source)["customer_purchases"].groupBy("customer_id", "transaction_date").count()
     # An age of 1 is the day before the snapshot; 0 and below are its future.
-    age = F.datediff(F.lit(cut_off), "transaction_date") - F.col("shift")
-    in_view = buying_days.withColumn("shift", F.explode(F.lit(shifts))).where(age.between(1 - window_days, window_days))
+    days_back = F.datediff(F.lit(cut_off), "transaction_date")
+    age = days_back - F.col("shift")
+    # A day is seen from the cut-off itself and from the few snapshots within a window of it.
+    nearest, furthest = (F.floor(days / _DAYS_BETWEEN_SNAPSHOTS) for days in (days_back - 2 * window_days, days_back))
+    numbers = F.filter(F.sequence(nearest, furthest), lambda number: number >= 0)
+    shifts = F.array_prepend(F.transform(numbers, lambda number: window_days + number * _DAYS_BETWEEN_SNAPSHOTS), 0)
+    in_view = buying_days.withColumn("shift", F.explode(shifts)).where(age.between(1 - window_days, window_days))
     recent = {f"buying_days_{i}": share * window_days for i, share in enumerate(_RECENT_SHARES)}
     snapshots = materialize(
         in_view.groupBy("customer_id", "shift")
@@ -40,5 +49,5 @@ def predict_inactivity(spark: SparkSession, source: str, cut_off: date = CUT_OFF
         .where(F.col("purchases") > 0)
     )
     features = [F.col("days_since_last"), *map(F.log1p, ["days_since_last", "purchases", *recent])]
-    score = learn_probability(snapshots.where(F.col("shift") > 0), features, "went_inactive")
+    score = learn_probability(snapshots.where(F.col("shift") > 0), features, "went_inactive", None, max_iterations)
     return snapshots.where(F.col("shift") == 0).select("customer_id", "went_inactive", score.alias("score"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,14 +17,30 @@ from ledgermart.runtime.sizes import partitions_for
 
 # Unless told otherwise, models learn from what happened before this day and are judged on what came after.
 CUT_OFF = date(2024, 8, 1)
+# A fit that has not settled after so many iterations is used as it is, with a :class:`NotConverged` warning.
+MAX_ITERATIONS = 300
 
 _SEED = 1
 _REGULARISATION = 1e-4
-_MAX_ITERATIONS = 50
 _PROFILES_PER_TASK = 10_000
 
 
-def learn_probability(examples: DataFrame, features: Sequence[Column], label: str, weight: str | None = None) -> Column:
+class NotConverged(UserWarning):
+    """A model used up its iterations before its fit had settled."""
+
+
+def _warn_at_limit(model: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        warnings.warn(f"{model} stopped at max_iterations={limit}", NotConverged, stacklevel=3)
+
+
+def learn_probability(
+    examples: DataFrame,
+    features: Sequence[Column],
+    label: str,
+    weight: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Column:
     """Fit a logistic regression and return it as an expression that scores any row with the same ``features``.
 
     Without examples of both outcomes there is nothing to tell apart, and the score is their smoothed share.
@@ -38,13 +55,16 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], label: st
     if measured["positive"] in (0, measured["total"]):
         return F.lit((measured["positive"] + 1) / (measured["total"] + 2))
 
-    learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS)
+    learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, maxIter=max_iterations)
     model = learner.fit(training.withColumn("features", array_to_vector("values")))
+    _warn_at_limit("logistic regression", model.summary.totalIterations, max_iterations)
     terms = (float(factor) * feature.cast("double") for factor, feature in zip(model.coefficients.toArray(), features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name: str) -> DataFrame:
+def with_cluster(
+    rows: DataFrame, row_id: str, profile: str, clusters: int, name: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Group rows by k-means on the array column ``profile``, and add each row's cluster number.
 
     The starting centres are sampled, so the rows are first put in an order that depends on their ids alone. The same
@@ -56,10 +76,11 @@ def with_cluster(rows: DataFrame, row_id: str, profile: str, clusters: int, name
     vectors = rows.withColumn("_vector", array_to_vector(profile))
     # The default solver fails if there are fewer distinct profiles than clusters.
     learner = KMeans(
-        featuresCol="_vector", predictionCol=name, k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, solver="row"
+        featuresCol="_vector", predictionCol=name, k=clusters, seed=_SEED, maxIter=max_iterations, solver="row"
     )
     partitions = partitions_for(rows, measured["rows"], _PROFILES_PER_TASK)
     model = learner.fit(vectors.repartition(partitions, row_id).sortWithinPartitions(row_id))
+    _warn_at_limit("k-means", model.summary.numIter, max_iterations)
     return materialize(model.transform(vectors).drop("_vector"))
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.mart.ledger import with_category
-from ledgermart.models.learning import counts_by, shares, with_cluster
+from ledgermart.models.learning import MAX_ITERATIONS, counts_by, shares, with_cluster
 from ledgermart.operators.matching import complete
 from ledgermart.warehouse import Warehouse
 
 
-def customer_segments(spark: SparkSession, source: str, segments: int = 6, min_purchases: int = 10) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: str, segments: int = 6, min_purchases: int = 10, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster customers by each category's share of their purchases; ``distance`` is from the segment's mean."""
     warehouse = Warehouse(spark, source)
     directory = complete(warehouse["mcc_categories"], "category")
@@ -28,7 +30,7 @@ def customer_segments(spark: SparkSession, source: str, segments: int = 6, min_p
         .where(F.col("purchase_count") >= min_purchases)
         .withColumn("profile", shares("profile", "purchase_count", categories.cast("array<string>")))
     )
-    members = with_cluster(profiles, "customer_id", "profile", segments, "segment")
+    members = with_cluster(profiles, "customer_id", "profile", segments, "segment", max_iterations)
 
     means = members.groupBy("segment").agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
