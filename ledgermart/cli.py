@@ -8,22 +8,22 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermart.mart import history
+from ledgermart.mart import history, snapshots
 from ledgermart.mart import jobs as mart_jobs
 from ledgermart.mart.rules import LOSSLESS, STANDARD
 from ledgermart.models import anomalies, codes, disputes, forecast, inactivity, segments, suggestions
 from ledgermart.network import identities, transfers
-from ledgermart.plans import catalog, incremental, rebuild, reprocessing, trace
+from ledgermart.plans import catalog, erasure, incremental, inventory, rebuild, reprocessing, trace
 from ledgermart.quality import feeds, gaps, reconciliation
 from ledgermart.reports import accounts, app_use, customers, estimates, payments, risk, spending
 from ledgermart.session import start_session
-from ledgermart.sources import landing
-from ledgermart.sources.raw import RawLayer
+from ledgermart.sources import intake, landing
 from ledgermart.sources.schemas import APP_EVENTS, CUSTOMERS, TRANSACTIONS
 from ledgermart.staging import jobs as staging_jobs
 from ledgermart.streaming.counts import start_event_counts
-from ledgermart.streaming.facts import start_fact_loading
+from ledgermart.streaming.facts import start_archiving, start_fact_loading
 from ledgermart.streaming.logins import start_login_alerts
 from ledgermart.streaming.runner import read_feed
 from ledgermart.streaming.staging import start_customer_state, start_event_staging
@@ -31,7 +31,7 @@ from ledgermart.streaming.transfers import start_transfer_confirmation
 from ledgermart.warehouse import Warehouse
 
 _JOB_MODULES = [
-    *(staging_jobs, mart_jobs, history, rebuild, reprocessing),
+    *(staging_jobs, mart_jobs, history, snapshots, rebuild, reprocessing),
     *(feeds, gaps, reconciliation),
     *(accounts, app_use, customers, estimates, payments, risk, spending),
     *(identities, transfers),
@@ -62,6 +62,7 @@ _STREAMS = {
     "login-alerts": (start_login_alerts, [APP_EVENTS]),
     "customers": (start_customer_state, [CUSTOMERS]),
     "facts": (start_fact_loading, [TRANSACTIONS]),
+    "archive": (start_archiving, [TRANSACTIONS, APP_EVENTS]),
     "transfers": (start_transfer_confirmation, [APP_EVENTS, TRANSACTIONS]),
 }
 
@@ -76,20 +77,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land one delivery of files in the raw layer."""
-    layer = RawLayer(spark, options.warehouse)
+    layer = Warehouse(spark, options.warehouse).raw
     layer.create()
     _LANDINGS[options.feed](layer, landing.Delivery(options.path, options.batch_id, options.loaded_at))
 
 
+def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land the sound ledger dumps in an inbox, set the faulty ones aside, and show the register."""
+    layer = Warehouse(spark, options.warehouse).raw
+    intake.work_through_inbox(layer, options.inbox)
+    intake.intake_report(layer, options.inbox).orderBy(F.desc("delivery_month"), "attempt").show(options.rows)
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild staging and mart from the raw tables, or resume a rebuild that was stopped."""
     rebuild.rebuild(_warehouse(spark, options), options.run_id, on_malformed=options.on_malformed)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply one landed batch to the star without rebuilding it."""
-    batch = RawLayer(spark, options.warehouse).landed_batch(options.batch_id)
-    incremental.load_batch(_warehouse(spark, options), batch, options.batch_id)
+    """Apply all that has landed since the last rebuild or load to staging and mart, without rebuilding them."""
+    incremental.catch_up(_warehouse(spark, options))
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how many rows each stored table holds of the latest days."""
+    inventory.rows_by_day(_warehouse(spark, options)).orderBy(F.desc("day"), "table_name").show(options.rows)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase customers' personal data from every table, and list the superseded folders that still have to be removed."""
+    warehouse = _warehouse(spark, options)
+    incremental.catch_up(warehouse)
+    before = erasure.personal_data_census(warehouse)
+    superseded = erasure.erase_customers(warehouse, options.customer_ids)
+    erasure.erasure_report(before, erasure.personal_data_census(warehouse)).show(truncate=False)
+    if superseded:
+        print("The erasure is complete only once these superseded folders are removed:", *superseded, sep="\n")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,7 +123,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Expose the stored tables in the catalog, for SQL."""
+    """Expose the stored tables in the catalog, for SQL. Their names follow every later write."""
     print(*catalog.publish(_warehouse(spark, options), options.prefix), sep="\n")
 
 
@@ -153,7 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("--run-id", help="a new id starts afresh instead of resuming")
 
-    add(_load, builds=True).add_argument("batch_id")
+    command = add(_intake)
+    command.add_argument("inbox", help="has a folder per month, named ...YYYY-MM, with a file or folder per attempt")
+    command.add_argument("--rows", type=int, default=100, help="how many rows to show")
+
+    add(_load, builds=True)
+    add(_status, builds=True).add_argument("--rows", type=int, default=100, help="how many rows to show")
+    add(_erase, builds=True).add_argument("customer_ids", nargs="+")
 
     command = add(_stream, builds=True)
     command.add_argument("job", choices=_STREAMS)

@@ -46,7 +46,8 @@ def customer_dimension(raw_customers: DataFrame, rules: BusinessRules = STANDARD
     as_landed = F.array(*(F.coalesce(name, F.lit("")) for name in TRACKED_CUSTOMER_COLUMNS)).alias("as_landed")
     images = customer_images(raw_customers, as_landed).drop("phone_number", "_source_system")
     tracked = TRACKED_CUSTOMER_COLUMNS if rules.compare_cleaned_customers else ["as_landed"]
-    versions = scd2(images, ["customer_id"], "_ingested_at", tracked).drop("as_landed")
+    ids = raw_customers.select(F.col("id").alias("customer_id"))
+    versions = scd2(images, ["customer_id"], "_ingested_at", tracked, key_source=ids).drop("as_landed")
     return with_surrogate_key(versions, "customer_key", ["customer_id", "valid_from"])
 
 

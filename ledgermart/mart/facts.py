@@ -10,8 +10,11 @@ from ledgermart.mart.dimensions import MERCHANT_IDENTITY, TYPE_IDENTITY
 from ledgermart.mart.ledger import has_merchant, with_category, with_customer_version
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import surrogate_key
+from ledgermart.operators.history import backdated, scd2
 from ledgermart.operators.matching import complete, lookup
+from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.runtime.scratch import materialize
+from ledgermart.staging.transforms import account_images
 
 # Stored facts are partitioned by this column, so that a query on some months reads only those.
 FACT_PARTITION = "transaction_month"
@@ -27,6 +30,31 @@ def transaction_facts(
     """
     how = "left" if rules.keep_unresolved else "inner"
     owned = lookup(described, accounts.select("account_id", "account_key", "customer_id"), ["account_id"], how)
+    return _facts_of(owned, customers, rules)
+
+
+def facts_by_owner(
+    described: DataFrame,
+    raw_accounts: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    rules: BusinessRules = STANDARD,
+) -> DataFrame:
+    """Facts that belong to whoever owned the account at the time, with its present owner as ``current_customer_id``.
+
+    An owner's time begins with the load that names them, and the first owner's reaches back without end.
+    """
+    how = "left" if rules.keep_unresolved else "inner"
+    log = materialize(account_images(raw_accounts).select("account_id", "customer_id", "_ingested_at"))
+    tenures = backdated(materialize(scd2(log, ["account_id"], "_ingested_at", ["customer_id"])), ["account_id"])
+    present = accounts.select("account_id", "account_key", F.col("customer_id").alias("current_customer_id"))
+    tenures = materialize(lookup(tenures.drop("is_current"), present, ["account_id"]))
+    owned = point_in_time_join(described, tenures, ["account_id"], F.col("transaction_timestamp"), how)
+    return _facts_of(owned.drop("valid_from", "valid_to"), customers, rules, "current_customer_id")
+
+
+def _facts_of(owned: DataFrame, customers: DataFrame, rules: BusinessRules, *also: str) -> DataFrame:
+    how = "left" if rules.keep_unresolved else "inner"
     version = ["customer_key", F.col("valid_from").alias("customer_valid_from")]
     return with_customer_version(owned, customers, version, how, rules.backdate_first_version).select(
         surrogate_key(["transaction_id"]).alias("transaction_key"),
@@ -45,6 +73,7 @@ def transaction_facts(
         F.when(has_merchant(rules), F.col("mcc")).alias("mcc"),
         "merchant_name",
         *TYPE_IDENTITY,
+        *also,
         month_of("transaction_date").alias(FACT_PARTITION),
     )
 

@@ -42,7 +42,12 @@ def customer_field_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_rates_filled(spark: SparkSession, source: str) -> DataFrame:
     """A rate for every currency and day up to the last quote of any, carrying the last known rate over the gaps."""
-    quotes = Warehouse(spark, source)["daily_rates"].withColumnRenamed("rate_date", "quoted_on")
+    return filled_rates(Warehouse(spark, source)["daily_rates"])
+
+
+def filled_rates(daily_rates: DataFrame) -> DataFrame:
+    """Daily rates without gaps, each with the day it was ``quoted_on`` and its age in days."""
+    quotes = daily_rates.withColumnRenamed("rate_date", "quoted_on")
     last_day = quotes.select(F.max("quoted_on")).scalar()
     # A currency has at most one quote a day, so the window is as small as the calendar.
     next_quote = F.lead("quoted_on").over(Window.partitionBy("currency_code").orderBy("quoted_on"))

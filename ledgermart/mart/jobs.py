@@ -11,38 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.mart.dimensions import MERCHANT_IDENTITY, TYPE_IDENTITY
 from ledgermart.mart.facts import FACT_PARTITION
 from ledgermart.mart.ledger import has_merchant, with_amount_uah, with_class, with_merchant
-from ledgermart.mart.rules import LOSSLESS
-from ledgermart.warehouse import Warehouse
+from ledgermart.plans.rebuild import refresh_mart
+from ledgermart.warehouse import FACTS, FACTS_BY_OWNER, Warehouse
 
 
 def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the full history of every customer: one version for each change of name or status."""
-    return Warehouse.for_writing(spark, source, target).refresh("dim_customer")
+    return Warehouse.for_writing(spark, source, target).refresh("dim_customer", verify_key=True)
 
 
 def dim_account(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each account in its present state, under a key that never changes."""
-    return Warehouse.for_writing(spark, source, target).refresh("dim_account")
+    return Warehouse.for_writing(spark, source, target).refresh("dim_account", verify_key=True)
 
 
 def dim_transaction_type(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the pairs of transaction type and direction that occur in the ledger."""
-    return Warehouse.for_writing(spark, source, target).refresh("dim_transaction_type")
+    return Warehouse.for_writing(spark, source, target).refresh("dim_transaction_type", verify_key=True)
 
 
 def dim_merchant(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the merchants named in transaction descriptions, with their categories."""
-    return Warehouse.for_writing(spark, source, target).refresh("dim_merchant")
+    return Warehouse.for_writing(spark, source, target).refresh("dim_merchant", verify_key=True)
 
 
 def fact_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one fact per transaction whose account and customer version are known, with its keys and worth in UAH."""
-    return Warehouse.for_writing(spark, source, target).refresh("fact_transactions").drop(FACT_PARTITION)
+    return Warehouse.for_writing(spark, source, target).refresh(FACTS).drop(FACT_PARTITION)
 
 
 def fact_transactions_lossless(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one fact for every transaction, with null keys for what is unknown, so that totals equal the ledger's."""
-    return Warehouse.for_writing(spark, source, target, LOSSLESS).refresh("fact_transactions").drop(FACT_PARTITION)
+    """Store one fact for every transaction, with null keys for what is unknown, so that totals equal the ledger's.
+
+    These facts have other customer versions and merchants than the standard ones, so they get a whole star of their
+    own, in the target's subfolder ``lossless``.
+    """
+    star = Warehouse.for_writing(spark, source, target).lossless()
+    refresh_mart(star)
+    return star[FACTS].drop(FACT_PARTITION)
+
+
+def facts_by_owner_at_the_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store, beside the standard facts, ones that stay with their customer when the account changes hands."""
+    return Warehouse.for_writing(spark, source, target).refresh(FACTS_BY_OWNER).drop(FACT_PARTITION)
 
 
 def classify_transactions(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgermart.functions.text import before_first, strip, without_prefix
 from ledgermart.mart.rules import REFUND_PREFIX, STANDARD, BusinessRules
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.enrichment import MERCHANT_NAME_ENDS, classify, convert_currency, extract_merchant
+from ledgermart.operators.history import backdated
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.temporal import point_in_time_join
@@ -97,9 +98,7 @@ def with_customer_version(
     bounds = F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
     versions = customers.select("customer_id", *columns, *bounds)
     if backdate:
-        first_loads = versions.groupBy("customer_id").agg(F.min("_from").alias("first_load"))
-        opened = lookup(versions, first_loads, ["customer_id"]).withColumn("_from", F.nullif("_from", "first_load"))
-        versions = materialize(opened.drop("first_load"))
+        versions = materialize(backdated(versions, ["customer_id"], "_from"))
     at = F.col("transaction_timestamp")
     return point_in_time_join(transactions, versions, ["customer_id"], at, how, "_from", "_to").drop("_from", "_to")
 

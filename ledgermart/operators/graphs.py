@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import complete, lookup
-from ledgermart.runtime.scratch import materialize, materialize_measured
+from ledgermart.runtime.scratch import Iterations, materialize, materialize_measured
 from ledgermart.runtime.sizes import partitions_for
 
 _LEVELS_BETWEEN_MERGES = 16
@@ -43,16 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, parent = F.col("node"), F.col("parent")
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
-    links = materialize(links.where(node != parent).distinct())
+    links, iterations = links.where(node != parent).distinct(), Iterations(edges.sparkSession)
     while True:
-        ends = links.select(node, parent).union(links.select(parent, F.lit(None)))
-        neighbourhoods, found = materialize_measured(
-            complete(ends.groupBy(node).agg(F.min(parent).alias("least"), F.count("*").alias("degree")), "least"),
-            unsettled=F.count_if(F.col("degree") > 1),
-        )
+        with iterations.next_pass():
+            links = materialize(links)
+            ends = links.select(node, parent).union(links.select(parent, F.lit(None)))
+            neighbourhoods, found = materialize_measured(
+                complete(ends.groupBy(node).agg(F.min(parent).alias("least"), F.count("*").alias("degree")), "least"),
+                unsettled=F.count_if(F.col("degree") > 1),
+            )
         if not found["unsettled"]:
             return links.withColumnRenamed("parent", "component")
-        links = materialize(_small_star(_large_star(links, neighbourhoods)))
+        links = _small_star(_large_star(links, neighbourhoods))
 
 
 def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -110,12 +112,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     shares.persist()
     try:
         received, score = shares.select("node", "parts").limit(0), F.lit(1 / node_count)
+        passes = Iterations(edges.sparkSession)
         for _ in range(iterations):
             copies = received.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
             flows = shares.join(copies, ["node", "part"], "left").groupBy(F.col("target").alias("node"), "parts")
-            received, measured = materialize_measured(
-                flows.agg((damping * F.sum(score * F.col("share"))).alias("inflow")), passed_on=F.sum("inflow")
-            )
+            with passes.next_pass():
+                received, measured = materialize_measured(
+                    flows.agg((damping * F.sum(score * F.col("share"))).alias("inflow")), passed_on=F.sum("inflow")
+                )
             score = F.zeroifnull("inflow") + (1 - (measured["passed_on"] or 0)) / node_count
     finally:
         shares.unpersist()

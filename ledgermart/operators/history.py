@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_of
+from ledgermart.operators.matching import lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.timeline import Timeline
 
@@ -18,16 +19,18 @@ def drop_unchanged(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequen
 
     Null equals only null. A value that changes and changes back keeps all three rows.
     """
-    return _changes(log, keys, at, tracked).rows.select(log.columns)
+    return _changes(Timeline.of(log, keys, [at]), tracked).rows.select(log.columns)
 
 
-def scd2(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[Column | str]) -> DataFrame:
+def scd2(
+    log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[Column | str], key_source: DataFrame | None = None
+) -> DataFrame:
     """Build type 2 history: a row per version, with ``valid_from``, ``valid_to`` and ``is_current`` in place of ``at``.
 
     A version lasts from its own time up to, but not including, the next version's, so a key's versions neither overlap
-    nor leave gaps. Untracked columns are those of the version's first row.
+    nor leave gaps. Untracked columns are those of the version's first row. For ``key_source`` see :class:`Timeline`.
     """
-    versions = _changes(log, keys, at, tracked).with_next("_next", at).rows
+    versions = _changes(Timeline.of(log, keys, [at], key_source), tracked).with_next("_next", at).rows
     return versions.select(
         *(name for name in log.columns if name != at),
         F.col(at).alias("valid_from"),
@@ -36,9 +39,14 @@ def scd2(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[Column
     )
 
 
-def _changes(log: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[Column | str]) -> Timeline:
-    timeline = Timeline.of(log, keys, [at]).with_previous("_before", *tracked)
-    return timeline.where(~F.struct(*tracked).eqNullSafe(F.col("_before")))
+def backdated(versions: DataFrame, keys: Sequence[str], valid_from: str = "valid_from") -> DataFrame:
+    """Open the start of each key's first version, so that it also covers all the time before."""
+    first_starts = versions.groupBy(*keys).agg(F.min(valid_from).alias("_first"))
+    return lookup(versions, first_starts, keys).withColumn(valid_from, F.nullif(valid_from, "_first")).drop("_first")
+
+
+def _changes(timeline: Timeline, tracked: Sequence[Column | str]) -> Timeline:
+    return timeline.with_previous("_before", *tracked).where(~F.struct(*tracked).eqNullSafe(F.col("_before")))
 
 
 def month_end_states(

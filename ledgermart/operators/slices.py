@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.operators.columns import with_computed_once
-from ledgermart.operators.matching import join_null_safe
-from ledgermart.runtime.scratch import materialize_measured
-from ledgermart.runtime.sizes import is_small, shuffle_partitions
+from ledgermart.operators.matching import join_null_safe, matching, not_matching
+from ledgermart.runtime.scratch import materialize, materialize_measured
+from ledgermart.runtime.sizes import shuffle_partitions
 
 IS_HOT, SLICE = "_is_hot", "_slice"
 
@@ -20,27 +20,29 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], key_source: DataFrame) -> DataFrame:
     """Add ``_is_hot`` and ``_slice`` if any key has more rows than a fair share of one task; otherwise add nothing.
 
-    A hot key's slices are numbered in the order of ``order_by``; any other key is the single slice 0. The cuts come
-    from a sample, so they follow the data however it is spread over time. They decide only how the work is divided.
+    Hot keys are found in a sample of ``key_source``, and only their rows are written to scratch space. So ``rows`` is
+    computed more than once, and should be materialized first if that is costly. A hot key's slices are numbered in the
+    order of ``order_by``; any other key is the single slice 0. The cuts come from a sample too, so they follow the data
+    however it is spread over time. Both samples decide only how the work is divided.
     """
-    if is_small(rows):
-        return rows
-    rows, measured = materialize_measured(rows)
-    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slice_rows = max(min_slice_rows, measured["rows"] // most_slices)
-    if measured["rows"] <= slice_rows:
+    rate = min(_SAMPLES_PER_SLICE / min_slice_rows, 1.0)
+    sizes = key_source.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+    total, largest = sizes.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).collect()[0]
+    slice_rows = max(min_slice_rows, int(total) // (_SLICES_PER_PARTITION * shuffle_partitions(rows)))
+    if largest <= slice_rows:
         return rows
 
-    cuts, found = materialize_measured(_cuts(rows, keys, order_by, slice_rows), longest=F.max(F.size("_cuts")))
-    if not found["rows"]:
-        return rows
-    # There are about ``most_slices`` cuts at most, whatever the size of the data.
-    with_cuts = join_null_safe(rows, F.broadcast(cuts), keys, "left")
-    return _count_cuts_passed(with_cuts, order_by, found["longest"])
+    # There are only a few hot keys and cuts for each shuffle partition, whatever the size of the data.
+    hot_keys = F.broadcast(materialize(sizes.where(F.col("_rows") > slice_rows)))
+    hot = materialize(matching(rows, hot_keys, keys, unique=True))
+    cuts, found = materialize_measured(_cuts(hot, keys, order_by, slice_rows), longest=F.max(F.size("_cuts")))
+    sliced = _count_cuts_passed(join_null_safe(hot, F.broadcast(cuts), keys, "left"), order_by, found["longest"] or 0)
+    others = not_matching(rows, hot_keys, keys, unique=True).withColumns({IS_HOT: F.lit(False), SLICE: F.lit(0)})
+    return others.unionByName(sliced)
 
 
 def _cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_rows: int) -> DataFrame:
@@ -55,7 +57,7 @@ def _cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_r
 def _count_cuts_passed(rows: DataFrame, order_by: Sequence[str], longest: int) -> DataFrame:
     """Binary search of each row's position in its key's cuts, one projection per step to stay in generated code."""
     position, passed = F.struct(*order_by), F.col(SLICE)
-    rows = rows.withColumns({IS_HOT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
+    rows = rows.withColumns({IS_HOT: F.lit(True), SLICE: F.lit(0)})
     for bit in reversed(range(longest.bit_length())):
         further = passed + (1 << bit)
         rows = rows.withColumn(SLICE, F.when(F.get("_cuts", further - 1) <= position, further).otherwise(passed))

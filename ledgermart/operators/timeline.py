@@ -30,9 +30,14 @@ class Timeline:
     order_by: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Timeline:
-        """Order ``rows`` ascending, nulls first. ``order_by`` should tell any two rows of a key apart."""
-        return cls(slice_hot_keys(rows, keys, order_by), tuple(keys), tuple(order_by))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], key_source: DataFrame | None = None
+    ) -> Timeline:
+        """Order ``rows`` ascending, nulls first. ``order_by`` should tell any two rows of a key apart.
+
+        Hot keys are sought in ``key_source`` if given: a table with about as many rows per key that is cheaper to read.
+        """
+        return cls(slice_hot_keys(rows, keys, order_by, key_source or rows), tuple(keys), tuple(order_by))
 
     @property
     def rows(self) -> DataFrame:

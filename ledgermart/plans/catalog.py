@@ -2,38 +2,61 @@
 
 from __future__ import annotations
 
-from ledgermart.sources.raw import RawLayer
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgermart.mart.facts import FACT_PARTITION
+from ledgermart.sources.names import define_view, keep_named
 from ledgermart.sources.schemas import FEEDS
-from ledgermart.sources.tables import WRITE, StoredTable
-from ledgermart.warehouse import DEFINITIONS, Warehouse
+from ledgermart.warehouse import CORE_TABLES, DEFINITIONS, Warehouse, layer_of
+
+# JSON texts that mean the same can be spelt differently, so counting them would mislead.
+_NOT_COMPARABLE = "details_payload"
 
 
 def publish(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """Create a catalog schema per layer and a view per stored table, and return the views' names.
 
-    A view shows its table as it is now, so SQL users go from one finished load to the next when this is called again.
-    ``prefix`` goes before each schema's name, to keep several warehouses apart in one catalog.
+    This is needed once. From then on every write to the warehouse, by any job that shares the catalog, creates or
+    updates its table's view. ``prefix`` goes before each schema's name, to keep several warehouses apart in one catalog.
+    """
+    for layer in sorted(set(map(layer_of, CORE_TABLES))):
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}`")
+    for root in {warehouse.raw.location, warehouse.target}:
+        keep_named(warehouse.spark, root, prefix)
+    stored = list(filter(warehouse.has_stored, [*FEEDS, *DEFINITIONS]))
+    for name in stored:
+        define_view(warehouse.table(name), prefix + layer_of(name), name)
+    return [f"{prefix}{layer_of(name)}.{name}" for name in stored]
+
+
+def column_profile(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """What SQL users find under the published names: the rows, nulls and distinct values of every column.
+
+    Each table is scanned once, and its values are counted before they are shuffled.
     """
-    raw_layer = RawLayer(warehouse.spark, warehouse.source)
-    tables = {("raw", name): raw_layer.table(feed) for name, feed in FEEDS.items()}
-    tables |= {(found.layer, name): warehouse.table(name) for name, found in DEFINITIONS.items() if found.layer}
-    return [_publish_table(table, prefix + layer, name) for (layer, name), table in tables.items() if table.exists()]
-
-
-def _publish_table(table: StoredTable, schema: str, name: str) -> str:
-    """Register the table's folder as an external table of all its writes, and define the view as the current ones."""
-    spark, view, files = table.spark, f"`{schema}`.`{name}`", f"`{schema}`.`{name}_writes`"
-    table.compact()
-    columns = dict(table.read().dtypes)
-    declarations = ", ".join(f"`{column}` {kind}" for column, kind in {**columns, WRITE: "string"}.items())
-    location = table.location.replace("\\", "\\\\").replace("'", "\\'")
-    current = ", ".join(f"'{write.name}'" for write in table.current_writes())
-
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({declarations}) USING parquet "
-        f"PARTITIONED BY ({', '.join([WRITE, *table.partition_by])}) LOCATION '{location}'"
+    cells, listed = [], []
+    for name in CORE_TABLES:
+        rows = spark.table(f"`{prefix}{layer_of(name)}`.{name}").drop(FACT_PARTITION)
+        values = (F.left(column, F.lit(0)) if column == _NOT_COMPARABLE else F.col(column) for column in rows.columns)
+        spread = rows.select(F.posexplode(F.array(*(value.cast("string") for value in values))).alias("at", "value"))
+        cells.append(spread.select(F.col("at") + len(listed), "value", F.lit(1)))
+        listed += [f"{layer_of(name)} {name} {column}" for column in rows.columns]
+    # The columns of an empty table get their lines too.
+    cells.append(spark.range(len(listed), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0)))
+
+    per_value = reduce(DataFrame.union, cells).toDF("at", "value", "rows").groupBy("at", "value")
+    counts = per_value.agg(F.sum("rows").alias("rows")).groupBy("at").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    names = F.split(F.get(F.split(F.lit(",".join(listed)), ","), "at"), " ")
+    return counts.select(
+        *(names[at].alias(name) for at, name in enumerate(["layer", "table_name", "column_name"])),
+        "row_count",
+        "null_count",
+        F.when(names[2] != _NOT_COMPARABLE, F.col("distinct_count")).alias("distinct_count"),
     )
-    spark.catalog.recoverPartitions(files)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {files} WHERE {WRITE} IN ({current})")
-    return f"{schema}.{name}"

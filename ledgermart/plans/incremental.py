@@ -1,188 +1,180 @@
 """Keeping staging and mart current batch by batch, with the same result as a full rebuild.
 
-Batches may come late or twice. Every table records the batches it has taken, and each step reads only what earlier
-steps have stored, so a batch that was stopped halfway is finished by offering it again under the same id.
+A batch is first landed in the raw layer, once however often it is offered. The other tables then catch up with whatever
+has landed since they were last built or loaded. That stretch is noted beforehand, every table records the loads it has
+taken, and each step reads only what earlier steps have stored, so the next call finishes a load that was stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import month_of
-from ledgermart.mart.facts import FACT_PARTITION
-from ledgermart.mart.ledger import daily_rates, with_category
-from ledgermart.operators.columns import surrogate_key
-from ledgermart.operators.matching import lookup, matching, not_matching
+from ledgermart.mart.ledger import with_category
+from ledgermart.operators.matching import matching
+from ledgermart.plans.fact_updates import update_facts
+from ledgermart.plans.progress import (
+    EVENTS,
+    FLOWS,
+    REJECTS,
+    STAR,
+    Flow,
+    Progress,
+    landed_position,
+    record_progress,
+    recorded_progress,
+)
+from ledgermart.plans.rebuild import build_flow
 from ledgermart.runtime.scratch import materialize, scratch_scope
-from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
-from ledgermart.sources.raw import Batch, RawLayer
+from ledgermart.sources.raw import Batch
 from ledgermart.sources.schemas import CUSTOMERS
-from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert, with_removals
+from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, upsert
+from ledgermart.staging import events
+from ledgermart.staging.rejects import find_rejects
 from ledgermart.staging.transforms import stage_accounts
-from ledgermart.warehouse import FACTS, MART_FEEDS, UNRESOLVED, Warehouse
+from ledgermart.warehouse import UNRESOLVED, Warehouse
+
+
+def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
+    """Land stamped rows of some or all feeds, given by raw table, and bring every table that they feed up to date."""
+    warehouse.raw.append_batch(batch, batch_id)
+    catch_up(warehouse, [flow for flow in FLOWS if not batch.keys().isdisjoint(flow.feeds)])
+
+
+def catch_up(warehouse: Warehouse, flows: Iterable[Flow] = FLOWS) -> None:
+    """Apply everything that has landed since the last rebuild or load, after which the tables equal a rebuild's.
+
+    Tables that were never built together, or of which one has since been replaced on its own, are built from scratch.
+    """
+    kept = [flow for flow in flows if flow is not REJECTS or warehouse.has_stored("rejected_values")]
+    warehouse.raw.create({feed for flow in kept for feed in flow.feeds})
+    run_together(warehouse.spark, [partial(_catch_up, warehouse, flow) for flow in kept])
+
+
+def _catch_up(warehouse: Warehouse, flow: Flow) -> None:
+    if flow is STAR:
+        warehouse.require_same_rules()
+    if not recorded_progress(warehouse, flow):
+        build_flow(warehouse, flow)
+    reached, unfinished = recorded_progress(warehouse, flow)
+    if reached is None:
+        raise ValueError("a warehouse that holds malformed loads back can only be rebuilt")
+    if flow is STAR and not warehouse.has_stored(UNRESOLVED):
+        warehouse.refresh(UNRESOLVED)
+
+    apply = {STAR: _load_star, EVENTS: _load_events, REJECTS: _load_rejects}[flow]
+    for goal in (unfinished, landed_position(warehouse, flow.feeds)):
+        if goal and goal != reached:
+            record_progress(warehouse, flow, Progress(reached, goal))
+            appended = {name: warehouse.table(name).appended(reached[name], goal[name]) for name in flow.feeds}
+            if batch := {name: rows for name, rows in appended.items() if rows is not None}:
+                with scratch_scope(warehouse.spark):
+                    apply(warehouse, batch, "load-" + "-".join(map(str, goal.values())))
+            reached = goal
+            record_progress(warehouse, flow, Progress(reached))
 
 
 def upsert_accounts(warehouse: Warehouse, raw_accounts: DataFrame, batch_id: str | None = None) -> None:
-    """Apply account images to the staged accounts. A known account is replaced, whole, only by a later load."""
+    """Apply account images to the staged accounts alone. A known account is replaced, whole, only by a later load."""
     with scratch_scope(warehouse.spark):
         upsert(warehouse.table("stg_accounts"), stage_accounts(raw_accounts), ["_ingested_at"], batch_id)
 
 
 def merge_customers(warehouse: Warehouse, raw_customers: DataFrame, batch_id: str) -> None:
-    """Apply customer images to the customer dimension, closing, adding, moving or removing versions as needed.
+    """Land customer images and apply them to the customer dimension alone, as :func:`revise_customers` does."""
+    warehouse.raw.append(CUSTOMERS, raw_customers, batch_id)
+    revise_customers(warehouse, raw_customers, batch_id)
+
+
+def revise_customers(warehouse: Warehouse, named: DataFrame, batch_id: str) -> None:
+    """Close, add, move or remove versions of the customers whose ``id`` is in ``named``; others are not touched.
 
     A late image can turn an image that once changed nothing into a change, so the dimension alone is not enough to
-    repair history. The batch is therefore landed in the raw log under the warehouse's target, if it is not there yet,
-    and the history of the customers it names is derived again from that log. Other customers are not touched.
+    repair history. It is derived again from these customers' whole raw log.
     """
     dimension = warehouse.table("dim_customer")
     if dimension.has_batch(batch_id):
         return
-    raw_layer = RawLayer(warehouse.spark, warehouse.target)
-    if dimension.exists() and not raw_layer.table(CUSTOMERS).exists():
-        raise FileNotFoundError(f"history cannot be repaired: {warehouse.target} has no raw customer log")
-    raw_layer.append(CUSTOMERS, raw_customers, batch_id)
-
     with scratch_scope(warehouse.spark):
-        log = matching(raw_layer.table(CUSTOMERS).read(), raw_customers, ["id"])
+        log = matching(warehouse["raw_customers"], named, ["id"])
         versions = warehouse.using(raw_customers=log).derive("dim_customer")
-        named = raw_customers.select(F.col("id").alias("customer_id"))
+        named = named.select(F.col("id").alias("customer_id"))
         revise(dimension, matching(stored_or_empty(dimension, versions), named, ["customer_id"]), versions, batch_id)
 
 
-def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
-    """Apply one batch of the five ``MART_FEEDS`` to the star: dimensions first, then new and affected facts.
-
-    What cannot become a fact yet is kept as unresolved, and tried again when its account or customer changes.
-    """
-    if all(warehouse.table(name).has_batch(batch_id) for name in (FACTS, UNRESOLVED)):
-        return
-    if warehouse.has_stored(FACTS) and not warehouse.has_stored(UNRESOLVED):
-        warehouse.refresh(UNRESOLVED)
-    arrived = warehouse.using(**{name: batch[name] for name in MART_FEEDS})
-    dimension_updates = [
-        partial(_update_types_and_merchants, arrived, batch_id),
-        partial(merge_customers, warehouse, batch["raw_customers"], batch_id),
-        partial(_update_accounts, warehouse, batch["raw_accounts"], batch_id),
-        partial(_append_staged, arrived, "stg_currency_rates", batch_id),
-    ]
-    if not warehouse.has_stored("dim_datetime"):
-        dimension_updates.append(partial(warehouse.refresh, "dim_datetime"))
-    with scratch_scope(warehouse.spark):
-        run_together(warehouse.spark, dimension_updates)
-        _update_facts(warehouse, batch_id)
+def _load_star(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
+    """Staging and dimensions first, then new and affected facts. A feed that brought nothing costs nothing."""
+    steps = []
+    if "raw_customers" in batch:
+        steps.append(partial(_restage, warehouse, "stg_customers", "raw_customers", batch, batch_id))
+        steps.append(partial(revise_customers, warehouse, batch["raw_customers"], batch_id))
+    if "raw_accounts" in batch:
+        steps.append(partial(_update_accounts, warehouse, batch, batch_id))
+    if "raw_fx_rates" in batch:
+        steps.append(partial(_append_staged, warehouse, "stg_currency_rates", batch, batch_id))
+    if "raw_transactions" in batch or "raw_mcc_codes" in batch:
+        steps.append(partial(_update_types_and_merchants, warehouse, batch, batch_id))
+    run_together(warehouse.spark, steps)
+    update_facts(warehouse, batch_id)
 
 
-def narrowed_to(warehouse: Warehouse, transactions: DataFrame) -> Warehouse:
-    """The warehouse with only these staged transactions, their accounts and the versions of those accounts' owners.
-
-    Each dimension is scanned once, and everything after that takes work in proportion to the transactions.
-    """
-    accounts = materialize(matching(warehouse["dim_account"], transactions, ["account_id"]))
-    customers = materialize(matching(warehouse["dim_customer"], accounts, ["customer_id"]))
-    return warehouse.using(stg_transactions=transactions, dim_account=accounts, dim_customer=customers)
+def _append_staged(warehouse: Warehouse, name: str, batch: Batch, batch_id: str) -> DataFrame:
+    warehouse.table(name).append(warehouse.using(**batch).derive(name), batch_id)
+    return warehouse.table(name).written_by(batch_id)
 
 
-def _append_staged(arrived: Warehouse, name: str, batch_id: str) -> DataFrame:
-    """Stage a batch's rows, except those that a rebuild or another batch has staged already, and return them.
+def _restage(warehouse: Warehouse, name: str, feed: str, batch: Batch, batch_id: str) -> None:
+    """Stage again the ids that a batch of a change log names.
 
-    Such rows have the same load times, so only that stretch of the stored table is read, and it is usually empty.
+    Images of one load time are ranked by their raw values, and may have come in different batches, so the log decides.
+    It is read only from the batch's earliest load time on.
     """
-    table, rows = arrived.table(name), arrived.derive(name)
-    if table.exists() and not table.has_batch(batch_id):
-        loaded = F.col("_ingested_at")
-        span = rows.select(F.unix_micros(F.min(loaded)), F.unix_micros(F.max(loaded))).first()
-        same_loads = table.read().where(loaded.between(*(F.timestamp_micros(F.lit(edge)) for edge in span)))
-        if not same_loads.isEmpty():
-            rows = not_matching(rows, same_loads, rows.columns)
-    table.append(rows, batch_id)
-    return table.written_by(batch_id)
+    (earliest,) = batch[feed].select(F.unix_micros(F.min("_ingested_at"))).first()
+    recent = warehouse[feed].where(F.col("_ingested_at") >= F.timestamp_micros(F.lit(earliest)))
+    latest = warehouse.using(**{feed: matching(recent, batch[feed], ["id"])}).derive(name)
+    put_changed(warehouse.table(name), latest, batch_id)
 
 
-def _update_accounts(warehouse: Warehouse, raw_accounts: DataFrame, batch_id: str) -> None:
-    upsert_accounts(warehouse, raw_accounts, batch_id)
-    upserted = warehouse.using(stg_accounts=warehouse.table("stg_accounts").written_by(batch_id))
-    put_changed(warehouse.table("dim_account"), upserted.derive("dim_account"), batch_id)
+def _update_accounts(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
+    _restage(warehouse, "stg_accounts", "raw_accounts", batch, batch_id)
+    restaged = warehouse.using(stg_accounts=warehouse.table("stg_accounts").written_by(batch_id))
+    put_changed(warehouse.table("dim_account"), restaged.derive("dim_account"), batch_id)
 
 
-def _update_types_and_merchants(arrived: Warehouse, batch_id: str) -> None:
+def _update_types_and_merchants(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
     """Stage the batch's transactions and codes, then add new types and merchants and reword old merchants."""
-    appends = [partial(_append_staged, arrived, name, batch_id) for name in ("stg_transactions", "stg_mcc_directory")]
-    transactions, codes = run_together(arrived.spark, appends)
-    seen = arrived.using(stg_transactions=transactions)
 
-    merchants = seen.derive("dim_merchant")
-    recoded = matching(stored_or_empty(seen.table("dim_merchant"), merchants), codes, ["mcc"])
+    def staged(name: str, feed: str) -> DataFrame:
+        return _append_staged(warehouse, name, batch, batch_id) if feed in batch else warehouse[name].limit(0)
+
+    sources = {"stg_transactions": "raw_transactions", "stg_mcc_directory": "raw_mcc_codes"}
+    transactions, codes = run_together(warehouse.spark, [partial(staged, *pair) for pair in sources.items()])
+    seen = warehouse.using(stg_transactions=transactions)
+    recoded = matching(warehouse["dim_merchant"], codes, ["mcc"])
     reworded = with_category(recoded.drop("category"), seen["mcc_categories"], seen.rules)
+    merchants = seen.derive("dim_merchant").unionByName(reworded).distinct()
     updates = [
         partial(put_changed, seen.table("dim_transaction_type"), seen.derive("dim_transaction_type"), batch_id),
-        partial(put_changed, seen.table("dim_merchant"), merchants.unionByName(reworded).distinct(), batch_id),
+        partial(put_changed, seen.table("dim_merchant"), merchants, batch_id),
     ]
-    run_together(arrived.spark, updates)
+    run_together(warehouse.spark, updates)
 
 
-def _changed_rates(warehouse: Warehouse, batch_id: str) -> DataFrame:
-    """The daily rates that the batch has added or corrected."""
-    before = daily_rates(warehouse.table("stg_currency_rates").read(except_batch=batch_id))
-    return not_matching(warehouse["daily_rates"], before, before.columns, unique=True)
+def _load_events(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
+    parsed = materialize(events.parse_messages(batch["raw_app_events"]))
+    staged, unique, unidentified = map(warehouse.table, EVENTS.tables)
+    writes = [partial(staged.append, parsed.select(events.EVENT_COLUMNS), batch_id)]
+    if unique.exists():
+        firsts = events.first_deliveries(parsed)
+        writes.append(partial(upsert, unique, firsts, events.DELIVERY_ORDER, batch_id, least_wins=True))
+    if unidentified.exists():
+        writes.append(partial(unidentified.append, events.without_id(parsed), batch_id))
+    run_together(warehouse.spark, writes)
 
 
-def _affected_accounts(warehouse: Warehouse, batch_id: str) -> DataFrame:
-    """Accounts whose facts may change: ``throughout`` their history, or ``since`` a change to their owner's versions.
-
-    Of an account, facts depend only on its owner. A customer image leaves the versions before its own load time as they
-    were, but a new first version changes why the customer's still earlier transactions are unresolved.
-    """
-    images = RawLayer(warehouse.spark, warehouse.target).table(CUSTOMERS).written_by(batch_id)
-    loads = images.groupBy(F.col("id").alias("customer_id")).agg(F.min("_ingested_at").alias("since"))
-    revised = matching(loads, warehouse.table("dim_customer").written_by(batch_id), ["customer_id"])
-    versions = lookup(warehouse["dim_customer"], revised, ["customer_id"], "inner")
-    owners = versions.groupBy("customer_id", "since").agg((F.col("since") <= F.min("valid_from")).alias("throughout"))
-    through_owner = lookup(warehouse["dim_account"], owners, ["customer_id"], "inner")
-
-    accounts, ownership = warehouse.table("dim_account"), ["account_id", "customer_id"]
-    written = accounts.written_by(batch_id)
-    same_owner = matching(accounts.read(except_batch=batch_id), written, ownership, unique=True)
-    newly_owned = not_matching(written, same_owner, ownership, unique=True).withColumn("throughout", F.lit(True))
-    return (
-        through_owner.unionByName(newly_owned, allowMissingColumns=True)
-        .groupBy("account_id")
-        .agg(F.max("throughout").alias("throughout"), F.min("since").alias("since"))
-    )
-
-
-def _affected(transactions: DataFrame, rates: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The transactions that the changes bear on. They are scanned, but not shuffled while the changes are small."""
-    at = F.col("transaction_timestamp")
-    dated = transactions.withColumn("rate_date", F.to_date(at))
-    marked = lookup(lookup(dated, broadcast_if_small(rates), ["currency_code", "rate_date"]), accounts, ["account_id"])
-    is_affected = F.col("rate_to_uah").isNotNull() | F.col("throughout") | (at >= F.col("since"))
-    return marked.where(is_affected).select(transactions.columns)
-
-
-def _update_facts(warehouse: Warehouse, batch_id: str) -> None:
-    """Derive facts again for the batch's own transactions and for the earlier ones that it affects."""
-    changes = [_changed_rates(warehouse, batch_id), _affected_accounts(warehouse, batch_id)]
-    rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
-    ledger = warehouse.table("stg_transactions")
-    earlier = materialize(_affected(ledger.read(except_batch=batch_id), rates, accounts))
-    new = ledger.written_by(batch_id).withColumn("is_new", F.lit(True))
-    batch = narrowed_to(warehouse, new.union(earlier.withColumn("is_new", F.lit(False))))
-
-    steps = [partial(batch.derive, FACTS), lambda: materialize(batch.derive(UNRESOLVED))]
-    facts, left_out = run_together(batch.spark, steps)
-    lost = left_out.where(~F.col("is_new")).select(
-        surrogate_key(["transaction_id"]).alias("transaction_key"),
-        month_of("transaction_timestamp").alias(FACT_PARTITION),
-    )
-    waiting = left_out.drop("is_new")
-    was_waiting = _affected(stored_or_empty(batch.table(UNRESOLVED), waiting), rates, accounts)
-    writes = [
-        partial(batch.table(FACTS).merge, with_removals(facts, lost), batch_id),
-        partial(revise, batch.table(UNRESOLVED), was_waiting, waiting, batch_id),
-    ]
-    run_together(batch.spark, writes)
+def _load_rejects(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
+    warehouse.table("rejected_values").append(find_rejects(batch), batch_id)

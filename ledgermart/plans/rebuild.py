@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import lookup
+from ledgermart.plans.progress import EVENTS, FLOWS, STAR, Flow, Progress, landed_position, pinned_at, record_progress
 from ledgermart.runtime.scratch import scratch_scope
 from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
-from ledgermart.sources.raw import record_source
+from ledgermart.sources.schemas import FEEDS
 from ledgermart.staging.jobs import gate_loads
 from ledgermart.staging.rejects import CHECKS, require_well_formed
-from ledgermart.warehouse import DEFINITIONS, DIMENSIONS, FACTS, MART_FEEDS, STAGING, UNRESOLVED, Warehouse
+from ledgermart.warehouse import (
+    DEFINITIONS,
+    DIMENSIONS,
+    FACTS,
+    FACTS_BY_OWNER,
+    MART_FEEDS,
+    STAGING,
+    UNRESOLVED,
+    Warehouse,
+)
 
 # Per staging table: the raw table it is made from, and the column whose distinct values the report counts.
 _STAGING_REPORT = {
@@ -51,16 +61,18 @@ def rebuild(
 ) -> None:
     """Replace every staging and mart table, in the order in which they depend on each other. Raw tables are only read.
 
-    Tables that already carry ``run_id`` are kept, so a stopped run continues where it was. The default id changes with
-    the options and whenever the facts, which come last, are written: an unfinished run is resumed, a finished one is
-    repeated. ``staging_only`` pauses the run before the mart.
+    A stopped run continues where it was, unless the options or the raw tables have changed since, or it is given another
+    ``run_id``. The default id changes whenever the facts, which come last, are written, so a finished run is repeated.
+    ``staging_only`` pauses the run before the mart. Tables that are stored only on request are kept current too.
     """
+    warehouse.check_raw_schemas()
     if run_id is None:
         last_facts = warehouse.table(FACTS).last_write()
-        options = crc32(repr((warehouse.source, warehouse.rules, on_malformed)).encode())
-        run_id = f"rebuild-{last_facts.number if last_facts else 0}-{options:08x}"
-    warehouse.check_raw_schemas()
-    # The rejects and the unique events are kept only on request, but once they are, they must not fall behind.
+        run_id = f"rebuild-{last_facts.number if last_facts else 0}"
+    position = landed_position(warehouse, FEEDS)
+    inputs = warehouse.source, warehouse.rules, on_malformed, position, list(map(warehouse.raw.state, FEEDS.values()))
+    run_id, warehouse = f"{run_id}-{crc32(repr(inputs).encode()):08x}", pinned_at(warehouse, position)
+
     if warehouse.has_stored("rejected_values"):
         warehouse.refresh("rejected_values", run_id)
     if on_malformed == OnMalformed.FAIL:
@@ -68,17 +80,32 @@ def rebuild(
     elif on_malformed == OnMalformed.HOLD:
         gate_loads(warehouse, run_id)
         warehouse = warehouse.using(**{name: warehouse.store("accepted", name).read() for name in CHECKS})
-    _refresh_together(warehouse, [*STAGING, *filter(warehouse.has_stored, ["unique_app_events"])], run_id)
-    record_source(warehouse.spark, warehouse.target, warehouse.source)
+    _refresh_together(warehouse, {*STAGING, *filter(warehouse.has_stored, EVENTS.tables)}, run_id)
+    warehouse.record_origin()
     if not staging_only:
         refresh_mart(warehouse, run_id)
+        for flow in FLOWS:
+            reached = {name: position[name] for name in flow.feeds}
+            record_progress(warehouse, flow, Progress(None if on_malformed == OnMalformed.HOLD else reached))
+
+
+def build_flow(warehouse: Warehouse, flow: Flow) -> None:
+    """Replace the tables of one flow from all that has landed, so that loads can go on from there."""
+    position = landed_position(warehouse, flow.feeds)
+    warehouse = pinned_at(warehouse, position)
+    before_mart = [name for name in flow.tables if name not in (*DIMENSIONS, FACTS)]
+    _refresh_together(warehouse, [name for name in before_mart if name in STAGING or warehouse.has_stored(name)])
+    if flow is STAR:
+        refresh_mart(warehouse)
+    record_progress(warehouse, flow, Progress(position))
 
 
 def refresh_mart(warehouse: Warehouse, run_id: str | None = None) -> None:
     """Replace the dimensions and then the facts. A table in which two rows share a key fails and is not published."""
+    warehouse.require_same_rules()
     _refresh_together(warehouse, DIMENSIONS, run_id, verify_key=True)
-    if warehouse.has_stored(UNRESOLVED):
-        _refresh_together(warehouse, [UNRESOLVED], run_id)
+    if on_request := list(filter(warehouse.has_stored, [UNRESOLVED, FACTS_BY_OWNER])):
+        _refresh_together(warehouse, on_request, run_id)
     _refresh_together(warehouse, [FACTS], run_id, verify_key=True)
 
 

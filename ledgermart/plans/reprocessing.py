@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ledgermart.operators.matching import complete, lookup, not_matching
 from ledgermart.operators.ranking import first_per_key
 from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import stored_or_empty
+from ledgermart.sources.upserts import months_in, stored_or_empty
 from ledgermart.warehouse import Warehouse
 
 # A refund from a subscription service counts as a refund, and money that leaves is always a debit.
@@ -27,7 +28,7 @@ REFUNDS_FIRST = replace(
 
 def converted_amounts(warehouse: Warehouse) -> StoredTable:
     """The amount in UAH that is on the books for each foreign-currency transaction, with the rate used."""
-    return warehouse.store("finance", "converted_amounts", ["transaction_id"])
+    return warehouse.store("finance", "converted_amounts", ["transaction_id"], by_month="rate_date")
 
 
 def rate_adjustments(warehouse: Warehouse) -> StoredTable:
@@ -44,21 +45,23 @@ def book_first_conversions(warehouse: Warehouse) -> None:
     rate_date = F.col("transaction_date").alias("rate_date")
     booked = converted.select("transaction_id", "amount", "currency_code", rate_date, "rate_to_uah", "amount_uah")
     books = converted_amounts(warehouse)
-    books.merge(not_matching(booked, stored_or_empty(books, booked), books.keys, unique=True))
+    books.append(not_matching(booked, stored_or_empty(books, booked), books.keys, unique=True))
 
 
 def restate_amounts(warehouse: Warehouse) -> DataFrame:
     """Bring the booked amounts to the latest rates, touching only those that differ, and return the adjustments made.
 
     The journal is written first and the books follow it, so the next run completes one that stopped between the two.
+    Only the months in which a day has been quoted differently are read.
     """
     books, journal = converted_amounts(warehouse), rate_adjustments(warehouse)
     if journal.exists():
         _post_latest(journal, books)
     latest = broadcast_if_small(warehouse["daily_rates"].withColumnRenamed("rate_to_uah", "new_rate"))
-    corrected = lookup(
-        books.read(), latest, ["currency_code", "rate_date"], "inner", F.col("rate_to_uah") != F.col("new_rate")
-    )
+    day = ["currency_code", "rate_date"]
+    requoted = warehouse["stg_currency_rates"].groupBy(day).agg(F.count_distinct("rate_to_uah").alias("rates"))
+    booked = books.read(months_in(requoted.where(F.col("rates") > 1), "rate_date"))
+    corrected = lookup(booked, latest, day, "inner", F.col("rate_to_uah") != F.col("new_rate"))
     adjustments = corrected.select(
         "transaction_id",
         "amount",
@@ -69,7 +72,8 @@ def restate_amounts(warehouse: Warehouse) -> DataFrame:
         F.col("amount_uah").alias("old_amount_uah"),
         multiply(F.col("amount"), F.col("new_rate")).alias("new_amount_uah"),
     )
-    journal.append(adjustments.withColumn("adjustment_uah", F.col("new_amount_uah") - F.col("old_amount_uah")))
+    difference = F.col("new_amount_uah") - F.col("old_amount_uah")
+    journal.append(adjustments.withColumn("adjustment_uah", difference), f"restatement-{uuid4().hex}")
     return _post_latest(journal, books).drop("amount")
 
 

@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.dates import month_of
 from ledgermart.operators.timeline import Timeline
 from ledgermart.operators.tracing import trace_record
-from ledgermart.warehouse import Warehouse
+from ledgermart.warehouse import FACTS, Warehouse
 
 
 def customer_as_landed(warehouse: Warehouse, customer_id: str, in_order: bool = True) -> DataFrame:
@@ -52,8 +53,10 @@ def transaction_in_mart(warehouse: Warehouse, transaction_id: str, current_only:
 
     With ``current_only`` it is shown only while the customer version it points to is the current one.
     """
-    if not warehouse.has_stored("fact_transactions"):
-        warehouse = _narrowed_to_transaction(warehouse, transaction_id)
+    return _fact_in_context(narrowed_to_transaction(warehouse, transaction_id), transaction_id, current_only)
+
+
+def _fact_in_context(warehouse: Warehouse, transaction_id: str, current_only: bool) -> DataFrame:
     amounts = ["transaction_id", "transaction_amount", "currency_code", "transaction_amount_uah"]
     keys = ["customer_key", F.col("transaction_date_key").alias("full_date")]
     fact = trace_record(warehouse["fact_transactions"], "transaction_id", transaction_id, [*amounts, *keys])
@@ -91,12 +94,12 @@ def trace_customer(spark: SparkSession, source: str, customer_id: str = "cu10000
 
 def trace_transaction(spark: SparkSession, source: str, transaction_id: str = "tx1000000000") -> DataFrame:
     """One transaction in all three layers, from its landed text to its converted amount."""
-    warehouse = Warehouse(spark, source)
+    warehouse = narrowed_to_transaction(Warehouse(spark, source), transaction_id)
     names = {"currency_code": "currency", "transaction_amount": "amount", "transaction_amount_uah": "amount_uah"}
     return _stack(
         raw=transaction_as_landed(warehouse, transaction_id),
         staging=transaction_as_staged(warehouse, transaction_id).withColumnsRenamed(names),
-        mart=transaction_in_mart(warehouse, transaction_id).withColumnsRenamed(names),
+        mart=_fact_in_context(warehouse, transaction_id, current_only=True).withColumnsRenamed(names),
     )
 
 
@@ -110,12 +113,28 @@ def _narrowed(warehouse: Warehouse, raw_table: str, key: str, value: str | None)
     return warehouse.using(**{raw_table: trace_record(warehouse[raw_table], key, value, ["*"])})
 
 
-def _narrowed_to_transaction(warehouse: Warehouse, transaction_id: str) -> Warehouse:
-    """Only the transaction, its account and that account's owner. Their ids become filters that reach the scans."""
-    warehouse = _narrowed(warehouse, "raw_transactions", "transaction_id", transaction_id)
-    warehouse = _narrowed(warehouse, "raw_accounts", "id", _only_value(warehouse["raw_transactions"], "account_id"))
-    return _narrowed(warehouse, "raw_customers", "id", _only_value(warehouse.derive("stg_accounts"), "customer_id"))
+def narrowed_to_transaction(warehouse: Warehouse, transaction_id: str) -> Warehouse:
+    """Only what concerns one transaction. The ledger is searched once, and stored tables only in that row's month.
 
+    Where facts have to be derived, its account and the one customer version that it can point to are fetched as well.
+    """
 
-def _only_value(record: DataFrame, column: str) -> str | None:
-    return record.agg(F.max(column)).first()[0]
+    def fetched(rows: DataFrame) -> DataFrame:
+        """A record, found by its unique id, as a local table that is free to read again."""
+        return warehouse.spark.createDataFrame(rows.toArrow(), rows.schema)
+
+    landed = fetched(trace_record(warehouse["raw_transactions"], "transaction_id", transaction_id, ["*"]))
+    warehouse = warehouse.using(raw_transactions=landed)
+    at = F.col("transaction_timestamp")
+    found = warehouse.derive("stg_transactions").select("account_id", month_of(at), F.unix_micros(at)).first()
+    account_id, month, micros = found or (None, None, None)
+    stored = filter(warehouse.has_stored, ["stg_transactions", FACTS])
+    warehouse = warehouse.using(**{name: warehouse.table(name).read({month}) for name in stored})
+    if warehouse.has_stored(FACTS):
+        return warehouse
+
+    account = fetched(trace_record(warehouse["dim_account"], "account_id", account_id, ["*"]))
+    (owner,) = account.select("customer_id").first() or (None,)
+    versions = trace_record(_narrowed(warehouse, "raw_customers", "id", owner)["dim_customer"], "customer_id", owner, ["*"])
+    not_over = F.col("valid_to").isNull() | (F.col("valid_to") > F.timestamp_micros(F.lit(micros)))
+    return warehouse.using(dim_account=account, dim_customer=fetched(versions.where(not_over).orderBy("valid_from").limit(1)))

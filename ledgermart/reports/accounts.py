@@ -36,11 +36,13 @@ def statement_lines(transactions: DataFrame) -> DataFrame:
 
     line = entry(at, True, amount)
     enters, leaves = entry(at, False, negate(amount)), entry(at + F.expr("INTERVAL 24 HOURS"), False, amount)
-    entries = where_computed(complete(transactions, *keys, "amount"), "transaction_timestamp").select(
+    timed = where_computed(complete(transactions, *keys, "amount"), "transaction_timestamp")
+    entries = timed.select(
         "transaction_id", *keys, F.inline(F.when(amount < 0, F.array(enters, line, leaves)).otherwise(F.array(line)))
     )
     is_line = F.col("is_line")
-    timeline = Timeline.of(entries, keys, ["transaction_timestamp", "is_line", "transaction_id"]).with_running_sums(
+    order = ["transaction_timestamp", "is_line", "transaction_id"]
+    timeline = Timeline.of(entries, keys, order, key_source=transactions).with_running_sums(
         line_no=is_line.cast("int"), running_total=F.when(is_line, amount), outflow_24h=F.when(~is_line, amount)
     )
     return timeline.rows.where(is_line).drop("is_line")

@@ -37,7 +37,7 @@ def app_sessions(spark: SparkSession, source: str, timeout: timedelta = timedelt
     order = ["event_timestamp", "event_id"]
     events = Warehouse(spark, source)["customer_events"].select("customer_id", *order, "event_type", "feature_name")
     return (
-        with_run_start(events, ["customer_id"], order, timeout, "session_start")
+        with_run_start(materialize(events), ["customer_id"], order, timeout, "session_start")
         .groupBy("customer_id", "session_start")
         .agg(
             F.max("event_timestamp").alias("session_end"),

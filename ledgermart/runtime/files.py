@@ -6,6 +6,13 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_THIS_RUN = uuid4().hex[:16]
+
+
+def new_name() -> str:
+    """A name that no other file has, and by which this run can tell later that it made the file itself."""
+    return f"{_THIS_RUN}{uuid4().hex[:8]}"
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -33,6 +40,18 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all the files of a folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def changed_at(self, name: str) -> int:
+        """When a file, or the list of a folder's files, last changed."""
+        return self._system.getFileStatus(self._child(name)).getModificationTime()
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove a subfolder if it lies in one that this run made under a :func:`new_name`, and say whether it did."""
+        return _THIS_RUN in name.partition("/")[0] and self._system.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))
@@ -70,7 +89,7 @@ class Folder:
 
 
 class TemporaryFolder:
-    """A folder that this run has just created: the only kind that the library ever removes."""
+    """A folder that this run has just created. The library never removes what an earlier run or anyone else made."""
 
     def __init__(self, system, path) -> None:
         self._system = system

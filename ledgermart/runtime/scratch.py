@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.runtime.files import Folder, TemporaryFolder
-from ledgermart.runtime.sizes import is_small
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -79,6 +78,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, F.count("*").alias("rows"), *named)), observation.get
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for several readers: materialize them, unless computing them again is cheaper than a write."""
-    return rows if is_small(rows) else materialize(rows)
+class Iterations:
+    """Scratch space for a loop in which each pass reads only the result of the pass before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._previous: TemporaryFolder | None = None
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """Gather the results written inside the block. When it ends, those of the pass before are removed."""
+        folder = Folder(self._spark, scratch_path(self._spark)).create_temporary()
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder

@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame
 SMALL_INPUT_SETTING = "spark.ledgermart.smallInputBytes"
 
 _SMALL_INPUT_BYTES = 8 << 20
-# Below the first size a shuffle costs more than it saves; above the second Spark cuts enough splits by itself.
-_WORTH_SPREADING_BYTES = range(1 << 20, 32 << 20)
-_MAX_SPREAD_TASKS = 16
 _MIN_ITERATION_TASKS = 4
 
 
@@ -19,17 +16,10 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from is so small that one task could take all of it."""
-    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a table that does not grow with the ledger, such as rates or codes, after checking that it is small.
-
-    If it is not, it takes part in an ordinary shuffle join.
-    """
-    return table.hint("broadcast") if is_small(table) else table
+    """Broadcast a table if everything that it is computed from is small. Otherwise Spark chooses the join as usual."""
+    limit = int(table.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    return table.hint("broadcast") if source_bytes(table) < limit else table
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -40,10 +30,3 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def partitions_for(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
     """A number of partitions for rows that an iteration passes over many times, where tiny tasks would add up."""
     return min(max(row_count // rows_per_task, _MIN_ITERATION_TASKS), shuffle_partitions(rows))
-
-
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Deal a scan of only a few megabytes over the cores before costly parsing. Anything larger is left as it is."""
-    if rows.isStreaming or source_bytes(rows) not in _WORTH_SPREADING_BYTES:
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS))

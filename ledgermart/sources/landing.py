@@ -64,7 +64,7 @@ def land(layer: RawLayer, feed: Feed, delivery: Delivery, read: Reader) -> None:
     tables = [layer.table(feed), layer.quarantine(feed)] if feed.payload else [layer.table(feed)]
     if all(table.has_batch(delivery.batch_id) for table in tables):
         return
-    layer.create([feed])
+    layer.create([feed.table])
     rows = stamp_audit(read(layer.spark, delivery.path), feed.source_system, delivery.loaded_at)
     parts = _valid_and_invalid(rows, feed.payload) if feed.payload else [rows]
     run_together(layer.spark, [partial(table.append, part, delivery.batch_id) for table, part in zip(tables, parts)])

@@ -12,57 +12,76 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import midnight, quarter_of
 from ledgermart.runtime.files import Folder
 from ledgermart.session import configure, run_together
+from ledgermart.sources.names import layer_table
 from ledgermart.sources.schemas import FEEDS, Feed, require_schema
 from ledgermart.sources.tables import StoredTable
 
 Batch = Mapping[str, DataFrame]
 
-_SOURCE_NOTES = "_built_from"
-
 
 class RawLayer:
-    """The raw tables of the warehouse at ``location``."""
+    """The raw tables of the warehouse at ``location``.
+
+    Until a feed has landed here, its rows are those of the export ``<table>.parquet`` in ``archive``, by default the same
+    folder. Its first landing copies them in, so an export is never written to and never lost from view.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, archive: str | None = None) -> None:
         self.spark = configure(spark)
         self.location = location
+        self.archive = archive or location
 
     def table(self, feed: Feed) -> StoredTable:
         """The table in which a feed lands."""
-        return _landed_table(self.spark, self.location, feed)
+        return layer_table(self.spark, self.location, "raw", feed.table)
 
     def quarantine(self, feed: Feed) -> StoredTable:
         """The table for a feed's payloads that are not JSON."""
-        return StoredTable(self.spark, f"{self.location}/quarantine/{feed.table}")
+        return layer_table(self.spark, self.location, "quarantine", feed.table)
 
-    def create(self, feeds: Iterable[Feed] = FEEDS.values()) -> None:
-        """Declare those of the feeds' tables and quarantines that are missing. Existing ones keep their rows."""
-        for feed in feeds:
-            self.table(feed).create(feed.schema)
-            if feed.payload:
-                self.quarantine(feed).create(feed.schema)
+    def read(self, feed: Feed) -> DataFrame:
+        """A feed's rows: those landed, or else those exported."""
+        table = self.table(feed)
+        return table.read() if table.exists() else self.spark.read.schema(feed.schema).parquet(self._export(feed))
 
-    def append(self, feed: Feed, rows: DataFrame, batch_id: str) -> None:
-        """Append stamped rows untouched, unless this batch has landed. Rows of another schema are refused."""
+    def check(self, feed: Feed) -> None:
+        """Raise unless a feed's rows are there and have the declared columns and types."""
         table = self.table(feed)
+        found = table.last_write() if table.exists() else self.spark.read.parquet(self._export(feed))
+        require_schema(found.schema, feed.schema, feed.table)
+
+    def state(self, feed: Feed) -> tuple[int, ...]:
+        """Something that changes whenever a feed's rows do: its last write, or its export's size and time."""
+        if write := self.table(feed).last_write():
+            return (write.number,)
+        archive, name = Folder(self.spark, self.archive), f"{feed.table}.parquet"
+        return archive.size_of(name), archive.changed_at(name)
+
+    def create(self, names: Iterable[str] = FEEDS) -> None:
+        """Create those of the named tables that are missing, from their exports or else empty, and their quarantines."""
+        run_together(self.spark, [partial(self._create, FEEDS[name]) for name in names])
+
+    def _create(self, feed: Feed) -> None:
+        table = self.table(feed)
+        if not table.exists() and Folder(self.spark, self.archive).holds(f"{feed.table}.parquet"):
+            self.check(feed)
+            table.replace(self.read(feed))
         table.create(feed.schema)
-        table.append(rows, batch_id)
+        if feed.payload:
+            self.quarantine(feed).create(feed.schema)
+
+    def _export(self, feed: Feed) -> str:
+        return f"{self.archive}/{feed.table}.parquet"
+
+    def append(self, feed: Feed, rows: DataFrame, batch_id: str) -> None:
+        """Append stamped rows untouched, unless this batch has landed. Rows of another schema are refused."""
+        self._create(feed)
+        self.table(feed).append(rows, batch_id)
 
     def append_batch(self, batch: Batch, batch_id: str) -> None:
         """Append one batch to several tables, given by name. After a stop, only the tables that lack it get it."""
         run_together(self.spark, [partial(self.append, FEEDS[name], rows, batch_id) for name, rows in batch.items()])
 
-    def landed_batch(self, batch_id: str) -> Batch:
-        """What each table received under a batch id; no rows for the feeds that had no such delivery."""
-        self.create()
-        tables = {name: self.table(feed) for name, feed in FEEDS.items()}
-        if not any(table.has_batch(batch_id) for table in tables.values()):
-            raise FileNotFoundError(f"no batch {batch_id!r} has landed at {self.location}")
-        return {
-            name: table.written_by(batch_id) if table.has_batch(batch_id) else table.read().limit(0)
-            for name, table in tables.items()
-        }
-
     def inventory(self) -> DataFrame:
         """What the tables hold: row counts and first and last load times per table, quarter and source."""
         stamps = (
@@ -89,33 +108,6 @@ def stamp_audit(rows: DataFrame, source_system: str, loaded_at: datetime | None
     return rows.withColumns({"_ingested_at": moment, "_source_system": F.lit(source_system)})
 
 
-def record_source(spark: SparkSession, target: str, source: str) -> None:
-    """Note in ``target`` that its tables were built from the raw tables in another folder."""
-    notes, location = Folder(spark, f"{target}/{_SOURCE_NOTES}"), Folder(spark, source).location
-    if Folder(spark, source_of(spark, target)).location != location:
-        notes.publish_text(f"{len(notes.names()):06d}", location)
-
-
-def source_of(spark: SparkSession, location: str) -> str:
-    """The folder with the raw tables of the warehouse at ``location``: the one last recorded, or else its own."""
-    notes = Folder(spark, f"{location}/{_SOURCE_NOTES}")
-    numbered = [name for name in notes.names() if name.isdigit()]
-    return notes.read_text(numbered[-1]) if numbered else location
-
-
-def read_raw_table(spark: SparkSession, location: str, feed: Feed) -> DataFrame:
-    """A feed's rows: those landed in the warehouse at ``location``, or else the export ``<table>.parquet`` there."""
-    table = _landed_table(spark, location, feed)
-    return table.read() if table.exists() else spark.read.schema(feed.schema).parquet(_export_path(location, feed))
-
-
-def check_raw_table(spark: SparkSession, location: str, feed: Feed) -> None:
-    """Raise unless the raw table is there and its files have the declared columns and types."""
-    table = _landed_table(spark, location, feed)
-    found = table.read() if table.exists() else spark.read.parquet(_export_path(location, feed))
-    require_schema(found.schema, feed.schema, feed.table)
-
-
 def quarterly_batches(raw_tables: Batch) -> dict[date, Batch]:
     """Cut raw tables into one batch per quarter of load time, oldest first, to bring in an archive piece by piece."""
     quarters = (rows.select(quarter_of("_ingested_at")) for rows in raw_tables.values())
@@ -127,11 +119,3 @@ def quarterly_batches(raw_tables: Batch) -> dict[date, Batch]:
         return rows.where((at >= start) & (at < start + F.expr("INTERVAL 3 MONTHS")))
 
     return {day: {name: loaded_in(rows, day) for name, rows in raw_tables.items()} for day in first_days}
-
-
-def _landed_table(spark: SparkSession, location: str, feed: Feed) -> StoredTable:
-    return StoredTable(spark, f"{location}/raw/{feed.table}")
-
-
-def _export_path(location: str, feed: Feed) -> str:
-    return f"{location}/{feed.table}.parquet"

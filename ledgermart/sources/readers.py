@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from ledgermart.operators.payloads import flatten_json
 from ledgermart.sources.schemas import APP_EVENTS
@@ -15,22 +22,84 @@ _LAST_DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
 
 
 class UnreadableDelivery(ValueError):
-    """A delivered file holds something that is not a record of its feed."""
+    """A delivered file holds something that is not a record of its feed.
+
+    ``fault`` is ``header``, ``record`` or the name of the column with a malformed value.
+    """
+
+    def __init__(self, fault: str, reason: str) -> None:
+        super().__init__(reason)
+        self.fault = fault
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` up to a line feed, with its ``file`` and a ``position`` that orders the lines of a file."""
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select("_metadata.file_path", position, "value").toDF("file", "position", "line")
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, delimiter: str = ",", line_end: str = "\n"
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",") -> DataFrame:
     """Read CSV files with a header, quoted as in RFC 4180. An empty field is null, and a quoted one is empty text.
 
-    Fields may hold line breaks, so Spark cannot split a file: a large delivery should come as many files.
+    Each file's records end as its header does, in LF or CRLF. The files are checked first, and raise
+    :class:`UnreadableDelivery` for a wrong header, a record that does not fit, or a decimal that is not plainly written
+    or has more digits than its column. Fields may hold line breaks, so Spark cannot split a file: a large delivery
+    should come as many files.
     """
-    return spark.read.schema(schema).csv(
-        path,
+    files = _files_by_line_end(spark, path, schema.names, delimiter)
+    parts = [_read_as_text(spark, paths, schema.names, delimiter, line_end) for line_end, paths in files.items()]
+    records = reduce(DataFrame.union, parts or [_read_as_text(spark, [path], schema.names, delimiter, "\n")])
+    decimals = {field.name: field.dataType for field in schema if isinstance(field.dataType, DecimalType)}
+    examples = {"record": F.col("_misfit"), **{name: _unless_decimal(name, kind) for name, kind in decimals.items()}}
+    try:
+        # The parser notices a wrong number of fields only while it is asked for all of them.
+        found = records.agg(*map(F.min, examples.values()), *map(F.count, schema.names)).first()
+    except (PySparkException, Py4JJavaError) as error:
+        if "TextParsingException" not in str(error):
+            raise
+        raise UnreadableDelivery("record", f"{path} has a quote in the middle of a field") from error
+    for fault, example in zip(examples, found):
+        if example is not None:
+            raise UnreadableDelivery(fault, f"{path} has a malformed {fault}: {example[:200]!r}")
+    return records.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def _unless_decimal(name: str, kind: DecimalType) -> Column:
+    """The text if a cast would alter it: Spark rounds surplus decimals and accepts exponents."""
+    shape = rf"\A *[+-]?\d{{1,{kind.precision - kind.scale}}}(\.(?=\d)\d{{0,{kind.scale}}})? *\z"
+    return F.when(~F.col(name).rlike(shape), F.col(name))
+
+
+def _files_by_line_end(spark: SparkSession, path: str, names: list[str], delimiter: str) -> dict[str, list[str]]:
+    """Check each file's header, and that it does not end inside quotes, where the parser would swallow records."""
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    longest_header = len(delimiter.join(f'"{name}"' for name in names)) + len("\ufeff\r")
+    header = F.left(F.min_by("line", "position"), F.lit(longest_header + 1))
+    files = defaultdict(list)
+    # One short row per file.
+    for file, first_line, quote_count in read_lines(spark, path).groupBy("file").agg(header, F.sum(quotes)).collect():
+        titles = first_line.removeprefix("\ufeff").removesuffix("\r")
+        if "\r" in titles or next(csv.reader([titles], delimiter=delimiter), None) != names:
+            raise UnreadableDelivery("header", f"{file} does not begin with the columns {', '.join(names)}")
+        if quote_count % 2:
+            raise UnreadableDelivery("record", f"{file} has a quote that is never closed")
+        files["\r\n" if first_line.endswith("\r") else "\n"].append(_as_path(file))
+    return files
+
+
+def _as_path(uri: str) -> str:
+    """A file's URI as a path for a reader, which would take some characters for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
+def _read_as_text(spark: SparkSession, paths: list[str], names: list[str], delimiter: str, line_end: str) -> DataFrame:
+    """The fields as text, and as ``_misfit`` any record with too few or too many."""
+    return spark.read.schema(", ".join(f"`{name}` string" for name in [*names, "_misfit"])).csv(
+        paths,
         header=True,
-        # Compare each file's header with the schema instead of trusting the column order.
-        enforceSchema=False,
-        mode="FAILFAST",
+        recursiveFileLookup=True,
+        columnNameOfCorruptRecord="_misfit",
         sep=delimiter,
         # Left to detect the line ending, the parser would rewrite the line breaks inside quoted fields.
         lineSep=line_end,
@@ -50,7 +119,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     lines = spark.read.text(path).where(F.trim("value") != "")
     is_object = F.col("is_json") & F.col("value").rlike(r"^\s*\{")
     if not flatten_json(lines, "value", {}, is_valid="is_json").where(~is_object).isEmpty():
-        raise UnreadableDelivery(f"{path} has a line that is not one JSON object")
+        raise UnreadableDelivery("record", f"{path} has a line that is not one JSON object")
     return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 

@@ -1,73 +1,66 @@
 """Parquet tables that can be replaced, appended to and merged into safely when a job may stop at any moment.
 
 Overwriting a Parquet folder in place is not atomic, and appending to one twice repeats rows. So each write goes to a
-new numbered subfolder, named after the batch it carries, and counts only once its marker file has been published.
-A stopped write is never seen, a batch offered again is recognised, and nothing is overwritten or removed.
+new subfolder and counts only once the table's journal notes it, together with the folders that hold the rows from then
+on. A stopped write is never seen, a batch offered again is recognised, and nothing is overwritten.
 
 A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Sequence
+from datetime import date
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgermart.operators.matching import not_matching
-from ledgermart.operators.ranking import latest_per_key
-from ledgermart.runtime.files import Folder
+from ledgermart.functions.dates import month_of
+from ledgermart.operators.matching import join_null_safe
+from ledgermart.runtime.files import Folder, new_name
+from ledgermart.runtime.journal import Journal
+from ledgermart.sources.parts import ADDED, CHANGE, REMOVED, REPLACED, WRITE, Part, Reading, due_for_folding
 from ledgermart.sources.schemas import require_schema
 
-# The partition column that tells which write a stored row came from.
-WRITE = "_write"
-# In the rows given to a merge, true in this optional column deletes the row's key.
-REMOVED = "_removed"
-
-_MARKER = "_schema.json"
-_SNAPSHOT, _APPEND, _CHANGES = "snapshot", "append", "changes"
-_BATCH_ID = re.compile(r"[A-Za-z0-9_.-]+")
-_FOLDER = re.compile(rf"{WRITE}=(\d+)-({_SNAPSHOT}|{_APPEND}|{_CHANGES})-(.+)")
-_MERGES_BETWEEN_COMPACTIONS = 32
+_SNAPSHOT, _APPEND, _MERGE, _FOLD = "snapshot", "append", "merge", "fold"
+_BATCH_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 class Write(NamedTuple):
-    """One write to a table: a snapshot of all its rows, appended rows, or merged changes."""
+    """One completed write: its ``own`` parts, all the table's ``parts`` after it, and the latest ``snapshot`` so far."""
 
     number: int
     kind: str
-    batch_id: str
-
-    @property
-    def name(self) -> str:
-        """The write's value in the ``_write`` column. Later writes have greater names."""
-        return f"{self.number:010d}-{self.kind}-{self.batch_id}"
-
-    @property
-    def folder(self) -> str:
-        """The write's subfolder."""
-        return f"{WRITE}={self.name}"
+    batch_id: str | None
+    snapshot: int
+    schema: StructType
+    own: list[Part]
+    parts: list[Part]
 
 
 class StoredTable:
     """A table at ``path``. ``keys`` identify a row, a null being a value like any other; only merges need them.
 
+    With ``by_month``, rows are kept in a folder per month of that column, sorted by key, and a merge affects only the
+    months of its rows. A column named ``...month`` names those folders itself, so that a filter on it skips the others.
     Each writing method takes an optional ``batch_id`` and does nothing if the table already has that batch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        by_month: str | None = None,
+        on_write: Callable[[StoredTable], None] | None = None,
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
-        self._folder = Folder(spark, path)
+        self.spark, self.path, self.keys, self.by_month = spark, path, list(keys), by_month
+        self.month_column = by_month and (by_month if by_month.endswith("month") else "_month")
+        self._on_write = on_write
+        self._folder, self._journal = Folder(spark, path), Journal(spark, f"{path}/_writes")
 
     @property
     def location(self) -> str:
@@ -76,130 +69,171 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self.last_write() is not None
+        return 1 in self._journal
 
     def has_batch(self, batch_id: str | None) -> bool:
         """Whether a write of this batch has been completed."""
-        return batch_id is not None and any(self._completed(batch_id))
+        return batch_id is not None and self._write_of(batch_id) is not None
 
     def last_write(self) -> Write | None:
         """The latest completed write."""
-        return next(self._completed(), None)
-
-    def current_writes(self) -> list[Write]:
-        """The writes that make up the current rows, newest first: the latest snapshot and all after it."""
-        writes = []
-        for write in self._completed():
-            writes.append(write)
-            if write.kind == _SNAPSHOT:
-                break
-        return writes
-
-    def obsolete_writes(self) -> list[Write]:
-        """Replaced and abandoned writes, whose data files a retention job may clear away once no reader uses them."""
-        current = self.current_writes()
-        return [write for write in self._started() if current and write < current[0] and write not in current]
-
-    def read(self, except_batch: str | None = None) -> DataFrame:
-        """The current rows, optionally as if one recent batch had not come. Later writes do not change them."""
-        writes = self.current_writes()
-        schema = self._schema(writes)
-        rows = self._scan([write for write in writes if write.kind != _CHANGES], schema)
-        skipped = [write.name for write in writes if write.batch_id == except_batch]
-        rows = (rows.where(~F.col(WRITE).isin(skipped)) if skipped else rows).select(schema.names)
-        merges = [write for write in writes if write.kind == _CHANGES and write.batch_id != except_batch]
-        if not merges:
-            return rows
-        changes = self._scan(merges, schema)
-        newest = latest_per_key(changes, self.keys, [WRITE]) if len(merges) > 1 else changes
-        untouched = not_matching(rows, changes, self.keys, unique=True)
-        return untouched.union(newest.where(~F.col(REMOVED)).select(schema.names))
-
-    def written_by(self, batch_id: str) -> DataFrame:
-        """The rows that one batch added, changed or removed."""
-        writes = list(self._completed(batch_id))
-        schema = self._schema(writes)
-        return self._scan(writes, schema).select(schema.names)
+        return self._numbered(len(self._journal)) if self.exists() else None
+
+    def months(self) -> set[date | None]:
+        """The months that the table has rows of; None stands for the rows without a time."""
+        return {part.month for part in self._current().parts}
+
+    def read(self, months: Container[date | None] | None = None, up_to: int | None = None) -> DataFrame:
+        """The rows, or those of some ``months``, now or as of the write ``up_to``. Later writes do not change them."""
+        write = self._current() if up_to is None else self._numbered(up_to)
+        parts = [part for part in write.parts if months is None or part.month in months]
+        return self._rows(Reading.of(parts, parts), write.schema)
+
+    def before(self, batch_id: str, months: Container[date | None] | None = None) -> DataFrame:
+        """The rows as they were just before a batch was written."""
+        write = self._write_of(batch_id)
+        return self.read(months, write.number - 1) if write.number > 1 else self.read(months=())
+
+    def written_by(self, batch_id: str, changes: Container[str] = (ADDED, REPLACED, REMOVED)) -> DataFrame:
+        """The rows that one batch added, replaced or removed."""
+        write = self._write_of(batch_id)
+        return self._scan([part for part in write.own if part.change in changes], write.schema).select(write.schema.names)
+
+    def appended(self, after: int, up_to: int) -> DataFrame | None:
+        """The rows appended after one write and up to another, or None if there was no append."""
+        writes = [write for write in map(self._numbered, range(after + 1, up_to + 1)) if write.kind == _APPEND]
+        parts = [part for write in writes for part in write.own]
+        return self._rows(Reading(parts, [], []), writes[0].schema) if writes else None
 
     def create(self, schema: StructType, replace: bool = False) -> None:
         """Declare an empty table. An existing one is left as it is, unless ``replace`` is set."""
         if replace or not self.exists():
-            self._publish(self._next_write(_SNAPSHOT, None), schema)
+            self._publish(_SNAPSHOT, None, schema, [], [])
 
     def replace(
         self, rows: DataFrame, batch_id: str | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the contents. ``check`` sees the written rows first, and by raising keeps the old contents."""
-        if self.has_batch(batch_id):
-            return
-        write = self._write(rows, _SNAPSHOT, batch_id)
-        if check:
-            check(self._scan([write], rows.schema))
-        self._publish(write, rows.schema)
+        if not self.has_batch(batch_id):
+            own = self._write(rows)
+            if check:
+                check(self._scan(own, rows.schema))
+            self._publish(_SNAPSHOT, batch_id, rows.schema, own, [])
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Add rows, which must fit the table's schema."""
-        if not self.has_batch(batch_id):
-            schema = self._fitted_schema(rows)
-            self._publish(self._write(rows.select(schema.names), _APPEND, batch_id), schema)
+        self._extend(_APPEND, rows, batch_id)
 
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> None:
-        """Insert, replace or delete rows by key in one step. A key may occur only once in ``changes``.
+        """Insert, replace or delete rows by key in one step. A key may occur only once per month in ``changes``.
 
-        Only the changes are written. Readers apply them, until enough have gathered to be worth a new snapshot.
+        Their optional ``_change`` column says which rows are ``removed``, and which are known to be ``added``; those
+        cost readers nothing. Only the changes are written. Readers apply them until a month has gathered enough of them
+        to be written anew.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to merge on")
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        current = self.current_writes()
-        if not current:
-            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED), batch_id)
-        elif not self.has_batch(batch_id):
-            schema = self._fitted_schema(changes.drop(REMOVED))
-            if sum(write.kind == _CHANGES for write in current) >= _MERGES_BETWEEN_COMPACTIONS:
-                self.compact()
-            self._publish(self._write(changes, _CHANGES, batch_id), schema)
+        marked = changes if CHANGE in changes.columns else changes.withColumn(CHANGE, F.lit(REPLACED))
+        if self.exists():
+            self._extend(_MERGE, marked, batch_id)
+        else:
+            self.replace(marked.where(F.col(CHANGE) != REMOVED).drop(CHANGE), batch_id)
 
     def compact(self) -> None:
-        """Fold merged changes, if there are any, into a new snapshot that any Parquet reader can use as it is."""
-        if any(write.kind == _CHANGES for write in self.current_writes()):
-            self.replace(self.read())
-
-    def _started(self) -> list[Write]:
-        names = filter(None, map(_FOLDER.fullmatch, self._folder.names()))
-        return sorted((Write(int(name[1]), name[2], name[3]) for name in names), reverse=True)
-
-    def _completed(self, batch_id: str | None = None) -> Iterator[Write]:
-        for write in self._started():
-            if batch_id in (None, write.batch_id) and self._folder.holds(f"{write.folder}/{_MARKER}"):
-                yield write
+        """Write anew the months that have merged changes, so that no current file holds a replaced or removed row."""
+        parts = self._current().parts
+        months = {part.month for part in parts if part.change != ADDED}
+        self._fold([part for part in parts if part.month in months])
+
+    def obsolete_folders(self) -> list[str]:
+        """The subfolders of replaced and abandoned rows, which may be cleared while no reader or writer is at work."""
+        return _unused(self.spark, self.path, [part.folder.split("/") for part in self._current().parts])
+
+    def _numbered(self, number: int) -> Write:
+        kind, batch_id, snapshot, schema, *part_lists = self._journal[number]
+        own, parts = ([Part(*part) for part in listed] for listed in part_lists)
+        return Write(number, kind, batch_id, snapshot, StructType.fromJson(schema), own, parts)
+
+    def _current(self) -> Write:
+        if not (write := self.last_write()):
+            raise FileNotFoundError(f"no rows have been stored at {self.path}")
+        return write
 
-    def _schema(self, writes: list[Write]) -> StructType:
-        if not writes:
-            raise FileNotFoundError(f"no such rows have been stored at {self.path}")
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{writes[0].folder}/{_MARKER}")))
+    def _write_of(self, batch_id: str) -> Write | None:
+        if not _BATCH_ID.fullmatch(batch_id):
+            raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-': {batch_id!r}")
+        attempts = map(int, filter(str.isdigit, Folder(self.spark, f"{self.path}/_batches/{batch_id}").names()))
+        writes = (self._numbered(number) for number in attempts if number in self._journal)
+        return next((write for write in writes if write.batch_id == batch_id), None)
+
+    def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
+        months = [f"{self.month_column} date"] if self.by_month and self.month_column not in schema.names else []
+        columns = StructType([*schema, *StructType.fromDDL(", ".join([f"{WRITE} string", f"{CHANGE} string", *months]))])
+        if not parts:
+            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in columns)).limit(0)
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
+    def _rows(self, reading: Reading, schema: StructType) -> DataFrame:
+        rows = self._scan(reading.plain, schema).select(schema.names)
+        if not reading.overridden:
+            return rows
+        place = [*self.keys, *filter(None, [self.month_column])]
+        overrides = self._scan(reading.overrides, schema).select(*place, F.col(WRITE).alias("_overridden_by"))
+        is_older = F.col(WRITE) < F.col("_overridden_by")
+        left = join_null_safe(self._scan(reading.overridden, schema), overrides, place, "left_anti", is_older)
+        return rows.union(left.select(schema.names))
 
-    def _fitted_schema(self, rows: DataFrame) -> StructType:
+    def _extend(self, kind: str, rows: DataFrame, batch_id: str | None) -> None:
+        if self.has_batch(batch_id):
+            return
+        schema, kept = rows.drop(CHANGE).schema, []
+        if last := self.last_write():
+            require_schema(schema, last.schema, self.path)
+            self._fold(due_for_folding(last.parts))
+            schema, kept = last.schema, self._current().parts
+        self._publish(kind, batch_id, schema, self._write(rows), kept)
+
+    def _fold(self, parts: list[Part]) -> None:
+        if parts:
+            last, folded = self._current(), set(parts)
+            rows = self._rows(Reading.of(parts, last.parts), last.schema)
+            own = self._write(rows if self.by_month else rows.hint("rebalance"))
+            self._publish(_FOLD, None, last.schema, own, [part for part in last.parts if part not in folded])
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        folder, levels = f"{WRITE}={len(self._journal) + 1:010d}-{new_name()}", [CHANGE]
+        if CHANGE not in rows.columns:
+            folder, levels = f"{folder}/{CHANGE}={ADDED}", []
+        if self.by_month:
+            # Otherwise every task would write a file for every month.
+            levels.append(self.month_column)
+            rows = rows.withColumn(self.month_column, month_of(self.by_month)).hint("rebalance", self.month_column)
+            rows = rows.sortWithinPartitions(*levels, *self.keys)
+        rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+        folders = [folder]
+        for _ in levels:
+            folders = [f"{above}/{name}" for above in folders for name in _subfolders(self.spark, f"{self.path}/{above}")]
+        return [Part(name, self._folder.size_of(name)) for name in folders]
+
+    def _publish(self, kind: str, batch_id: str | None, schema: StructType, own: list[Part], kept: list[Part]) -> None:
         last = self.last_write()
-        schema = self._schema([last]) if last else rows.schema
-        require_schema(rows.schema, schema, self.path)
-        return schema
+        number = last.number + 1 if last else 1
+        if batch_id is not None and not self._folder.holds(attempt := f"_batches/{batch_id}/{number}"):
+            self._folder.publish_text(attempt, "")
+        snapshot = last.snapshot if last and kind != _SNAPSHOT else number
+        self._journal.append([kind, batch_id, snapshot, schema.jsonValue(), own, kept + own])
+        if self._on_write:
+            self._on_write(self)
 
-    def _scan(self, writes: list[Write], schema: StructType) -> DataFrame:
-        bookkeeping = [StructField(REMOVED, BooleanType()), StructField(WRITE, StringType())]
-        reader = self.spark.read.schema(StructType([*schema, *bookkeeping])).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
-    def _next_write(self, kind: str, batch_id: str | None) -> Write:
-        if batch_id is not None and not _BATCH_ID.fullmatch(batch_id):
-            raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-': {batch_id!r}")
-        return Write(max((write.number for write in self._started()), default=0) + 1, kind, batch_id or uuid4().hex)
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names() if "=" in name]
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: str | None) -> Write:
-        write = self._next_write(kind, batch_id)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write.folder}")
-        return write
 
-    def _publish(self, write: Write, schema: StructType) -> None:
-        self._folder.publish_text(f"{write.folder}/{_MARKER}", schema.json())
+def _unused(spark: SparkSession, path: str, used: list[list[str]]) -> list[str]:
+    found = []
+    for name in _subfolders(spark, path):
+        within = [rest for first, *rest in used if first == name]
+        found += [f"{name}/{inner}" for inner in _unused(spark, f"{path}/{name}", within)] if within else [name]
+    return found

@@ -1,19 +1,22 @@
 """Ways to bring a keyed table up to date. Each compares a batch with the stored rows and writes only what differs.
 
-The stored table is first narrowed to the batch's keys, so it is scanned but, for a small batch, never shuffled.
+The stored table is first narrowed to the batch's months and keys, so for a small batch it is never shuffled.
 A batch must have one row per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.dates import month_of
 from ledgermart.operators.matching import join_null_safe, matching, not_matching
-from ledgermart.runtime.scratch import reusable
-from ledgermart.sources.tables import REMOVED, StoredTable
+from ledgermart.runtime.scratch import materialize
+from ledgermart.sources.parts import ADDED, CHANGE, REMOVED, REPLACED
+from ledgermart.sources.tables import StoredTable
 
 
 def upsert(
@@ -23,49 +26,84 @@ def upsert(
 
     The outcome does not depend on the order of the batches or on their being repeated.
     """
-    if table.exists():
-        rows, rank, stored_rank = reusable(rows), F.struct(*rank_by), F.col("_stored_rank")
-        stored = matching(table.read(), rows, table.keys, unique=True).select(*table.keys, rank.alias("_stored_rank"))
-        beaten = stored_rank <= rank if least_wins else stored_rank >= rank
-        rows = join_null_safe(rows, stored, table.keys, "left_anti", beaten)
-    table.merge(rows, batch_id)
+    new, old = (F.struct(*(F.col(side)[name].alias(name) for name in rank_by)) for side in ("new", "old"))
+    _put(table, rows, new < old if least_wins else new > old, batch_id)
 
 
 def put_changed(table: StoredTable, rows: DataFrame, batch_id: str | None = None) -> None:
     """Insert new keys, and replace the stored rows that differ from the given ones."""
-    if table.exists():
-        rows = reusable(rows)
-        stored = matching(table.read(), rows, table.keys, unique=True)
-        rows = not_matching(rows, stored, rows.columns, unique=True)
-    table.merge(rows, batch_id)
+    _put(table, rows, F.col("new") != F.col("old"), batch_id)
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, batch_id: str) -> DataFrame:
-    """Append the distinct rows that the table does not hold yet, and return them."""
-    seen = matching(stored_or_empty(table, rows), rows, rows.columns)
-    table.append(not_matching(rows.distinct(), seen, rows.columns, unique=True), batch_id)
-    return table.written_by(batch_id)
+def _put(table: StoredTable, rows: DataFrame, replaces: Column, batch_id: str | None) -> None:
+    if not table.exists():
+        table.merge(rows, batch_id)
+    elif not table.has_batch(batch_id):
+        rows = materialize(rows)
+        pairs = _paired(table, stored_like(table, rows, table.keys), rows, "left")
+        table.merge(_changes(table, pairs.where(F.col("old").isNull() | replaces)), batch_id)
 
 
 def revise(table: StoredTable, before: DataFrame, after: DataFrame, batch_id: str | None = None) -> None:
     """Turn the stored rows ``before`` into the rows ``after``, leaving the rest of the table as it is."""
+    pairs = _paired(table, before, after, "full")
+    table.merge(_changes(table, pairs.where(~F.col("new").eqNullSafe(F.col("old")))), batch_id)
+
+
+def _paired(table: StoredTable, before: DataFrame, after: DataFrame, how: str) -> DataFrame:
+    row = F.struct(*after.columns)
+    new, old = after.select(*table.keys, row.alias("new")), before.select(*table.keys, row.alias("old"))
+    return join_null_safe(new, old, table.keys, how)
+
+
+def _changes(table: StoredTable, pairs: DataFrame) -> DataFrame:
+    """What turns each ``old`` row into its ``new`` one. A row that moves to another month is removed and added."""
     old, new = F.col("old"), F.col("new")
-    pairs = join_null_safe(
-        after.select(*table.keys, F.struct(*after.columns).alias("new")),
-        before.select(*table.keys, F.struct(*after.columns).alias("old")),
-        table.keys,
-        "full",
-    )
-    changes = pairs.where(~new.eqNullSafe(old)).select(F.coalesce(new, old).alias("row"), new.isNull().alias(REMOVED))
-    table.merge(changes.select("row.*", REMOVED), batch_id)
+    in_place = old.isNotNull() & new.isNotNull()
+    if table.by_month:
+        in_place &= month_of(old[table.by_month]).eqNullSafe(month_of(new[table.by_month]))
+    arriving = F.struct(new.alias("row"), F.when(in_place, REPLACED).otherwise(ADDED).alias(CHANGE))
+    leaving = F.struct(F.when(~in_place, old).alias("row"), F.lit(REMOVED).alias(CHANGE))
+    return pairs.select(F.inline(F.array(arriving, leaving))).where(F.col("row").isNotNull()).select("row.*", CHANGE)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, batch_id: str) -> DataFrame:
+    """Append the distinct rows that the table does not hold yet, and return them."""
+    if not table.has_batch(batch_id):
+        seen = stored_like(table, rows, rows.columns)
+        table.append(not_matching(rows.distinct(), seen, rows.columns, unique=True), batch_id)
+    return table.written_by(batch_id)
 
 
 def with_removals(rows: DataFrame, removed: DataFrame) -> DataFrame:
     """Changes for a merge that stores ``rows`` and deletes the keys in ``removed``, which has some of their columns."""
-    deletions = removed.withColumn(REMOVED, F.lit(True))
-    return rows.withColumn(REMOVED, F.lit(False)).unionByName(deletions, allowMissingColumns=True)
+    stored = rows if CHANGE in rows.columns else rows.withColumn(CHANGE, F.lit(REPLACED))
+    return stored.unionByName(removed.withColumn(CHANGE, F.lit(REMOVED)), allowMissingColumns=True)
 
 
 def stored_or_empty(table: StoredTable, like: DataFrame) -> DataFrame:
     """The table's rows or, before its first write, no rows with the columns of ``like``."""
     return table.read() if table.exists() else like.limit(0)
+
+
+def stored_like(table: StoredTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that equal one of ``rows`` in ``columns``. Only the months that can hold one are read.
+
+    If the columns do not tell a row's month, the months are found from those columns alone.
+    """
+    if not table.exists() or not table.by_month:
+        return matching(stored_or_empty(table, rows), rows, columns)
+    timed = rows if table.by_month in columns else matching(within_range(table.read(), rows, columns[0]), rows, columns)
+    return matching(table.read(months_in(timed, table.by_month)), rows, columns)
+
+
+def within_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is null or within the range of ``rows``. With serial ids, scans skip all older files."""
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(least, greatest) | F.col(key).isNull())
+
+
+def months_in(rows: DataFrame, moment: Column | str) -> set[date | None]:
+    """The months of the rows' times, twelve for each year at most. None stands for null and for absurd years."""
+    month = F.when(F.year(moment).between(date.min.year, date.max.year), month_of(moment))
+    return {found for (found,) in rows.select(month).distinct().collect()}

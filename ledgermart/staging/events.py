@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermart.functions.parsing import parse_time
 from ledgermart.functions.variants import json_boolean, json_length, json_number, json_source, json_text
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.payloads import JsonFields, flatten_json
 from ledgermart.operators.ranking import first_per_key
-from ledgermart.runtime.sizes import across_cores
-from ledgermart.sources.schemas import AUDIT_COLUMNS
+from ledgermart.sources.schemas import APP_EVENTS, AUDIT_COLUMNS
 
 EVENT_FIELDS = {
     "event_id": ("$.eventId", json_text),
@@ -50,7 +50,7 @@ DELIVERY_ORDER = ["_ingested_at", "event_payload", "_source_system"]
 
 def parse_messages(raw: DataFrame, more_fields: JsonFields | None = None) -> DataFrame:
     """Add the event's columns, and ``more_fields``, to each raw message. Works on a batch or a stream."""
-    return flatten_json(across_cores(raw), "event_payload", {**EVENT_FIELDS, **(more_fields or {})})
+    return flatten_json(raw, "event_payload", {**EVENT_FIELDS, **(more_fields or {})})
 
 
 def stage_app_events(raw: DataFrame) -> DataFrame:
@@ -58,9 +58,14 @@ def stage_app_events(raw: DataFrame) -> DataFrame:
     return parse_messages(raw).select(EVENT_COLUMNS)
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
+def first_deliveries(parsed: DataFrame) -> DataFrame:
     """Each event once, as first delivered and still with its payload. Messages without an event id are left out."""
-    return first_per_key(where_computed(parse_messages(raw), "event_id"), ["event_id"], DELIVERY_ORDER)
+    return first_per_key(where_computed(parsed, "event_id"), ["event_id"], DELIVERY_ORDER)
+
+
+def without_id(parsed: DataFrame) -> DataFrame:
+    """The messages that are unreadable or have no event id, as they landed."""
+    return where_computed(parsed, "event_id", F.isnull).select(APP_EVENTS.schema.names)
 
 
 def with_details(events: DataFrame, fields: JsonFields = DETAIL_FIELDS) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.operators.matching import complete, matching
+from ledgermart.operators.matching import complete
 from ledgermart.session import run_together
 from ledgermart.sources.schemas import APP_EVENTS
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import stored_or_empty
+from ledgermart.sources.upserts import revise, stored_like
 from ledgermart.staging.events import parse_messages
 from ledgermart.streaming.runner import start
 from ledgermart.warehouse import Warehouse
@@ -33,9 +33,9 @@ def start_event_counts(warehouse: Warehouse, messages: DataFrame, interval: str
     def add_to_counts(on_time: DataFrame, batch_id: str) -> None:
         hours = on_time.groupBy(F.date_trunc("hour", at).alias("window_start"), "event_type")
         new = hours.agg(F.count("*").alias("message_count"), F.max(at).alias("last_event_at"))
-        both = new.unionByName(matching(stored_or_empty(counts, new), new, counts.keys, unique=True))
+        stored = stored_like(counts, new, counts.keys)
         totals = F.sum("message_count").alias("message_count"), F.max("last_event_at").alias("last_event_at")
-        counts.merge(both.groupBy(counts.keys).agg(*totals), batch_id)
+        revise(counts, stored, new.unionByName(stored).groupBy(counts.keys).agg(*totals), batch_id)
 
     def apply_batch(judged: DataFrame, batch_id: str) -> None:
         writes = [
@@ -52,7 +52,7 @@ def start_event_counts(warehouse: Warehouse, messages: DataFrame, interval: str
 
 def hourly_counts(warehouse: Warehouse) -> StoredTable:
     """On-time messages per hour and event type, with the latest event time. Redeliveries count again."""
-    return warehouse.store("mart", "hourly_event_counts", ["window_start", "event_type"])
+    return warehouse.store("mart", "hourly_event_counts", ["window_start", "event_type"], by_month="window_start")
 
 
 def mistimed_messages(warehouse: Warehouse) -> StoredTable:

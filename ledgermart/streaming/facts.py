@@ -1,44 +1,51 @@
-"""Turning the transaction stream into facts."""
+"""Archiving the ledger and app streams in the raw layer, and carrying them on to staging and facts."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.plans.incremental import narrowed_to
-from ledgermart.session import run_together
-from ledgermart.sources.upserts import put_changed
-from ledgermart.staging.transforms import stage_transactions
+from ledgermart.operators.matching import matching, not_matching
+from ledgermart.operators.ranking import first_per_key
+from ledgermart.plans.incremental import load_batch
+from ledgermart.sources.schemas import APP_EVENTS, TRANSACTIONS
+from ledgermart.sources.upserts import within_range
 from ledgermart.streaming.runner import start
-from ledgermart.warehouse import FACTS, UNRESOLVED, Warehouse
-
-_LOOKUP_TABLES = ("dim_customer", "dim_account", "stg_currency_rates", "stg_mcc_directory")
+from ledgermart.warehouse import Warehouse
 
 
 def start_fact_loading(warehouse: Warehouse, transactions: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append a fact for each streamed transaction, adding types and merchants to their dimensions when first seen.
+    """Land each streamed transaction whose id is new, then stage it and give it its type, merchant and fact.
 
-    Customers, accounts, rates and codes are read from their stored tables, which are built first if they are missing.
-    A transaction without an account or a customer version is kept, with the reason, among the unresolved ones.
-    All of them are staged as well, so that a later batch load can revise their facts.
+    A micro-batch is loaded like any other batch, so a later rebuild changes nothing and a later load can revise its
+    facts. A transaction without an account or a customer version is kept, with the reason, among the unresolved ones.
     """
-    missing = [name for name in _LOOKUP_TABLES if not warehouse.has_stored(name)]
-    run_together(warehouse.spark, [partial(warehouse.refresh, name) for name in missing])
-    return start(warehouse, "fact_loading", stage_transactions(transactions), partial(_load, warehouse), interval)
 
+    def apply_batch(rows: DataFrame, batch_id: str) -> None:
+        load_batch(warehouse, {TRANSACTIONS.table: _with_new_ids(warehouse, rows)}, batch_id)
+
+    return start(warehouse, "fact_loading", transactions, apply_batch, interval)
+
+
+def start_archiving(
+    warehouse: Warehouse, transactions: DataFrame, messages: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Do as :func:`start_fact_loading` does, and also land and stage every app message, however unreadable or repeated."""
 
-def _load(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
-    def extend(dimension: str) -> None:
-        put_changed(warehouse.table(dimension), warehouse.using(stg_transactions=staged).derive(dimension), batch_id)
+    def apply_batch(rows: DataFrame, batch_id: str) -> None:
+        ledger, app = (rows.where(F.col("feed") == feed.table).select(feed.schema.names) for feed in (TRANSACTIONS, APP_EVENTS))
+        load_batch(warehouse, {TRANSACTIONS.table: _with_new_ids(warehouse, ledger), APP_EVENTS.table: app}, batch_id)
 
-    # The dimensions come first, so that a reader never finds a fact that points to a missing row.
-    extensions = [partial(extend, "dim_transaction_type"), partial(extend, "dim_merchant")]
-    batch, *_ = run_together(warehouse.spark, [partial(narrowed_to, warehouse, staged), *extensions])
+    both = transactions.withColumn("feed", F.lit(TRANSACTIONS.table)).unionByName(
+        messages.withColumn("feed", F.lit(APP_EVENTS.table)), allowMissingColumns=True
+    )
+    return start(warehouse, "archiving", both, apply_batch, interval)
 
-    def append(name: str) -> None:
-        batch.table(name).append(batch.derive(name), batch_id)
 
-    keep_staged = partial(batch.table("stg_transactions").append, staged, batch_id)
-    run_together(warehouse.spark, [partial(append, FACTS), partial(append, UNRESOLVED), keep_staged])
+def _with_new_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The first to have landed of the rows of each transaction id that the raw ledger lacks."""
+    warehouse.raw.create([TRANSACTIONS.table])
+    key = ["transaction_id"]
+    known = matching(within_range(warehouse[TRANSACTIONS.table].select(key), rows, *key), rows, key)
+    return not_matching(first_per_key(rows, key, ["_ingested_at", *rows.columns]), known, key, unique=True)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermart.functions.dates import month_of
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.timeline import with_run_start
 from ledgermart.runtime.scratch import materialize
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import append_unseen, revise, stored_or_empty
+from ledgermart.sources.upserts import append_unseen, revise
 from ledgermart.staging.events import parse_messages
 from ledgermart.streaming.runner import start
 from ledgermart.warehouse import Warehouse
@@ -34,15 +35,13 @@ def start_login_alerts(
     Three tables follow each other: the distinct failures, every run however short, and the alerts. A new failure is
     merged with the stored runs around it, so one that comes late can extend a run or join two.
     """
-    failures = warehouse.store("staging", "failed_logins")
-    runs = warehouse.store("staging", "failed_login_runs", _RUN_KEY)
-    alerts = login_alerts(warehouse)
+    failures, runs, alerts = failed_logins(warehouse), failure_runs(warehouse), login_alerts(warehouse)
 
     def apply_batch(arrived: DataFrame, batch_id: str) -> None:
         new = _as_runs(append_unseen(failures, arrived, batch_id))
         if runs.has_batch(batch_id):
             return
-        before = materialize(_runs_near(stored_or_empty(runs, new), new, max_pause))
+        before = materialize(_runs_near(runs, new, max_pause))
         after = materialize(_join_runs(before.unionByName(new), max_pause))
         is_burst = F.col("failure_count") >= min_failures
         # Alerts go first: until the runs are written, a replay of the batch finds the same ``before``.
@@ -53,9 +52,19 @@ def start_login_alerts(
     return start(warehouse, "login_alerts", complete(failed.select(_FAILURE), *_FAILURE), apply_batch, interval)
 
 
+def failed_logins(warehouse: Warehouse) -> StoredTable:
+    """Each distinct failed login so far."""
+    return warehouse.store("staging", "failed_logins", by_month="event_timestamp")
+
+
+def failure_runs(warehouse: Warehouse) -> StoredTable:
+    """Each run of failed logins so far, however short."""
+    return warehouse.store("staging", "failed_login_runs", _RUN_KEY, by_month="burst_end")
+
+
 def login_alerts(warehouse: Warehouse) -> StoredTable:
     """One row per burst so far, with its first and last time and its number of failures."""
-    return warehouse.store("mart", "failed_login_alerts", _RUN_KEY)
+    return warehouse.store("mart", "failed_login_alerts", _RUN_KEY, by_month="burst_end")
 
 
 def _as_runs(failures: DataFrame) -> DataFrame:
@@ -63,8 +72,12 @@ def _as_runs(failures: DataFrame) -> DataFrame:
     return instants.agg(F.max("event_timestamp").alias("burst_end"), F.count("*").alias("failure_count"))
 
 
-def _runs_near(stored: DataFrame, new: DataFrame, max_pause: timedelta) -> DataFrame:
+def _runs_near(runs: StoredTable, new: DataFrame, max_pause: timedelta) -> DataFrame:
     """The stored runs that lie within reach of the time span of their customer's new ones."""
+    if not runs.exists():
+        return new.limit(0)
+    (first_month,) = new.select(month_of(F.min("burst_start") - F.lit(max_pause))).first()
+    stored = runs.read({month for month in runs.months() if not month or (first_month and month >= first_month)})
     spans = new.groupBy("customer_id").agg(
         (F.min("burst_start") - F.lit(max_pause)).alias("earliest"),
         (F.max("burst_end") + F.lit(max_pause)).alias("latest"),

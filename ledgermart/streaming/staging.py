@@ -2,45 +2,35 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart.operators.matching import complete
-from ledgermart.operators.ranking import first_per_key, latest_per_key
-from ledgermart.session import run_together
+from ledgermart.operators.ranking import latest_per_key
+from ledgermart.plans.incremental import load_batch
+from ledgermart.plans.progress import EVENTS
 from ledgermart.sources.schemas import APP_EVENTS, CUSTOMERS
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import upsert
-from ledgermart.staging.events import DELIVERY_ORDER, parse_messages
 from ledgermart.staging.transforms import clean_customers, image_order
 from ledgermart.streaming.runner import start
 from ledgermart.warehouse import Warehouse
 
 
 def start_event_staging(warehouse: Warehouse, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``unique_app_events`` current: each event once, as first landed, however far apart its copies arrive.
+    """Land and stage every message, and keep ``unique_app_events``: each event once, however far apart its copies come.
 
-    Messages without an event id go to :func:`unidentified_messages`.
+    Messages that are unreadable or have no event id are also kept in ``unidentified_messages``.
     """
+    warehouse.raw.create(EVENTS.feeds)
+    for name in EVENTS.tables:
+        if not warehouse.has_stored(name):
+            warehouse.refresh(name)
 
-    def apply_batch(parsed: DataFrame, batch_id: str) -> None:
-        events = first_per_key(complete(parsed, "event_id"), ["event_id"], DELIVERY_ORDER)
-        unusable = parsed.where(F.col("event_id").isNull()).select(APP_EVENTS.schema.names)
-        writes = [
-            partial(upsert, warehouse.table("unique_app_events"), events, DELIVERY_ORDER, batch_id, least_wins=True),
-            partial(unidentified_messages(warehouse).append, unusable, batch_id),
-        ]
-        run_together(warehouse.spark, writes)
-
-    return start(warehouse, "event_staging", parse_messages(messages), apply_batch, interval)
-
+    def apply_batch(rows: DataFrame, batch_id: str) -> None:
+        load_batch(warehouse, {APP_EVENTS.table: rows}, batch_id)
 
-def unidentified_messages(warehouse: Warehouse) -> StoredTable:
-    """The streamed messages that are unreadable or have no event id."""
-    return warehouse.store("quarantine", "unidentified_messages")
+    return start(warehouse, "event_staging", messages, apply_batch, interval)
 
 
 def start_customer_state(warehouse: Warehouse, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -52,15 +42,16 @@ def start_customer_state(warehouse: Warehouse, changes: DataFrame, interval: str
 
     def apply_batch(images: DataFrame, batch_id: str) -> None:
         latest = clean_customers(latest_per_key(images, ["id"], order), F.struct(*order).alias("as_landed"))
-        upsert(_customer_table(warehouse), latest, ["as_landed"], batch_id)
+        upsert(customer_states(warehouse), latest, ["as_landed"], batch_id)
 
     return start(warehouse, "customer_state", changes, apply_batch, interval)
 
 
 def current_customers(warehouse: Warehouse) -> DataFrame:
     """The latest cleaned state of each customer streamed so far."""
-    return _customer_table(warehouse).read().drop("as_landed")
+    return customer_states(warehouse).read().drop("as_landed")
 
 
-def _customer_table(warehouse: Warehouse) -> StoredTable:
+def customer_states(warehouse: Warehouse) -> StoredTable:
+    """The table behind :func:`current_customers`, which also has each state's raw values."""
     return warehouse.store("staging", "current_customers", ["customer_id"])

@@ -16,8 +16,9 @@ from ledgermart.operators.matching import complete, not_matching
 from ledgermart.operators.temporal import nearby_join
 from ledgermart.runtime.scratch import materialize
 from ledgermart.session import run_together
+from ledgermart.sources.parts import ADDED, CHANGE
 from ledgermart.sources.tables import StoredTable
-from ledgermart.sources.upserts import append_unseen, with_removals
+from ledgermart.sources.upserts import append_unseen, months_in, with_removals
 from ledgermart.staging.events import DETAIL_FIELDS, parse_messages
 from ledgermart.staging.transforms import stage_transactions
 from ledgermart.streaming.runner import start
@@ -40,42 +41,48 @@ def start_transfer_confirmation(
     A claim matches a transaction that takes its amount from its account within ``tolerance`` of its time. Both sides
     are stored, and each batch matches only its new claims and its new transactions against the other side.
     """
-    claims = warehouse.store("staging", "transfer_claims")
-    bookings = warehouse.store("staging", "transfer_bookings", partition_by=["month"])
+    claims = transfer_claims(warehouse)
+    bookings = warehouse.store("staging", "transfer_bookings", by_month="transaction_timestamp")
 
     def match(claimed: DataFrame, booked: DataFrame) -> DataFrame:
         times = "event_timestamp", "transaction_timestamp"
         return nearby_join(claimed, booked.select(_BOOKING), _PAYMENT, *times, tolerance)
 
     def apply_batch(arrived: DataFrame, batch_id: str) -> None:
-        booked = complete(arrived, *_BOOKING).select(*_BOOKING, month_of("transaction_timestamp").alias("month"))
+        booked = complete(arrived, *_BOOKING).select(_BOOKING)
         appends = [
             partial(append_unseen, claims, complete(arrived, *_CLAIM).select(_CLAIM), batch_id),
             partial(bookings.append, booked, batch_id),
         ]
         new_claims, _ = run_together(warehouse.spark, appends)
-        old_claims = claims.read(except_batch=batch_id)
-        in_reach = bookings.read().where(F.col("month").isin(_months_in_reach(new_claims, tolerance)))
-        found = materialize(match(new_claims, in_reach).union(match(old_claims, bookings.written_by(batch_id))))
+        new_bookings = bookings.written_by(batch_id)
+        old_claims = claims.before(batch_id, _months_in_reach(new_bookings, "transaction_timestamp", tolerance))
+        in_reach = bookings.read(_months_in_reach(new_claims, "event_timestamp", tolerance))
+        found = materialize(match(new_claims, in_reach).union(match(old_claims, new_bookings)))
         still_open = not_matching(new_claims, found, _CLAIM)
         no_longer_open = not_matching(found, new_claims, _CLAIM, unique=True).select(_CLAIM).distinct()
-        rows = still_open.unionByName(found, allowMissingColumns=True)
+        rows = still_open.unionByName(found, allowMissingColumns=True).withColumn(CHANGE, F.lit(ADDED))
         transfer_confirmations(warehouse).merge(with_removals(rows, no_longer_open), batch_id)
 
     both = _claims(messages).unionByName(_bookings(transactions), allowMissingColumns=True)
     return start(warehouse, "transfer_confirmation", both, apply_batch, interval)
 
 
+def transfer_claims(warehouse: Warehouse) -> StoredTable:
+    """Each distinct transfer that the app has reported as sent."""
+    return warehouse.store("staging", "transfer_claims", by_month="event_timestamp")
+
+
 def transfer_confirmations(warehouse: Warehouse) -> StoredTable:
     """One row per claim and matching transaction, or one with a null transaction while the claim has none."""
-    return warehouse.store("mart", "transfer_confirmations", [*_CLAIM, "transaction_id"])
+    return warehouse.store("mart", "transfer_confirmations", [*_CLAIM, "transaction_id"], by_month="event_timestamp")
 
 
-def _months_in_reach(claims: DataFrame, tolerance: timedelta) -> list[date]:
-    """The few months of the stored ledger that have to be read for these claims."""
-    at, reach = F.col("event_timestamp"), F.lit(tolerance)
+def _months_in_reach(rows: DataFrame, time: str, tolerance: timedelta) -> set[date | None]:
+    """The few months of the other side that have to be read for these rows."""
+    at, reach = F.col(time), F.lit(tolerance)
     months = F.sequence(month_of(at - reach), month_of(at + reach), F.expr("INTERVAL 1 MONTH"))
-    return [month for (month,) in claims.select(F.explode(months)).distinct().collect()]
+    return months_in(rows.select(F.explode(months).alias("month")), "month")
 
 
 def _claims(messages: DataFrame) -> DataFrame:

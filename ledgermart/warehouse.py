@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.mart import dimensions, facts, ledger
-from ledgermart.mart.rules import STANDARD, BusinessRules
+from ledgermart.mart.rules import LOSSLESS, STANDARD, BusinessRules
 from ledgermart.operators.columns import where_computed
 from ledgermart.operators.matching import complete
+from ledgermart.runtime.files import Folder
+from ledgermart.runtime.journal import Journal
 from ledgermart.runtime.scratch import materialize, scratch_path
-from ledgermart.runtime.sizes import across_cores
-from ledgermart.session import configure
-from ledgermart.sources.raw import check_raw_table, read_raw_table, source_of
+from ledgermart.session import configure, run_together
+from ledgermart.sources.names import layer_table
+from ledgermart.sources.raw import RawLayer
 from ledgermart.sources.schemas import FEEDS
 from ledgermart.sources.tables import StoredTable
 from ledgermart.staging import events, rejects, transforms
@@ -28,26 +30,38 @@ MART_FEEDS = ("raw_customers", "raw_accounts", "raw_transactions", "raw_fx_rates
 # Every staged transaction is in exactly one of these two tables.
 FACTS = "fact_transactions"
 UNRESOLVED = "unresolved_transactions"
+FACTS_BY_OWNER = "facts_by_owner_at_the_time"
 
 
 class DuplicateKey(ValueError):
     """Two rows of a table share what should be a unique key."""
 
 
+class RulesMismatch(ValueError):
+    """A mart table was about to be written under other rules than the tables beside it, whose keys it would not fit."""
+
+
 class Definition(NamedTuple):
-    """How a table is derived from the others. One without a ``layer`` is a view, and is never stored."""
+    """How a table is derived from the others. One without a ``layer`` is a view, and is never stored.
+
+    Merges find a row by its ``identity``, never by its ``key``, which may be a hash.
+    """
 
     derive: Callable[[Warehouse], DataFrame]
     layer: str | None = None
+    identity: Sequence[str] = ()
     key: str | None = None
-    partition_by: tuple[str, ...] = ()
+    by_month: str | None = None
 
 
 STAGING = {
-    "stg_customers": Definition(lambda w: transforms.stage_customers(w["raw_customers"]), "staging", "customer_id"),
-    "stg_accounts": Definition(lambda w: transforms.stage_accounts(w["raw_accounts"]), "staging", "account_id"),
+    "stg_customers": Definition(lambda w: transforms.stage_customers(w["raw_customers"]), "staging", ["customer_id"]),
+    "stg_accounts": Definition(lambda w: transforms.stage_accounts(w["raw_accounts"]), "staging", ["account_id"]),
     "stg_transactions": Definition(
-        lambda w: transforms.stage_transactions(across_cores(w["raw_transactions"])), "staging"
+        lambda w: transforms.stage_transactions(w["raw_transactions"]),
+        "staging",
+        ["transaction_id"],
+        by_month="transaction_timestamp",
     ),
     "stg_currency_rates": Definition(lambda w: transforms.stage_currency_rates(w["raw_fx_rates"]), "staging"),
     "stg_app_events": Definition(lambda w: events.stage_app_events(w["raw_app_events"]), "staging"),
@@ -55,22 +69,35 @@ STAGING = {
 }
 
 DIMENSIONS = {
-    "dim_datetime": Definition(lambda w: dimensions.calendar_dimension(w.spark, w.rules), "mart", "full_date"),
+    "dim_datetime": Definition(lambda w: dimensions.calendar_dimension(w.spark, w.rules), "mart", key="full_date"),
     "dim_customer": Definition(
-        lambda w: dimensions.customer_dimension(w["raw_customers"], w.rules), "mart", "customer_key"
+        lambda w: dimensions.customer_dimension(w["raw_customers"], w.rules),
+        "mart",
+        ["customer_id", "valid_from"],
+        "customer_key",
+    ),
+    "dim_account": Definition(
+        lambda w: dimensions.account_dimension(w["stg_accounts"]), "mart", ["account_id"], "account_key"
     ),
-    "dim_account": Definition(lambda w: dimensions.account_dimension(w["stg_accounts"]), "mart", "account_key"),
     "dim_transaction_type": Definition(
-        lambda w: dimensions.transaction_type_dimension(w["stg_transactions"], w.rules), "mart", "transaction_type_key"
+        lambda w: dimensions.transaction_type_dimension(w["stg_transactions"], w.rules),
+        "mart",
+        dimensions.TYPE_IDENTITY,
+        "transaction_type_key",
     ),
     "dim_merchant": Definition(
         lambda w: dimensions.merchant_dimension(w["stg_transactions"], w["mcc_categories"], w.rules),
         "mart",
+        dimensions.MERCHANT_IDENTITY,
         "merchant_key",
     ),
 }
 
+# The tables of the three layers that every built warehouse has. The others are stored on request or on first need.
+CORE_TABLES = (*FEEDS, *STAGING, *DIMENSIONS, FACTS)
+
 _VIEWS = {
+    "parsed_messages": Definition(lambda w: events.parse_messages(w["raw_app_events"])),
     "daily_rates": Definition(lambda w: ledger.daily_rates(w["stg_currency_rates"])),
     "mcc_categories": Definition(lambda w: ledger.mcc_categories(w["stg_mcc_directory"])),
     "described_transactions": Definition(
@@ -88,7 +115,10 @@ _VIEWS = {
 
 DEFINITIONS = {
     **STAGING,
-    "unique_app_events": Definition(lambda w: events.first_deliveries(w["raw_app_events"]), "staging", "event_id"),
+    "unique_app_events": Definition(
+        lambda w: events.first_deliveries(w["parsed_messages"]), "staging", ["event_id"], by_month="_ingested_at"
+    ),
+    "unidentified_messages": Definition(lambda w: events.without_id(w["parsed_messages"]), "quarantine"),
     "rejected_values": Definition(
         lambda w: rejects.find_rejects({name: w[name] for name in rejects.CHECKS}), "quarantine"
     ),
@@ -98,32 +128,51 @@ DEFINITIONS = {
             w["described_transactions"], w["dim_account"], w.settled("dim_customer"), w.rules
         ),
         "mart",
+        ["transaction_id"],
         "transaction_key",
-        (facts.FACT_PARTITION,),
+        facts.FACT_PARTITION,
+    ),
+    FACTS_BY_OWNER: Definition(
+        lambda w: facts.facts_by_owner(
+            w["described_transactions"], w["raw_accounts"], w["dim_account"], w.settled("dim_customer"), w.rules
+        ),
+        "mart",
+        ["transaction_id"],
+        "transaction_key",
+        facts.FACT_PARTITION,
     ),
     UNRESOLVED: Definition(
         lambda w: facts.left_out_transactions(w["stg_transactions"], w["dim_account"], w["dim_customer"], w.rules),
         "quarantine",
-        "transaction_id",
+        ["transaction_id"],
+        by_month="transaction_timestamp",
     ),
     **_VIEWS,
 }
 
 
+def layer_of(name: str) -> str | None:
+    """The layer in which a raw or defined table is stored; None for a view."""
+    return "raw" if name in FEEDS else DEFINITIONS[name].layer
+
+
 class Warehouse:
     """The raw tables in ``source`` and everything derived from them.
 
     ``warehouse[name]`` reads a table if it has been stored under ``target``, which defaults to ``source``, and
-    otherwise derives it. So the same report runs on a built warehouse or straight on a raw archive.
+    otherwise derives it. So the same report runs on a built warehouse or straight on a raw archive. New rows land in
+    the source's raw layer if it has one, and otherwise in the target's.
     """
 
     def __init__(
         self, spark: SparkSession, source: str, target: str | None = None, rules: BusinessRules = STANDARD
     ) -> None:
         self.spark = configure(spark)
-        self.source = source_of(spark, source)
+        self.source = Journal(spark, f"{source}/_built_from").latest() or source
         self.target = target or source
         self.rules = rules
+        with_raw_layer = (folder for folder in (source, self.source) if Folder(spark, folder).holds("raw"))
+        self.raw = RawLayer(spark, next(with_raw_layer, self.target), self.source)
         self._substitutes: dict[str, DataFrame] = {}
 
     @classmethod
@@ -137,7 +186,7 @@ class Warehouse:
         if name in self._substitutes:
             return self._substitutes[name]
         if name in FEEDS:
-            return read_raw_table(self.spark, self.source, FEEDS[name])
+            return self.raw.read(FEEDS[name])
         return self.table(name).read() if self.has_stored(name) else self.derive(name)
 
     def derive(self, name: str) -> DataFrame:
@@ -154,20 +203,41 @@ class Warehouse:
         other._substitutes = {**self._substitutes, **substitutes}
         return other
 
-    def store(self, layer: str, name: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
+    def lossless(self) -> Warehouse:
+        """A second star under the lossless rules. It shares the raw and staged rows, but has dimensions of its own."""
+        other = self.using(**{name: self[name] for name in STAGING if self.has_stored(name)})
+        other.target, other.rules = f"{self.target}/lossless", LOSSLESS
+        return other
+
+    def store(self, layer: str, name: str, keys: Sequence[str] = (), by_month: str | None = None) -> StoredTable:
         """The place for a table of a job's own. A layer comes into being with its first table."""
-        return StoredTable(self.spark, f"{self.target}/{layer}/{name}", keys, partition_by)
+        return layer_table(self.spark, self.target, layer, name, keys, by_month)
 
     def table(self, name: str) -> StoredTable:
-        """The place where one of the defined tables is kept."""
+        """The place where a raw or defined table is kept."""
+        if name in FEEDS:
+            return self.raw.table(FEEDS[name])
         definition = DEFINITIONS[name]
         if definition.layer is None:
             raise ValueError(f"{name} is a view and cannot be stored")
-        return self.store(definition.layer, name, [definition.key] if definition.key else [], definition.partition_by)
+        return self.store(definition.layer, name, definition.identity, definition.by_month)
 
     def has_stored(self, name: str) -> bool:
-        """Whether a defined table has been stored."""
-        return DEFINITIONS[name].layer is not None and self.table(name).exists()
+        """Whether a raw or defined table has been stored."""
+        return layer_of(name) is not None and self.table(name).exists()
+
+    def record_origin(self) -> None:
+        """Note in the target that from now on its tables are made from this source and under these rules."""
+        Journal(self.spark, f"{self.target}/_rules").update(repr(self.rules))
+        if self.source != self.target:
+            Journal(self.spark, f"{self.target}/_built_from").update(Folder(self.spark, self.source).location)
+
+    def require_same_rules(self) -> None:
+        """Raise :class:`RulesMismatch` if the stored mart follows other rules. Only a rebuild can change them."""
+        recorded = Journal(self.spark, f"{self.target}/_rules")
+        if recorded.latest() not in (None, repr(self.rules)):
+            raise RulesMismatch(f"the mart in {self.target} was built under other rules; rebuild it to change them")
+        recorded.update(repr(self.rules))
 
     def refresh(self, name: str, batch_id: str | None = None, verify_key: bool = False) -> DataFrame:
         """Derive a table, replace the stored one with it and return that. A batch that is already stored is kept.
@@ -175,18 +245,19 @@ class Warehouse:
         With ``verify_key``, a repeated key raises :class:`DuplicateKey` and leaves the earlier contents in place.
         """
         table = self.table(name)
+        if layer_of(name) == "mart":
+            self.require_same_rules()
         if not table.has_batch(batch_id):
-            check = partial(_require_unique, name, table.keys) if verify_key else None
+            check = partial(_require_unique, name, DEFINITIONS[name].key) if verify_key else None
             table.replace(self.derive(name), batch_id, check)
         return table.read()
 
     def check_raw_schemas(self, names: Iterable[str] = FEEDS) -> None:
         """Raise unless each raw table exists and has its declared columns and types."""
-        for name in names:
-            check_raw_table(self.spark, self.source, FEEDS[name])
+        run_together(self.spark, [partial(self.raw.check, FEEDS[name]) for name in names])
 
 
-def _require_unique(name: str, keys: Sequence[str], rows: DataFrame) -> None:
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()
+def _require_unique(name: str, key: str, rows: DataFrame) -> None:
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).first()
     if repeated:
         raise DuplicateKey(f"{name} repeats a key: {repeated.asDict()}")

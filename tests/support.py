@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -19,8 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgermart.operators.slices import MIN_SLICE_ROWS_SETTING
 from ledgermart.runtime.sizes import SMALL_INPUT_SETTING
+from ledgermart.session import run_together
 from ledgermart.sources.schemas import FEEDS
 from ledgermart.sources.tables import StoredTable
+from ledgermart.warehouse import DEFINITIONS, Warehouse
 
 AS_IF_HUGE = {SMALL_INPUT_SETTING: "0", MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -94,6 +97,16 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def assert_equals_a_rebuild(warehouse: Warehouse, names: Iterable[str] = DEFINITIONS) -> None:
+    """Those of the named tables that are stored hold just what deriving them from the raw layer gives."""
+    fresh = Warehouse.for_writing(warehouse.spark, warehouse.raw.location, rules=warehouse.rules)
+
+    def compare(name: str) -> None:
+        assert bag(warehouse.table(name).read()) == bag(fresh[name]), name
+
+    run_together(warehouse.spark, [partial(compare, name) for name in names if warehouse.has_stored(name)])
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

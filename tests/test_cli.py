@@ -29,17 +29,16 @@ def test_land_rebuild_load_stream_publish_and_report(spark, tmp_path, run, capsy
     land("accounts", "2024-01-31", '{"id": "a", "customer_id": "c"}')
     land("transactions", "2024-01-31", f"{ledger}\nt1,a,-5,UAH,Pokupka: Kiosk,1234,2024-01-31 09:00:00\n")
     run("rebuild")
-    run("load", "2024-01-31")
+    run("load")
     run("publish", "--prefix", "cli_")
 
     land("transactions", "2024-02-01", f"{ledger}\nt2,a,-2,USD,Pokupka: Kiosk,1234,2024-02-01 09:00:00\n")
     land("rates", "2024-02-01", '[{"cc": "USD", "rate": 40}]')
-    run("load", "2024-02-01")
+    assert published() == {("t1", -5, "Ada"): 1}
+    run("load")
     login = message("e", "user_login", "2024-02-01 09:00:00")
     write_raw_file(tmp_path / "inbox" / "1.parquet", "raw_app_events", [login])
     run("stream", "app-events", tmp_path / "inbox")
-    assert published() == {("t1", -5, "Ada"): 1}
-    run("publish", "--prefix", "cli_")
     assert published() == {("t1", -5, "Ada"): 1, ("t2", -80, "Ada"): 1}
     assert spark.table("cli_raw.raw_transactions").count() == spark.table("cli_staging.stg_transactions").count() == 2
     assert spark.table("cli_staging.unique_app_events").count() == 1
@@ -48,3 +47,7 @@ def test_land_rebuild_load_stream_publish_and_report(spark, tmp_path, run, capsy
     assert bag(spark.read.parquet(f"{tmp_path}/report"), "outflow_uah") == {(5,): 1, (80,): 1}
     run("trace", "transaction", "t2")
     assert "February" in capsys.readouterr().out
+    run("status")
+    assert "fact_transactions|2024-02-01" in capsys.readouterr().out
+    run("erase", "c")
+    assert published() == {("t1", -5, None): 1, ("t2", -80, None): 1}

@@ -2,20 +2,49 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from ledgermart.mart.rules import LOSSLESS, STANDARD
-from ledgermart.plans.incremental import load_batch, merge_customers, upsert_accounts
+from ledgermart.network.transfers import review_exposure
+from ledgermart.plans.incremental import catch_up, load_batch, merge_customers, upsert_accounts
+from ledgermart.plans.rebuild import rebuild
 from ledgermart.sources.raw import quarterly_batches
-from ledgermart.warehouse import DIMENSIONS, MART_FEEDS, UNRESOLVED, Warehouse
-from tests.support import Interruption, at, bag, interrupted_before_publishing, write_archive
+from ledgermart.sources.schemas import FEEDS
+from ledgermart.warehouse import FACTS, UNRESOLVED, RulesMismatch, Warehouse
+from tests.support import (
+    Interruption,
+    assert_equals_a_rebuild,
+    at,
+    bag,
+    interrupted_before_publishing,
+    message,
+    write_archive,
+)
+
+
+@pytest.fixture
+def batch_of(spark, tmp_path_factory):
+    def batch(**tables):
+        archive = Warehouse(spark, write_archive(tmp_path_factory.mktemp("batch"), **tables))
+        return {name: archive[name] for name in tables}
+
+    return batch
+
+
+def payment(name, time, currency="UAH", account="a", **more):
+    return dict(transaction_id=name, account_id=account, amount=-1, currency=currency, transaction_date=time, **more)
+
+
+def quote(rate, day, landed):
+    return {"rates_payload": f'[{{"cc": "USD", "rate": {rate}}}]', "_request_date": day, "_ingested_at": landed}
 
 
 def out_of_order(warehouse):
-    batches = quarterly_batches({name: warehouse[name] for name in MART_FEEDS})
+    batches = quarterly_batches({name: warehouse[name] for name in FEEDS})
     named = [(quarter.isoformat(), batch) for quarter, batch in batches.items()]
     return named[2::2] + named[1::2][::-1] + named[:1]
 
@@ -55,36 +84,78 @@ def test_a_late_image_splits_moves_and_removes_versions(spark, tmp_path):
     assert dimension.written_by("late-under-another-id").isEmpty()
 
 
-def test_the_star_equals_a_full_build_after_each_stopped_and_repeated_batch(spark, awkward_bank, tmp_path):
-    warehouse = Warehouse(spark, awkward_bank, str(tmp_path))
+def test_colliding_keys_lose_no_version_in_a_merge(spark, tmp_path, batch_of, monkeypatch):
+    monkeypatch.setattr("ledgermart.operators.columns.hash_key", lambda *parts: F.lit(7).cast("long"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name in ("ada", "bo"):
+        merge_customers(warehouse, batch_of(raw_customers=[{"id": name}])["raw_customers"], name)
+    assert bag(warehouse["dim_customer"], "customer_key", "customer_id") == {(7, "ada"): 1, (7, "bo"): 1}
+
+
+def test_every_table_equals_a_rebuild_after_stopped_and_repeated_batches(spark, awkward_bank, tmp_path):
+    warehouse, archive = Warehouse(spark, str(tmp_path)), Warehouse(spark, awkward_bank)
+    warehouse.raw.create()
+    for name in ("unique_app_events", "rejected_values"):
+        warehouse.refresh(name)
     stops = iter(["dim_merchant", "dim_account", "fact_transactions", "unresolved_transactions"])
-    applied = []
-    for batch_id, batch in out_of_order(warehouse):
+    for batch_id, batch in out_of_order(archive):
         if stop := next(stops, None):
             with interrupted_before_publishing(stop), pytest.raises(Interruption):
                 load_batch(warehouse, batch, batch_id)
         for _ in range(2):
             load_batch(warehouse, batch, batch_id)
-        applied.append(batch)
-        so_far = {name: reduce(DataFrame.union, [rows[name] for rows in applied]) for name in MART_FEEDS}
-        full = Warehouse(spark, awkward_bank).using(**so_far)
-        assert bag(warehouse["fact_transactions"]) == bag(full["fact_transactions"])
+        assert_equals_a_rebuild(warehouse, [FACTS])
+    assert_equals_a_rebuild(warehouse)
+    assert all(bag(warehouse[name]) == bag(archive[name]) for name in FEEDS)
+
+
+def test_a_load_after_a_rebuild_from_exports_reaches_staging_and_reports(spark, tmp_path, batch_of):
+    transfer = payment("t", "2024-01-02 00:00:00", description="Perekaz na kartu #b")
+    exports = write_archive(
+        tmp_path / "exports",
+        raw_customers=[{"id": "c1", "status": "ACTIVE"}, {"id": "c2", "status": "ACTIVE"}],
+        raw_accounts=[{"id": "a", "customer_id": "c1"}, {"id": "b", "customer_id": "c2"}],
+        raw_transactions=[transfer],
+        raw_app_events=[message("e", "user_login", "2024-01-02 00:00:00")],
+    )
+    warehouse, later = Warehouse(spark, exports, f"{tmp_path}/built"), at("2024-01-03")
+    rebuild(warehouse)
+    # Two deliveries with one load time, of which the first wins by its values; and the same message once more.
+    for name, status in (("first", "UNDER_REVIEW"), ("second", "DORMANT")):
+        images = [{"id": "c1", "status": status, "_ingested_at": later}]
+        batch = batch_of(raw_customers=images, raw_app_events=[message("e", "user_login", "2024-01-02 00:00:00")])
+        load_batch(warehouse, batch, name)
+    assert_equals_a_rebuild(warehouse)
+    assert warehouse["stg_app_events"].count() == 3
+    assert ("c2",) in bag(review_exposure(spark, warehouse.target), "customer_id")
+    with pytest.raises(RulesMismatch):
+        catch_up(Warehouse(spark, warehouse.target, rules=LOSSLESS))
+
+
+def test_a_rate_correction_reads_and_rewrites_only_its_month(spark, tmp_path, batch_of, monkeypatch):
+    warehouse, days = Warehouse(spark, str(tmp_path)), [date(2024, month, 5) for month in (2, 3, 4)]
+    first = batch_of(
+        raw_customers=[{"id": "c"}],
+        raw_accounts=[{"id": "a", "customer_id": "c"}],
+        raw_fx_rates=[quote(40, day, at("2024-05-01")) for day in days],
+        raw_transactions=[payment(f"t{day.month}", f"{day} 12:00:00", "USD") for day in days],
+    )
+    load_batch(warehouse, first, "first")
 
-    full = Warehouse(spark, awkward_bank)
-    for name in DIMENSIONS:
-        assert bag(warehouse.table(name).read()) == bag(full[name])
-    assert bag(warehouse.table(UNRESOLVED).read()) == bag(full[UNRESOLVED])
+    read, folders = DataFrameReader.parquet, []
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: folders.extend(paths) or read(reader, *paths))
+        load_batch(warehouse, batch_of(raw_fx_rates=[quote(41, days[1], at("2024-06-01"))]), "correction")
+    assert {folder[-10:] for folder in folders if "month=" in folder} == {"2024-03-01"}
+    assert {part.month for part in warehouse.table(FACTS).last_write().own} == {date(2024, 3, 1)}
+    worth = dict(warehouse[FACTS].select("transaction_id", "transaction_amount_uah").collect())
+    assert worth == {"t2": -40, "t3": -41, "t4": -40}
 
 
 @pytest.mark.parametrize("rules", [STANDARD, LOSSLESS], ids=["standard", "lossless"])
-def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
+def test_only_affected_facts_are_rewritten(spark, tmp_path, batch_of, rules):
     def load(name, **tables):
-        arrived = Warehouse(spark, write_archive(tmp_path / name, **tables))
-        load_batch(warehouse, {feed: arrived[feed] for feed in MART_FEEDS}, name)
-
-    def quote(rate, landed):
-        payload = f'[{{"cc": "USD", "rate": {rate}}}]'
-        return {"rates_payload": payload, "_request_date": day.date(), "_ingested_at": landed}
+        load_batch(warehouse, batch_of(**tables), name)
 
     warehouse, day, later = Warehouse(spark, f"{tmp_path}/warehouse", rules=rules), at("2024-02-01"), at("2024-05-01")
     payments = [("settled", "a", "UAH"), ("restated", "a", "USD"), ("waiting", "late", "UAH")]
@@ -92,7 +163,7 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
         "first",
         raw_customers=[{"id": "c", "status": "A"}],
         raw_accounts=[{"id": "a", "customer_id": "c", "account_type": "classic"}],
-        raw_fx_rates=[quote(40, day)],
+        raw_fx_rates=[quote(40, day.date(), day)],
         raw_transactions=[
             {"transaction_id": name, "account_id": account, "amount": 1, "currency": code, "transaction_date": str(day)}
             for name, account, code in payments
@@ -104,8 +175,9 @@ def test_only_affected_facts_are_rewritten(spark, tmp_path, rules):
         raw_accounts=[
             {"id": name, "customer_id": "c", "account_type": "premium", "_ingested_at": later} for name in ("a", "late")
         ],
-        raw_fx_rates=[quote(39, later)],
+        raw_fx_rates=[quote(39, day.date(), later)],
     )
-    rewritten = warehouse.table("fact_transactions").written_by("second")
+    facts = warehouse.table(FACTS)
+    rewritten = facts.written_by(facts.last_write().batch_id)
     assert bag(rewritten, "transaction_id", "transaction_amount_uah") == {("restated", 39): 1, ("waiting", 1): 1}
     assert warehouse.table(UNRESOLVED).read().isEmpty()

@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from ledgermart.sources import landing
+from ledgermart.sources import intake, landing
 from ledgermart.sources.raw import RawLayer, quarterly_batches, stamp_audit
 from ledgermart.sources.readers import UnreadableDelivery, messages_from_kafka
 from ledgermart.sources.schemas import ACCOUNTS, APP_EVENTS, CUSTOMERS, FEEDS, FX_RATES, MCC_CODES, TRANSACTIONS
@@ -47,27 +47,69 @@ def test_a_customer_dump_is_stamped_and_lands_once(layer, deliver):
     assert bag(layer.table(CUSTOMERS).read()) == {expected: 1}
 
 
-def test_descriptions_and_amounts_survive(layer, deliver):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_descriptions_and_amounts_survive(layer, deliver, line_end):
     descriptions = ['a,"b"', '"', '""', "back\\", "\\N", "null", "a\nb", "a\r\nb", "a\rb", "\n", " x ", "\0"]
     descriptions.append("é" * 99_000)
     quoted = (text.replace('"', '""') for text in descriptions)
     lines = [f't,a,-12345678901234567890.000000001,UAH,"{text}",0042,soon' for text in quoted]
-    landing.land_ledger_dump(layer, deliver({"dump.csv": "\n".join([LEDGER_HEADER, *lines])}))
+    landing.land_ledger_dump(layer, deliver({"dump.csv": line_end.join([LEDGER_HEADER, *lines])}))
     amount = Decimal("-12345678901234567890.000000001")
-    landed = bag(layer.table(TRANSACTIONS).read(), "description", "amount", "mcc")
-    assert landed == Counter((text, amount, "0042") for text in descriptions)
+    landed = bag(layer.table(TRANSACTIONS).read(), "description", "amount", "mcc", "transaction_date")
+    assert landed == Counter((text, amount, "0042", "soon") for text in descriptions)
 
 
-@pytest.mark.parametrize("bad_line", ["t,a,ten,UAH,x,1,d", "t,a,1", "t,a,1,UAH,x,1,d,extra", 't,a,1,UAH,"x"y",1,d'])
+def test_each_file_of_a_delivery_may_have_its_own_line_ending(layer, deliver):
+    header = "mcc_code,category_description"
+    files = {"a [1].csv": f'{header}\r\n1,\r\n2,""\r\n3,"x\r"\r\n', "b.csv": f"\ufeff{header}\n4,y\n"}
+    landing.land_mcc_file(layer, deliver(files))
+    landed = bag(layer.table(MCC_CODES).read(), *MCC_CODES.delivered.names)
+    assert landed == Counter([("1", None), ("2", ""), ("3", "x\r"), ("4", "y")])
+
+
+BAD_RECORDS = {
+    "t,a,ten,UAH,x,1,d": "amount",
+    't,a,"1,5",UAH,x,1,d': "amount",
+    "t,a,1e3,UAH,x,1,d": "amount",
+    "t,a,0.1234567891,UAH,x,1,d": "amount",
+    f"t,a,{'9' * 30},UAH,x,1,d": "amount",
+    "t,a,1": "record",
+    "t,a,1,UAH,x,1,d,extra": "record",
+    't,a,1,UAH,"x"y",1,d': "record",
+    't,a,1,UAH,"x"y"z",1,d': "record",
+    't,a,1,UAH,x,1,"d\nu,a,2,UAH,x,1,d\nv,a,3,UAH,x,1,d': "record",
+}
+
+
+@pytest.mark.parametrize("bad_line", BAD_RECORDS)
 def test_one_bad_record_refuses_the_whole_ledger_dump(layer, deliver, bad_line):
     delivery = deliver({"a.csv": f"{LEDGER_HEADER}\nt,a,1,UAH,x,1,d\n", "b.csv": f"{LEDGER_HEADER}\n{bad_line}\n"})
-    with pytest.raises(READ_FAILURES):
+    with pytest.raises(UnreadableDelivery) as refusal:
         landing.land_ledger_dump(layer, delivery)
+    assert refusal.value.fault == BAD_RECORDS[bad_line]
     assert layer.table(TRANSACTIONS).read().isEmpty()
 
 
+def test_an_inbox_is_worked_through_once_across_a_stop(layer, deliver):
+    sound = f'{LEDGER_HEADER}\r\nt1,a,1.5,UAH,"é\r\n",1,d\r\nt2,a,,UAH,,1,d\r\n'
+    files = {"2024-02/a.csv": sound.replace("1.5", "1e3"), "2024-02/b/dump.csv": sound, "2024-03/a.csv": "id\n1\n"}
+    inbox = deliver({**files, "2024-03/_still uploading": ""}).path
+    with interrupted_before_publishing("refused_deliveries"), pytest.raises(Interruption):
+        intake.work_through_inbox(layer, inbox)
+    for _ in range(2):
+        intake.work_through_inbox(layer, inbox)
+    assert sorted(bag(intake.intake_report(layer, inbox)).elements()) == [
+        (date(2024, 2, 1), 1, "amount", 0, 0, 0),
+        (date(2024, 2, 1), 2, None, 2, Decimal("1.5"), 3),
+        (date(2024, 3, 1), 1, "header", 0, 0, 0),
+    ]
+    assert layer.table(TRANSACTIONS).read().count() == 2
+    kept = intake.refused_deliveries(layer).read().where("file LIKE '%2024-02/a.csv'").orderBy("position").collect()
+    assert "".join(f"{row.line}\n" for row in kept) == files["2024-02/a.csv"]
+
+
 def test_a_file_with_the_wrong_header_is_refused_and_can_be_sent_again(layer, deliver):
-    with pytest.raises(READ_FAILURES):
+    with pytest.raises(UnreadableDelivery, match="does not begin with"):
         landing.land_mcc_file(layer, deliver({"codes.csv": "category_description,mcc_code\nVets,0742\n"}))
     landing.land_mcc_file(layer, deliver({"codes.csv": 'mcc_code,category_description\n0742,"Pets, vets"\n,\n'}))
     landed = bag(layer.table(MCC_CODES).read(), *MCC_CODES.delivered.names)

@@ -9,12 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgermart.plans.rebuild import OnMalformed, rebuild, refresh_mart
+from ledgermart.mart.jobs import fact_transactions_lossless
+from ledgermart.mart.rules import LOSSLESS
+from ledgermart.plans.rebuild import OnMalformed, mart_report, rebuild, refresh_mart
+from ledgermart.plans.trace import trace_transaction
 from ledgermart.sources.schemas import SchemaMismatch
 from ledgermart.staging.rejects import CHECKS, MalformedValue, find_rejects
-from ledgermart.warehouse import DIMENSIONS, STAGING, DuplicateKey, Warehouse
+from ledgermart.warehouse import DIMENSIONS, FACTS, STAGING, DuplicateKey, RulesMismatch, Warehouse
 from tests.awkward_bank import awkward_tables
-from tests.support import Interruption, bag, interrupted_before_publishing, write_archive
+from tests.support import Interruption, assert_equals_a_rebuild, bag, interrupted_before_publishing, write_archive
 
 TABLES = [*STAGING, *DIMENSIONS, "fact_transactions"]
 
@@ -24,7 +27,7 @@ def contents(warehouse):
 
 
 def last_writes(warehouse, names):
-    return {name: warehouse.table(name).last_write() for name in names}
+    return {name: warehouse.table(name).last_write().number for name in names}
 
 
 def test_a_resumed_rebuild_equals_a_later_one_from_shuffled_rows(spark, awkward_bank, tmp_path):
@@ -45,6 +48,56 @@ def test_a_resumed_rebuild_equals_a_later_one_from_shuffled_rows(spark, awkward_
     assert {path: path.read_bytes() for path in Path(awkward_bank).iterdir()} == raw_files
 
 
+def small_bank(*customers):
+    """Each customer with an account and a purchase, whose prefix only the lossless rules recognise."""
+    return {
+        "raw_customers": [{"id": name} for name in customers],
+        "raw_accounts": [{"id": name, "customer_id": name} for name in customers],
+        "raw_transactions": [
+            {"transaction_id": name, "account_id": name, "description": "POKUPKA: Kiosk", "mcc": "1234"}
+            | {"transaction_date": f"2024-0{month}-09 10:00:00"}
+            for month, name in enumerate(customers, start=2)
+        ],
+    }
+
+
+@pytest.mark.parametrize("arrival", ["landed", "exported"])
+def test_rows_that_arrive_between_a_stop_and_the_restart_are_built_in(spark, tmp_path, arrival):
+    warehouse = Warehouse(spark, write_archive(tmp_path / "bank", **small_bank("ada")))
+    rebuild(warehouse, staging_only=True)
+    if arrival == "landed":
+        later = Warehouse(spark, write_archive(tmp_path / "later", **small_bank("bo")))
+        warehouse.raw.append_batch({name: later[name] for name in small_bank()}, "later")
+    else:
+        write_archive(tmp_path / "bank", **small_bank("ada", "bo"))
+    rebuild(warehouse)
+    assert_equals_a_rebuild(warehouse)
+    assert warehouse[FACTS].count() == warehouse["stg_customers"].count() == 2
+
+
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, write_archive(tmp_path_factory.mktemp("built"), **small_bank("ada", "bo")))
+    rebuild(warehouse)
+    return warehouse
+
+
+def test_a_lossless_star_beside_the_standard_one_leaves_no_key_dangling(spark, built):
+    standard = bag(built[FACTS])
+    assert bag(fact_transactions_lossless(spark, built.source, built.target), "merchant_name") == {("Kiosk",): 2}
+    assert bag(built[FACTS]) == standard
+    for star in (built, built.lossless()):
+        assert bag(mart_report(star), "dangling_facts") == {(0,): 6}
+    with pytest.raises(RulesMismatch):
+        Warehouse(spark, built.target, rules=LOSSLESS).refresh(FACTS)
+
+
+def test_a_trace_reads_only_its_transaction_s_month(spark, built):
+    traced = trace_transaction(spark, built.target, "bo")
+    assert bag(traced, "layer") == {("raw",): 1, ("staging",): 1, ("mart",): 1}
+    assert {Path(file).parent.name[-10:] for file in traced.inputFiles() if "month=" in file} == {"2024-03-01"}
+
+
 def test_a_wrong_raw_schema_stops_the_rebuild_before_any_write(spark, tmp_path):
     source = write_archive(tmp_path / "raw")
     pq.write_table(pa.table({"mcc_code": [742]}), f"{source}/raw_mcc_codes.parquet")

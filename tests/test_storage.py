@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from ledgermart.runtime.scratch import materialize, scratch_scope, shared_root
+from ledgermart.runtime.scratch import Iterations, materialize, scratch_scope, shared_root
 from ledgermart.session import run_together
+from ledgermart.sources.parts import MOST_PARTS, Part, due_for_folding
 from ledgermart.sources.schemas import SchemaMismatch
 from ledgermart.sources.tables import StoredTable
 from ledgermart.sources.upserts import append_unseen, put_changed, revise, upsert, with_removals
-from tests.support import Interruption, bag, interrupted_before_publishing
+from tests.support import Interruption, bag, interrupted_before_publishing, physical_plan
 
 
 @pytest.fixture
@@ -31,7 +33,7 @@ def test_a_batch_is_appended_once(table, rows):
     for batch_id in ("first", "second", "first"):
         table.append(rows(("a", 1)), batch_id)
     assert bag(table.read()) == {("a", 1): 2}
-    assert bag(table.read(except_batch="second")) == bag(table.written_by("second")) == {("a", 1): 1}
+    assert bag(table.before("second")) == bag(table.written_by("second")) == {("a", 1): 1}
 
 
 def test_a_stopped_write_is_never_seen_and_can_be_repeated(table, rows):
@@ -41,7 +43,7 @@ def test_a_stopped_write_is_never_seen_and_can_be_repeated(table, rows):
     assert bag(table.read()) == {("a", 1): 1} and not table.has_batch("next")
     table.append(rows(("b", 2)), "next")
     assert bag(table.read()) == Counter([("a", 1), ("b", 2)])
-    assert [write.number for write in table.obsolete_writes()] == [2]
+    assert [name[:17] for name in table.obsolete_folders()] == ["_write=0000000002"]
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, rows):
@@ -75,14 +77,62 @@ def test_a_batch_id_cannot_leave_the_table(table, rows):
 
 
 def test_merges_insert_replace_and_delete_through_compactions(table, rows, monkeypatch):
-    monkeypatch.setattr("ledgermart.sources.tables._MERGES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr("ledgermart.sources.parts.MOST_PARTS", 4)
     table.merge(rows(("a", 1), ("b", 1), (None, 1)))
     table.merge(with_removals(rows((None, 2), ("c", 2)), rows(("a", None))))
     table.merge(with_removals(rows(("a", 3)), rows(("c", None), ("never there", None))))
     assert bag(table.read()) == Counter([("a", 3), ("b", 1), (None, 2)])
     table.merge(rows(("b", 4)))
     assert bag(table.read()) == Counter([("a", 3), ("b", 4), (None, 2)])
-    assert [write.kind for write in table.current_writes()] == ["changes", "snapshot"]
+    assert [part.change for part in table.last_write().parts] == ["added", "replaced"]
+
+
+def test_a_table_with_200_appends_is_read_from_a_bounded_number_of_folders(spark, table):
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= MOST_PARTS
+    assert sorted(bag(table.read()).elements()) == [(number,) for number in range(200)]
+    assert table.has_batch("batch-0") and not table.has_batch("batch-200")
+
+
+def test_folding_spares_a_large_base_and_rewrites_a_row_only_a_few_times():
+    base = Part("_write=000000/_change=added", 10**9)
+    parts, rewritten = [base], 0
+    for number in range(1, 10_000):
+        if due := due_for_folding(parts):
+            size = sum(part.size for part in due)
+            parts = [*(part for part in parts if part not in due), Part(f"_write={number:06d}/_change=added", size)]
+            rewritten += size
+        parts.append(Part(f"_write={number:06d}+/_change=added", 1))
+    assert base in parts and len(parts) <= MOST_PARTS and rewritten < 10 * 10_000
+
+
+@pytest.fixture
+def monthly(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/monthly", ["key"], by_month="day")
+    days = spark.range(0, 400, 1, 20).selectExpr("id AS key", "IF(id > 0, make_date(2024, id % 4 + 1, 9), NULL) AS day")
+    table.replace(days.selectExpr("*", "0 AS value"))
+    return table
+
+
+def test_files_per_month_follow_the_data_and_not_the_tasks(monthly):
+    assert len(monthly.read().inputFiles()) == len(monthly.months()) == 5
+
+
+def test_a_merge_concerns_only_the_months_of_its_rows(spark, monthly):
+    march, before = date(2024, 3, 1), set(monthly.last_write().parts)
+    monthly.merge(spark.createDataFrame([(2, date(2024, 3, 9), 7), (0, None, 7)], monthly.read().schema))
+    assert "Join" not in physical_plan(monthly.read(monthly.months() - {march, None}))
+    for _ in range(2):
+        assert bag(monthly.read(), "value") == {(0,): 398, (7,): 2}
+        monthly.compact()
+    assert {part.month for part in set(monthly.last_write().parts) ^ before} == {march, None}
+    assert "Join" not in physical_plan(monthly.read())
+
+
+def test_a_replaced_row_can_move_to_another_month(spark, monthly):
+    upsert(monthly, spark.createDataFrame([(2, date(2023, 1, 1), 1)], monthly.read().schema), ["value"])
+    assert bag(monthly.read().where("key = 2")) == {(2, date(2023, 1, 1), 1): 1}
 
 
 def test_updates_write_only_what_differs(table, rows):
@@ -114,6 +164,14 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert outside.is_relative_to(urlparse(shared_root(spark)).path)
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    iterations, files = Iterations(spark), []
+    for _ in range(3):
+        with iterations.next_pass():
+            files.append(Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

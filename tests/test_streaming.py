@@ -9,27 +9,32 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgermart.plans.inventory import streamed_by_day
+from ledgermart.plans.rebuild import rebuild
 from ledgermart.sources.schemas import FEEDS
 from ledgermart.staging.events import DETAIL_FIELDS, parse_messages
 from ledgermart.streaming.counts import hourly_counts, mistimed_messages, start_event_counts
-from ledgermart.streaming.facts import start_fact_loading
+from ledgermart.streaming.facts import start_archiving, start_fact_loading
 from ledgermart.streaming.logins import login_alerts, start_login_alerts
 from ledgermart.streaming.runner import read_feed
-from ledgermart.streaming.staging import (
-    current_customers,
-    start_customer_state,
-    start_event_staging,
-    unidentified_messages,
-)
+from ledgermart.streaming.staging import current_customers, start_customer_state, start_event_staging
 from ledgermart.streaming.transfers import start_transfer_confirmation, transfer_confirmations
 from ledgermart.warehouse import UNRESOLVED, Warehouse
 from tests.awkward_bank import awkward_tables
-from tests.support import at, bag, interrupted_before_publishing, message, write_raw_file
+from tests.support import (
+    assert_equals_a_rebuild,
+    at,
+    bag,
+    interrupted_before_publishing,
+    message,
+    write_archive,
+    write_raw_file,
+)
 
 
 @pytest.fixture
-def warehouse(spark, awkward_bank, tmp_path):
-    return Warehouse(spark, awkward_bank, f"{tmp_path}/warehouse")
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, f"{tmp_path}/warehouse")
 
 
 @pytest.fixture
@@ -69,8 +74,10 @@ def stream_awkward_bank(deliver):
 
 def test_each_event_is_staged_once(warehouse, batch, stream_awkward_bank):
     stream_awkward_bank(start_event_staging, "raw_app_events", stop="unique_app_events")
-    assert bag(warehouse.table("unique_app_events").read()) == bag(batch["unique_app_events"])
-    assert unidentified_messages(warehouse).read().count() == batch["stg_app_events"].where("event_id IS NULL").count()
+    for name in ("raw_app_events", "stg_app_events", "unique_app_events"):
+        assert bag(warehouse.table(name).read()) == bag(batch[name])
+    unidentified = warehouse.table("unidentified_messages").read()
+    assert unidentified.count() == batch["stg_app_events"].where("event_id IS NULL").count()
 
 
 def test_customer_ties_are_settled_across_batches(warehouse, batch, stream_awkward_bank):
@@ -79,6 +86,8 @@ def test_customer_ties_are_settled_across_batches(warehouse, batch, stream_awkwa
 
 
 def test_every_transaction_becomes_a_fact_or_is_kept_aside(warehouse, batch, stream_awkward_bank):
+    static = ("raw_customers", "raw_accounts", "raw_fx_rates", "raw_mcc_codes")
+    warehouse.raw.append_batch({name: batch[name] for name in static}, "static")
     stream_awkward_bank(start_fact_loading, "raw_transactions", stop="unresolved_transactions")
     for name in ("stg_transactions", "fact_transactions", UNRESOLVED, "dim_merchant", "dim_transaction_type"):
         assert bag(warehouse.table(name).read()) == bag(batch[name])
@@ -86,6 +95,28 @@ def test_every_transaction_becomes_a_fact_or_is_kept_aside(warehouse, batch, str
     assert kept == bag(batch["raw_transactions"], "transaction_id")
 
 
+def test_streams_into_a_built_warehouse_repeat_no_id_and_survive_a_rebuild(spark, tmp_path):
+    def payments(*names):
+        same = {"account_id": "a", "amount": 2, "currency": "UAH", "transaction_date": "2024-01-02 00:00:00"}
+        return [{"transaction_id": name, **same} for name in names]
+
+    owners = {"raw_customers": [{"id": "c"}], "raw_accounts": [{"id": "a", "customer_id": "c"}]}
+    exports = write_archive(tmp_path / "exports", raw_transactions=payments("t1"), **owners)
+    warehouse = Warehouse(spark, exports, f"{tmp_path}/built")
+    rebuild(warehouse)
+    login = message("e", "user_login", "2024-01-01 00:00:00")
+    feeds = {"raw_transactions": payments("t1", "t2", "t2"), "raw_app_events": [login, {"event_payload": None}]}
+    for number in range(2):
+        for name, rows in feeds.items():
+            write_raw_file(tmp_path / name / f"{number}.parquet", name, rows)
+        start_archiving(warehouse, *(read_feed(spark, f"{tmp_path}/{name}", FEEDS[name]) for name in feeds)).awaitTermination()
+
+    assert_equals_a_rebuild(warehouse)
+    rebuild(Warehouse(spark, warehouse.target))
+    day = at("2024-01-01").date()
+    assert bag(streamed_by_day(warehouse)) == {("transactions", day, 2, 2, 2, 4): 1, ("app_events", day, 4, 4, 0, 0): 1}
+
+
 def test_on_time_messages_are_counted_and_the_rest_set_aside(warehouse, batch, stream_awkward_bank):
     stream_awkward_bank(start_event_counts, "raw_app_events", stop="hourly_event_counts")
     events, hours = batch["stg_app_events"].collect(), defaultdict(list)
