@@ -1,13 +1,15 @@
 """The exact Jaccard self-join of documents on word n-grams, and the groups that its links form.
 
 1. Each text becomes a set in one global order (:mod:`ngram_order`), and equal sets are represented by one document.
-2. Two similar sets share an n-gram among their first few. Such an opener belongs to the *cell* of the smallest document
-   that it opens, so near copies meet in a few cells however many openers they share. Most documents are in none.
-3. Cells are joined by :mod:`prefix_tree`, in blocks of bounded size. A pair counts only in the cell of its first
-   common n-gram. A task returns a spanning forest and counts of the links that it finds, never the pairs themselves.
-4. The forests are merged into connected components.
-
-N-grams are compared by hashes of at least 56 bits.
+2. Two similar sets have several n-grams in common among their first few. A set that shares too few of its own with
+   anyone is done with, and most are.
+3. The first common n-gram, or *opener*, of the others belongs to the *cell* of the smallest document that it may open.
+   So near copies meet in a few cells, however many openers they share.
+4. Cells are joined by :mod:`prefix_tree`, in blocks of bounded size. A pair counts only in the cell of its opener.
+   A task returns a spanning forest and counts of the links that it finds, never the pairs themselves.
+5. The forests are merged into connected components.
+
+N-grams are compared by hashes of at least 55 bits.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from ledgermart.runtime.sizes import broadcast_if_small, shuffle_partitions
 
 # A set fills a block as if it had at least this share of the block's n-grams, which bounds the sets per block too.
 _SETS_PER_BLOCK = 1000
+# A prefix is lengthened by one n-gram for every so many in the set. Each is one more that similar sets share there.
+_NGRAMS_PER_EXTRA_MATCH = 40
 _TILE = ["cell", "low", "high"]
 
 
@@ -66,20 +70,22 @@ def jaccard_groups(
     order = spark.sparkContext.broadcast(NgramOrder.learn(texts.select("text"), width))
     summaries = materialize(_summaries(texts, order, least))
     linkable = complete(summaries, "fingerprint")
-    classes = materialize(linkable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    members = materialize(_cell_members(linkable))
+    classes = linkable.groupBy("fingerprint", "needed", "last_opener")
+    classes = materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    members = materialize(_cell_members(linkable, classes))
     sets = materialize(_sets(texts, classes.join(members.select("id").distinct(), "id"), order))
 
     load = F.greatest(F.col("size") / block_ngrams, F.lit(1 / _SETS_PER_BLOCK))
     members = members.join(sets.select("id", F.least(load, F.lit(1)).alias("load")), "id")
-    known, members = (None, members.withColumn("settled", F.lit(False))) if count_links else _settle(members, sets, least)
+    members = members.withColumn("settled", F.lit(False))
+    known, members = (None, members) if count_links else _settle(members, sets, least)
     found = materialize(_join_tiles(_all_tiles(members), sets, least))
     edges = found.select(F.col("id").alias("source"), F.col("root").alias("target"))
-    components = connected_components(edges.union(known) if known else edges).withColumnRenamed("node", "id")
+    components = connected_components(edges if known is None else edges.union(known)).withColumnRenamed("node", "id")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = classes.join(components, "id", "left").join(links, "id", "left").withColumnRenamed("id", "first_copy")
-    return lookup(summaries.drop("prefix"), classes, ["fingerprint"]).select(
+    return lookup(summaries.select("id", "size", "fingerprint"), classes, ["fingerprint"]).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "first_copy", "id").alias("component_id"),
@@ -110,24 +116,37 @@ def drop_near_duplicates(
 
 
 def _summaries(texts: DataFrame, order: Broadcast[NgramOrder], threshold: Fraction) -> DataFrame:
-    """Each set's ``size``, a ``fingerprint`` that equal sets share, and the ``prefix`` in which its links must begin."""
+    """Each set's ``size``, a ``fingerprint`` that equal sets share, and its ``prefix``.
+
+    The prefix has at least the ``needed`` number of n-grams in common with that of any similar set, and the first of
+    them is no greater than ``last_opener``.
+    """
 
     def summarize(rows: Iterator[tuple]) -> Iterator[tuple]:
         for id_, text in rows:
-            ngrams = order.value.ordered_set(text)
-            fingerprint = xxh3_128_digest(ngrams) if len(ngrams) and id_ is not None else None
-            yield id_, len(ngrams), fingerprint, ngrams[: prefix_length(len(ngrams), threshold)].astype(np.int64)
+            ngrams = order.value.ordered_set(text).view(np.int64)
+            size, openers = len(ngrams), prefix_length(len(ngrams), threshold)
+            if not size or id_ is None:
+                yield id_, size, None, None, None, None
+                continue
+            prefix = ngrams[: openers + size // _NGRAMS_PER_EXTRA_MATCH].copy()
+            needed = 1 + size * threshold.numerator // (threshold.denominator * _NGRAMS_PER_EXTRA_MATCH)
+            yield id_, size, xxh3_128_digest(ngrams), prefix, needed, ngrams[openers - 1]
 
-    return map_rows(texts, summarize, "id long, size long, fingerprint binary, prefix array<long>")
+    schema = "id long, size long, fingerprint binary, prefix array<long>, needed long, last_opener long"
+    return map_rows(texts, summarize, schema)
 
 
-def _cell_members(summaries: DataFrame) -> DataFrame:
+def _cell_members(summaries: DataFrame, classes: DataFrame) -> DataFrame:
     """Each ``cell`` with the ``id`` of every distinct set in it, and the ``openers`` that bring the set there."""
-    distinct_sets = first_per_key(summaries, ["fingerprint"], ["id"])
-    postings = distinct_sets.select("id", F.explode("prefix").alias("opener"))
-    holders = postings.groupBy("opener").agg(F.min("id").alias("cell"), F.count("*").alias("holders"))
-    shared = materialize(holders.where(F.col("holders") > 1).drop("holders"))
-    met = postings.join(broadcast_if_small(shared), "opener")
+    postings = first_per_key(summaries, ["fingerprint"], ["id"]).select("id", F.explode("prefix").alias("ngram"))
+    shared = postings.groupBy("ngram").count().where(F.col("count") > 1)
+    matches = lookup(postings, shared, ["ngram"], "inner").groupBy("id").agg(F.collect_list("ngram").alias("shared"))
+    hopeful = matches.join(classes, "id").where(F.size("shared") >= F.col("needed"))
+    may_open = F.filter("shared", lambda ngram: ngram <= F.col("last_opener"))
+    openings = materialize(hopeful.select("id", F.explode(may_open).alias("opener")))
+    cells = openings.groupBy("opener").agg(F.min("id").alias("cell"), F.count("*").alias("holders"))
+    met = lookup(openings, cells.where(F.col("holders") > 1), ["opener"], "inner")
     return met.groupBy("cell", "id").agg(F.collect_list("opener").alias("openers"))
 
 
@@ -156,17 +175,19 @@ def _settle(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[D
     blocks = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowded, found = materialize_measured(blocks.where(F.col("blocks") > 2))
     if not found["rows"]:
-        return None, members.withColumn("settled", F.lit(False))
+        return None, members
     crowd = members.join(broadcast_if_small(crowded), "cell")
     block = _block_among(F.col("blocks"), F.col("deal")) * 2 + F.col("deal")
-    dealt = crowd.withColumn("deal", F.explode(F.lit([0, 1]))).withColumns(dict.fromkeys(["block", "low", "high"], block))
+    twice = crowd.withColumn("deal", F.explode(F.lit([0, 1])))
+    dealt = twice.withColumns(dict.fromkeys(["block", "low", "high"], block))
     known = connected_components(_join_tiles(dealt, sets, threshold).toDF("source", "target", "links"))
 
     labelled = members.join(known.withColumnRenamed("node", "id"), "id", "left")
     sizes = complete(labelled, "component").groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
-    return known, materialize(lookup(labelled, largest, ["cell"]).select(*members.columns, settled.alias("settled")))
+    marked = lookup(labelled, largest, ["cell"]).withColumn("settled", settled)
+    return known, materialize(marked.select(members.columns))
 
 
 def _all_tiles(members: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from ledgermart.runtime.sizes import shuffle_partitions
 _WORD_BITS, _NGRAM_BITS = 20, 22
 _COUNTERS = (1 << _WORD_BITS) + (1 << _NGRAM_BITS)
 _COUNTER_CHUNKS = 64
-# An n-gram's place in the order is one byte of commonness, followed by the high 56 bits of its hash.
+# An n-gram's place in the order is one byte of commonness and the high 55 bits of its hash, so it fits a signed long.
 _REPEATED = 128
 _NOISE_DEVIATIONS = 5
 
@@ -86,7 +86,7 @@ class NgramOrder:
         levels = self.word_levels[_counter(words, _WORD_BITS)]
         by_words = np.convolve(levels, np.ones(width, np.uint64), "valid") // width
         repeats = self.repeat_levels[_counter(ngrams, _NGRAM_BITS)]
-        places = np.where(repeats, _REPEATED + repeats, by_words) << 56 | ngrams >> 8
+        places = np.where(repeats, _REPEATED + repeats, by_words) << 55 | ngrams >> 9
         places.sort()
         return places[np.concatenate([[True], places[1:] != places[:-1]])]
 
