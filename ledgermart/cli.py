@@ -105,7 +105,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Erase customers' personal data from every table, and list the superseded folders that still have to be removed."""
+    """Erase customers' personal data from every table, and list the superseded folders that must still be removed."""
     warehouse = _warehouse(spark, options)
     incremental.catch_up(warehouse)
     before = erasure.personal_data_census(warehouse)

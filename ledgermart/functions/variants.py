@@ -67,7 +67,8 @@ def json_number(document: Column, path: str) -> Column:
     number = F.replace(text, F.lit(_NUMBER_MARK))
     # With an exponent this long a number is zero or out of range, and working it out exactly could take hours.
     extreme = F.when(number.rlike(r"[eE][+-]?0*+\d{6}"), number.try_cast("double").try_cast(MONEY))
-    return F.when(text.startswith(_NUMBER_MARK), extreme.otherwise(number.try_cast(MONEY))).otherwise(parse_number(text))
+    from_number = extreme.otherwise(number.try_cast(MONEY))
+    return F.when(text.startswith(_NUMBER_MARK), from_number).otherwise(parse_number(text))
 
 
 def json_boolean(document: Column, path: str) -> Column:

@@ -36,7 +36,8 @@ def fact_daily_balances(
 
     def dated(rows: DataFrame, moment: str) -> DataFrame:
         """What happened before the period counts towards its first day."""
-        return rows.where(F.col(moment) < end).withColumn("balance_date", F.greatest(F.to_date(moment), F.lit(first_day)))
+        day = F.greatest(F.to_date(moment), F.lit(first_day))
+        return rows.where(F.col(moment) < end).withColumn("balance_date", day)
 
     reports = dated(complete(account_images(warehouse["raw_accounts"]), "balance"), "_ingested_at")
     # From here on an account has one row per day of the period at most, so its windows are small.
@@ -58,7 +59,7 @@ def fact_daily_balances(
     moved = F.sum("moved").over(Window.partitionBy("account_id", "reported_at").orderBy("balance_date"))
     valued = convert_currency(
         days.join(moves, place, "left").withColumn("closing_balance", F.col("balance") + or_zero(moved)),
-        filled_rates(warehouse["daily_rates"]).select("currency_code", F.col("rate_date").alias("balance_date"), "rate_to_uah"),
+        filled_rates(warehouse["daily_rates"]).withColumnRenamed("rate_date", "balance_date"),
         amount="closing_balance",
         currency="currency_code",
         day="balance_date",

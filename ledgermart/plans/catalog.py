@@ -20,7 +20,7 @@ def publish(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """Create a catalog schema per layer and a view per stored table, and return the views' names.
 
     This is needed once. From then on every write to the warehouse, by any job that shares the catalog, creates or
-    updates its table's view. ``prefix`` goes before each schema's name, to keep several warehouses apart in one catalog.
+    updates its table's view. ``prefix`` goes before each schema's name, to keep warehouses apart in one catalog.
     """
     for layer in sorted(set(map(layer_of, CORE_TABLES))):
         warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}`")

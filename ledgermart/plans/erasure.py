@@ -69,7 +69,8 @@ def _without_their_messages(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """An id in quotes is found by an equality join on the stretches between a message's quotes."""
     parsed = materialize(parse_messages(rows).select(*rows.columns, "customer_id"))
     unowned, payload = parsed.where(F.col("customer_id").isNull()), F.col("event_payload")
-    stretches = unowned.select(payload).distinct().withColumn("stretch", F.explode(F.array_distinct(F.split(payload, '"'))))
+    between_quotes = F.explode(F.array_distinct(F.split(payload, '"')))
+    stretches = unowned.select(payload).distinct().withColumn("stretch", between_quotes)
     sought = ids.withColumn("stretch", F.substring_index("customer_id", '"', 1))
     suspects = stretches.select(F.sha2(payload, 256).alias("digest"), "stretch").join(sought, "stretch")
     mentions = payload.contains(F.concat(F.lit('"'), "mentioned", F.lit('"')))
@@ -105,9 +106,11 @@ def _erase_from_landed_rows(warehouse: Warehouse, ids: DataFrame) -> list[Stored
         "raw_accounts": partial(_blanked, ids=ids, owner="customer_id", columns=["account_number"]),
         "raw_app_events": partial(_without_their_messages, ids=ids),
     }
-    tables = dict.fromkeys([warehouse.raw.quarantine(APP_EVENTS), counts.mistimed_messages(warehouse)], erasers["raw_app_events"])
+    set_aside = warehouse.raw.quarantine(APP_EVENTS), counts.mistimed_messages(warehouse)
+    tables = dict.fromkeys(set_aside, erasers["raw_app_events"])
     for name, erase in erasers.items():
-        tables |= dict.fromkeys([warehouse.table(name), warehouse.store("accepted", name), warehouse.store("held", name)], erase)
+        gated = (warehouse.store(layer, name) for layer in ("accepted", "held"))
+        tables |= dict.fromkeys([warehouse.table(name), *gated], erase)
     return _rewrite(warehouse, tables)
 
 
@@ -143,7 +146,7 @@ def personal_data_census(warehouse: Warehouse) -> DataFrame:
 
     def line(name: str) -> DataFrame:
         rows = warehouse.table(name).read()
-        personal = sum((F.count(column) for column in _PERSONAL_COLUMNS if column in rows.columns), F.lit(0).cast("long"))
+        personal = sum(map(F.count, set(_PERSONAL_COLUMNS) & set(rows.columns)), F.lit(0).cast("long"))
         amounts = [F.sum(column) for column in ("amount", "transaction_amount_uah") if column in rows.columns]
         return rows.agg(F.lit(name), F.count("*"), personal, *(amounts or [F.lit(None).cast(MONEY)]))
 

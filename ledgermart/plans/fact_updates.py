@@ -34,7 +34,8 @@ def update_facts(warehouse: Warehouse, batch_id: str) -> None:
     facts, waiting = run_together(warehouse.spark, steps)
     revisited = earlier.select("transaction_id", F.lit(REPLACED).alias(CHANGE))
     facts = lookup(facts, revisited, ["transaction_id"]).fillna(ADDED, CHANGE)
-    lost = not_matching(matching(waiting, earlier, unresolved.keys, unique=True), was_waiting, unresolved.keys, unique=True)
+    were_facts = not_matching(earlier, was_waiting, unresolved.keys, unique=True)
+    lost = matching(waiting, were_facts, unresolved.keys, unique=True)
     removals = lost.select("transaction_id", month_of("transaction_timestamp").alias(FACT_PARTITION))
     writes = [
         partial(warehouse.table(FACTS).merge, with_removals(facts, removals), batch_id),
@@ -67,7 +68,8 @@ def _written(warehouse: Warehouse, name: str, batch_id: str, *changes: str) -> D
 
 def _affected_earlier(warehouse: Warehouse, batch_id: str) -> tuple[DataFrame, DataFrame]:
     """The earlier staged transactions that the batch bears on, and the unresolved rows of those that were no facts."""
-    if not any(warehouse.table(name).has_batch(batch_id) for name in ("stg_currency_rates", "dim_account", "dim_customer")):
+    looked_up = map(warehouse.table, ["stg_currency_rates", "dim_account", "dim_customer"])
+    if not any(table.has_batch(batch_id) for table in looked_up):
         return warehouse.table("stg_transactions").read(months=()), warehouse.table(UNRESOLVED).read(months=())
     changes = [_changed_rates(warehouse, batch_id), _affected_accounts(warehouse, batch_id)]
     rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])

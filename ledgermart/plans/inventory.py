@@ -22,7 +22,8 @@ def rows_by_day(warehouse: Warehouse) -> DataFrame:
 
     The day is that of loading, of a customer version's start or of a fact's transaction; other dimensions have none.
     """
-    measures = total("transaction_amount_uah").alias("amount_uah"), F.count_distinct("customer_key").alias("customer_versions")
+    worth, versions = total("transaction_amount_uah"), F.count_distinct("customer_key")
+    measures = worth.alias("amount_uah"), versions.alias("customer_versions")
     lines = []
     for name in CORE_TABLES:
         rows = warehouse.table(name).read()

@@ -61,7 +61,7 @@ def rebuild(
 ) -> None:
     """Replace every staging and mart table, in the order in which they depend on each other. Raw tables are only read.
 
-    A stopped run continues where it was, unless the options or the raw tables have changed since, or it is given another
+    A stopped run continues where it was, unless the options or the raw tables have changed since, or it has another
     ``run_id``. The default id changes whenever the facts, which come last, are written, so a finished run is repeated.
     ``staging_only`` pauses the run before the mart. Tables that are stored only on request are kept current too.
     """

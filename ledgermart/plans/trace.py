@@ -135,6 +135,7 @@ def narrowed_to_transaction(warehouse: Warehouse, transaction_id: str) -> Wareho
 
     account = fetched(trace_record(warehouse["dim_account"], "account_id", account_id, ["*"]))
     (owner,) = account.select("customer_id").first() or (None,)
-    versions = trace_record(_narrowed(warehouse, "raw_customers", "id", owner)["dim_customer"], "customer_id", owner, ["*"])
+    versions = _narrowed(warehouse, "raw_customers", "id", owner)["dim_customer"].where(F.col("customer_id") == owner)
     not_over = F.col("valid_to").isNull() | (F.col("valid_to") > F.timestamp_micros(F.lit(micros)))
-    return warehouse.using(dim_account=account, dim_customer=fetched(versions.where(not_over).orderBy("valid_from").limit(1)))
+    version = fetched(versions.where(not_over).orderBy("valid_from").limit(1))
+    return warehouse.using(dim_account=account, dim_customer=version)

@@ -52,7 +52,8 @@ def attempts_in(spark: SparkSession, inbox: str) -> list[Attempt]:
             names = [name for name in Folder(spark, f"{inbox}/{folder}").names() if name[0] not in "._"]
             for number, name in enumerate(names, 1):
                 batch_id = f"inbox-{month[0]}-{crc32(name.encode()):08x}"
-                found.append(Attempt(date.fromisoformat(f"{month[0]}-01"), number, f"{inbox}/{folder}/{name}", batch_id))
+                first_day = date.fromisoformat(f"{month[0]}-01")
+                found.append(Attempt(first_day, number, f"{inbox}/{folder}/{name}", batch_id))
     return found
 
 
@@ -70,7 +71,7 @@ def work_through_inbox(layer: RawLayer, inbox: str, loaded_at: datetime | None =
             return refusal
 
     def entry(attempt: Attempt, refusal: UnreadableDelivery | None) -> DataFrame:
-        verdict = (F.lit(value).cast("string") for value in ((refusal.fault, str(refusal)) if refusal else (None, None)))
+        verdict = (F.lit(value).cast("string") for value in (refusal and refusal.fault, refusal and str(refusal)))
         row = spark.range(1, numPartitions=1).select(*map(F.lit, attempt), F.lit(loaded_at), *verdict)
         return row.toDF("delivery_month", "attempt", "path", "batch_id", "handled_at", "fault", "reason")
 

@@ -22,7 +22,7 @@ Batch = Mapping[str, DataFrame]
 class RawLayer:
     """The raw tables of the warehouse at ``location``.
 
-    Until a feed has landed here, its rows are those of the export ``<table>.parquet`` in ``archive``, by default the same
+    Until a feed has landed here, its rows are those of the export ``<table>.parquet`` in ``archive``, by default this
     folder. Its first landing copies them in, so an export is never written to and never lost from view.
     """
 
@@ -58,7 +58,7 @@ class RawLayer:
         return archive.size_of(name), archive.changed_at(name)
 
     def create(self, names: Iterable[str] = FEEDS) -> None:
-        """Create those of the named tables that are missing, from their exports or else empty, and their quarantines."""
+        """Create the named tables that are missing, from their exports or else empty, and their quarantines."""
         run_together(self.spark, [partial(self._create, FEEDS[name]) for name in names])
 
     def _create(self, feed: Feed) -> None:

@@ -30,7 +30,7 @@ _BATCH_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 class Write(NamedTuple):
-    """One completed write: its ``own`` parts, all the table's ``parts`` after it, and the latest ``snapshot`` so far."""
+    """One completed write: its ``own`` parts, all the table's ``parts`` after it, and the latest ``snapshot``."""
 
     number: int
     kind: str
@@ -97,7 +97,8 @@ class StoredTable:
     def written_by(self, batch_id: str, changes: Container[str] = (ADDED, REPLACED, REMOVED)) -> DataFrame:
         """The rows that one batch added, replaced or removed."""
         write = self._write_of(batch_id)
-        return self._scan([part for part in write.own if part.change in changes], write.schema).select(write.schema.names)
+        parts = [part for part in write.own if part.change in changes]
+        return self._scan(parts, write.schema).select(write.schema.names)
 
     def appended(self, after: int, up_to: int) -> DataFrame | None:
         """The rows appended after one write and up to another, or None if there was no append."""
@@ -168,7 +169,8 @@ class StoredTable:
 
     def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
         months = [f"{self.month_column} date"] if self.by_month and self.month_column not in schema.names else []
-        columns = StructType([*schema, *StructType.fromDDL(", ".join([f"{WRITE} string", f"{CHANGE} string", *months]))])
+        bookkeeping = StructType.fromDDL(", ".join([f"{WRITE} string", f"{CHANGE} string", *months]))
+        columns = StructType([*schema, *bookkeeping])
         if not parts:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in columns)).limit(0)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
@@ -213,7 +215,7 @@ class StoredTable:
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
         folders = [folder]
         for _ in levels:
-            folders = [f"{above}/{name}" for above in folders for name in _subfolders(self.spark, f"{self.path}/{above}")]
+            folders = [f"{top}/{name}" for top in folders for name in _subfolders(self.spark, f"{self.path}/{top}")]
         return [Part(name, self._folder.size_of(name)) for name in folders]
 
     def _publish(self, kind: str, batch_id: str | None, schema: StructType, own: list[Part], kept: list[Part]) -> None:

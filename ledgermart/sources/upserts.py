@@ -98,7 +98,7 @@ def stored_like(table: StoredTable, rows: DataFrame, columns: Sequence[str]) ->
 
 
 def within_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is null or within the range of ``rows``. With serial ids, scans skip all older files."""
+    """The stored rows whose key is null or within the range of ``rows``. With serial ids, scans skip older files."""
     least, greatest = rows.agg(F.min(key), F.max(key)).first()
     return stored.where(F.col(key).between(least, greatest) | F.col(key).isNull())
 

@@ -31,10 +31,11 @@ def start_fact_loading(warehouse: Warehouse, transactions: DataFrame, interval:
 def start_archiving(
     warehouse: Warehouse, transactions: DataFrame, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Do as :func:`start_fact_loading` does, and also land and stage every app message, however unreadable or repeated."""
+    """Do as :func:`start_fact_loading` does, and land and stage every app message, however unreadable or repeated."""
 
     def apply_batch(rows: DataFrame, batch_id: str) -> None:
-        ledger, app = (rows.where(F.col("feed") == feed.table).select(feed.schema.names) for feed in (TRANSACTIONS, APP_EVENTS))
+        feeds = TRANSACTIONS, APP_EVENTS
+        ledger, app = (rows.where(F.col("feed") == feed.table).select(feed.schema.names) for feed in feeds)
         load_batch(warehouse, {TRANSACTIONS.table: _with_new_ids(warehouse, ledger), APP_EVENTS.table: app}, batch_id)
 
     both = transactions.withColumn("feed", F.lit(TRANSACTIONS.table)).unionByName(

@@ -28,12 +28,14 @@ def test_names_given_before_the_first_build_show_every_later_load(spark, tmp_pat
         raw_app_events=[message("e", "user_login", day), {"event_payload": "{}"}],
     )
     owners = {"a": "c2", "b": "nobody"}
-    load("second", raw_accounts=[{"id": a, "customer_id": c, "_ingested_at": at("2024-02-01")} for a, c in owners.items()])
+    later = at("2024-02-01")
+    load("second", raw_accounts=[{"id": a, "customer_id": c, "_ingested_at": later} for a, c in owners.items()])
 
     warehouse = Warehouse(spark, folder)
     for name in (*CORE_TABLES, UNRESOLVED):
         assert bag(spark.table(f"named_{layer_of(name)}.{name}")) == bag(warehouse.table(name).read()), name
-    assert bag(spark.sql("SELECT transaction_id, customer_id FROM named_mart.fact_transactions")) == {("moves", "c2"): 1}
+    facts = spark.sql("SELECT transaction_id, customer_id FROM named_mart.fact_transactions")
+    assert bag(facts) == {("moves", "c2"): 1}
 
     profile = {row[:3]: row[3:] for row in bag(column_profile(spark, "named_"))}
     assert profile["raw", "raw_customers", "id"] == (3, 0, 2)

@@ -58,7 +58,8 @@ def warehouse(spark, tmp_path):
 
 
 def files_with_secrets(folder: str) -> list[Path]:
-    contents = ((file, str(pq.ParquetFile(file).read().to_pylist()).lower()) for file in Path(folder).rglob("*.parquet"))
+    files = Path(folder).rglob("*.parquet")
+    contents = ((file, str(pq.ParquetFile(file).read().to_pylist()).lower()) for file in files)
     return [file for file, content in contents if "secret" in content or "'555777'" in content]
 
 

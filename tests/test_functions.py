@@ -145,4 +145,5 @@ def test_json_numbers_are_read_exactly_as_written(spark):
     readers = {"text": variants.json_text, "number": variants.json_number, "kind": variants.json_type}
     fields = {name: ("$.a.n", read) for name, read in readers.items()} | {"whole": ("$.a", variants.json_source)}
     read = flatten_json(spark.createDataFrame(payloads, "payload string"), "payload", fields).drop("payload")
-    assert set(map(tuple, read.collect())) == {(text, value, "number", f'{{"n":{text}}}') for text, value in expected.items()}
+    wanted = {(text, value, "number", f'{{"n":{text}}}') for text, value in expected.items()}
+    assert set(map(tuple, read.collect())) == wanted

@@ -109,7 +109,8 @@ def test_streams_into_a_built_warehouse_repeat_no_id_and_survive_a_rebuild(spark
     for number in range(2):
         for name, rows in feeds.items():
             write_raw_file(tmp_path / name / f"{number}.parquet", name, rows)
-        start_archiving(warehouse, *(read_feed(spark, f"{tmp_path}/{name}", FEEDS[name]) for name in feeds)).awaitTermination()
+        streams = (read_feed(spark, f"{tmp_path}/{name}", FEEDS[name]) for name in feeds)
+        start_archiving(warehouse, *streams).awaitTermination()
 
     assert_equals_a_rebuild(warehouse)
     rebuild(Warehouse(spark, warehouse.target))

@@ -70,7 +70,7 @@ def every(days: list[int], account: str) -> list[dict]:
 
 EXAMPLES = {
     "app_events_unique": Example(
-        bank(app_events=[{"event_payload": f'{{"eventId": {written}}}'} for written in ("1.50", "1.5", '"1.5"', "[1]")]),
+        bank(app_events=[{"event_payload": f'{{"eventId": {text}}}'} for text in ("1.50", "1.5", '"1.5"', "[1]")]),
         [("1.50",), ("1.5",)],
         view=lambda rows: rows.select("event_id"),
     ),
@@ -80,7 +80,7 @@ EXAMPLES = {
                 event("typed", "x", "02-01", success=False, amount="1.25", toCard=4000, selectedCategories=["a", "a"]),
                 event("typed", "x", "02-02", success=True),
                 event("mistyped", "x", "02-01", success="true", amount="1e3", toCard={}, selectedCategories="a"),
-                {"event_payload": '{"eventId": "exact", "details": {"amount": 1234567890123456.789e0, "toCard": 1.50}}'},
+                {"event_payload": '{"eventId":"exact","details":{"amount":1234567890123456.789e0,"toCard":1.50}}'},
                 {"event_payload": '{"eventId": "no object", "details": [{"amount": 1}]}'},
             ]
         ),
@@ -142,8 +142,12 @@ EXAMPLES = {
         {"first_month": FEB, "last_month": MAR},
     ),
     "daily_rates_filled": Example(
-        bank(fx_rates=[rate("02-01", 9), rate("02-01", 7, landed="02-05"), rate("02-02", "null"), rate("02-03", 5, "EUR")]),
-        [("USD", FEB + timedelta(age), 7, FEB, age) for age in range(3)] + [("EUR", date(2024, 2, 3), 5, date(2024, 2, 3), 0)],
+        bank(
+            fx_rates=[rate("02-01", 9), rate("02-01", 7, landed="02-05")]
+            + [rate("02-02", "null"), rate("02-03", 5, "EUR")]
+        ),
+        [("USD", FEB + timedelta(age), 7, FEB, age) for age in range(3)]
+        + [("EUR", date(2024, 2, 3), 5, date(2024, 2, 3), 0)],
     ),
     "fanout_overstatement": Example(
         bank(
@@ -157,7 +161,7 @@ EXAMPLES = {
     "reassigned_transactions": Example(
         bank(
             *(pay(day, -1, day, "a") for day in ("01-15", "02-01", "02-29 23:59:59", "03-01")),
-            accounts=[image("a", "01-01", customer_id="c1"), image("a", "02-01"), image("a", "03-01", customer_id="c1")],
+            accounts=[image("a", customer_id="c1"), image("a", "02-01"), image("a", "03-01", customer_id="c1")],
         ),
         [(day, "a", on(day), -1, "UAH", None, "c1") for day in ("02-01", "02-29 23:59:59")],
     ),
@@ -218,7 +222,10 @@ EXAMPLES = {
     ),
     "activity_calendar": Example(
         bank(pay("in", 5, "02-29"), pay("out", -2, "02-29 23:59:59"), pay("no fact", 9, "03-01", "unknown")),
-        [(date(2024, 2, 29), 2024, 1, 2, "February", 29, "Thursday", 2, 5, 2), (MAR, 2024, 1, 3, "March", 1, "Friday", 0, 0, 0)],
+        [
+            (date(2024, 2, 29), 2024, 1, 2, "February", 29, "Thursday", 2, 5, 2),
+            (MAR, 2024, 1, 3, "March", 1, "Friday", 0, 0, 0),
+        ],
         view=lambda rows: rows.where("full_date BETWEEN '2024-02-29' AND '2024-03-01'"),
     ),
     "spend_rollup": Example(
@@ -236,7 +243,8 @@ EXAMPLES = {
     ),
     "spend_by_status_then_and_now": Example(
         bank(
-            *(pay(day, -amount, day) for amount, day in ((1, "02-09 23:59:59"), (2, "02-10"), (4, "02-11"), (-8, "02-12"))),
+            *(pay(day, amount, day) for amount, day in ((-1, "02-09 23:59:59"), (-2, "02-10"), (-4, "02-11"))),
+            pay("inward", 8, "02-12"),
             customers=[image("c1"), image("c1", "02-10", status="B"), image("c1", "03-01", status="C")],
         ),
         [(FEB, None, "C", None, 1, 1, 1), (FEB, "B", "C", None, 2, 1, 6)],
@@ -267,9 +275,11 @@ EXAMPLES = {
             pay("food", -3, "02-02"),
             pay("no category", -9, "02-03", mcc="9999"),
             pay("untimed", -50, None),
-            app_events=[event(name, "x", "02-01", device=name) for name in ("e10", "e9", "e9")] + [event("e", "x", "03-01")],
+            app_events=[event(name, "x", "02-01", device=name) for name in ("e10", "e9", "e9")]
+            + [event("e", "x", "03-01")],
         ),
-        [("c1", None, 1, 4, on("02-03"), 15, "Food", 3, "e9")] + [(c, None, 1, 0, None, 0, None, 0, None) for c in ("c2", "c3")],
+        [("c1", None, 1, 4, on("02-03"), 15, "Food", 3, "e9")]
+        + [(customer, None, 1, 0, None, 0, None, 0, None) for customer in ("c2", "c3")],
     ),
     "customer_rfm": Example(
         bank(
@@ -338,7 +348,8 @@ EXAMPLES = {
         bank(
             pay("7", -3, "02-01"),
             app_events=[
-                *(event(f"by {c}", "support_chat_initiated", "02-02", c, transactionId="7") for c in ("c1", "c2", None)),
+                *(event(f"by {c}", "support_chat_initiated", "02-02", c, transactionId="7") for c in ("c1", "c2")),
+                event("by None", "support_chat_initiated", "02-02", None, transactionId="7"),
                 event("missing", "support_chat_initiated", "02-02", transactionId="07"),
                 event("a number", "support_chat_initiated", "02-02", transactionId=7),
                 event("shouted", "SUPPORT_CHAT_INITIATED", "02-02", transactionId="7"),
@@ -363,7 +374,7 @@ EXAMPLES = {
     "facts_by_owner_at_the_time": Example(
         bank(
             *(pay(day, -1, day, "a") for day in ("01-02", "01-31 23:59:59", "02-01", "03-01")),
-            accounts=[image("a", "01-10", customer_id="c1"), image("a", "02-01", customer_id="c2"), image("a", "03-01")],
+            accounts=[image("a", day, customer_id=c) for day, c in (("01-10", "c1"), ("02-01", "c2"), ("03-01", None))],
         ),
         [("01-02", "c1", None), ("01-31 23:59:59", "c1", None), ("02-01", "c2", None)],
         view=lambda rows: rows.select("transaction_id", "customer_id", "current_customer_id"),
@@ -389,9 +400,9 @@ EXAMPLES = {
             pay("unchanged", 1, "02-01", "a1", _ingested_at=on("02-29 23:59:59")),
             pay("late", 2, "02-01", "a1", _ingested_at=on("03-01")),
             pay("revalued", 1, "02-01", "a1", currency="USD"),
-            *(pay(name, amount, "02-01", name) for name, amount in (("new", 4), ("lost", 8), ("sold", 16), ("never", 32))),
+            *(pay(name, 4 << at, "02-01", name) for at, name in enumerate(["new", "lost", "sold", "never"])),
             accounts=[image(name, customer_id="c1") for name in ("a1", "lost", "sold")]
-            + [image("new", "03-01", customer_id="c1"), image("lost", "03-01"), image("sold", "03-01", customer_id="c2")],
+            + [image(name, "03-01", customer_id=c) for name, c in (("new", "c1"), ("lost", None), ("sold", "c2"))],
             fx_rates=[rate("02-01", 40), rate("02-01", 41, landed="03-01")],
         ),
         [(FEB, "unchanged", 1, 1, 1, 0), (FEB, "late", 1, 0, 2, 2), (FEB, "revalued", 1, 40, 41, 1)]
