@@ -47,7 +47,7 @@ def label_layouts(layouts: Sequence[Layout]) -> tuple[Term, list[list[int]]]:
 
 
 def _record_fillings(layout: Layout) -> Iterator[Term]:
-    """Add a layout's texts to their terms. Its story is in the slot with most distinct text, so copies tell just one."""
+    """Add a layout's texts to their terms. Its story is in the slot with most distinct text, so copies tell one."""
 
     def distinct_chars(filling: Filling) -> float:
         return filling.chars / (layout.pages if filling.least == filling.greatest else 1)
@@ -66,8 +66,10 @@ def _record_fillings(layout: Layout) -> Iterator[Term]:
 
 def _article_slots(root: Node) -> list[int]:
     scores: Counter[Node] = Counter()
-    for text in filter(_is_prose, _texts(root, root)):
-        bonus = _CONTENT_BONUS if any(map(_is_named_content, text.lineage())) else 1
+    candidates = list(filter(_is_prose, _texts(root, root)))
+    titled = {_container(text) for text in candidates if text.parent.tag == "h1"} - {root}
+    for text in candidates:
+        bonus = _CONTENT_BONUS if any(node in titled or _is_named_content(node) for node in text.lineage()) else 1
         scores[_container(text)] += bonus * text.term.chars / text.term.uses
     if not scores:
         return []
@@ -105,7 +107,10 @@ def _is_furniture(node: Node, root: Node) -> bool:
 
 
 def _is_named_content(node: Node) -> bool:
+    """Whether an element's names say so. An article that opens with a lesser heading that is a link is a teaser."""
     words = name_words(node.token)
+    if node.tag == "article" and node.children[0].tag in HEADINGS - {"h1"}:
+        return node.children[0].children[0].token != LINK
     return node.tag in ("article", "main") or bool(words & _CONTENT_WORDS and not words & FURNITURE_WORDS)
 
 
@@ -159,7 +164,7 @@ def _joins_prose(text: Node, prose: set[int]) -> bool:
     if parent.tag in ("td", "th"):
         table = next((node for node in parent.lineage() if node.tag == "table"), parent)
         return min(prose) < table.slots.start and not prose.isdisjoint(table.slots)
-    return parent.token == "<p" and not text.term.is_fixed and {slot - 1, slot + 1} <= prose
+    return parent.token == "<p" and not text.term.is_fixed and min(prose) < slot <= max(prose) + 1
 
 
 def _headline(root: Node, first: int, last: int) -> set[int]:

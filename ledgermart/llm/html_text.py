@@ -111,7 +111,9 @@ def _wrappers(parsed: DataFrame, layouts_per_wrapper: int) -> DataFrame:
     counts = layouts.groupBy("host").agg(_wrapper_count(layouts_per_wrapper).alias("wrappers"))
     dealt = lookup(layouts, counts, ["host"]).withColumn("number", F.pmod(F.xxhash64("layout_key"), "wrappers"))
     ordered = dealt.repartition("host", "number").sortWithinPartitions("host", "number", "layout_key")
-    schema = "host string, pages long, wrapper string, layouts array<struct<layout_key:binary,is_article:array<boolean>>>"
+    schema = (
+        "host string, pages long, wrapper string, layouts array<struct<layout_key:binary,is_article:array<boolean>>>"
+    )
     return map_rows(ordered.select("host", "number", "layout_key", "layout", "pages", "fillings"), infer, schema)
 
 

@@ -37,7 +37,9 @@ _IGNORED = frozenset("body head html tbody tfoot thead".split())
 # Elements whose content is never shown as text, with the pattern that ends each.
 _UNSEEN = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE)
-    for tag in "audio canvas iframe noembed noframes noscript object script style svg template textarea title video".split()
+    for tag in """
+        audio canvas iframe noembed noframes noscript object script style svg template textarea title video
+    """.split()
 }
 # An opening tag closes an open element among the first names, unless one among the second lies between them.
 _IMPLIED_ENDS = {
@@ -61,6 +63,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 # Such names describe a page ("has-sidebar", "tag-cookies") and not the element that bears them.
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|with|no|is|tag|category)[-_]")
+# These words are distinctive enough to count even where they are run together with others.
+_RUN_TOGETHER = re.compile("advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|newsletter|share(?!d|h)|sidebar")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -93,8 +97,8 @@ def tokenize(html: str) -> tuple[list[str], list[tuple[int, str]]]:
 @lru_cache(maxsize=4096)
 def name_words(token: str) -> frozenset[str]:
     """The words in the class names, id and role of an opening token."""
-    names = (name for name in token.split(".")[1:] if not _DESCRIPTIVE_NAME.match(name))
-    return frozenset(word.lower() for name in names for word in _NAME_WORD.findall(name))
+    names = " ".join(name for name in token.split(".")[1:] if not _DESCRIPTIVE_NAME.match(name))
+    return frozenset([*map(str.lower, _NAME_WORD.findall(names)), *_RUN_TOGETHER.findall(names.lower())])
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
@@ -203,7 +207,8 @@ class _Page:
         tokens.append(CLOSE)
         # Rows of one cell are more often a page's layout than a list.
         is_item = element.tag in ("p", "li", "dd") or (element.tag == "tr" and slots > 1)
-        if slots and not (is_item and parent.last_child is not None and tokens[parent.last_child : start] == tokens[start:]):
+        is_repeat = is_item and parent.last_child is not None and tokens[parent.last_child : start] == tokens[start:]
+        if slots and not is_repeat:
             parent.last_child = start
             return
         del tokens[start:]

@@ -18,6 +18,7 @@ from tests.support import bag
 
 SCHEMA = "page_id long, url string, html string"
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
+FRAGMENTS = "<div> </div> <p>x <h2>x</h2> <pre>x</pre> <li> x <a/href>".split()
 NOTICE = "This site stores small files on your device. By reading on you agree to that, and to all our terms of use."
 
 # Each template with the form of one of its comments.
@@ -43,6 +44,11 @@ TEMPLATES = {
         "{banner}<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}</div><div>{advert}</div><div>{notice}</div>",
         "",
     ),
+    "teasers": (
+        '<div class="x"><h1>{title}</h1>{body}<div class="usercomments">{comments}</div></div>'
+        '<div class="y"><article><h3><a href="/next">{advert}</a></h3><p>{advert}</p></article></div>',
+        "<p>{text}</p>",
+    ),
     "tabular": (
         "<TABLE><TR><TD>{notice}<TR><TD><UL>{menu}</UL><TD><H1>{title}</H1>{body}<TD>{advert}</TABLE>",
         "",
@@ -55,7 +61,9 @@ def page(site: str, number: int) -> tuple[str, str]:
     template, comment = TEMPLATES[site]
     forms = ["<p>{}</p>", "<p>{}</p>", "<h2>{}</h2>", "<p>{}</p>", "<blockquote>{}</blockquote>", "<ol><li>{}</ol>"]
     blocks = [prose(100 * number + at, 6 if "h2" in form else 30) for at, form in enumerate(forms[: 1 + number % 6])]
-    comments = (comment.format(name=f"reader{number}{at}", text=prose(-number - at, 25), number=at) for at in range(number % 4))
+    comments = [
+        comment.format(name=f"reader{number}{at}", text=prose(-number - at, 25), number=at) for at in range(number % 4)
+    ]
     title = prose(7000 + number, 5)
     html = template.format(
         menu=MENU,
@@ -75,7 +83,7 @@ def texts_of(html: str) -> list[str]:
 
 
 def test_markup_references_and_white_space():
-    assert texts_of("<p>a<b>b</b>\n c&amp;amp;&#233;&lt;p&gt;<br>d &nbsp;</p><p></p>1 < 2") == ["ab c&amp;é<p> d", "1 < 2"]
+    assert texts_of("<p>a<b>b</b>\n c&amp;amp;&#233;&lt;p&gt;<br>d &nbsp;<p></p>1 < 2") == ["ab c&amp;é<p> d", "1 < 2"]
     assert texts_of('<script>"</p>x"</SCRIPT><!-- <p>y --><p title="a>b">z<style>p{}</style>!') == ["z!"]
     assert texts_of('<div hidden><p>x</p></div><p>y<span style="display: none">z</span>') == ["y"]
     assert texts_of("<div>" * 5000 + "deep" + "<p>" + "x" * 10**6) == ["deep", "x" * 10**6]
@@ -88,7 +96,7 @@ def test_mismatches_become_optional_and_repeated_groups():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p>x <h2>x</h2> <pre>x</pre> <li> x <a/href>".split()), max_size=12), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12), max_size=5))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     streams = [tokenize("".join(parts))[0] for parts in pages]
     wrapper = expression(infer_wrapper([Node.parse(tokens) for tokens in streams]).body)
@@ -98,13 +106,13 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
 
 @pytest.fixture(scope="module")
 def extracted(spark):
-    rows = [(number, f"https://{site}.example/{number}", page(site, number)[0]) for site in TEMPLATES for number in range(24)]
+    rows = [(n, f"https://{site}.example/{n}", page(site, n)[0]) for site in TEMPLATES for n in range(24)]
     return dict(extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("url", "text").collect())
 
 
 @pytest.mark.parametrize("site", TEMPLATES)
 def test_articles_are_found_in_every_kind_of_template(extracted, site):
-    assert [extracted[f"https://{site}.example/{number}"] for number in range(24)] == [page(site, n)[1] for n in range(24)]
+    assert [extracted[f"https://{site}.example/{n}"] for n in range(24)] == [page(site, n)[1] for n in range(24)]
 
 
 def test_a_host_with_many_layouts_gets_several_wrappers(spark):
