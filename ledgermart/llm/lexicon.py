@@ -65,7 +65,7 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
 
 
 def _share_output(arc: _Arc, following: list[_Arc], output: tuple[int, ...]) -> tuple[int, ...]:
-    """Leave on the arc what a new word's output begins with too, push the rest onwards, and return what is still due."""
+    """Leave on the arc what a new word's output also begins with, push the rest onwards, and return what is due."""
     if output[: len(arc.output)] != arc.output:
         agreed = len(commonprefix([arc.output, output]))
         for later in following:

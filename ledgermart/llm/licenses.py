@@ -24,7 +24,9 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*?)?(\.(txt|md|rst|lesser|lib))?$"
 _SOURCE_FILE = r"(?i)\.(?!(txt|md|rst|lesser|lib)$)[a-z]+$"
 # A line with one of these words may be a notice by itself.
-_NOTICE_WORDS = r"licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]by|hereby granted|redistribut"
+_NOTICE_WORDS = (
+    r"licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]by|hereby granted|redistribut"
+)
 # These words also tell the other lines of a header from the code or prose around it.
 _HEADER_WORDS = rf"{_NOTICE_WORDS}|software|version|permi[st]|condition|disclaim|distribut|endorse|copies|warrant"
 
@@ -79,11 +81,12 @@ def _with_passages(files: DataFrame, id_column: str, path_column: str, text_colu
     """Each file with the passages that may state a licence, and a key shared by the files with the same passages."""
     path, text, header = F.col("path"), F.col("text"), F.col("header")
     files = files.select(id_column, F.col(path_column).cast("string"), text_or_empty(text_column))
+    from_root = F.regexp_replace(F.concat(F.lit("/"), path), r"/(\.?/)+", "/")
     lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: F.lower(line).rlike(_HEADER_WORDS))
     files = files.toDF("id", "path", "text").withColumns(
         {
             "is_license_file": F.coalesce(path.rlike(_LICENSE_FILE) & ~path.rlike(_SOURCE_FILE), F.lit(False)),
-            "directory": F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), path), r"/(\.?/)+", "/"), "/[^/]*$", ""),
+            "directory": F.regexp_replace(from_root, "/[^/]*$", ""),
             "header": F.when(F.lower(text).rlike(_NOTICE_WORDS), lines).otherwise(F.array()),
         }
     )

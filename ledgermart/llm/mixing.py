@@ -98,7 +98,7 @@ def fit_mixture(
         budget *= _SHRINK
     if gap > tolerance:
         warnings.warn(f"the target weights cannot all be met: one share is off by {gap:.2g}", stacklevel=2)
-    factors = [[log if share else None for log, share in zip(*map(np.ndarray.tolist, pair))] for pair in zip(logs, shares)]
+    factors = [np.where(share > 0, log, None).tolist() for log, share in zip(logs, shares)]
     return Mixture(values, dict(zip(values, factors)), float(tokens @ rates), gap)
 
 

@@ -149,7 +149,7 @@ def _as_bits(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(tree: _Node, probes: _Probes, threshold: Fraction, with_itself: bool) -> Iterator[tuple[_Set, np.ndarray]]:
-    """Each stored set with the probes that reach it. Nothing remains at a leaf, so there the bound is the exact test."""
+    """Each stored set with the probes that reach it. Nothing remains at a leaf, so there the bound is exact."""
     part, whole = threshold.numerator, threshold.numerator + threshold.denominator
     pending = [(tree, np.arange(len(probes.sizes)), np.zeros(len(probes.sizes), np.int64))]
     while pending:

@@ -72,7 +72,7 @@ def quality_report(
     of five that occurs more than once). A document fails the base rules with too few words or too many repeated ones.
     Otherwise it is kept unless a distance exceeds its limit by more than chance explains in a text of its length.
 
-    A null text has no words. A null language is a language like any other, and a text that has more of another language's
+    A null text has no words. A null language is a language like any other, and a text with more of another language's
     common words is judged as that. Where a language has too few documents for a reference, characters are
     compared with those of the whole corpus, and a distance without any reference is null and rejects nothing. Repeated
     rows are each returned. Other columns are ignored, and an empty table gives no rows.
@@ -223,7 +223,7 @@ def _character_classes() -> np.ndarray:
         return CHARACTER_CLASSES.index("capital" if category == "Lu" else by_category[category[0]])
 
     table = np.fromiter(map(place, map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), np.uint8)
-    for name, characters in {"space": string.whitespace, "symbol": _SYMBOLS, "unprintable": "�"}.items():
+    for name, characters in {"space": string.whitespace, "symbol": _SYMBOLS, "unprintable": "\ufffd"}.items():
         table[list(map(ord, characters))] = CHARACTER_CLASSES.index(name)
     return table
 

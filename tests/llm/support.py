@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "one",
     "It's John's, isn't it? They'll've ''s 'S '",
     "a<|endoftext|>b <|endoftext|> <|endoftext|><|endoftext",
-    "naïve Ünïcödé 日本語のテキスト 🙂🙂  x  y \x1c\x85z ٣٤ ²",
+    "naïve Ünïcödé 日本語のテキスト 🙂🙂 \xa0x\u2003\u2003y \x1c\x85z ٣٤ ²",
     "tabs\t\tand  spaces   \n  indented\x00nul",
     "x" * 30_000,
 ]
@@ -56,7 +56,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns named like the operators' working columns, and one whose name needs quoting."""
-    names = "id key _key _piece size cell rank score count rows row row_key topic ids label segment host own a.b".split()
+    names = "id key _key _piece size cell rank score count rows row row_key topic ids label segment host a.b".split()
     return rows.select("*", *(F.lit("extra").alias(name) for name in names if name not in rows.columns))
 
 

@@ -43,7 +43,7 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
 def test_wrapped_headers_tell_related_licences_apart(spark):
     grants = {template.license: template.text for template in COMMON_TEMPLATES if len(template.text) > 150}
     opening = "# Copyright (c) 2020 Example Authors. All rights reserved.\n"
-    files = {spdx: opening + textwrap.indent(textwrap.fill(text, 72), "# ") + "\nx = 1" for spdx, text in grants.items()}
+    files = {spdx: f"{opening}{textwrap.indent(textwrap.fill(text, 72), '# ')}\nx = 1" for spdx, text in grants.items()}
     assert {path: row.license for path, row in scan(spark, files).items()} == {spdx: spdx for spdx in grants}
 
 

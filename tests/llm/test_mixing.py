@@ -12,7 +12,11 @@ from ledgermart.llm.mixing import drawn, fit_mixture, tempered_weights
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import bag
 
-TARGETS = {"source": {"big": 0.4, "mid": 0.35, None: 0.25}, "lang": {"en": 1, "de": 1}, "topic": {"0": 1, "1": 1, "2": 2}}
+TARGETS = {
+    "source": {"big": 0.4, "mid": 0.35, None: 0.25},
+    "lang": {"en": 1, "de": 1},
+    "topic": {"0": 1, "1": 1, "2": 2},
+}
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +33,7 @@ def docs(spark):
 
 def shares(docs, column, weight):
     sums = dict(docs.groupBy(F.col(column).cast("string")).agg(F.sum(weight * F.col("n_tokens"))).collect())
-    named = {value: amount / sum(sums.values()) for value, amount in sums.items() if value and value in TARGETS[column]}
-    return named
+    return {value: amount / sum(sums.values()) for value, amount in sums.items() if value and value in TARGETS[column]}
 
 
 def test_all_marginals_hold_together_in_expectation_and_in_the_sample(docs):
@@ -69,7 +72,8 @@ def test_the_sample_depends_only_on_ids_and_the_seed(docs):
 
 
 def test_tempered_weights_flatten_within_limits_and_pool_the_tail(spark):
-    docs = spark.createDataFrame([("a", 64), ("b", 16), ("c", 16), (None, 4), ("d", None)], "source string, n_tokens long")
+    rows = [("a", 64), ("b", 16), ("c", 16), (None, 4), ("d", None)]
+    docs = spark.createDataFrame(rows, "source string, n_tokens long")
     free = tempered_weights(docs, "source", 0.5, most_boost=10, named_values=2)
     assert free == pytest.approx({"a": 8 / 18, "b": 4 / 18, None: 6 / 18})
     assert tempered_weights(docs, "source", 0.5) == pytest.approx({"a": 0.47, "b": 0.235, "c": 0.235, None: 0.06})

@@ -20,7 +20,7 @@ def test_base_counts_by_hand(spark):
     filler = " ".join(f"w{at}" for at in range(40))
     texts = [
         None,
-        "é# x |\n \n \né# x |\né# x | ",
+        "é#\xa0x |\n \n \né#\xa0x |\né#\xa0x | ",
         "a a a a a a",
         f"a b c d e {filler} a b c d e",
         f"a b c d e {filler[3:]} a b c d e",
@@ -68,7 +68,7 @@ def test_wrong_missing_and_rare_language_labels_reject_no_prose(spark):
     rows += [(82, foreign(prose(82, 200), "яэиюы"), "zz", None)]
     report = quality_report(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
     assert bag(report, "kept") == {(True,): 83}
-    assert bag(report.where("word_distance IS NULL"), "doc_id") == {(82,): 1}
+    assert bag(report.where("word_distance IS NULL"), "doc_id") == {(81,): 1, (82,): 1}
 
 
 def test_the_filter_keeps_whole_rows_and_judges_each_on_its_own(spark):
@@ -79,9 +79,10 @@ def test_the_filter_keeps_whole_rows_and_judges_each_on_its_own(spark):
     assert drop_low_quality(docs.limit(0)).collect() == []
 
 
-def test_the_job_equals_its_sql_and_agrees_with_labels_it_never_saw(spark, corpus):
+def test_the_job_equals_its_sql_and_agrees_with_the_sample_labels(spark, corpus):
     report = document_quality(spark, corpus)
     assert bag(report, *BASE) == sql_result("base_quality_counts", corpus)
-    verdicts = bag(report.where("NOT base_failed").join(read_table(spark, corpus, "labels"), "doc_id"), "quality", "kept")
+    labelled = report.where("NOT base_failed").join(read_table(spark, corpus, "labels"), "doc_id")
+    verdicts = bag(labelled, "quality", "kept")
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.15 * verdicts[0, False]

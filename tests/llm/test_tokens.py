@@ -24,7 +24,7 @@ from ledgermart.llm.vocabulary import load_vocabulary, read_definition
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag
 
-FRAGMENTS = [*" \n\t'stmd1.!é字  \x1c\x85́🙂²", "re", "ve", "ll", "  ", " the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t'stmd1.!é字\xa0\u2003\x1c\x85\u0301🙂²", "re", "ve", "ll", "  ", " the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +100,8 @@ def test_other_kinds_of_tokenizer_are_refused_or_left_to_the_library(spark):
 def test_token_files_are_flat_ordered_and_mappable(spark, tokenizer, tmp_path):
     texts = ODD_TEXTS + [prose(at, 50) for at in range(40)]
     docs = documents(spark, texts)
-    docs = docs.union(docs.where("doc_id = 49")).union(spark.createDataFrame([(None, "no id", None, None)], docs.schema))
+    without_id = spark.createDataFrame([(None, "no id", None, None)], docs.schema)
+    docs = docs.union(docs.where("doc_id = 49")).union(without_id)
     folder = tmp_path / "token files"
     manifest = write_token_files(with_clashing_columns(docs).repartition(5), str(folder), 7, parts=4)
     expected = [tokenizer.encode(text or "").ids + [7] for text in [*texts, texts[49]]]
