@@ -28,7 +28,8 @@ def unusual_customer_scores(spark: SparkSession, source: str) -> DataFrame:
     behaviour = materialize(_behaviour(Warehouse(spark, source)))
     scored = with_distance_from_average(behaviour, [name for name in behaviour.columns if name not in _IDENTITY])
     queue = scored.select(*_IDENTITY, "score", "main_reason", "reason_z_score", (-F.col("score")).alias("order"))
-    ranked = Timeline.of(queue.withColumn("queue", F.lit(0)), ["queue"], ["order", "customer_id"]).with_position("rank")
+    queue = materialize(queue.withColumn("queue", F.lit(0)))
+    ranked = Timeline.of(queue, ["queue"], ["order", "customer_id"]).with_position("rank")
     return ranked.rows.select("rank", *_IDENTITY, "score", "main_reason", "reason_z_score")
 
 

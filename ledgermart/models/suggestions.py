@@ -73,7 +73,7 @@ def _rankings(visits: DataFrame, all_visits: int) -> DataFrame:
     usual_share = F.col("usual_share")
     group_share = (F.zeroifnull("visits") + _PRIOR_VISITS * usual_share) / (F.col("group_visits") + _PRIOR_VISITS)
     appeal = F.col("customers") * group_share / usual_share
-    scored = candidates.select("group", "merchant_name", (-appeal).alias("order"))
+    scored = materialize(candidates.select("group", "merchant_name", (-appeal).alias("order")))
     return Timeline.of(scored, ["group"], ["order", "merchant_name"]).with_position("position").rows.drop("order")
 
 
@@ -84,7 +84,7 @@ def first_unused(visits: DataFrame, rankings: DataFrame, count: int) -> DataFram
     follows the number of visits, and no customer is paired with merchants that are not suggested.
     """
     used = lookup(visits, rankings, ["group", "merchant_name"], "inner").select("customer_id", "group", "position")
-    numbered = Timeline.of(used, ["customer_id"], ["position"]).with_position("nth_used").rows
+    numbered = Timeline.of(used, ["customer_id"], ["position"], key_source=visits).with_position("nth_used").rows
     unused_before = F.col("position") - F.col("nth_used")
     picks = (
         F.struct(F.lit(rank).alias("rank"), (rank + F.count_if(unused_before < rank)).alias("position"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.runtime.scratch import Iterations, materialize, materialize_measured
-from ledgermart.runtime.sizes import partitions_for
+from ledgermart.runtime.sizes import partitions_for, without_tiny_tasks
 
 _LEVELS_BETWEEN_MERGES = 16
 _EDGES_PER_PART = 100_000
@@ -46,15 +46,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, iterations = links.where(node != parent).distinct(), Iterations(edges.sparkSession)
     while True:
         with iterations.next_pass():
-            links = materialize(links)
+            links, counted = materialize_measured(links)
             ends = links.select(node, parent).union(links.select(parent, F.lit(None)))
+            per_node = ends.groupBy(node).agg(F.min(parent).alias("least"), F.count("*").alias("degree"))
             neighbourhoods, found = materialize_measured(
-                complete(ends.groupBy(node).agg(F.min(parent).alias("least"), F.count("*").alias("degree")), "least"),
+                without_tiny_tasks(complete(per_node, "least"), counted["rows"]),
                 unsettled=F.count_if(F.col("degree") > 1),
             )
         if not found["unsettled"]:
             return links.withColumnRenamed("parent", "component")
-        links = _small_star(_large_star(links, neighbourhoods))
+        links = without_tiny_tasks(_small_star(_large_star(links, neighbourhoods)), counted["rows"])
 
 
 def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def sums_between(
     )
     edges = (F.struct(time.alias("_at"), F.lit(side).alias("_side")) for time, side in ((start, before), (end, after)))
     readings = periods.select(*keys, F.struct("*").alias("_period"), F.inline(F.array(*edges)))
-    timeline = Timeline.of(moments.unionByName(readings, allowMissingColumns=True), keys, ["_at", "_side", "_period"])
+    both = materialize(moments.unionByName(readings, allowMissingColumns=True))
+    timeline = Timeline.of(both, keys, ["_at", "_side", "_period"])
     totals = timeline.with_running_sums(**{f"_total_{name}": F.col(name) for name in values}).rows
     differences = (F.sum(F.col(f"_total_{name}") * F.col("_side")).alias(name) for name in values)
     return totals.where(F.col("_side") != event).groupBy("_period").agg(*differences).select("_period.*", *values)
@@ -120,7 +121,8 @@ def latest_at_least(
     both = offers.select(*columns, F.lit(False).alias("_asks")).unionByName(
         requests.select(*columns, F.lit(True).alias("_asks"))
     )
-    timeline = Timeline.of(both, keys, [at, "_asks", row_id]).with_running_sums(_offers=(~F.col("_asks")).cast("int"))
+    timeline = Timeline.of(materialize(both), keys, [at, "_asks", row_id])
+    timeline = timeline.with_running_sums(_offers=(~F.col("_asks")).cast("int"))
     numbered, measured = materialize_measured(timeline.rows, most_offers=F.max("_offers"))
     leaves = numbered.where(~F.col("_asks")).select(
         *keys,

@@ -77,8 +77,10 @@ def trace_customer(spark: SparkSession, source: str, customer_id: str = "cu10000
     )
     # Repeated raw rows are alike in every column, so any order among them gives the same result.
     distinguished = layers.withColumn("copy", F.monotonically_increasing_id())
-    numbered = Timeline.of(distinguished, ["layer"], ["recorded_at", "status", "copy"]).with_position("row_no")
-    return numbered.rows.select(
+    # No layer has more rows of a customer than the raw one.
+    at_most = customer_as_landed(warehouse, customer_id, False).select(F.explode(F.lit(["raw", "mart"])).alias("layer"))
+    timeline = Timeline.of(distinguished, ["layer"], ["recorded_at", "status", "copy"], key_source=at_most)
+    return timeline.with_position("row_no").rows.select(
         "layer",
         "row_no",
         "customer_id",

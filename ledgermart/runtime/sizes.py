@@ -30,3 +30,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def partitions_for(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
     """A number of partitions for rows that an iteration passes over many times, where tiny tasks would add up."""
     return min(max(row_count // rows_per_task, _MIN_ITERATION_TASKS), shuffle_partitions(rows))
+
+
+def without_tiny_tasks(rows: DataFrame, row_count: int, rows_per_task: int = 20_000) -> DataFrame:
+    """Merge the shuffle partitions of a table of about ``row_count`` narrow rows, if each would write a tiny file."""
+    tasks = partitions_for(rows, row_count, rows_per_task)
+    return rows.coalesce(tasks) if tasks < shuffle_partitions(rows) else rows
