@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ from ledgermart.llm.pretokens import ID_LISTS, Remembering, Words, fill_unknown
 from ledgermart.llm.vocabulary import is_plain_byte_level, load_vocabulary, read_definition
 from ledgermart.llm.workers import map_rows, prepare_workers
 from ledgermart.runtime.files import Folder
-from ledgermart.runtime.scratch import application_path
+from ledgermart.runtime.scratch import application_path, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -46,28 +47,29 @@ class Codec:
         """Compile the corpus's ``lexicon_words`` most frequent words of up to ``longest_word`` bytes.
 
         Those two numbers bound what is gathered in one place; all other words are merged where they occur. Words that
-        occur once are left out, ties go to the smaller word, and an empty corpus gives an empty lexicon. A tokenizer
-        that normalises or splits text in another way is refused.
+        occur once or tie for the last places are left out, and an empty corpus gives an empty lexicon. A tokenizer that
+        normalises or splits text in another way is refused.
         """
         spark, definition = prepare_workers(docs.sparkSession), read_definition(tokenizer_path)
         if not is_plain_byte_level(definition):
             raise ValueError("only a byte-level BPE tokenizer without a normaliser or a prefix space is supported")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            special_tokens = load_vocabulary(definition).special_ids
             for batch in batches:
-                words = Words.of(batch.column(0), load_vocabulary(definition).special_ids)
+                words = Words.of(batch.column(0), special_tokens)
                 uses = np.bincount(words.sequence, minlength=len(words.distinct))
                 counted = pa.record_batch({"word": words.distinct.cast(pa.binary()), "uses": uses})
                 yield counted.filter(pc.less_equal(pc.binary_length(words.distinct), longest_word))
 
         def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
-            return ((word, load_vocabulary(definition).merge(word)) for (word,) in rows)
+            vocabulary = load_vocabulary(definition)
+            return ((word, vocabulary.merge(word)) for (word,) in rows)
 
         counts = docs.select(text_or_empty(text_column)).mapInArrow(count, "word binary, uses long")
-        repeated = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
-        frequent = repeated.orderBy(F.desc("uses"), "word").limit(lexicon_words).select("word")
-        spread = frequent.repartition(min(spark.sparkContext.defaultParallelism, 1 + lexicon_words // 10_000))
-        entries = map_rows(spread, merge, "word binary, ids array<int>").toArrow().to_pydict()
+        with scratch_scope(spark):
+            frequent = _most_frequent(counts, lexicon_words).hint("rebalance")
+            entries = map_rows(frequent, merge, "word binary, ids array<int>").toArrow().to_pydict()
 
         folder = Folder(spark, application_path(spark))
         name = f"{Path(folder.location).name}.lexicon"
@@ -79,14 +81,9 @@ class Codec:
         """The token ids of each whole text. A null text has none, and a special token's string gives its id."""
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, lexicon = load_vocabulary(self.definition), Lexicon(SparkFiles.get(self.lexicon_name))
-            merge = Remembering(lambda words: pa.array(map(vocabulary.merge, words.to_pylist()), ID_LISTS))
-            for texts in batches:
-                words = Words.of(texts, vocabulary.special_ids)
-                yield words.assemble(fill_unknown(lexicon.look_up(words.distinct), words.distinct, merge))
+            return self._encoded(batches)
 
-        # Spark would otherwise encode a text anew for every Python function that reads its ids.
-        return F.arrow_udf(encode_texts, "array<int>").asNondeterministic()(text_or_empty(text))
+        return F.arrow_udf(encode_texts, "array<int>")(text_or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the ids spell, special tokens included.
@@ -99,11 +96,35 @@ class Codec:
 
         return F.arrow_udf(decode_lists, "string")(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of each text's ``ids`` and of what they are ``decoded`` to, both from one worker.
 
-def packed_ids(ids: Column | str) -> Column:
-    """Lists of ids, none of them null, as little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in lists], pa.binary())
+        ``packed`` gives the ids as little-endian unsigned 32-bit integers instead of an array.
+        """
 
-    return F.arrow_udf(pack, "binary")(ids)
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = load_vocabulary(self.definition)
+            for lists in self._encoded(batches):
+                decoded = pa.array(vocabulary.decode(lists), pa.string())
+                if packed:
+                    lists = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+                yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+
+        schema = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+        return F.arrow_udf(there_and_back, schema)(text_or_empty(text))
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        vocabulary, lexicon = load_vocabulary(self.definition), Lexicon(SparkFiles.get(self.lexicon_name))
+        merge = Remembering(lambda words: pa.array(map(vocabulary.merge, words.to_pylist()), ID_LISTS))
+        for texts in batches:
+            words = Words.of(texts, vocabulary.special_ids)
+            yield words.assemble(fill_unknown(lexicon.look_up(words.distinct), words.distinct, merge))
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` words. The least frequency that fits is read off a histogram, so the words are never sorted."""
+    repeated = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
+    histogram = repeated.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit).collect()
+    so_far = accumulate(words for _, words in histogram)
+    least = min((uses for (uses, _), words in zip(histogram, so_far) if words <= limit), default=None)
+    return repeated.where(F.col("uses") >= least).select("word")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.llm.bpe import Codec, packed_ids
+from ledgermart.llm.bpe import Codec
 from ledgermart.llm.columns import text_or_empty
 from ledgermart.llm.html_text import extract_main_text
 from ledgermart.llm.mixing import Mixture, drawn, fit_mixture, tempered_weights, words_and_topic
@@ -100,20 +100,15 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     return labels.withColumn("probability", mixture.probability()).withColumn("selected", drawn(F.col("probability")))
 
 
-def encoded_and_decoded(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each ``doc_id`` and ``text`` with its token ``ids``, their number as ``n_tokens``, and the ``decoded`` text."""
-    codec = Codec.compile(docs, tokenizer_path)
-    encoded = docs.select("doc_id", "text", codec.encode("text").alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded": codec.decode("ids")})
-
-
 def token_digests(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the number and digest of its ids and the digest of what they spell."""
-    return encoded_and_decoded(read_table(spark, folder, "documents"), tokenizer_path).select(
+    docs = read_table(spark, folder, "documents")
+    coded = docs.select("doc_id", Codec.compile(docs, tokenizer_path).round_trip("text", packed=True).alias("coded"))
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
