@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.llm.bpe import Codec
 from ledgermart.llm.columns import text_or_empty
-from ledgermart.llm.jobs import balanced_mixture, encoded_and_decoded, read_table
+from ledgermart.llm.jobs import balanced_mixture, read_table
 from ledgermart.llm.mixing import drawn, words_and_topic
 from ledgermart.llm.ngram_join import drop_near_duplicates
 from ledgermart.llm.quality import drop_low_quality
@@ -23,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id among documents linked by a similarity of 0.8 in runs of five words, and one of repeated rows."""
+    """Keep the least id among documents linked by a similarity of 0.8 in five-word runs, and one of repeated rows."""
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
@@ -35,8 +36,9 @@ def sample_to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, token ``ids`` and ``n_tokens``, and whether the ids decode to its text (null: empty)."""
-    round_trip = F.col("decoded") == text_or_empty("text")
-    return encoded_and_decoded(docs).select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    coded = docs.select("doc_id", "text", Codec.compile(docs).round_trip("text").alias("coded"))
+    intact = F.col("coded.decoded") == text_or_empty("text")
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_tokens"), intact.alias("round_trip"))
 
 
 STAGES = [
