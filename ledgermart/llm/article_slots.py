@@ -58,6 +58,7 @@ def _record_fillings(layout: Layout) -> Iterator[Term]:
     for text, filling in zip(texts, layout.fillings):
         term = text.term
         term.uses, term.chars = term.uses + layout.pages, term.chars + filling.chars
+        text.parent.term.chars += filling.chars
         for seen, source in ((term.texts, filling), (term.stories, story)):
             if len(seen) < 2:
                 seen |= {source.least, source.greatest}
@@ -79,8 +80,9 @@ def _article_slots(root: Node) -> list[int]:
     parts = _parts_around(core, root)
     texts = [text for part in parts for text in _texts(part, root) if not _is_in_record(text, part, core, last_own)]
     prose = {text.slots.start for text in texts if _is_prose(text)}
-    joining = {text.slots.start for text in texts if _joins_prose(text, prose)}
-    return sorted(prose | joining | _headline(root, min(prose), max(prose)))
+    first, last = min(prose), max(prose)
+    joining = {text.slots.start for text in texts if not _is_prose(text) and _joins_prose(text, prose, first, last)}
+    return sorted(prose | joining | _headline(root, first, last))
 
 
 def _texts(node: Node, root: Node) -> Iterator[Node]:
@@ -118,7 +120,7 @@ def _is_prose(text: Node) -> bool:
     """Whether a text varies from page to page, and is not in a place that mostly holds links."""
     if text.term.is_fixed:
         return False
-    return text.token != LINK or 2 * text.term.chars < sum(term.chars for term in text.parent.term.body)
+    return text.token != LINK or 2 * text.term.chars < text.parent.term.chars
 
 
 def _container(text: Node) -> Node:
@@ -156,15 +158,15 @@ def _is_in_record(text: Node, part: Node, core: Node, last_own: int) -> bool:
     return False
 
 
-def _joins_prose(text: Node, prose: set[int]) -> bool:
+def _joins_prose(text: Node, prose: set[int], first: int, last: int) -> bool:
     """Whether a fixed text or a link is the article's after all: a heading or table cell, or a paragraph amid prose."""
     slot, parent = text.slots.start, text.parent
     if parent.tag in HEADINGS or parent.tag == "dt":
         return slot + 1 in prose
     if parent.tag in ("td", "th"):
         table = next((node for node in parent.lineage() if node.tag == "table"), parent)
-        return min(prose) < table.slots.start and not prose.isdisjoint(table.slots)
-    return parent.token == "<p" and not text.term.is_fixed and min(prose) < slot <= max(prose) + 1
+        return first < table.slots.start and not prose.isdisjoint(table.slots)
+    return parent.token == "<p" and not text.term.is_fixed and first < slot <= last + 1
 
 
 def _headline(root: Node, first: int, last: int) -> set[int]:

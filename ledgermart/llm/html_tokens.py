@@ -59,6 +59,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 # Such names describe a page ("has-sidebar", "tag-cookies") and not the element that bears them.
@@ -135,7 +137,9 @@ class _Page:
         self._in_link = False
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(text := unescape(text))
+        if "&" in text:
+            text = unescape(_ABSURD_REFERENCE.sub("\ufffd", text))
+        self._pieces.append(text)
         if self._in_link:
             self._link_chars += sum(map(str.isalnum, text))
 

@@ -24,7 +24,7 @@ class Term:
     """An element or a text in a wrapper. Neighbours with the same ``group`` repeat together.
 
     A text keeps count of its ``uses`` and ``chars``, of up to two of the hashed ``texts`` that filled it, and of up to
-    two of the hashed ``stories`` on whose pages they stood.
+    two of the hashed ``stories`` on whose pages they stood. An element counts the ``chars`` directly within it.
     """
 
     token: str
@@ -150,7 +150,7 @@ def _resolve(terms: list[Term], at: int, coming: list[Node], may_fold: bool) ->
     if skipped == []:
         return ahead
     for start in reversed(range(max(at - _LONGEST_GROUP, 0), at)):
-        if alike(terms[start], node) and _says_again(terms[start:at], coming):
+        if alike(terms[start], node) and _says_again(terms[start:at], coming) and not _in_long_group(terms, start, at):
             return _repeat(terms, start, at, may_fold)
     if skipped and not any(alike(term, later) for term in skipped for later in coming[1:]):
         _make_optional(skipped)
@@ -173,6 +173,12 @@ def _says_again(square: list[Term], coming: list[Node]) -> bool:
     return True
 
 
+def _in_long_group(terms: list[Term], start: int, end: int) -> bool:
+    """Whether either end of a stretch is in a group too long to go on growing, which would take quadratic time."""
+    ends = (start, start - _LONGEST_SKIP), (end - 1, end - 1 + _LONGEST_SKIP)
+    return any(terms[at].group and 0 <= far < len(terms) and terms[far].group is terms[at].group for at, far in ends)
+
+
 def _repeat(terms: list[Term], start: int, end: int, may_fold: bool) -> int:
     """Let the wrapper return from ``end`` to ``start``, and give the place where that term is afterwards."""
     low, high = start, end

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgermart.llm.article_slots import Filling, Layout, label_layouts
 from ledgermart.llm.html_text import extract_main_text, site_wrappers
 from ledgermart.llm.html_tokens import tokenize
 from ledgermart.llm.jobs import page_texts, read_table
@@ -19,6 +20,10 @@ from tests.support import bag
 SCHEMA = "page_id long, url string, html string"
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
 FRAGMENTS = "<div> </div> <p>x <h2>x</h2> <pre>x</pre> <li> x <a/href>".split()
+TAG_SOUP = """
+    <article> </article> <h1> <nav> <main> <table> <tr> <td> </td> <form> <header> <i/hidden> </i> <b/class=ad> </b>
+    <div/class=post> </p> </a> <script> </script> <!-- --> < & y
+""".split()
 NOTICE = "This site stores small files on your device. By reading on you agree to that, and to all our terms of use."
 
 # Each template with the form of one of its comments.
@@ -86,6 +91,7 @@ def test_markup_references_and_white_space():
     assert texts_of("<p>a<b>b</b>\n c&amp;amp;&#233;&lt;p&gt;<br>d &nbsp;<p></p>1 < 2") == ["ab c&amp;é<p> d", "1 < 2"]
     assert texts_of('<script>"</p>x"</SCRIPT><!-- <p>y --><p title="a>b">z<style>p{}</style>!') == ["z!"]
     assert texts_of('<div hidden><p>x</p></div><p>y<span style="display: none">z</span>') == ["y"]
+    assert texts_of(f"&#{'9' * 5000};&#0;") == ["\ufffd\ufffd"]
     assert texts_of("<div>" * 5000 + "deep" + "<p>" + "x" * 10**6) == ["deep", "x" * 10**6]
 
 
@@ -104,6 +110,14 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     assert all(re.fullmatch(pattern, "".join(f"{token};" for token in tokens)) for tokens in streams)
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + TAG_SOUP), max_size=25).map("".join), min_size=1, max_size=4))
+def test_any_tag_soup_can_be_labelled(pages):
+    roots = [Node.parse(tokens) for tokens, _ in map(tokenize, pages) if tokens]
+    layouts = [Layout(root, 3, [Filling(9, 0, slot % 2) for slot in root.slots]) for root in roots]
+    assert all(set(slots) <= set(root.slots) for root, slots in zip(roots, label_layouts(layouts)[1]))
+
+
 @pytest.fixture(scope="module")
 def extracted(spark):
     rows = [(n, f"https://{site}.example/{n}", page(site, n)[0]) for site in TEMPLATES for n in range(24)]
