@@ -14,8 +14,9 @@ N-grams are compared by hashes of at least 55 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -33,14 +34,18 @@ from ledgermart.operators.graphs import connected_components
 from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import first_per_key
 from ledgermart.runtime.scratch import materialize, materialize_measured
-from ledgermart.runtime.sizes import broadcast_if_small, shuffle_partitions
+from ledgermart.runtime.sizes import broadcast_if_small, shuffle_partitions, without_tiny_tasks
 
-# A set fills a block as if it had at least this share of the block's n-grams, which bounds the sets per block too.
-_SETS_PER_BLOCK = 1000
+# A block holds a task's fair share of the sets within these limits, so that a large cell is spread over the cluster.
+_FEWEST_SETS_PER_BLOCK, _MOST_SETS_PER_BLOCK = 128, 1000
 # A prefix is lengthened by one n-gram for every so many in the set. Each is one more that similar sets share there.
 _NGRAMS_PER_EXTRA_MATCH = 40
+# Up to so many blocks, joining every pair of them costs no more than first finding out which pairs can be skipped.
+_MOST_UNCROWDED_BLOCKS = 4
 _TILE = ["cell", "low", "high"]
 
+_Compact = Callable[[DataFrame], DataFrame]
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -68,18 +73,19 @@ def jaccard_groups(
     spark, least = prepare_workers(docs.sparkSession), Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col(id_column).cast("long"), text_or_empty(text_column).cast("binary")).toDF("id", "text")
     order = spark.sparkContext.broadcast(NgramOrder.learn(texts.select("text"), width))
-    summaries = materialize(_summaries(texts, order, least))
+    summaries, read = materialize_measured(_summaries(texts, order, least))
+    compact = partial(without_tiny_tasks, row_count=read["rows"])
+
     linkable = complete(summaries, "fingerprint")
-    classes = linkable.groupBy("fingerprint", "needed", "last_opener")
-    classes = materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    members = materialize(_cell_members(linkable, classes))
-    sets = materialize(_sets(texts, classes.join(members.select("id").distinct(), "id"), order))
-
-    load = F.greatest(F.col("size") / block_ngrams, F.lit(1 / _SETS_PER_BLOCK))
-    members = members.join(sets.select("id", F.least(load, F.lit(1)).alias("load")), "id")
-    members = members.withColumn("settled", F.lit(False))
-    known, members = (None, members) if count_links else _settle(members, sets, least)
-    found = materialize(_join_tiles(_all_tiles(members), sets, least))
+    copies = linkable.groupBy("fingerprint", "needed", "last_opener")
+    classes = materialize(compact(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))))
+    members, counted = materialize_measured(compact(_cell_members(linkable, classes)))
+    wanted = classes.join(members.select("id").distinct(), "id").select("id", "copies")
+    sets = materialize(_sets(texts, materialize(compact(wanted)), order))
+
+    members = _with_loads(members, counted["rows"], sets, block_ngrams).withColumn("settled", F.lit(False))
+    known, members = (None, members) if count_links else _settle(members, sets, least, compact)
+    found = materialize(_join_tiles(_all_tiles(members, compact), sets, least))
     edges = found.select(F.col("id").alias("source"), F.col("root").alias("target"))
     components = connected_components(edges if known is None else edges.union(known)).withColumnRenamed("node", "id")
 
@@ -158,22 +164,31 @@ def _sets(texts: DataFrame, wanted: DataFrame, order: Broadcast[NgramOrder]) ->
             ngrams = order.value.ordered_set(text)
             yield id_, copies, len(ngrams), ngrams.tobytes()
 
-    chosen = texts.join(broadcast_if_small(materialize(wanted.select("id", "copies"))), "id")
+    chosen = texts.join(broadcast_if_small(wanted), "id")
     return map_rows(chosen, compute, "id long, copies long, size long, ngrams binary")
 
 
+def _with_loads(members: DataFrame, member_count: int, sets: DataFrame, block_ngrams: int) -> DataFrame:
+    """Add the share of a block that each member fills, as ``load``."""
+    sets_per_block = min(max(member_count / shuffle_partitions(sets), _FEWEST_SETS_PER_BLOCK), _MOST_SETS_PER_BLOCK)
+    load = F.greatest(F.col("size") / block_ngrams, F.lit(1 / sets_per_block))
+    return members.join(sets.select("id", F.least(load, F.lit(1)).alias("load")), "id")
+
+
 def _block_among(blocks: Column, seed: Column | int = 0) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(seed)), blocks)
 
 
-def _settle(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame | None, DataFrame]:
+def _settle(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, compact: _Compact
+) -> tuple[DataFrame | None, DataFrame]:
     """Find links in crowded cells with linear work, and mark as ``settled`` the largest component of each.
 
     Each such cell is dealt into blocks twice and every block joined with itself. The two deals overlap, so this
     connects a dense group. Returns the links found, if any cell is crowded, and the marked members.
     """
     blocks = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("blocks"))
-    crowded, found = materialize_measured(blocks.where(F.col("blocks") > 2))
+    crowded, found = materialize_measured(blocks.where(F.col("blocks") > _MOST_UNCROWDED_BLOCKS))
     if not found["rows"]:
         return None, members
     crowd = members.join(broadcast_if_small(crowded), "cell")
@@ -187,10 +202,10 @@ def _settle(members: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[D
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
     marked = lookup(labelled, largest, ["cell"]).withColumn("settled", settled)
-    return known, materialize(marked.select(members.columns))
+    return known, materialize(compact(marked.select(members.columns)))
 
 
-def _all_tiles(members: DataFrame) -> DataFrame:
+def _all_tiles(members: DataFrame, compact: _Compact) -> DataFrame:
     """Deal each cell into blocks and send its members to every pair of blocks, except those of two settled ones."""
     settled, open_blocks, all_blocks = F.col("settled"), F.col("open_blocks"), F.col("all_blocks")
 
@@ -201,7 +216,7 @@ def _all_tiles(members: DataFrame) -> DataFrame:
     counts = members.groupBy("cell").agg(
         blocks_for(~settled).alias("open_blocks"), (blocks_for(~settled) + blocks_for(settled)).alias("all_blocks")
     )
-    counts = broadcast_if_small(materialize(counts.where(open_blocks > 0)))
+    counts = broadcast_if_small(materialize(compact(counts.where(open_blocks > 0))))
     block = F.when(settled, open_blocks + _block_among(all_blocks - open_blocks)).otherwise(_block_among(open_blocks))
     partners = F.sequence(F.lit(0), F.when(settled, open_blocks).otherwise(all_blocks) - 1)
     dealt = members.join(counts, "cell").withColumn("block", block).withColumn("partner", F.explode(partners))
@@ -217,7 +232,10 @@ def _join_tiles(dealt: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
             yield from _join_tile([(*key, *rest) for key, rest in distinct.items()], threshold)
 
     is_stored, is_probe = F.col("block") == F.col("low"), F.col("block") == F.col("high")
-    tiles = dealt.join(sets, "id").repartition(shuffle_partitions(sets), *_TILE).sortWithinPartitions(*_TILE, "block")
+    # The tiles of a cell go to consecutive tasks.
+    tasks, tile_number = shuffle_partitions(sets), F.floor(F.col("high") * (F.col("high") + 1) / 2) + F.col("low")
+    task = F.pmod(F.hash("cell") + tile_number, F.lit(tasks)).cast("int")
+    tiles = dealt.join(sets, "id").repartitionById(tasks, task).sortWithinPartitions(*_TILE, "block")
     rows = tiles.select(*_TILE, "id", "ngrams", "copies", "openers", is_stored, is_probe)
     return map_rows(rows, join, "id long, root long, links long")
 

@@ -50,6 +50,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         tuples = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for group in in_batches(function(tuples)):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*group), arrow_schema)]
@@ -58,6 +59,12 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return rows.mapInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Spark reuses its workers, which would otherwise hold on to the peak of whatever they ran before."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Gather tuples into lists of roughly ``BATCH_BYTES``."""
     batch, size = [], 0
