@@ -20,17 +20,20 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], key_source: DataFrame) -> DataFrame:
+def slice_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
     """Add ``_is_hot`` and ``_slice`` if any key has more rows than a fair share of one task; otherwise add nothing.
 
-    Hot keys are found in a sample of ``key_source``, and only their rows are written to scratch space. So ``rows`` is
-    computed more than once, and should be materialized first if that is costly. A hot key's slices are numbered in the
-    order of ``order_by``; any other key is the single slice 0. The cuts come from a sample too, so they follow the data
-    however it is spread over time. Both samples decide only how the work is divided.
+    Hot keys are found in a sample of the key columns, of ``key_source`` if given, and only their rows are written to
+    scratch space. So ``rows`` may be computed more than once, and should be materialized first if that is costly.
+    A hot key's slices are numbered in the order of ``order_by``; any other key is the single slice 0. The cuts come
+    from a sample too, so they follow the data however it is spread over time. Both decide only how work is divided.
     """
     min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
     rate = min(_SAMPLES_PER_SLICE / min_slice_rows, 1.0)
-    sizes = key_source.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
+    sample = (rows if key_source is None else key_source).select(*keys).sample(rate, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_rows"))
     total, largest = sizes.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_rows"))).collect()[0]
     slice_rows = max(min_slice_rows, int(total) // (_SLICES_PER_PARTITION * shuffle_partitions(rows)))
     if largest <= slice_rows:

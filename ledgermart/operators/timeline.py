@@ -37,8 +37,7 @@ class Timeline:
 
         Hot keys are sought in ``key_source`` if given: a table with about as many rows per key that is cheaper to read.
         """
-        sliced = slice_hot_keys(rows, keys, order_by, rows if key_source is None else key_source)
-        return cls(sliced, tuple(keys), tuple(order_by))
+        return cls(slice_hot_keys(rows, keys, order_by, key_source), tuple(keys), tuple(order_by))
 
     @property
     def rows(self) -> DataFrame:

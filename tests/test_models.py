@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.crosscheck import plain_sql
 from ledgermart.models.anomalies import unusual_customer_scores, with_distance_from_average
@@ -15,7 +16,7 @@ from ledgermart.models.codes import predict_missing_mcc
 from ledgermart.models.disputes import predict_disputes
 from ledgermart.models.forecast import forecast_daily_volume
 from ledgermart.models.inactivity import predict_inactivity
-from ledgermart.models.learning import CUT_OFF, with_cluster
+from ledgermart.models.learning import CUT_OFF, NotConverged, learn_probability, with_cluster
 from ledgermart.models.segments import customer_segments
 from ledgermart.models.suggestions import first_unused, recommend_merchants
 from ledgermart.sources.schemas import FEEDS
@@ -99,6 +100,27 @@ def test_inactivity_is_foreseen_from_the_past_alone(spark, source, altered):
     assert dict(zip(blind.customer_id, blind.score)) == pytest.approx(found.score.to_dict())
 
 
+def test_inactivity_is_learned_from_purchases_of_any_age(spark, tmp_path):
+    def score(*days_back):
+        same = {"account_id": "a", "amount": -1, "currency": "UAH", "description": "Pokupka: Shop"}
+        times = (f"{CUT_OFF - timedelta(days)} 12:00:00" for days in days_back)
+        ledger = [{"transaction_id": time, "transaction_date": time, **same} for time in times]
+        owned = [{"id": "a", "customer_id": "c"}]
+        source = write_archive(tmp_path / str(len(ledger)), raw_transactions=ledger, raw_accounts=owned)
+        return predict_inactivity(spark, source).first().score
+
+    # A lone purchase years ago is seen from two snapshots, after both of which the customer stayed away.
+    assert (score(1), score(1, 2000)) == pytest.approx((1 / 2, 3 / 4))
+
+
+def test_a_fit_that_uses_up_its_iterations_says_so(spark):
+    rows = spark.range(200).selectExpr("id", "array(sin(id), cos(3 * id)) AS profile", "sin(id) > cos(id) AS label")
+    with pytest.warns(NotConverged, match="k-means"):
+        with_cluster(rows, "id", "profile", 5, "cluster", max_iterations=1)
+    with pytest.warns(NotConverged, match="regression"):
+        learn_probability(rows, [F.col("profile")[0]], "label", max_iterations=1)
+
+
 def test_disputes_are_foreseen_from_earlier_chats_alone(spark, source, altered, purchases):
     found = predict_disputes(spark, source).toPandas().set_index("transaction_id")
     disputed = set(run_sql(plain_sql("disputed_transactions"), source)["transaction_id"].to_pylist())
