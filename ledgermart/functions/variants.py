@@ -27,13 +27,16 @@ _JSON_TYPES = {
 
 # Two of the code points that Unicode reserves for a program's internal use.
 _NUMBER_MARK = "\ufdd0\ufdef"
+# A digit where a value can begin. Most messages have none, and this finds out far sooner than the next pattern.
+_POSSIBLE_NUMBER = r"[:,\[](?<!\d:)\s*+-?\d"
 # Everything from the previous number up to the next one outside strings, and that number unless it stands as a key.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
 
 
-def numbers_as_strings(text: Column | str) -> Column:
+def numbers_as_strings(text: Column) -> Column:
     """JSON text with every number turned into a marked string. It is valid exactly if the text was."""
-    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(F.concat(F.lit("["), text).rlike(_POSSIBLE_NUMBER), marked).otherwise(text)
 
 
 def json_value(document: Column, path: str) -> Column:

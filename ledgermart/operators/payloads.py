@@ -23,7 +23,7 @@ def flatten_json(rows: DataFrame, payload: str, fields: JsonFields, is_valid: st
     # Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element of
     # an array whose second is the text's own hash: that is found in second place only if the text was a single value.
     seal = F.xxhash64(payload)
-    exact = numbers_as_strings(payload)
+    exact = numbers_as_strings(F.col(payload))
     sealed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]")))
     document = F.col("_document")
     intact = F.when(F.try_variant_get(document, "$[1]", "long") == seal, document)
