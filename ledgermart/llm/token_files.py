@@ -4,7 +4,7 @@ A folder holds ``manifest.json`` and three little-endian files for each part:
 
 - ``<part>.tokens``: the ids of its documents, end to end, as unsigned integers of the manifest's ``dtype``;
 - ``<part>.offsets``: unsigned 64-bit positions of each document's first id in that file, and of its end;
-- ``<part>.documents``: the documents' signed 64-bit ids.
+- ``<part>.documents``: the documents' signed 64-bit ids. Documents beyond its end have none.
 
 The manifest lists the parts in order, each with its ``base``: the number of ids in all the parts before it. It is
 written last and names only the files of task attempts that succeeded, so a lost executor leaves no trace in the result.
@@ -16,7 +16,7 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import accumulate, chain
+from itertools import accumulate, chain, zip_longest
 from uuid import uuid4
 
 import numpy as np
@@ -54,8 +54,8 @@ def write_token_files(
     written side by side; their bases are prefix sums of their lengths. ``folder`` must be reachable by every executor
     through PyArrow's file systems, and one that already has a manifest is refused.
 
-    A null or empty text gives just the end id. A row without an id has no place in the order and is left out. Rows that
-    repeat an id are all written, ordered by text. Other columns are ignored, and an empty table gives no parts.
+    A null or empty text gives just the end id. Rows without an id come last. They, and rows that repeat an id, are all
+    written, ordered by text. Other columns are ignored, and an empty table gives no parts.
     """
     spark, definition = prepare_workers(docs.sparkSession), read_definition(tokenizer_path)
     target = Folder(spark, folder)
@@ -71,8 +71,9 @@ def write_token_files(
             counts = _write_part(chain([first], batches), f"{location}/{name}", definition, end_id, dtype)
             yield pa.RecordBatch.from_pylist([{"number": number, "name": name, **counts}])
 
-    rows = docs.select(F.col(id_column).cast("long"), text_or_empty(text_column)).toDF("id", "text").dropna()
-    ordered = rows.repartitionByRange(parts or shuffle_partitions(docs), "id").sortWithinPartitions("id", "text")
+    rows = docs.select(F.col(id_column).cast("long"), text_or_empty(text_column)).toDF("id", "text")
+    by_id = F.asc_nulls_last("id")
+    ordered = rows.repartitionByRange(parts or shuffle_partitions(docs), by_id).sortWithinPartitions(by_id, "text")
     written = sorted(ordered.mapInArrow(write, "number long, name string, documents long, tokens long").collect())
     bases = accumulate((part.tokens for part in written), initial=0)
     listed = [{**part.asDict(), "number": at, "base": base} for at, (part, base) in enumerate(zip(written, bases))]
@@ -98,7 +99,7 @@ def _write_part(
             ids = np.insert(encoded.flatten().to_numpy().astype(dtype), lengths.cumsum(), end_id)
             token_file.write(ids)
             offset_file.write((tokens + (lengths + 1).cumsum()).astype(_OFFSET))
-            id_file.write(batch["id"].to_numpy().astype(_DOCUMENT_ID))
+            id_file.write(batch["id"].drop_null().to_numpy().astype(_DOCUMENT_ID))
             documents, tokens = documents + len(batch), tokens + len(ids)
     return {"documents": documents, "tokens": tokens}
 
@@ -115,9 +116,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(parts: Iterator[tuple]) -> Iterator[tuple]:
         for _, name, base in parts:
             with TokenPart(f"{location}/{name}", dtype) as part:
-                for at in range(len(part)):
+                for at, document_id in zip_longest(range(len(part)), part.document_ids):
                     ids = part[at]
-                    yield part.document_ids[at], base + int(part.offsets[at]), len(ids), ids.astype("<u4").tobytes()
+                    yield document_id, base + int(part.offsets[at]), len(ids), ids.astype("<u4").tobytes()
 
     listed = F.inline(constant(manifest["parts"], "array<struct<number:int,name:string,base:long>>"))
     parts = spark.range(1, numPartitions=1).select(listed).repartitionById(max(len(manifest["parts"]), 1), "number")
@@ -141,7 +142,7 @@ class TokenPart(ExitStack):
         self._window_start, self._window = 0, np.empty(0, dtype)
 
     def __len__(self) -> int:
-        return len(self.document_ids)
+        return len(self.offsets) - 1
 
     def __getitem__(self, at: int) -> np.ndarray:
         start, end, width = int(self.offsets[:-1][at]), int(self.offsets[1:][at]), self._window.itemsize

@@ -104,7 +104,7 @@ def test_token_files_are_flat_ordered_and_mappable(spark, tokenizer, tmp_path):
     docs = docs.union(docs.where("doc_id = 49")).union(without_id)
     folder = tmp_path / "token files"
     manifest = write_token_files(with_clashing_columns(docs).repartition(5), str(folder), 7, parts=4)
-    expected = [tokenizer.encode(text or "").ids + [7] for text in [*texts, texts[49]]]
+    expected = [tokenizer.encode(text or "").ids + [7] for text in [*texts, texts[49], "no id"]]
 
     files = [np.memmap(folder / f"{part['name']}.tokens", "<u2", mode="r") for part in manifest["parts"]]
     assert len(files) == 4 and np.concatenate(files).tolist() == sum(expected, [])
@@ -114,7 +114,8 @@ def test_token_files_are_flat_ordered_and_mappable(spark, tokenizer, tmp_path):
 
     (folder / "part-000000-failed-attempt.tokens").write_bytes(b"left over")
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
-    assert [(row.doc_id, row.packed_ids) for row in stored] == list(zip([*range(50), 49], map(packed, expected)))
+    assert [row.doc_id for row in stored] == [*range(50), 49, None]
+    assert [row.packed_ids for row in stored] == list(map(packed, expected))
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(folder), 7)
 
