@@ -81,4 +81,8 @@ def in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
 def _rough_size(value: object) -> int:
     if isinstance(value, (str, bytes)):
         return _BYTES_PER_VALUE + len(value)
+    if isinstance(value, dict):
+        return sum(map(_rough_size, value.values()))
+    if isinstance(value, tuple) or (isinstance(value, list) and value and isinstance(value[0], (str, bytes, tuple))):
+        return sum(map(_rough_size, value))
     return _BYTES_PER_VALUE * (1 + len(value) if hasattr(value, "__len__") else 1)
