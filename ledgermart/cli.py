@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.mart import history, snapshots
+from ledgermart.mart import balances, history, snapshots
 from ledgermart.mart import jobs as mart_jobs
 from ledgermart.mart.rules import LOSSLESS, STANDARD
 from ledgermart.models import anomalies, codes, disputes, forecast, inactivity, segments, suggestions
@@ -31,7 +31,7 @@ from ledgermart.streaming.transfers import start_transfer_confirmation
 from ledgermart.warehouse import Warehouse
 
 _JOB_MODULES = [
-    *(staging_jobs, mart_jobs, history, snapshots, rebuild, reprocessing),
+    *(staging_jobs, mart_jobs, history, balances, snapshots, rebuild, reprocessing),
     *(feeds, gaps, reconciliation),
     *(accounts, app_use, customers, estimates, payments, risk, spending),
     *(identities, transfers),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.mart.dimensions import MERCHANT_IDENTITY, TYPE_IDENTITY
 from ledgermart.mart.facts import FACT_PARTITION
 from ledgermart.mart.ledger import has_merchant, with_amount_uah, with_class, with_merchant
+from ledgermart.plans.incremental import finish_stopped_load
 from ledgermart.plans.rebuild import refresh_mart
 from ledgermart.warehouse import FACTS, FACTS_BY_OWNER, Warehouse
 
@@ -44,9 +45,12 @@ def fact_transactions_lossless(spark: SparkSession, source: str, target: str | N
     """Store one fact for every transaction, with null keys for what is unknown, so that totals equal the ledger's.
 
     These facts have other customer versions and merchants than the standard ones, so they get a whole star of their
-    own, in the target's subfolder ``lossless``.
+    own, in the target's subfolder ``lossless``. Later rebuilds and loads keep it current.
     """
-    star = Warehouse.for_writing(spark, source, target).lossless()
+    warehouse = Warehouse.for_writing(spark, source, target)
+    # Otherwise the load would add its transactions to this star a second time when it is resumed.
+    finish_stopped_load(warehouse)
+    star = warehouse.lossless()
     refresh_mart(star)
     return star[FACTS].drop(FACT_PARTITION)
 

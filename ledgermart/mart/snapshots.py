@@ -1,78 +1,23 @@
-"""The mart at fixed moments: every account's balance at each day's end, and each month's facts as they were closed."""
+"""Each month's facts as they stood when the month was closed."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import midnight, month_of
-from ledgermart.functions.money import or_zero, total
-from ledgermart.mart.history import filled_rates
+from ledgermart.functions.dates import month_of
+from ledgermart.functions.money import total
 from ledgermart.mart.ledger import daily_rates, with_amount_uah
-from ledgermart.operators.columns import surrogate_key
-from ledgermart.operators.enrichment import convert_currency
 from ledgermart.operators.history import month_end_states
-from ledgermart.operators.matching import complete, lookup
-from ledgermart.operators.ranking import latest_per_key
+from ledgermart.operators.matching import lookup
 from ledgermart.reports.period import FIRST_DAY, LAST_DAY
-from ledgermart.runtime.scratch import materialize
 from ledgermart.sources.schemas import ACCOUNTS
-from ledgermart.staging.transforms import account_images, image_order
+from ledgermart.staging.transforms import image_order
 from ledgermart.warehouse import Warehouse
 
 
-def fact_daily_balances(
-    spark: SparkSession, source: str, target: str | None = None, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
-) -> DataFrame:
-    """Store every account's closing balance for each day of a period, in its own currency and in UAH.
-
-    That is the balance last reported by the day's end, plus the account's transactions in the same currency since that
-    report. An account has no rows before its first report, and the last known rate values days without a quote.
-    """
-    warehouse = Warehouse.for_writing(spark, source, target)
-    place, end = ["account_id", "balance_date"], midnight(last_day + timedelta(days=1))
-
-    def dated(rows: DataFrame, moment: str) -> DataFrame:
-        """What happened before the period counts towards its first day."""
-        day = F.greatest(F.to_date(moment), F.lit(first_day))
-        return rows.where(F.col(moment) < end).withColumn("balance_date", day)
-
-    reports = dated(complete(account_images(warehouse["raw_accounts"]), "balance"), "_ingested_at")
-    # From here on an account has one row per day of the period at most, so its windows are small.
-    next_report = F.lead("balance_date").over(Window.partitionBy("account_id").orderBy("balance_date"))
-    closing = latest_per_key(reports, place, ["_ingested_at"]).select(
-        *place,
-        "customer_id",
-        "currency_code",
-        "balance",
-        F.col("_ingested_at").alias("reported_at"),
-        F.coalesce(F.date_sub(next_report, 1), F.lit(last_day)).alias("until"),
-    )
-    days = materialize(closing).withColumn("balance_date", F.explode(F.sequence("balance_date", "until")))
-
-    ledger, in_currency = dated(warehouse["stg_transactions"], "transaction_timestamp"), [*place, "currency_code"]
-    is_later = F.col("transaction_timestamp") > F.col("reported_at")
-    unreported = lookup(ledger, days.select(*in_currency, "reported_at"), in_currency, "inner", is_later)
-    moves = unreported.groupBy(place).agg(F.sum("amount").alias("moved"))
-    moved = F.sum("moved").over(Window.partitionBy("account_id", "reported_at").orderBy("balance_date"))
-    valued = convert_currency(
-        days.join(moves, place, "left").withColumn("closing_balance", F.col("balance") + or_zero(moved)),
-        filled_rates(warehouse["daily_rates"]).withColumnRenamed("rate_date", "balance_date"),
-        amount="closing_balance",
-        currency="currency_code",
-        day="balance_date",
-        rate="rate_to_uah",
-        output="closing_balance_uah",
-        base=warehouse.rules.base_currency,
-    )
-    columns = [*place, "customer_id", "currency_code", "reported_at", "closing_balance", "closing_balance_uah"]
-    table = warehouse.store("mart", "fact_daily_balances", place, by_month="balance_date")
-    table.replace(valued.select(surrogate_key(["account_id"]).alias("account_key"), *columns))
-    return table.read()
-
-
 def month_close_restatement(
     spark: SparkSession, source: str, first_month: date = FIRST_DAY, last_month: date = LAST_DAY
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +17,19 @@ from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.session import run_together
 from ledgermart.sources.parts import ADDED, CHANGE, REMOVED, REPLACED
 from ledgermart.sources.upserts import months_in, revise, with_removals
+from ledgermart.staging.transforms import account_images
 from ledgermart.warehouse import FACTS, FACTS_BY_OWNER, UNRESOLVED, Warehouse
 
 
-def update_facts(warehouse: Warehouse, batch_id: str) -> None:
+def update_facts(warehouse: Warehouse, batch_id: str, raw_accounts: DataFrame | None = None) -> None:
     """Derive facts for the transactions staged under ``batch_id``, and again for the earlier ones that it affects.
 
     What cannot become a fact yet is kept as unresolved, and tried again when its account or customer changes.
+    ``raw_accounts`` are the batch's account images, which may change who owned an account in the past.
     """
     ledger, unresolved = warehouse.table("stg_transactions"), warehouse.table(UNRESOLVED)
     new = ledger.written_by(batch_id) if ledger.has_batch(batch_id) else ledger.read(months=())
-    earlier, was_waiting = _affected_earlier(warehouse, batch_id)
+    earlier, was_waiting = _affected_earlier(warehouse, batch_id, raw_accounts)
     batch = _narrowed_to(warehouse, new.union(earlier))
 
     steps = [partial(batch.derive, FACTS), lambda: materialize(batch.derive(UNRESOLVED))]
@@ -42,10 +44,21 @@ def update_facts(warehouse: Warehouse, batch_id: str) -> None:
         partial(revise, unresolved, was_waiting, waiting, batch_id),
     ]
     if warehouse.has_stored(FACTS_BY_OWNER):
-        writes.append(partial(warehouse.refresh, FACTS_BY_OWNER, batch_id))
+        writes.append(partial(_revise_facts_by_owner, warehouse, batch, batch_id))
     run_together(warehouse.spark, writes)
 
 
+def _revise_facts_by_owner(warehouse: Warehouse, batch: Warehouse, batch_id: str) -> None:
+    """Derive these facts again for the batch's transactions, from the whole logs of just their accounts."""
+    table, transactions = warehouse.table(FACTS_BY_OWNER), batch["stg_transactions"]
+    if table.has_batch(batch_id):
+        return
+    log = materialize(matching(warehouse["raw_accounts"], transactions.select(F.col("account_id").alias("id")), ["id"]))
+    owners = materialize(matching(warehouse["dim_customer"], log, ["customer_id"]))
+    stored = matching(table.read(months_in(transactions, "transaction_timestamp")), transactions, table.keys)
+    revise(table, stored, batch.using(raw_accounts=log, dim_customer=owners).derive(FACTS_BY_OWNER), batch_id)
+
+
 def _narrowed_to(warehouse: Warehouse, transactions: DataFrame) -> Warehouse:
     """The warehouse with only these staged transactions, their accounts and the versions of those accounts' owners.
 
@@ -66,12 +79,14 @@ def _written(warehouse: Warehouse, name: str, batch_id: str, *changes: str) -> D
     return table.written_by(batch_id, changes) if table.has_batch(batch_id) else table.read(months=())
 
 
-def _affected_earlier(warehouse: Warehouse, batch_id: str) -> tuple[DataFrame, DataFrame]:
+def _affected_earlier(
+    warehouse: Warehouse, batch_id: str, raw_accounts: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """The earlier staged transactions that the batch bears on, and the unresolved rows of those that were no facts."""
     looked_up = map(warehouse.table, ["stg_currency_rates", "dim_account", "dim_customer"])
     if not any(table.has_batch(batch_id) for table in looked_up):
         return warehouse.table("stg_transactions").read(months=()), warehouse.table(UNRESOLVED).read(months=())
-    changes = [_changed_rates(warehouse, batch_id), _affected_accounts(warehouse, batch_id)]
+    changes = [_changed_rates(warehouse, batch_id), _affected_accounts(warehouse, batch_id, raw_accounts)]
     rates, accounts = run_together(warehouse.spark, [partial(materialize, rows) for rows in changes])
     months = _months_of_affected_facts(warehouse, rates, accounts)
     other_months = warehouse.table("stg_transactions").months() - months
@@ -87,7 +102,7 @@ def _changed_rates(warehouse: Warehouse, batch_id: str) -> DataFrame:
     return not_matching(warehouse["daily_rates"], before, before.columns, unique=True)
 
 
-def _affected_accounts(warehouse: Warehouse, batch_id: str) -> DataFrame:
+def _affected_accounts(warehouse: Warehouse, batch_id: str, raw_accounts: DataFrame | None) -> DataFrame:
     """Accounts whose transactions may be affected: ``throughout`` their history, or ``since`` some time.
 
     Of an account, facts depend only on its owner, and of a customer only on when the versions begin. A new first
@@ -104,13 +119,34 @@ def _affected_accounts(warehouse: Warehouse, batch_id: str) -> DataFrame:
     same_owner = matching(_before(warehouse, "dim_account", batch_id), changed, ownership, unique=True)
     reassigned = not_matching(changed, same_owner, ownership, unique=True).withColumn("reassigned", F.lit(True))
     newly_owned = opened.unionByName(reassigned, allowMissingColumns=True).withColumn("throughout", F.lit(True))
+    reasons = [through_owner, newly_owned]
+    if warehouse.has_stored(FACTS_BY_OWNER):
+        reasons += _through_past_owners(warehouse, owners, raw_accounts)
     return (
-        through_owner.unionByName(newly_owned, allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reasons)
         .groupBy("account_id")
         .agg(*(F.max(flag).alias(flag) for flag in ("throughout", "reassigned")), F.min("since").alias("since"))
     )
 
 
+def _through_past_owners(warehouse: Warehouse, revised: DataFrame, raw_accounts: DataFrame | None) -> list[DataFrame]:
+    """Accounts that have changed hands, where a past owner is among the ``revised`` customers or an image has landed.
+
+    An account's first image names the owner of all earlier transactions too, so a new first one reassigns them.
+    """
+    images = account_images(warehouse["raw_accounts"])
+    tenures = images.groupBy("account_id", "customer_id").agg(F.min("_ingested_at").alias("first_load"))
+    accounts = tenures.groupBy("account_id").agg(F.count("*").alias("owners"), F.min("first_load").alias("first_load"))
+    passed_on = accounts.where(F.col("owners") > 1).select("account_id", "first_load")
+    tenures = materialize(tenures.drop("first_load").join(passed_on, "account_id"))
+    reasons = [lookup(tenures, revised, ["customer_id"], "inner")]
+    if raw_accounts is not None:
+        landed = account_images(raw_accounts).groupBy("account_id").agg(F.min("_ingested_at").alias("since"))
+        is_first = dict.fromkeys(["throughout", "reassigned"], F.col("since") <= F.col("first_load"))
+        reasons.append(lookup(tenures, landed, ["account_id"], "inner").withColumns(is_first))
+    return reasons
+
+
 def _months_of_affected_facts(warehouse: Warehouse, rates: DataFrame, accounts: DataFrame) -> set[date | None]:
     """The months of the ledger that have to be searched.
 

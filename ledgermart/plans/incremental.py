@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.mart.balances import update_balances
 from ledgermart.mart.ledger import with_category
 from ledgermart.operators.matching import matching
 from ledgermart.plans.fact_updates import update_facts
@@ -36,7 +37,7 @@ from ledgermart.sources.upserts import put_changed, revise, stored_or_empty, ups
 from ledgermart.staging import events
 from ledgermart.staging.rejects import find_rejects
 from ledgermart.staging.transforms import stage_accounts
-from ledgermart.warehouse import UNRESOLVED, Warehouse
+from ledgermart.warehouse import FACTS, UNRESOLVED, Warehouse
 
 
 def load_batch(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
@@ -55,6 +56,12 @@ def catch_up(warehouse: Warehouse, flows: Iterable[Flow] = FLOWS) -> None:
     run_together(warehouse.spark, [partial(_catch_up, warehouse, flow) for flow in kept])
 
 
+def finish_stopped_load(warehouse: Warehouse) -> None:
+    """Complete a load of the star that was stopped midway, if there is one."""
+    if (progress := recorded_progress(warehouse, STAR)) and progress.goal:
+        catch_up(warehouse, [STAR])
+
+
 def _catch_up(warehouse: Warehouse, flow: Flow) -> None:
     if flow is STAR:
         warehouse.require_same_rules()
@@ -63,10 +70,11 @@ def _catch_up(warehouse: Warehouse, flow: Flow) -> None:
     reached, unfinished = recorded_progress(warehouse, flow)
     if reached is None:
         raise ValueError("a warehouse that holds malformed loads back can only be rebuilt")
-    if flow is STAR and not warehouse.has_stored(UNRESOLVED):
-        warehouse.refresh(UNRESOLVED)
+    for star in _stars(warehouse) if flow is STAR else ():
+        if not star.has_stored(UNRESOLVED):
+            star.refresh(UNRESOLVED)
 
-    apply = {STAR: _load_star, EVENTS: _load_events, REJECTS: _load_rejects}[flow]
+    apply = {STAR: _load_mart, EVENTS: _load_events, REJECTS: _load_rejects}[flow]
     for goal in (unfinished, landed_position(warehouse, flow.feeds)):
         if goal and goal != reached:
             record_progress(warehouse, flow, Progress(reached, goal))
@@ -106,6 +114,18 @@ def revise_customers(warehouse: Warehouse, named: DataFrame, batch_id: str) -> N
         revise(dimension, matching(stored_or_empty(dimension, versions), named, ["customer_id"]), versions, batch_id)
 
 
+def _stars(warehouse: Warehouse) -> list[Warehouse]:
+    lossless = warehouse.lossless()
+    return [warehouse, lossless] if lossless.has_stored(FACTS) else [warehouse]
+
+
+def _load_mart(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
+    """The stars share their staging tables, so the second finds the batch already staged."""
+    for star in _stars(warehouse):
+        _load_star(star, batch, batch_id)
+    update_balances(warehouse, batch, batch_id)
+
+
 def _load_star(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
     """Staging and dimensions first, then new and affected facts. A feed that brought nothing costs nothing."""
     steps = []
@@ -119,7 +139,7 @@ def _load_star(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
     if "raw_transactions" in batch or "raw_mcc_codes" in batch:
         steps.append(partial(_update_types_and_merchants, warehouse, batch, batch_id))
     run_together(warehouse.spark, steps)
-    update_facts(warehouse, batch_id)
+    update_facts(warehouse, batch_id, batch.get("raw_accounts"))
 
 
 def _append_staged(warehouse: Warehouse, name: str, batch: Batch, batch_id: str) -> DataFrame:

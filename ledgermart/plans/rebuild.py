@@ -10,6 +10,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.mart.balances import refresh_balances
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.matching import lookup
 from ledgermart.plans.progress import EVENTS, FLOWS, STAR, Flow, Progress, landed_position, pinned_at, record_progress
@@ -101,11 +102,18 @@ def build_flow(warehouse: Warehouse, flow: Flow) -> None:
 
 
 def refresh_mart(warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Replace the dimensions and then the facts. A table in which two rows share a key fails and is not published."""
+    """Replace the dimensions and then the facts. A table in which two rows share a key fails and is not published.
+
+    The tables that are stored only on request, and a lossless star beside this one, are replaced with them.
+    """
     warehouse.require_same_rules()
     _refresh_together(warehouse, DIMENSIONS, run_id, verify_key=True)
     if on_request := list(filter(warehouse.has_stored, [UNRESOLVED, FACTS_BY_OWNER])):
         _refresh_together(warehouse, on_request, run_id)
+    with scratch_scope(warehouse.spark):
+        refresh_balances(warehouse, run_id)
+    if (lossless := warehouse.lossless()).has_stored(FACTS):
+        refresh_mart(lossless, run_id)
     _refresh_together(warehouse, [FACTS], run_id, verify_key=True)
 
 

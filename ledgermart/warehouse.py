@@ -169,7 +169,7 @@ class Warehouse:
     ) -> None:
         self.spark = configure(spark)
         self.source = Journal(spark, f"{source}/_built_from").latest() or source
-        self.target = target or source
+        self.target = self._staging_folder = target or source
         self.rules = rules
         with_raw_layer = (folder for folder in (source, self.source) if Folder(spark, folder).holds("raw"))
         self.raw = RawLayer(spark, next(with_raw_layer, self.target), self.source)
@@ -205,13 +205,14 @@ class Warehouse:
 
     def lossless(self) -> Warehouse:
         """A second star under the lossless rules. It shares the raw and staged rows, but has dimensions of its own."""
-        other = self.using(**{name: self[name] for name in STAGING if self.has_stored(name)})
+        other = copy(self)
         other.target, other.rules = f"{self.target}/lossless", LOSSLESS
         return other
 
     def store(self, layer: str, name: str, keys: Sequence[str] = (), by_month: str | None = None) -> StoredTable:
         """The place for a table of a job's own. A layer comes into being with its first table."""
-        return layer_table(self.spark, self.target, layer, name, keys, by_month)
+        folder = self._staging_folder if layer == "staging" else self.target
+        return layer_table(self.spark, folder, layer, name, keys, by_month)
 
     def table(self, name: str) -> StoredTable:
         """The place where a raw or defined table is kept."""

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from ledgermart.mart.balances import daily_balances, fact_daily_balances, stored_balances
+from ledgermart.mart.jobs import fact_transactions_lossless
 from ledgermart.mart.rules import LOSSLESS, STANDARD
 from ledgermart.network.transfers import review_exposure
 from ledgermart.plans.incremental import catch_up, load_batch, merge_customers, upsert_accounts
 from ledgermart.plans.rebuild import rebuild
 from ledgermart.sources.raw import quarterly_batches
 from ledgermart.sources.schemas import FEEDS
-from ledgermart.warehouse import FACTS, UNRESOLVED, RulesMismatch, Warehouse
+from ledgermart.warehouse import FACTS, FACTS_BY_OWNER, UNRESOLVED, RulesMismatch, Warehouse
 from tests.support import (
     Interruption,
     assert_equals_a_rebuild,
@@ -109,6 +111,65 @@ def test_every_table_equals_a_rebuild_after_stopped_and_repeated_batches(spark,
     assert all(bag(warehouse[name]) == bag(archive[name]) for name in FEEDS)
 
 
+def test_tables_stored_on_request_follow_loads_and_rebuilds(spark, awkward_bank, tmp_path):
+    warehouse, period = Warehouse(spark, str(tmp_path)), (date(2023, 11, 15), date(2024, 8, 15))
+    first, *loaded, last = out_of_order(Warehouse(spark, awkward_bank))
+    load_batch(warehouse, first[1], first[0])
+    warehouse.refresh(FACTS_BY_OWNER)
+    fact_transactions_lossless(spark, warehouse.target, warehouse.target)
+    fact_daily_balances(spark, warehouse.target, warehouse.target, *period)
+
+    def assert_current():
+        assert_equals_a_rebuild(warehouse, [FACTS, FACTS_BY_OWNER])
+        assert_equals_a_rebuild(warehouse.lossless(), [FACTS, "dim_customer", "dim_account", "dim_merchant"])
+        expected = bag(daily_balances(Warehouse.for_writing(spark, warehouse.raw.location), *period))
+        assert expected and bag(stored_balances(warehouse).read()) == expected
+
+    with interrupted_before_publishing(FACTS_BY_OWNER), pytest.raises(Interruption):
+        load_batch(warehouse, loaded[0][1], loaded[0][0])
+    for batch_id, batch in loaded:
+        load_batch(warehouse, batch, batch_id)
+    assert_current()
+    warehouse.raw.append_batch(last[1], last[0])
+    rebuild(warehouse)
+    assert_current()
+
+
+def test_late_news_of_a_past_owner_rewrites_only_that_owners_facts(spark, tmp_path, batch_of):
+    def image(owner, day):
+        return {"id": "a", "customer_id": owner, "_ingested_at": at(day)}
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    ledger = [payment(f"t{month}", f"2024-0{month}-15 12:00:00") for month in (1, 2, 3)]
+    images = [image("ada", "2024-01-01"), image("ada", "2024-03-01")]
+    load_batch(warehouse, batch_of(raw_customers=[{"id": "ada"}], raw_accounts=images, raw_transactions=ledger), "a")
+    warehouse.refresh(FACTS_BY_OWNER)
+    unchanged = {("t1", "ada"): 1, ("t3", "ada"): 1}
+
+    load_batch(warehouse, batch_of(raw_accounts=[image("bo", "2024-02-01")]), "unknown-owner")
+    assert bag(warehouse[FACTS_BY_OWNER], "transaction_id", "customer_id") == unchanged
+    load_batch(warehouse, batch_of(raw_customers=[{"id": "bo"}]), "known-owner")
+    assert bag(warehouse[FACTS_BY_OWNER], "transaction_id", "customer_id") == {**unchanged, ("t2", "bo"): 1}
+    assert {part.month for part in warehouse.table(FACTS_BY_OWNER).last_write().own} == {date(2024, 2, 1)}
+
+
+def test_a_late_payment_revises_balances_only_up_to_the_next_report(spark, tmp_path, batch_of):
+    warehouse = Warehouse(spark, str(tmp_path))
+    reports = [{"id": "a", "currency": "USD", "balance": "10", "_ingested_at": at(f"2024-01-0{day}")} for day in (1, 5)]
+    rates = [quote(40, date(2024, 1, day), at("2024-01-06")) for day in (1, 6)]
+    load_batch(warehouse, batch_of(raw_accounts=reports, raw_fx_rates=rates), "first")
+    fact_daily_balances(spark, warehouse.target, warehouse.target, date(2024, 1, 1), date(2024, 1, 6))
+
+    def revised_by(name, **tables):
+        load_batch(warehouse, batch_of(**tables), name)
+        table = stored_balances(warehouse)
+        written = table.written_by(table.last_write().batch_id)
+        return dict(written.select(F.day("balance_date"), "closing_balance_uah").collect())
+
+    assert revised_by("late", raw_transactions=[payment("t", "2024-01-03 12:00:00", "USD")]) == {3: 360, 4: 360}
+    assert revised_by("quoted", raw_fx_rates=[quote(50, date(2024, 1, 4), at("2024-02-01"))]) == {4: 450, 5: 500}
+
+
 def test_a_load_after_a_rebuild_from_exports_reaches_staging_and_reports(spark, tmp_path, batch_of):
     transfer = payment("t", "2024-01-02 00:00:00", description="Perekaz na kartu #b")
     exports = write_archive(
