@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -42,6 +42,9 @@ _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(rf"(?:\[ROLE\] (.*?) \[TEXT\]|(\[\w+\])) (.*?) (?:{_ANY_CONTROL})\n", re.DOTALL)
 _ROLE_OPENED_BY = {markers[0]: role for role, markers in _MARKERS.items()}
 _PLACE = ["unnumbered", "turn", "role"]
+_DIGEST = (
+    "struct<n_turns:long,turns_sha256:string,loss_chars:long,loss_sha256:string,formatted_chars:long,n_windows:long>"
+)
 
 
 def escape(text: str) -> str:
@@ -91,7 +94,8 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), tokenizer_path: st
     Each window has its ``text``, its ``n_tokens``, the number of ``repeated_turns`` it opens with, and ``loss_spans``:
     the ``start`` and ``end``, in characters from 0, of each assistant text that is new in it. The system turn is the
     conversation's first, if it has that role. No turn is ever cut, so one that cannot fit beside the system turn gets a
-    window marked ``over_budget``.
+    window marked ``over_budget``. ``n_windows`` counts a conversation's windows; it is null where there are more turns
+    than a segment holds, since no task sees them all.
 
     A null text or role counts as empty. Turns without a number come last, and ties are ordered by role and text.
     Repeated rows are repeated turns. Rows without a conversation form one. Other columns are ignored, and an empty
@@ -110,26 +114,34 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget(), tokenizer_path: st
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         encode = load_encoder(definition)
         opening_tokens = len(encode(pa.array([_OPENING]))[0])
-        for key, group in groupby(_measured(rows, encode), itemgetter(0)):
-            for number, (context, new) in enumerate(_spans(map(itemgetter(1), group), budget, opening_tokens)):
+        for (*key, is_long), group in groupby(_measured(rows, encode), itemgetter(0)):
+            spans, count = _spans(map(itemgetter(1), group), budget, opening_tokens), None
+            if not is_long:
+                spans = list(spans)
+                count = len(spans)
+            for number, (context, new) in enumerate(spans):
                 tokens = opening_tokens + sum(turn.tokens for turn in (*context, *new))
-                yield *key, number, *_format(context, new), tokens, len(context), tokens > budget.tokens
+                yield *key, number, count, *_format(context, new), tokens, len(context), tokens > budget.tokens
 
     dealt = _in_segments(turns, budget).repartition(shuffle_partitions(turns), "conv_id", "segment")
     ordered = dealt.sortWithinPartitions("conv_id", "segment", *_PLACE, "text")
     schema = (
-        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, segment long, window long, text string, "
-        "loss_spans array<struct<start:long,end:long>>, n_tokens long, repeated_turns int, over_budget boolean"
+        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, segment long, window long, n_windows long, "
+        "text string, loss_spans array<struct<start:long,end:long>>, n_tokens long, repeated_turns int, "
+        "over_budget boolean"
     )
-    return map_rows(ordered.select("conv_id", "segment", "role", "text", "is_new"), pack, schema)
+    return map_rows(ordered.select("conv_id", "segment", "is_long", "role", "text", "is_new"), pack, schema)
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add each turn's ``segment``, with copies that are not ``is_new`` for the later segments that may repeat it."""
+    """Add each turn's ``segment``, with copies that are not ``is_new`` for the later segments that may repeat it.
+
+    A conversation ``is_long`` if it has more turns than a segment holds.
+    """
     lengths = turns.groupBy("conv_id").agg(F.count("*").alias("length"))
     long_ones, found = materialize_measured(lengths.where(F.col("length") > budget.segment_turns))
     if not found["rows"]:
-        return turns.withColumns({"segment": F.lit(0), "is_new": F.lit(True)})
+        return turns.withColumns({"segment": F.lit(0), "is_long": F.lit(False), "is_new": F.lit(True)})
 
     places = join_null_safe(turns.drop("text"), broadcast_if_small(long_ones), ["conv_id"]).distinct()
     places = Timeline.of(places, ["conv_id"], _PLACE).with_position("position").rows
@@ -138,7 +150,8 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     needed_until = F.when(is_system, F.col("length")).otherwise(position + budget.history_turns)
     own, last = (F.floor(value / budget.segment_turns) for value in (position, needed_until))
     routes = materialize(places.select("conv_id", *_PLACE, own.alias("own"), last.alias("last")))
-    routed = join_null_safe(turns, broadcast_if_small(routes), ["conv_id", *_PLACE], "left").fillna(0, ["own", "last"])
+    routed = join_null_safe(turns, broadcast_if_small(routes), ["conv_id", *_PLACE], "left")
+    routed = routed.withColumn("is_long", F.col("own").isNotNull()).fillna(0, ["own", "last"])
     routed = routed.withColumn("segment", F.explode(F.sequence("own", "last")))
     return routed.withColumn("is_new", F.col("segment") == F.col("own")).drop("own", "last")
 
@@ -146,10 +159,10 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
 def _measured(rows: Iterator[tuple], encode: LibraryEncoder) -> Iterator[tuple[tuple, _Turn]]:
     """Render and count the turns. Each ends a line, so a window has as many tokens as its turns have together."""
     for batch in in_batches(rows):
-        rendered = [_render(role, text) for _, _, role, text, _ in batch]
+        rendered = [_render(role, text) for *_, role, text, _ in batch]
         counts = encode(pa.array(map("".join, rendered))).value_lengths().to_pylist()
-        for (conversation, segment, role, _, is_new), parts, tokens in zip(batch, rendered, counts):
-            yield (conversation, segment), _Turn(role, parts, tokens, is_new)
+        for (*key, role, _, is_new), parts, tokens in zip(batch, rendered, counts):
+            yield key, _Turn(role, parts, tokens, is_new)
 
 
 def _spans(turns: Iterable[_Turn], budget: Budget, opening_tokens: int) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
@@ -192,27 +205,43 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, as digests that can be compared with its source.
 
     Gives ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed per turn), ``loss_chars`` and
-    ``loss_sha256`` (of the unescaped text under the loss), ``formatted_chars`` and ``n_windows``. A digest is
-    sequential by nature, so a conversation streams through one task, which holds one window at a time.
+    ``loss_sha256`` (of the unescaped text under the loss), ``formatted_chars`` and ``n_windows``.
+
+    The windows may come in any order. A conversation whose windows all lie together is digested where it lies, and
+    only the others are shuffled. A digest is sequential by nature, so each of those streams through one task, which
+    holds one window at a time.
     """
 
-    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conversation, group in groupby(rows, itemgetter(0)):
-            turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-            turn_count = loss_chars = formatted_chars = window_count = 0
-            for _, text, loss_spans, repeated_turns in group:
-                turns = parse_window(text)[repeated_turns:]
-                learned = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
-                turns_digest.update("".join(f"{role}\n{body}\n" for role, body in turns).encode())
-                loss_digest.update(learned.encode())
-                turn_count, loss_chars = turn_count + len(turns), loss_chars + len(learned)
-                formatted_chars, window_count = formatted_chars + len(text), window_count + 1
-            digests = turn_count, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest()
-            yield conversation, *digests, formatted_chars, window_count
-
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    schema = (
-        f"conv_id {windows.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
-    )
-    return map_rows(ordered.select("conv_id", "text", "loss_spans", "repeated_turns"), digest, schema)
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conversation, count), run in groupby(rows, itemgetter(0, 1)):
+            own = map(itemgetter(2), run)
+            if count is not None:
+                own = list(own)
+                if [window["window"] for window in own] == list(range(count)):
+                    yield conversation, None, _digest(own)
+                    continue
+            yield from ((conversation, window, None) for window in own)
+
+    def digest_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conversation, digest), run in groupby(rows, itemgetter(0, 2)):
+            yield conversation, digest or _digest(map(itemgetter(1), run))
+
+    window = F.struct("segment", "window", "text", "loss_spans", "repeated_turns")
+    rows = windows.select("conv_id", "n_windows", window.alias("held"))
+    id_type, window_type = (rows.schema[name].dataType.simpleString() for name in ("conv_id", "held"))
+    combined = map_rows(rows, digest_whole, f"conv_id {id_type}, held {window_type}, digest {_DIGEST}")
+    ordered = combined.repartition("conv_id").sortWithinPartitions("conv_id", "held.segment", "held.window")
+    return map_rows(ordered, digest_rest, f"conv_id {id_type}, digest {_DIGEST}").select("conv_id", "digest.*")
+
+
+def _digest(windows: Iterable[dict]) -> dict:
+    """The fields of ``_DIGEST`` for all the windows of one conversation, in order."""
+    turns_digest, loss_digest, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+    for window in windows:
+        text = window["text"]
+        turns = parse_window(text)[window["repeated_turns"] :]
+        learned = "".join(unescape(text[span["start"] : span["end"]]) for span in window["loss_spans"])
+        turns_digest.update("".join(f"{role}\n{body}\n" for role, body in turns).encode())
+        loss_digest.update(learned.encode())
+        counts.update({"n_turns": len(turns), "loss_chars": len(learned), "formatted_chars": len(text), "n_windows": 1})
+    return {**counts, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgermart.llm.chat import CONTROL_STRINGS, Budget, audit_windows, chat_windows, escape, parse_window, unescape
 from tests.llm.support import prose, with_clashing_columns
@@ -71,3 +72,18 @@ def test_odd_conversations_are_read_back_exactly(spark):
     audit = audit_windows(chat_windows(turns)).drop("formatted_chars", "n_windows")
     assert set(bag(audit)) == {(conv_id, *digests(own)) for conv_id, own in expected.items()}
     assert audit_windows(chat_windows(turns.limit(0))).collect() == []
+
+
+def test_the_read_back_does_not_depend_on_where_the_windows_lie(spark):
+    conversations = {
+        conv_id: [(["user", "assistant"][at % 2], prose(100 * conv_id + at, 20)) for at in range(length)]
+        for conv_id, length in enumerate([1, 2, 8, 9, 10, 40])
+    }
+    rows = [(conv_id, at, *turn) for conv_id, turns in conversations.items() for at, turn in enumerate(turns)]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA), Budget(tokens=160, segment_turns=9))
+    counts = bag(windows, "conv_id", "n_windows")
+    assert all(stated == (count if conv_id < 4 else None) for (conv_id, stated), count in counts.items())
+
+    expected = {(conv_id, *digests(conversations[conv_id]), count): 1 for (conv_id, _), count in counts.items()}
+    for arranged in (windows, windows.repartition(5), windows.coalesce(1).sortWithinPartitions(F.desc("window"))):
+        assert bag(audit_windows(arranged).drop("formatted_chars")) == expected
