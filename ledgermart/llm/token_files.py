@@ -55,7 +55,8 @@ def write_token_files(
     through PyArrow's file systems, and one that already has a manifest is refused.
 
     A null or empty text gives just the end id. Rows without an id come last. They, and rows that repeat an id, are all
-    written, ordered by text. Other columns are ignored, and an empty table gives no parts.
+    written, ordered by a hash of the text, and may span several parts. Other columns are ignored, and an empty table
+    gives no parts.
     """
     spark, definition = prepare_workers(docs.sparkSession), read_definition(tokenizer_path)
     target = Folder(spark, folder)
@@ -72,8 +73,10 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"number": number, "name": name, **counts}])
 
     rows = docs.select(F.col(id_column).cast("long"), text_or_empty(text_column)).toDF("id", "text")
-    by_id = F.asc_nulls_last("id")
-    ordered = rows.repartitionByRange(parts or shuffle_partitions(docs), by_id).sortWithinPartitions(by_id, "text")
+    # Equal rows can come in any order, so their partition may tell them apart without changing the result.
+    rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = F.asc_nulls_last("id"), "digest", "origin"
+    ordered = rows.repartitionByRange(parts or shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     written = sorted(ordered.mapInArrow(write, "number long, name string, documents long, tokens long").collect())
     bases = accumulate((part.tokens for part in written), initial=0)
     listed = [{**part.asDict(), "number": at, "base": base} for at, (part, base) in enumerate(zip(written, bases))]

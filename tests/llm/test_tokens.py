@@ -120,6 +120,13 @@ def test_token_files_are_flat_ordered_and_mappable(spark, tokenizer, tmp_path):
         write_token_files(docs, str(folder), 7)
 
 
+def test_an_id_that_holds_most_rows_is_spread_over_parts(spark, tmp_path):
+    docs = spark.range(400, numPartitions=8).selectExpr("7L AS doc_id", "'!' AS text")
+    parts = write_token_files(docs, str(tmp_path), 1, parts=4)["parts"]
+    assert len(parts) == 4 and max(part["documents"] for part in parts) <= 150
+    assert bag(read_token_files(spark, str(tmp_path))) == {(7, 2 * at, 2, packed([0, 1])): 1 for at in range(400)}
+
+
 def test_ids_beyond_16_bits_widen_the_files(spark, tmp_path):
     assert write_token_files(documents(spark, ["!"]), str(tmp_path), 70_000)["dtype"] == "<u4"
     assert bag(read_token_files(spark, str(tmp_path))) == {(0, 0, 2, packed([0, 70_000])): 1}
