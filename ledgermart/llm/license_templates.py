@@ -13,27 +13,41 @@ class Template(NamedTuple):
     fallback: bool = False
 
 
-# SPDX identifiers, with the names under which one-line notices mention each licence.
+# SPDX identifiers, with the names under which titles and one-line notices mention each licence.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-1.0": ["Artistic License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC-BY-3.0": ["Creative Commons Attribution 3.0 Unported License", "CC BY 3.0"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
     "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"],
     "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License", "CC BY-NC-ND 4.0"],
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License", "CC BY-NC-SA 4.0"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"],
+    "CC-BY-SA-3.0": ["Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC BY-SA 3.0"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 License"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License v2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "PSF-2.0": ["Python Software Foundation License, Version 2"],
     "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
 _GNU_GRANT = (
@@ -63,12 +77,14 @@ _GRANTS = {
         f"{_BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission."
     ),
+    "GPL-1.0": _GNU_GRANT.format("General", "1"),
     "GPL-2.0": _GNU_GRANT.format("General", "2"),
     "GPL-3.0": _GNU_GRANT.format("General", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_GRANT.format("Library General", "2"),
     "LGPL-2.1": _GNU_GRANT.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_GRANT.format("Lesser General", "3"),
     "MIT": (
@@ -89,10 +105,10 @@ _GRANTS = {
 COMMON_TEMPLATES = (
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
-        Template(spdx, f"{opening} under the {name}")
+        Template(spdx, opening + name)
         for spdx, names in _NAMES.items()
         for name in names
-        for opening in ("This work is licensed", "Released")
+        for opening in ("", "This work is licensed under the ", "Released under the ")
     ),
     *(Template(spdx, grant) for spdx, grant in _GRANTS.items()),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", fallback=True),

@@ -25,10 +25,12 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*?)?(\.(txt|md|rs
 _SOURCE_FILE = r"(?i)\.(?!(txt|md|rst|lesser|lib)$)[a-z]+$"
 # A line with one of these words may be a notice by itself.
 _NOTICE_WORDS = (
-    r"licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]by|hereby granted|redistribut"
+    r"licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]by|cc0|hereby granted|redistribut"
 )
 # These words also tell the other lines of a header from the code or prose around it.
-_HEADER_WORDS = rf"{_NOTICE_WORDS}|software|version|permi[st]|condition|disclaim|distribut|endorse|copies|warrant"
+_HEADER_WORDS = rf"{_NOTICE_WORDS}|software|version|permi[st]|condition|disclaim|distribut|endorse|copies|warrant|terms"
+# In a licence file, a rule or a copyright line may begin the terms of another work.
+_SECTION_START = r"(?m)^[ \t]*+(?:[-=*_]{4,}+\s|(?=Copyright (?:\([cC]\)|©|\d)))"
 
 
 def scan_licenses(
@@ -39,7 +41,7 @@ def scan_licenses(
     path_column: str = "path",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per file: its id, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
+    """One row per file: its id, ``path``, ``license``, ``similarity``, ``origin``, ``license_path``, ``others``.
 
     ``origin`` is ``notice`` for a header or a line anywhere in the file's own text, ``license_file`` for a file named
     like LICENSE or COPYING, ``inherited`` where the nearest such file in the same or a higher directory decides, and
@@ -47,18 +49,22 @@ def scan_licenses(
     the project's name. A licence file that matches no template has the licence ``NOASSERTION`` and still hides those
     above it. Among several matches the most similar wins, and among equals the first licence by name.
 
+    A licence file often goes on to the terms of works that the project includes. So it is read in sections, of which
+    the first with a match decides, and ``others`` lists the further licences that later ones state or mention.
+
     A null text has no notice, and a file with a null path inherits nothing. Repeated rows are each returned. Other
     columns are ignored, and an empty table gives no rows.
     """
     spark = configure(files.sparkSession)
     files = materialize(_with_passages(files, id_column, path_column, text_column))
-    passages = files.select("file_key", F.explode("passages").alias("passage"))
+    sections = files.select("file_key", F.posexplode("passages").alias("section", "passages"))
+    passages = sections.select("file_key", "section", F.explode("passages").alias("passage"))
     matches = _best_templates(spark, passages.select("passage").distinct(), templates, min_similarity)
-    keyed = passages.select("file_key", F.sha1("passage").alias("passage_key"))
-    own = lookup(keyed, matches, ["passage_key"], "inner").groupBy("file_key").agg(F.min("match").alias("own"))
-    own = broadcast_if_small(materialize(own))
+    keyed = passages.select("file_key", "section", F.sha1("passage").alias("passage_key"))
+    own = broadcast_if_small(materialize(_own_licenses(lookup(keyed, matches, ["passage_key"], "inner"))))
 
-    unrecognised = _match(F.lit(True), F.lit(0.0), F.lit(UNRECOGNISED))
+    no_names = constant([], "array<string>")
+    unrecognised = _match(F.lit(True), F.lit(0.0), F.lit(UNRECOGNISED)).withField("others", no_names)
     scanned = lookup(files.drop("passages"), own, ["file_key"])
     scanned = scanned.withColumn("own", F.coalesce("own", F.when(F.col("is_license_file"), unrecognised)))
     inherited = broadcast_if_small(materialize(_inherited(files, scanned.where("is_license_file"))))
@@ -74,28 +80,37 @@ def scan_licenses(
         F.abs(match["dissimilarity"]).alias("similarity"),
         origin.when(F.col("above").isNotNull(), "inherited").otherwise("none").alias("origin"),
         F.when(decides, F.col("path")).otherwise(F.col("above.path")).alias("license_path"),
+        F.coalesce(match["others"], no_names).alias("others"),
     )
 
 
 def _with_passages(files: DataFrame, id_column: str, path_column: str, text_column: str) -> DataFrame:
-    """Each file with the passages that may state a licence, and a key shared by the files with the same passages."""
-    path, text, header = F.col("path"), F.col("text"), F.col("header")
+    """Each file with the ``passages`` of each of its sections, and a key shared by the files with the same ones."""
+    path, text = F.col("path"), F.col("text")
     files = files.select(id_column, F.col(path_column).cast("string"), text_or_empty(text_column))
     from_root = F.regexp_replace(F.concat(F.lit("/"), path), r"/(\.?/)+", "/")
-    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: F.lower(line).rlike(_HEADER_WORDS))
     files = files.toDF("id", "path", "text").withColumns(
         {
             "is_license_file": F.coalesce(path.rlike(_LICENSE_FILE) & ~path.rlike(_SOURCE_FILE), F.lit(False)),
             "directory": F.regexp_replace(from_root, "/[^/]*$", ""),
-            "header": F.when(F.lower(text).rlike(_NOTICE_WORDS), lines).otherwise(F.array()),
         }
     )
+    sections = F.when(F.col("is_license_file"), F.split(text, _SECTION_START)).otherwise(F.array(text))
+    files = files.withColumn("passages", F.zip_with(sections, F.transform(sections, _header), _passages)).drop("text")
+    return files.withColumn("file_key", F.sha1(F.to_json("passages")))
+
+
+def _header(text: Column) -> Column:
+    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: F.lower(line).rlike(_HEADER_WORDS))
+    return F.when(F.lower(text).rlike(_NOTICE_WORDS), lines).otherwise(F.array())
+
+
+def _passages(text: Column, header: Column) -> Column:
+    """What may state a licence: the header and its sentences, and in a licence file the text and its paragraphs."""
     sentences = F.flatten(F.transform(header, lambda line: F.split(line, r"(?<=[.!?])\s+(?=\p{Lu})")))
     whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
     candidates = F.concat(F.array(F.array_join(header, " ")), sentences, whole)
-    passages = F.array_distinct(F.filter(candidates, lambda passage: F.lower(passage).rlike(_NOTICE_WORDS)))
-    files = files.withColumn("passages", passages).drop("text", "header")
-    return files.withColumn("file_key", F.sha1(F.to_json("passages")))
+    return F.array_distinct(F.filter(candidates, lambda passage: F.lower(passage).rlike(_NOTICE_WORDS)))
 
 
 def _term_frequencies(rows: DataFrame, text: str, *keys: Column | str) -> DataFrame:
@@ -143,6 +158,15 @@ def _match(fallback: Column, similarity: Column, name: Column) -> Column:
     return F.struct(fallback.alias("fallback"), (-similarity).alias("dissimilarity"), name.alias("license"))
 
 
+def _own_licenses(matched: DataFrame) -> DataFrame:
+    """Per ``file_key``, its ``own`` match: the best of its first matching section, with the rest as ``others``."""
+    sections = matched.groupBy("file_key", "section").agg(F.min("match").alias("match"))
+    first = F.min_by("match", F.struct("match.fallback", "section"))
+    stated = F.collect_set(F.when(~F.col("match.fallback"), F.col("match.license")))
+    others = F.sort_array(F.array_except(stated, F.array(first["license"])))
+    return sections.groupBy("file_key").agg(first.withField("others", others).alias("own"))
+
+
 def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
     """Per ``directory``, the best licence file ``above`` it in the nearest directory that has any."""
     declared = license_files.groupBy(F.col("directory").alias("ancestor"))

@@ -105,3 +105,14 @@ def test_odd_rows_and_an_empty_table(spark):
     assert bag(scanned, "doc_id", "license") == {(1, "MIT"): 1, (2, None): 1, (None, "ISC"): 1, (3, "ISC"): 2}
     assert "Python" not in physical_plan(scanned)
     assert scan_licenses(files.limit(0)).collect() == []
+
+
+def test_the_first_section_of_a_licence_file_decides_and_the_others_are_listed(spark):
+    grants = {template.license: template.text for template in COMMON_TEMPLATES}
+    own = grants["BSD-3-Clause"].replace("the copyright holder", "the Example Project")
+    text = f"Copyright (c) 2020 Example\nAll rights reserved.\n\n{own}\n\n-----\n\n{grants['GPL-3.0']}\n\n"
+    text += f"Copyright 2019 Another\n\n{grants['MIT']}"
+    rows = [(1, "p/LICENSE", text), (2, "p/src/a.c", "int a;"), (3, "q/COPYING", "CC0 1.0 Universal"), (4, "r/b", "")]
+    scanned = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).orderBy("doc_id")
+    expected = [("BSD-3-Clause", ["GPL-3.0", "MIT"])] * 2 + [("CC0-1.0", []), (None, [])]
+    assert [(row.license, row.others) for row in scanned.collect()] == expected
