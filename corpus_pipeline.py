@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermart.llm.bpe import Codec
 from ledgermart.llm.columns import text_or_empty
 from ledgermart.llm.jobs import balanced_mixture, read_table
-from ledgermart.llm.mixing import drawn, words_and_topic
+from ledgermart.llm.mixing import words_and_topic
 from ledgermart.llm.ngram_join import drop_near_duplicates
 from ledgermart.llm.quality import drop_low_quality
 from ledgermart.runtime.scratch import scratch_path, scratch_scope
@@ -31,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def sample_to_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample so that large sources, languages and topics weigh less. A null in any of them is a value of its own."""
     _, mixture = balanced_mixture(docs)
-    return docs.where(drawn(mixture.probability(topic=words_and_topic("text")["topic"])))
+    return mixture.sample(docs, topic=words_and_topic("text")["topic"])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

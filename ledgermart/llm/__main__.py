@@ -11,7 +11,7 @@ from ledgermart.llm.bpe import Codec
 from ledgermart.llm.chat import Budget, chat_windows
 from ledgermart.llm.html_text import extract_main_text
 from ledgermart.llm.licenses import scan_licenses
-from ledgermart.llm.mixing import drawn, fit_mixture
+from ledgermart.llm.mixing import fit_mixture
 from ledgermart.llm.ngram_join import drop_near_duplicates
 from ledgermart.llm.quality import drop_low_quality
 from ledgermart.llm.sharding import assign_shards, write_shards
@@ -52,7 +52,7 @@ def _mix(docs: DataFrame, options: argparse.Namespace) -> None:
     for column, value, weight in options.weight:
         targets.setdefault(column, {})[None if value == "*" else value] = float(weight)
     mixture = fit_mixture(docs, targets, options.keep_share, options.tokens_column)
-    docs.where(drawn(mixture.probability(), seed=options.seed)).write.parquet(options.output)
+    mixture.sample(docs, seed=options.seed).write.parquet(options.output)
 
 
 def _chat(turns: DataFrame, options: argparse.Namespace) -> None:

@@ -97,7 +97,7 @@ def balanced_mixture(docs: DataFrame, keep_share: float = 0.6, exponent: float =
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its calibrated ``probability`` under the balanced mixture, and whether it is ``selected``."""
     labels, mixture = balanced_mixture(read_table(spark, folder, "documents"))
-    return labels.withColumn("probability", mixture.probability()).withColumn("selected", drawn(F.col("probability")))
+    return mixture.with_probability(labels).withColumn("selected", drawn(F.col("probability")))
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

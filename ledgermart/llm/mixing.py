@@ -2,51 +2,81 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) scales the tokens of every combination of values, one column
 at a time, until all the marginals hold together. A document's chance of being kept is the product of its values'
-factors, so the sample itself is a filter that needs no shuffle.
+factors. Targets, combinations and factors are tables, so a column may have any number of values.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgermart.llm.columns import constant, text_or_empty
+from ledgermart.llm.columns import constant, text_or_empty, unused_name
+from ledgermart.operators.matching import lookup
+from ledgermart.runtime.scratch import Iterations, materialize, materialize_measured
+from ledgermart.runtime.sizes import broadcast_if_small
+from ledgermart.session import configure, run_together
 
-# The weights wanted for the values of one column. The key None stands for null and for every value not named.
-Weights = Mapping[str | None, float]
+# The weights wanted for the values of one column, as a mapping or as a table with one ``weight`` per ``value``.
+# None stands for null and for every value not named.
+Weights = Mapping[str | None, float] | DataFrame
 
-_MOST_CELLS = 1_000_000
+# The place of null and of the values that are not named.
+_REST = -1
 _SHRINK = 0.9
 _SHORTEST_KEYWORD = 5
 
 
+class Factors(NamedTuple):
+    """The ``log_factor`` of each ``value`` named in a column, and that of the rest. Minus infinity keeps nothing."""
+
+    named: DataFrame
+    rest: float
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling rates. Per column: the named values, and the logarithms of their factors, that of the rest first.
+    """Fitted sampling rates, as the factors of each column.
 
-    ``tokens`` is the expected size of the sample, and ``largest_gap`` the most by which a share misses its target.
+    ``tokens`` is the expected size of the sample, and ``largest_gap`` the most by which any values of one column
+    together miss their share, so that many small misses cannot go unnoticed.
     """
 
-    values: Mapping[str, Sequence[str]]
-    log_factors: Mapping[str, Sequence[float | None]]
+    factors: Mapping[str, Factors]
     tokens: float
     largest_gap: float
 
-    def probability(self, **columns: Column) -> Column:
-        """A row's chance of being kept. ``columns`` may stand in for some of those that the mixture was fitted on."""
-        total = F.lit(0.0)
-        for name, values in self.values.items():
-            place = _place(columns.get(name, F.col(name)), values)
-            total += F.get(constant(list(self.log_factors[name]), "array<double>"), place)
-        return F.least(F.coalesce(F.exp(total), F.lit(0.0)), F.lit(1.0))
+    def with_probability(self, docs: DataFrame, output: str = "probability", **columns: Column) -> DataFrame:
+        """Add each row's chance of being kept. ``columns`` may stand in for some that the mixture was fitted on."""
+        total, log = unused_name(docs, "log_rate"), unused_name(docs, "log_factor")
+        docs = docs.withColumn(total, F.lit(0.0))
+        for name, (named, rest) in self.factors.items():
+            docs = _by_value(docs, columns.get(name, F.col(name)), named, log, rest)
+            docs = docs.withColumn(total, F.col(total) + F.col(log)).drop(log)
+        return docs.withColumn(output, _rate(F.col(total))).drop(total)
+
+    def sample(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0, **columns: Column) -> DataFrame:
+        """The rows that are :func:`drawn` by their probability, with their columns unchanged."""
+        chance = unused_name(docs, "probability")
+        return self.with_probability(docs, chance, **columns).where(drawn(F.col(chance), id_column, seed)).drop(chance)
+
+
+class _Raked(NamedTuple):
+    """Per column the ``log_factor`` of each ``place``, the tokens kept, the highest rate, and the gap that is left."""
+
+    logs: list[DataFrame]
+    tokens: float
+    highest_rate: float
+    gap: float
 
 
 def drawn(probability: Column, id_column: str = "doc_id", seed: int = 0) -> Column:
@@ -61,54 +91,97 @@ def fit_mixture(
     tokens_column: str = "n_tokens",
     tolerance: float = 1e-6,
     max_sweeps: int = 500,
+    cells_in_memory: int = 1_000_000,
 ) -> Mixture:
     """Rake the tokens of all ``docs`` to the ``targets``, for a sample of ``keep_share`` of them.
 
     No document is drawn twice, so where a value has too few tokens for its weight, the sample shrinks until all weights
     hold. Targets that no sample can meet together give a warning, and the closest mixture reached in ``max_sweeps``.
-    One number is gathered for each combination of named values that occurs; more than a million are refused.
+    Up to ``cells_in_memory`` combinations of values are raked as arrays and more by joins, with the same result.
 
     Values are compared as text. A value without tokens leaves its weight to the others, and one without a weight is not
     sampled. Null and negative token counts are zero. Where there are no tokens to mix, everything is kept.
     """
-    if not 0 < keep_share <= 1 or any(weight < 0 for weights in targets.values() for weight in weights.values()):
-        raise ValueError("keep_share must be above 0 and at most 1, and no weight negative")
-    values = {name: sorted(value for value in weights if value is not None) for name, weights in targets.items()}
-    places = [_place(F.col(name), named) for name, named in values.items()]
-    with_tokens = docs.where(F.col(tokens_column) > 0)
-    cells = with_tokens.groupBy(*places).agg(F.sum(tokens_column).cast("double")).limit(_MOST_CELLS + 1).toArrow()
-    if len(cells) > _MOST_CELLS:
-        raise ValueError("the targets name too many combinations of values; pool the rare ones under None")
-    if not len(cells):
-        return Mixture({}, {}, 0.0, 0.0)
-
-    *places, tokens = (column.to_numpy() for column in cells.columns)
-    weights = [np.array([targets[name].get(key, 0.0) for key in (None, *values[name])], float) for name in values]
-    tokens = tokens * np.prod([weight[place] > 0 for weight, place in zip(weights, places)], axis=0)
-    if not tokens.any():
+    if not 0 < keep_share <= 1:
+        raise ValueError("keep_share must be above 0 and at most 1")
+    spark, columns = configure(docs.sparkSession), range(len(targets))
+    tables = run_together(spark, [partial(_weight_table, spark, weights) for weights in targets.values()])
+    cells, sums = materialize_measured(
+        _cells(docs, dict(zip(targets, tables)), tokens_column), tokens=F.sum("tokens"), wanted=F.count_if("is_wanted")
+    )
+    if not sums["rows"]:
+        return Mixture({}, 0.0, 0.0)
+    if not sums["wanted"]:
         raise ValueError("no document has a positive weight in every column")
-    supplies = [np.bincount(place, tokens, len(weight)) for weight, place in zip(weights, places)]
-    shares = [weight * (supply > 0) / weight[supply > 0].sum() for weight, supply in zip(weights, supplies)]
-    scarcest = min((supply[share > 0] / share[share > 0]).min() for supply, share in zip(supplies, shares))
-    budget = min(keep_share * cells.columns[-1].to_numpy().sum(), scarcest)
+
+    cells = cells.where("is_wanted")
+    supplies = run_together(spark, [partial(_supply, cells, at) for at in columns])
+    shares = [(F.col(f"weight{at}") / weight).alias(f"share{at}") for at, (weight, _) in enumerate(supplies)]
+    cells = cells.select("tokens", *(f"place{at}" for at in columns), *shares)
+    budget = min(keep_share * sums["tokens"], *(most for _, most in supplies))
+    rake = _rake_arrays if sums["wanted"] <= cells_in_memory else _rake_tables
     while True:
-        logs, rates, gap = rake(tokens, places, [budget * share for share in shares], tolerance, max_sweeps)
-        if gap <= tolerance or rates[tokens > 0].max() < 1:
+        raked = rake(cells, columns, budget, tolerance, max_sweeps)
+        if raked.gap <= tolerance or raked.highest_rate < 1:
             break
         budget *= _SHRINK
-    if gap > tolerance:
-        warnings.warn(f"the target weights cannot all be met: one share is off by {gap:.2g}", stacklevel=2)
-    factors = [np.where(share > 0, log, None).tolist() for log, share in zip(logs, shares)]
-    return Mixture(values, dict(zip(values, factors)), float(tokens @ rates), gap)
-
-
-def rake(
-    tokens: np.ndarray, places: Sequence[np.ndarray], wanted: Sequence[np.ndarray], tolerance: float, max_sweeps: int
-) -> tuple[list[np.ndarray], np.ndarray, float]:
-    """Fit cells with ``tokens`` and, per column, ``places`` to the ``wanted`` marginals, with no rate above 1.
-
-    Returns the logarithms of the factors, the cells' rates, and the largest gap that is left as a share of the total.
-    """
+    if raked.gap > tolerance:
+        warnings.warn(f"the target weights cannot all be met: shares are off by {raked.gap:.2g}", stacklevel=2)
+    factors = run_together(spark, [partial(_factors, table, logs) for table, logs in zip(tables, raked.logs)])
+    return Mixture(dict(zip(targets, factors)), raked.tokens, raked.gap)
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``value`` with its ``weight``, and a number of its own as its ``place``."""
+    if not isinstance(weights, DataFrame):
+        listed = [{"value": value, "weight": float(weight)} for value, weight in weights.items()]
+        listed = constant(listed, "array<struct<value:string,weight:double>>")
+        weights = spark.range(1, numPartitions=1).select(F.inline(listed))
+    place = F.when(F.col("value").isNull(), _REST).otherwise(F.monotonically_increasing_id())
+    table = weights.select(F.col("value").cast("string"), F.col("weight").cast("double"), place.alias("place"))
+    table, found = materialize_measured(table, negative=F.count_if(F.col("weight") < 0))
+    if found["negative"]:
+        raise ValueError("no weight may be negative")
+    return table
+
+
+def _by_value(rows: DataFrame, value: Column, table: DataFrame, output: str, rest: float) -> DataFrame:
+    """Add as ``output`` what a table of values and numbers has for each row's value, or else ``rest``."""
+    key = unused_name(rows, "value")
+    found = lookup(rows.withColumn(key, value.cast("string")), broadcast_if_small(table.toDF(key, output)), [key])
+    return found.withColumn(output, F.coalesce(output, F.lit(rest))).drop(key)
+
+
+def _cells(docs: DataFrame, tables: Mapping[str, DataFrame], tokens_column: str) -> DataFrame:
+    """The ``tokens`` of each combination of places, with their weights. It ``is_wanted`` if all those are positive."""
+    values = [F.col(name).cast("string").alias(f"value{at}") for at, name in enumerate(tables)]
+    cells = docs.where(F.col(tokens_column) > 0).select(F.col(tokens_column).alias("tokens"), *values)
+    for at, table in enumerate(tables.values()):
+        cells = _by_value(cells, F.col(f"value{at}"), table.select("value", "place"), f"place{at}", _REST)
+    cells = cells.groupBy(*(f"place{at}" for at in range(len(tables))))
+    cells, is_wanted = cells.agg(F.sum("tokens").cast("double").alias("tokens")), F.lit(True)
+    for at, table in enumerate(tables.values()):
+        weights = table.select("place", "weight").toDF(f"place{at}", f"weight{at}")
+        cells = lookup(cells, broadcast_if_small(weights), [f"place{at}"])
+        is_wanted &= F.col(f"weight{at}") > 0
+    return cells.withColumn("is_wanted", is_wanted)
+
+
+def _supply(cells: DataFrame, at: int) -> tuple[float, float]:
+    """The total weight of a column's values that have tokens, and the largest sample that the scarcest one allows."""
+    values = cells.groupBy(f"place{at}", F.col(f"weight{at}").alias("weight")).agg(F.sum("tokens").alias("tokens"))
+    return tuple(values.agg(F.sum("weight"), F.sum("weight") * F.min(F.col("tokens") / F.col("weight"))).first())
+
+
+def _rake_arrays(cells: DataFrame, columns: range, budget: float, tolerance: float, max_sweeps: int) -> _Raked:
+    """Fit the cells to their shares of ``budget`` with no rate above 1, in memory, where a sweep costs no Spark job."""
+    table = cells.toArrow()
+    tokens, names, places, wanted = table["tokens"].to_numpy(), [], [], []
+    for at in columns:
+        distinct, first, place = np.unique(table[f"place{at}"].to_numpy(), return_index=True, return_inverse=True)
+        names.append(distinct)
+        places.append(place)
+        wanted.append(budget * table[f"share{at}"].to_numpy()[first])
     logs, log_rates = [np.zeros(len(marginal)) for marginal in wanted], np.zeros(len(tokens))
 
     def reached(column: int) -> np.ndarray:
@@ -120,44 +193,76 @@ def rake(
             step = np.log(np.divide(marginal, current, out=np.ones(len(marginal)), where=current > 0))
             logs[column] += step
             log_rates += step[places[column]]
-        gap = max(np.abs(reached(column) - marginal).max() / marginal.sum() for column, marginal in enumerate(wanted))
+        misses = (reached(column) - marginal for column, marginal in enumerate(wanted))
+        gap = max(np.abs(miss).sum() + abs(miss.sum()) for miss in misses) / (2 * budget)
         if gap <= tolerance:
             break
-    return logs, np.exp(np.minimum(log_rates, 0)), float(gap)
+    rates, spark = np.exp(np.minimum(log_rates, 0)), cells.sparkSession
+    tables = [spark.createDataFrame(pa.table({"place": name, "log_factor": log})) for name, log in zip(names, logs)]
+    return _Raked(tables, float(tokens @ rates), float(rates.max()), float(gap))
 
 
-def _place(column: Column, values: Sequence[str]) -> Column:
-    """A value's place among the named ones, from 1, or 0 for the rest."""
-    return F.zeroifnull(F.array_position(constant(list(values), "array<string>"), column.cast("string"))).cast("int")
+def _rake_tables(cells: DataFrame, columns: range, budget: float, tolerance: float, max_sweeps: int) -> _Raked:
+    """The sweeps of :func:`_rake_arrays` as one grouping and join per column. Each cell carries its values' factors."""
+    cells, passes = cells.withColumns({f"log{at}": F.lit(0.0) for at in columns}), Iterations(cells.sparkSession)
+    rate = _rate(sum(F.col(f"log{at}") for at in columns))
+    kept = F.sum(F.col("tokens") * rate)
+
+    def wanted(at: int) -> Column:
+        return budget * F.max(f"share{at}")
+
+    def gap_of(at: int) -> DataFrame:
+        misses = cells.groupBy(f"place{at}").agg((kept - wanted(at)).alias("miss"))
+        return misses.agg(((F.sum(F.abs("miss")) + F.abs(F.sum("miss"))) / (2 * budget)).alias("gap"))
+
+    for _ in range(max_sweeps):
+        for at in columns:
+            steps = cells.groupBy(f"place{at}").agg(F.zeroifnull(F.ln(F.try_divide(wanted(at), kept))).alias("step"))
+            stepped = lookup(cells, steps, [f"place{at}"]).withColumn(f"log{at}", F.col(f"log{at}") + F.col("step"))
+            with passes.next_pass():
+                cells = materialize(stepped.drop("step"))
+        gap = max(row.gap for row in reduce(DataFrame.union, map(gap_of, columns)).collect())
+        if gap <= tolerance:
+            break
+    logs = [cells.groupBy(f"place{at}").agg(F.max(f"log{at}")).toDF("place", "log_factor") for at in columns]
+    return _Raked(logs, *cells.agg(kept, F.max(rate)).first(), gap)
+
+
+def _rate(log_rate: Column) -> Column:
+    return F.exp(F.least(log_rate, F.lit(0.0)))
+
+
+def _factors(weights: DataFrame, logs: DataFrame) -> Factors:
+    log = F.coalesce("log_factor", F.lit(-np.inf)).alias("log_factor")
+    rest = F.coalesce(F.max(F.when(F.col("value").isNull(), F.col("log_factor"))), F.lit(-np.inf))
+    named, found = materialize_measured(lookup(weights, logs, ["place"]).select("value", log), rest=rest)
+    return Factors(named, found["rest"])
 
 
 def tempered_weights(
-    docs: DataFrame,
-    column: str,
-    exponent: float,
-    most_boost: float = 1.5,
-    tokens_column: str = "n_tokens",
-    named_values: int = 200,
-) -> dict[str | None, float]:
+    docs: DataFrame, column: str, exponent: float, most_boost: float = 1.5, tokens_column: str = "n_tokens"
+) -> DataFrame:
     """Shares that flatten a column's distribution, in proportion to each value's tokens to the power of ``exponent``.
 
-    No share exceeds ``most_boost`` times the natural one, or a single rare value would force a tiny sample. The
-    ``named_values`` largest values get a share each; the others and null get the sum of theirs.
+    Every ``value`` that has tokens, null included, gets a share of its own as its ``weight``. No share exceeds
+    ``most_boost`` times the natural one, or a single rare value would force a tiny sample.
     """
     per_value = docs.where(F.col(tokens_column) > 0).groupBy(F.col(column).cast("string").alias("value"))
-    per_value = per_value.agg(F.sum(tokens_column).alias("tokens")).withColumn("weight", F.col("tokens") ** exponent)
-    rows = per_value.dropna().orderBy(F.desc("tokens"), "value").limit(named_values).collect()
-    rest = per_value.where(_place(F.col("value"), [row.value for row in rows]) == 0)
-    rows += rest.groupBy(F.lit(None)).agg(F.sum("tokens"), F.sum("weight")).collect()
-    if not rows:
-        return {}
-    tokens, weights = np.array([row[1:] for row in rows], float).T
-    limits, shares = most_boost * tokens / tokens.sum(), weights / weights.sum()
-    while (shares > limits).any():
-        free = shares < limits
-        shares = np.minimum(shares, limits)
-        shares[free] = weights[free] * (1 - limits[~free].sum()) / weights[free].sum()
-    return {row[0]: share for row, share in zip(rows, shares.tolist())}
+    per_value = per_value.agg(F.sum(tokens_column).cast("double").alias("tokens"))
+    weight = F.col("tokens") ** exponent
+    per_value, sums = materialize_measured(per_value, tokens=F.sum("tokens"), weight=F.sum(weight))
+    if not sums["rows"]:
+        return per_value.toDF("value", "weight")
+    limit, scale, limited = most_boost * F.col("tokens") / sums["tokens"], 1 / sums["weight"], 0
+    # What the values at their limit give up goes to the others, which may take further ones to theirs.
+    while True:
+        over = scale * weight > limit
+        count, taken, free = per_value.agg(
+            F.count_if(over), F.sum(F.when(over, limit)), F.sum(F.when(~over, weight))
+        ).first()
+        if count <= limited or not free:
+            return per_value.select("value", F.least(scale * weight, limit).alias("weight"))
+        scale, limited = (1 - taken) / free, count
 
 
 def words_and_topic(text: Column | str, topics: int = 8) -> Column:

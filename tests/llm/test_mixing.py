@@ -41,12 +41,13 @@ def test_all_marginals_hold_together_in_expectation_and_in_the_sample(docs):
     assert mixture.tokens == pytest.approx(0.3 * docs.agg(F.sum("n_tokens")).first()[0], rel=1e-5)
     for column, weights in TARGETS.items():
         wanted = {value: weight / sum(weights.values()) for value, weight in weights.items() if value}
-        assert shares(docs, column, mixture.probability()) == pytest.approx(wanted, abs=1e-5)
-        assert shares(docs.where(drawn(mixture.probability())), column, F.lit(1)) == pytest.approx(wanted, abs=0.015)
+        assert shares(mixture.with_probability(docs), column, F.col("probability")) == pytest.approx(wanted, abs=1e-5)
+        assert shares(mixture.sample(docs), column, F.lit(1)) == pytest.approx(wanted, abs=0.015)
 
 
 def test_rates_are_products_of_one_factor_per_column(docs):
-    rated = docs.where("topic = 0").select("source", "lang", fit_mixture(docs, TARGETS, 0.05).probability())
+    rated = fit_mixture(docs, TARGETS, 0.05).with_probability(docs.where("topic = 0"))
+    rated = rated.select("source", "lang", "probability")
     rates = {(source, lang): rate for source, lang, rate in rated.distinct().collect()}
     assert math.isclose(rates["big", "en"] / rates["big", "de"], rates["mid", "en"] / rates["mid", "de"])
     assert rates["tiny", "en"] == rates[None, "en"]
@@ -54,7 +55,7 @@ def test_rates_are_products_of_one_factor_per_column(docs):
 
 def test_a_scarce_value_shrinks_the_sample_rather_than_its_weight(docs):
     mixture = fit_mixture(docs, {"source": {"big": 1, "mid": 1, "absent": 5}}, keep_share=1)
-    rates = dict(docs.select("source", mixture.probability()).distinct().collect())
+    rates = dict(mixture.with_probability(docs).select("source", "probability").distinct().collect())
     assert rates == pytest.approx({"big": 2 / 7, "mid": 1, "tiny": 0, None: 0}, abs=1e-3)
 
 
@@ -71,19 +72,42 @@ def test_the_sample_depends_only_on_ids_and_the_seed(docs):
     assert docs.where(half & drawn(F.lit(0.5), seed=1)).count() == pytest.approx(10_000, rel=0.05)
 
 
-def test_tempered_weights_flatten_within_limits_and_pool_the_tail(spark):
+def test_tempered_weights_flatten_within_limits(spark):
     rows = [("a", 64), ("b", 16), ("c", 16), (None, 4), ("d", None)]
     docs = spark.createDataFrame(rows, "source string, n_tokens long")
-    free = tempered_weights(docs, "source", 0.5, most_boost=10, named_values=2)
-    assert free == pytest.approx({"a": 8 / 18, "b": 4 / 18, None: 6 / 18})
-    assert tempered_weights(docs, "source", 0.5) == pytest.approx({"a": 0.47, "b": 0.235, "c": 0.235, None: 0.06})
+    free = dict(tempered_weights(docs, "source", 0.5, most_boost=10).collect())
+    assert free == pytest.approx({"a": 8 / 18, "b": 4 / 18, "c": 4 / 18, None: 2 / 18})
+    limited = dict(tempered_weights(docs, "source", 0.5).collect())
+    assert limited == pytest.approx({"a": 0.47, "b": 0.235, "c": 0.235, None: 0.06})
+
+
+def test_each_of_many_sources_is_kept_at_its_own_rate(spark):
+    docs = spark.range(40_400).selectExpr("id AS source", "IF(id < 400, 1000000, 10000) AS n_tokens")
+    mixture = fit_mixture(docs, {"source": tempered_weights(docs, "source", 0.7)}, keep_share=0.6)
+    rates = mixture.with_probability(docs).select("n_tokens", F.round("probability", 6).alias("rate"))
+    assert bag(rates, "n_tokens", "rate") == {(1_000_000, 0.3): 400, (10_000, 0.9): 40_000}
+
+
+def test_over_a_million_combinations_are_raked(spark):
+    docs = spark.range(1001**2).selectExpr("id % 1001 AS source", "id DIV 1001 AS lang", "1 AS n_tokens")
+    weights = {str(at): 1 + at % 2 for at in range(1001)}
+    rated = fit_mixture(docs, {"source": weights, "lang": weights}, keep_share=0.1).with_probability(docs)
+    wanted = F.expr("(1 + source % 2) * (1 + lang % 2)") * 0.1 * (1001 / 1501) ** 2
+    assert rated.agg(F.max(F.abs(F.col("probability") - wanted))).first()[0] < 1e-9
+
+
+def test_raking_by_joins_equals_raking_in_memory(docs):
+    one, other = (fit_mixture(docs, TARGETS, 0.2, tolerance=1e-3, cells_in_memory=cells) for cells in (0, 100))
+    assert (one.tokens, one.largest_gap) == pytest.approx((other.tokens, other.largest_gap))
+    rated = other.with_probability(one.with_probability(docs, "one"), "other")
+    assert rated.where("abs(one - other) < 1e-9").count() == 40_000
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, [None], []])
 def test_odd_documents_all_get_a_probability(spark, texts):
     docs = with_clashing_columns(documents(spark, texts).withColumn("lang", F.lit(None).cast("string")))
     labels, mixture = balanced_mixture(docs)
-    assert labels.where(mixture.probability().between(0, 1)).count() == len(texts)
+    assert mixture.with_probability(labels).where(F.col("probability").between(0, 1)).count() == len(texts)
 
 
 def test_the_job_lessens_the_largest_language(spark, corpus):
