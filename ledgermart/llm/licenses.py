@@ -7,7 +7,8 @@ functions, and a notice or directory that many files share is worked out once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][\w.-]*?)?(\.(txt|md|rst|lesser|lib))?$"
 _SOURCE_FILE = r"(?i)\.(?!(txt|md|rst|lesser|lib)$)[a-z]+$"
-# A line with one of these words may be a notice by itself.
+# A text with one of these words speaks of licensing, whichever terms it shares with a template.
 _NOTICE_WORDS = (
     r"licen[sc]|copyright|rights reserved|public domain|creative commons|cc[ -]by|cc0|hereby granted|redistribut"
 )
@@ -31,6 +32,9 @@ _NOTICE_WORDS = (
 _HEADER_WORDS = rf"{_NOTICE_WORDS}|software|version|permi[st]|condition|disclaim|distribut|endorse|copies|warrant|terms"
 # In a licence file, a rule or a copyright line may begin the terms of another work.
 _SECTION_START = r"(?m)^[ \t]*+(?:[-=*_]{4,}+\s|(?=Copyright (?:\([cC]\)|©|\d)))"
+# So many of a long template's own words tell its licence, and so many words make a statement of a one-word name.
+_ENOUGH_OWN_WORDS, _ENOUGH_WORDS = 4, 3
+_DECIMALS = 6
 
 
 def scan_licenses(
@@ -49,6 +53,11 @@ def scan_licenses(
     the project's name. A licence file that matches no template has the licence ``NOASSERTION`` and still hides those
     above it. Among several matches the most similar wins, and among equals the first licence by name.
 
+    Every line and sentence that can reach ``min_similarity`` is scored. But ``version: 3`` and ``import zlib`` state no
+    licence, so a passage that does not speak of licensing must have the template's own words, which are those that
+    most licences do not use: all of a name's, or four of a longer wording's. Outside a licence file, two shared words
+    must also be neighbours, and a name of one word needs two more, as far as the template has them.
+
     A licence file often goes on to the terms of works that the project includes. So it is read in sections, of which
     the first with a match decides, and ``others`` lists the further licences that later ones state or mention.
 
@@ -56,11 +65,14 @@ def scan_licenses(
     columns are ignored, and an empty table gives no rows.
     """
     spark = configure(files.sparkSession)
-    files = materialize(_with_passages(files, id_column, path_column, text_column))
-    sections = files.select("file_key", F.posexplode("passages").alias("section", "passages"))
-    passages = sections.select("file_key", "section", F.explode("passages").alias("passage"))
-    matches = _best_templates(spark, passages.select("passage").distinct(), templates, min_similarity)
-    keyed = passages.select("file_key", "section", F.sha1("passage").alias("passage_key"))
+    index = _template_index(spark, templates)
+    gate = _any_term(_telling_terms(index, min_similarity))
+    files = materialize(_with_passages(files, gate, id_column, path_column, text_column))
+    sections = files.select("file_key", "is_license_file", F.posexplode("passages").alias("section", "passages"))
+    passages = sections.withColumn("passage", F.explode("passages")).withColumn("passage_key", _key("passage"))
+    distinct = passages.select("passage_key", "is_license_file", "passage").distinct()
+    matches = _best_templates(distinct, index, min_similarity)
+    keyed = passages.select("file_key", "section", "passage_key")
     own = broadcast_if_small(materialize(_own_licenses(lookup(keyed, matches, ["passage_key"], "inner"))))
 
     no_names = constant([], "array<string>")
@@ -84,7 +96,7 @@ def scan_licenses(
     )
 
 
-def _with_passages(files: DataFrame, id_column: str, path_column: str, text_column: str) -> DataFrame:
+def _with_passages(files: DataFrame, gate: str, id_column: str, path_column: str, text_column: str) -> DataFrame:
     """Each file with the ``passages`` of each of its sections, and a key shared by the files with the same ones."""
     path, text = F.col("path"), F.col("text")
     files = files.select(id_column, F.col(path_column).cast("string"), text_or_empty(text_column))
@@ -96,27 +108,73 @@ def _with_passages(files: DataFrame, id_column: str, path_column: str, text_colu
         }
     )
     sections = F.when(F.col("is_license_file"), F.split(text, _SECTION_START)).otherwise(F.array(text))
-    files = files.withColumn("passages", F.zip_with(sections, F.transform(sections, _header), _passages)).drop("text")
-    return files.withColumn("file_key", F.sha1(F.to_json("passages")))
+    lines = F.transform(sections, lambda section: _notable_lines(section, gate))
+    passages = F.zip_with(sections, lines, lambda section, notable: _passages(section, notable, gate))
+    return files.withColumn("passages", passages).drop("text").withColumn("file_key", _key("passages"))
+
+
+def _key(column: str) -> Column:
+    return F.sha1(F.to_json(F.struct("is_license_file", column)))
+
+
+def _notable_lines(text: Column, gate: str) -> Column:
+    """The lines with a term of the gate or a word of a header. Most texts have neither, and are never split."""
 
+    def is_notable(part: Column, words: str) -> Column:
+        return _plain(part).rlike(gate) | F.lower(part).rlike(words)
 
-def _header(text: Column) -> Column:
-    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: F.lower(line).rlike(_HEADER_WORDS))
-    return F.when(F.lower(text).rlike(_NOTICE_WORDS), lines).otherwise(F.array())
+    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: is_notable(line, _HEADER_WORDS))
+    return F.when(is_notable(text, _NOTICE_WORDS), lines).otherwise(F.array())
 
 
-def _passages(text: Column, header: Column) -> Column:
-    """What may state a licence: the header and its sentences, and in a licence file the text and its paragraphs."""
-    sentences = F.flatten(F.transform(header, lambda line: F.split(line, r"(?<=[.!?])\s+(?=\p{Lu})")))
+def _passages(text: Column, lines: Column, gate: str) -> Column:
+    """What may state a licence: the lines, joined, alone and by sentence, and a licence file's text and paragraphs."""
+    header = F.filter(lines, lambda line: F.lower(line).rlike(_HEADER_WORDS))
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?])\s+(?=\p{Lu})")))
     whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
-    candidates = F.concat(F.array(F.array_join(header, " ")), sentences, whole)
-    return F.array_distinct(F.filter(candidates, lambda passage: F.lower(passage).rlike(_NOTICE_WORDS)))
+    candidates = F.concat(F.array(F.array_join(header, " "), F.array_join(lines, " ")), lines, sentences, whole)
+    return F.filter(F.array_distinct(candidates), lambda passage: _plain(passage).rlike(gate))
+
+
+def _telling_terms(index: DataFrame, min_similarity: float) -> set[str]:
+    """Terms of which every passage that reaches ``min_similarity`` has at least one.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage shares. So each template
+    can spare its shortest and lightest terms for as long as their length stays below the least similarity.
+    """
+    terms = index.select("term", F.inline("postings"))
+    lightest_first = Window.partitionBy("template").orderBy(F.col("share") * F.length("term") ** 2, "term")
+    reach = F.sqrt(F.sum(F.col("share") ** 2).over(lightest_first))
+    telling = terms.withColumn("reach", reach).where(F.col("reach") >= min_similarity - 10.0**-_DECIMALS)
+    return {row.term for row in telling.select("term").distinct().collect()}
+
+
+def _any_term(terms: set[str]) -> str:
+    """A pattern that finds any of the terms in a plain text. It branches letter by letter, so many cost little more."""
+
+    def branches(endings: Iterable[str], last: str) -> str:
+        choices = []
+        for first, group in groupby(sorted(endings), lambda ending: ending[:1]):
+            if first:
+                spelt = {" ": r"[^\p{L}\d]*+", ".": r"\."}.get(first, first)
+                choices.append(spelt + branches((ending[1:] for ending in group), first))
+            else:
+                choices.append(r"(?!\d)" if last.isdigit() else r"(?!\p{L})")
+        return choices[0] if len(choices) == 1 else f"(?:{'|'.join(choices) or '(?!)'})"
+
+    needed = {term for term in terms if " " not in term or terms.isdisjoint(term.split(" "))}
+    numbers = {term for term in needed if term[0].isdigit()}
+    return rf"(?<!\p{{L}}){branches(needed - numbers, '')}|(?=\d){branches(numbers, '')}"
+
+
+def _plain(text: Column | str) -> Column:
+    """The text in small letters and one spelling. "2.0" counts as "2"."""
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\.0\b(?<=\d\.0)", "")
 
 
 def _term_frequencies(rows: DataFrame, text: str, *keys: Column | str) -> DataFrame:
-    """The dampened ``frequency`` of each word and each pair of neighbouring words. "2.0" counts as "2"."""
-    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    rows = rows.select(*keys, F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0).alias("words"))
+    """The dampened ``frequency`` of each word and each pair of neighbouring words."""
+    rows = rows.select(*keys, F.regexp_extract_all(_plain(text), F.lit(r"\p{L}+|\d+(\.\d+)?"), 0).alias("words"))
     pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
     terms = rows.withColumn("term", F.explode(F.concat("words", F.array_compact(pairs)))).drop("words")
     return terms.groupBy(*terms.columns).agg((1 + F.ln(F.count("*"))).alias("frequency"))
@@ -131,28 +189,39 @@ def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataF
     idf = F.ln((1 + licenses) / F.size(F.collect_set("license").over(Window.partitionBy("term"))))
     terms = terms.withColumn("idf", idf).withColumn("weight", F.col("frequency") * F.col("idf"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    posting = F.struct("template", "license", "fallback", "share")
-    shares = terms.withColumn("share", F.col("weight") / length)
+    is_word = ~F.col("term").contains(" ")
+    terms = terms.withColumns({"is_word": is_word, "is_own": is_word & (F.col("idf") >= F.ln(F.lit(2.0)))})
+    words, own_words = (F.count_if(kind).over(Window.partitionBy("template")) for kind in ("is_word", "is_own"))
+    posting = F.struct("template", "license", "fallback", "share", "is_word", "is_own", "words", "own_words")
+    shares = terms.withColumns({"share": F.col("weight") / length, "words": words, "own_words": own_words})
     return materialize(shares.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
 
 
-def _best_templates(
-    spark: SparkSession, passages: DataFrame, templates: Sequence[Template], min_similarity: float
-) -> DataFrame:
+def _best_templates(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` of each distinct passage that has one. A term that no template uses has an IDF of 1."""
-    terms = _term_frequencies(passages, "passage", F.sha1("passage").alias("passage_key"))
-    terms = lookup(terms, broadcast_if_small(_template_index(spark, templates)), ["term"])
+    is_on_licensing = F.lower("passage").rlike(_NOTICE_WORDS).alias("is_on_licensing")
+    terms = _term_frequencies(passages, "passage", "passage_key", "is_license_file", is_on_licensing)
+    terms = lookup(terms, broadcast_if_small(index), ["term"])
     terms = terms.withColumn("weight", F.col("frequency") * F.coalesce("idf", F.lit(1.0)))
     lengths = terms.groupBy("passage_key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    shared = terms.select("passage_key", "weight", F.inline("postings"))
+    shared = terms.select("passage_key", "weight", "is_license_file", "is_on_licensing", F.inline("postings"))
     products = shared.groupBy("passage_key", "template", "license", "fallback")
-    products = products.agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
-    similarity = F.round(F.col("product") / F.col("length"), 6)
-    similar = products.join(lengths, "passage_key").where(similarity >= min_similarity)
+    products = products.agg(F.sum(F.col("weight") * F.col("share")).alias("product"), _is_stated().alias("is_stated"))
+    similarity = F.round(F.col("product") / F.col("length"), _DECIMALS)
+    similar = products.where("is_stated").join(lengths, "passage_key").where(similarity >= min_similarity)
     match = _match(F.col("fallback"), similarity, F.col("license"))
     return similar.groupBy("passage_key").agg(F.min(match).alias("match"))
 
 
+def _is_stated() -> Column:
+    """Over the terms that a passage shares with a template: whether they state its licence, and not by chance."""
+    own, words = F.count_if("is_own"), F.count_if("is_word")
+    is_named = own >= F.least(F.max("own_words"), F.lit(_ENOUGH_OWN_WORDS))
+    is_enough = (own > 1) | (words >= F.least(F.max("words"), F.lit(_ENOUGH_WORDS)))
+    is_phrase = ~F.bool_and("is_word") | (F.max("words") == 1)
+    return F.bool_or("is_on_licensing") | (is_named & (F.bool_or("is_license_file") | (is_enough & is_phrase)))
+
+
 def _match(fallback: Column, similarity: Column, name: Column) -> Column:
     """A match in a form of which the least is the best."""
     return F.struct(fallback.alias("fallback"), (-similarity).alias("dissimilarity"), name.alias("license"))

@@ -116,3 +116,34 @@ def test_the_first_section_of_a_licence_file_decides_and_the_others_are_listed(s
     scanned = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).orderBy("doc_id")
     expected = [("BSD-3-Clause", ["GPL-3.0", "MIT"])] * 2 + [("CC0-1.0", []), (None, [])]
     assert [(row.license, row.others) for row in scanned.collect()] == expected
+
+
+def test_the_text_of_every_template_is_a_notice(spark):
+    files = {f"p/{at}": f"{prose(at, 40)}\n{template.text}" for at, template in enumerate(COMMON_TEMPLATES)}
+    found = scan(spark, files)
+    expected = [(template.license, "notice", 1) for template in COMMON_TEMPLATES]
+    assert [(found[path].license, found[path].origin, found[path].similarity) for path in files] == expected
+
+
+def test_a_short_name_states_a_licence_but_a_version_or_an_import_does_not(spark):
+    files = {
+        "p/LICENSE": ("MIT", "MIT", "license_file"),
+        "p/a.c": ("// Released under the GPL v3.", "GPL-3.0", "notice"),
+        "p/b.yml": ('version: "3"', "MIT", "inherited"),
+        "p/c.py": ("import zlib", "MIT", "inherited"),
+        "p/d.py": ("# the new one\n# divide by 4", "MIT", "inherited"),
+        "p/e.py": ("# GPL-2.0", "GPL-2.0", "notice"),
+        "q/LICENSE": ("LGPL v2.1", "LGPL-2.1", "license_file"),
+        "q/schools": ("MIT", "LGPL-2.1", "inherited"),
+        "r/LICENSE": ("Ask first.\n\nVersion 3", "NOASSERTION", "license_file"),
+    }
+    found = scan(spark, {path: text for path, (text, *_) in files.items()})
+    assert [(found[path].license, found[path].origin) for path in files] == [file[1:] for file in files.values()]
+
+
+def test_templates_of_the_caller_need_none_of_the_usual_words(spark):
+    wording = "Take whatever pleases you. Should we meet someday, buy me a lemonade."
+    files = {"line": f"x = 1\n# {wording}", "wrapped": textwrap.fill(wording, 30), "name": "# Teaware", "no": "x = 1"}
+    templates = [Template("Lemonade", wording), Template("Tea", "Teaware")]
+    found = scan(spark, files, templates=templates, min_similarity=0.7)
+    assert [found[path].license for path in files] == ["Lemonade", "Lemonade", "Tea", None]
