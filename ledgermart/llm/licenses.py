@@ -7,8 +7,10 @@ functions, and a notice or directory that many files share is worked out once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, groupby
+from math import hypot
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ _HEADER_WORDS = rf"{_NOTICE_WORDS}|software|version|permi[st]|condition|disclaim
 _SECTION_START = r"(?m)^[ \t]*+(?:[-=*_]{4,}+\s|(?=Copyright (?:\([cC]\)|©|\d)))"
 # So many of a long template's own words tell its licence, and so many words make a statement of a one-word name.
 _ENOUGH_OWN_WORDS, _ENOUGH_WORDS = 4, 3
+# Nearly every English line has one of these, so the gate does without them where other terms serve as well.
+_EVERYDAY_WORDS = frozenset("a an and are as at be by for from in is it not of on or that the this to was with".split())
 _DECIMALS = 6
 
 
@@ -66,7 +70,7 @@ def scan_licenses(
     """
     spark = configure(files.sparkSession)
     index = _template_index(spark, templates)
-    gate = _any_term(_telling_terms(index, min_similarity))
+    gate = _gate(index, min_similarity)
     files = materialize(_with_passages(files, gate, id_column, path_column, text_column))
     sections = files.select("file_key", "is_license_file", F.posexplode("passages").alias("section", "passages"))
     passages = sections.withColumn("passage", F.explode("passages")).withColumn("passage_key", _key("passage"))
@@ -117,14 +121,14 @@ def _key(column: str) -> Column:
     return F.sha1(F.to_json(F.struct("is_license_file", column)))
 
 
-def _notable_lines(text: Column, gate: str) -> Column:
-    """The lines with a term of the gate or a word of a header. Most texts have neither, and are never split."""
+def _is_notable(part: Column, gate: str, words: str = _NOTICE_WORDS) -> Column:
+    return F.col("is_license_file") | _plain(part).rlike(gate) | F.lower(part).rlike(words)
 
-    def is_notable(part: Column, words: str) -> Column:
-        return _plain(part).rlike(gate) | F.lower(part).rlike(words)
 
-    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: is_notable(line, _HEADER_WORDS))
-    return F.when(is_notable(text, _NOTICE_WORDS), lines).otherwise(F.array())
+def _notable_lines(text: Column, gate: str) -> Column:
+    """The lines with a term of the gate or a word of a header. Most texts have neither, and are never split."""
+    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: _is_notable(line, gate, _HEADER_WORDS))
+    return F.when(_is_notable(text, gate), lines).otherwise(F.array())
 
 
 def _passages(text: Column, lines: Column, gate: str) -> Column:
@@ -133,20 +137,36 @@ def _passages(text: Column, lines: Column, gate: str) -> Column:
     sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.!?])\s+(?=\p{Lu})")))
     whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
     candidates = F.concat(F.array(F.array_join(header, " "), F.array_join(lines, " ")), lines, sentences, whole)
-    return F.filter(F.array_distinct(candidates), lambda passage: _plain(passage).rlike(gate))
+    return F.filter(F.array_distinct(candidates), lambda passage: _is_notable(passage, gate))
+
+
+def _gate(index: DataFrame, min_similarity: float) -> str:
+    """A pattern found in every passage that can match a template, be it silent on licensing and in no licence file."""
+    templates = defaultdict(dict)
+    for posting in index.select("term", F.inline("postings")).collect():
+        templates[posting.template][posting.term] = posting.share
+    return _any_term({term for shares in templates.values() for term in _telling_terms(shares, min_similarity)})
 
 
-def _telling_terms(index: DataFrame, min_similarity: float) -> set[str]:
-    """Terms of which every passage that reaches ``min_similarity`` has at least one.
+def _telling_terms(shares: Mapping[str, float], min_similarity: float) -> list[str]:
+    """Terms of one template of which such a passage has at least one.
 
-    A cosine is at most the length of the part of the template's unit vector that the passage shares. So each template
-    can spare its shortest and lightest terms for as long as their length stays below the least similarity.
+    A cosine is at most the length of the part of the template's unit vector that the passage shares. So the template
+    can spare its commonest and lightest terms for as long as their length stays below the least similarity. The passage
+    also shares a pair of words (see :func:`_is_stated`), so the pairs serve instead where prose has them less often.
     """
-    terms = index.select("term", F.inline("postings"))
-    lightest_first = Window.partitionBy("template").orderBy(F.col("share") * F.length("term") ** 2, "term")
-    reach = F.sqrt(F.sum(F.col("share") ** 2).over(lightest_first))
-    telling = terms.withColumn("reach", reach).where(F.col("reach") >= min_similarity - 10.0**-_DECIMALS)
-    return {row.term for row in telling.select("term").distinct().collect()}
+    terms = sorted(shares, key=lambda term: (shares[term] * _rarity(term)[0] ** 2, len(term), term))
+    reaches = accumulate(map(shares.get, terms), hypot)
+    heavy = [term for term, reach in zip(terms, reaches) if reach >= min_similarity - 10.0**-_DECIMALS]
+    pairs = [term for term in terms if " " in term]
+    if not heavy or len(terms) - len(pairs) == 1:
+        return heavy
+    return max(heavy, pairs, key=lambda choice: min(map(_rarity, choice)))
+
+
+def _rarity(term: str) -> tuple[int, int]:
+    """A guess at how seldom prose has a term: the length of its longest unusual word, and then its own."""
+    return max((len(word) for word in term.split(" ") if word not in _EVERYDAY_WORDS), default=0), len(term)
 
 
 def _any_term(terms: set[str]) -> str:
