@@ -13,18 +13,19 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
-from math import log
+from functools import cache, reduce
+from math import ceil, log
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import constant, text_or_empty
 from ledgermart.llm.shingles import hash_windows, hash_words
 from ledgermart.llm.workers import map_rows
+from ledgermart.operators.matching import lookup
 from ledgermart.operators.ranking import first_per_key, top_per_key
-from ledgermart.runtime.scratch import materialize
+from ledgermart.runtime.scratch import materialize, materialize_measured
 from ledgermart.runtime.sizes import broadcast_if_small
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "unprintable")
@@ -36,6 +37,7 @@ _COUNTED_BYTES_PER_FLUSH = 32 << 20
 # References are gathered from shares rounded to this many parts, so sums are exact and medians need little memory.
 _SHARE_PARTS = 10_000
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_LANGUAGE_CHOICE = ("language", "fit", "word_shares")
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,8 @@ class QualityRules:
     # A reference needs this many different documents behind it.
     min_reference_documents: int = 20
     common_words: int = 32
-    # Smaller languages than the largest so many are judged by their characters alone.
-    languages: int = 256
+    # The common words of about so many languages are in memory at once. More take further passes, with the same result.
+    languages_per_pass: int = 4096
 
 
 def quality_report(
@@ -73,9 +75,10 @@ def quality_report(
     Otherwise it is kept unless a distance exceeds its limit by more than chance explains in a text of its length.
 
     A null text has no words. A null language is a language like any other, and a text with more of another language's
-    common words is judged as that. Where a language has too few documents for a reference, characters are
-    compared with those of the whole corpus, and a distance without any reference is null and rejects nothing. Repeated
-    rows are each returned. Other columns are ignored, and an empty table gives no rows.
+    common words is judged as that. Every language with enough documents has its own reference, however many languages
+    there are. Where one has too few, characters are compared with those of the whole corpus, and a distance without any
+    reference is null and rejects nothing. Repeated rows are each returned. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return _judged(docs, rules, id_column, text_column, language_column).drop("row_key")
 
@@ -113,16 +116,13 @@ def _judged(docs: DataFrame, rules: QualityRules, id_column: str, text_column: s
     text, language = docs[text_column], docs[language_column]
     rows = docs.select(docs[id_column], _row_key(text, language), language.cast("string"), text_or_empty(text))
     rows = rows.toDF("id", "row_key", "label", "text")
-    vocabularies = _common_words(rows.select("label", "text"), rules)
     words, characters = F.col("n_words"), F.col("n_characters")
     too_short, repetitive = words < rules.min_words, 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    profiles = _profiles(rows, vocabularies, rules.common_words)
-    profiles = materialize(profiles.withColumn("base_failed", too_short | repetitive))
+    profiles = materialize(_profiles(rows, rules).withColumn("base_failed", too_short | repetitive))
 
-    usual_characters, usual_words = _references(profiles, len(vocabularies), rules)
-    character_distance = jensen_shannon(F.col("character_shares"), usual_characters)
-    word_distance = jensen_shannon(F.col("word_shares"), usual_words)
-    measured = profiles.withColumns(
+    character_distance = jensen_shannon(F.col("character_shares"), F.col("usual_characters"))
+    word_distance = jensen_shannon(F.col("word_shares"), F.col("usual_words"))
+    measured = _with_references(profiles, rules).withColumns(
         {
             "character_distance": F.when(characters >= rules.min_characters_judged, F.round(character_distance, 6)),
             "word_distance": F.when(words >= rules.min_words_judged, F.round(word_distance, 6)),
@@ -155,8 +155,8 @@ def _plain_words(text: str) -> list[bytes]:
     return text.lower().encode().translate(None, _PUNCTUATION).split()
 
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str | None, list[bytes]]:
-    """The commonest words of the largest languages, by exact counts over all texts."""
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``label``: a number as its ``language``, its commonest ``words`` and their ``uses``, by exact counts."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         counters, counted = defaultdict(Counter), 0
@@ -173,8 +173,7 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str | None, lis
     counts = counts.groupBy("label", "word").agg(F.sum("uses").alias("uses"))
     commonest = top_per_key(counts, ["label"], [F.desc("uses"), "word"], rules.common_words).groupBy("label")
     languages = commonest.agg(F.sort_array(F.collect_list("word")).alias("words"), F.sum("uses").alias("uses"))
-    largest = languages.orderBy(F.desc("uses"), "label").limit(rules.languages).collect()
-    return {language.label: list(map(bytes, language.words)) for language in largest}
+    return languages.withColumn("language", F.monotonically_increasing_id())
 
 
 def _flatten(counters: Mapping[str | None, Counter], words_per_row: int = 10_000) -> Iterator[tuple]:
@@ -184,8 +183,26 @@ def _flatten(counters: Mapping[str | None, Counter], words_per_row: int = 10_000
             yield label, words[at : at + words_per_row], uses[at : at + words_per_row]
 
 
-def _profiles(rows: DataFrame, vocabularies: Mapping[str | None, Sequence[bytes]], common_words: int) -> DataFrame:
+def _profiles(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Each text's counts and histograms, its ``language`` by number, and a ``family`` that near copies mostly share."""
+    vocabularies, found = materialize_measured(_common_words(rows.select("label", "text"), rules))
+    count, largest_first = max(ceil(found["rows"] / rules.languages_per_pass), 1), [F.desc("uses"), "label"]
+
+    def one_pass(number: int) -> DataFrame:
+        some = vocabularies.where(F.pmod(F.xxhash64("label"), F.lit(count)) == number)
+        return _profiles_among(rows, some.orderBy(*largest_first).collect(), rules.common_words)
+
+    if count == 1:
+        return one_pass(0)
+    passes = [materialize(one_pass(number)) for number in range(count)]
+    choices = reduce(DataFrame.union, passes).select("row_key", *_LANGUAGE_CHOICE)
+    choices = lookup(choices, broadcast_if_small(vocabularies.drop("words")), ["language"])
+    best = first_per_key(choices, ["row_key"], [F.desc("fit"), *largest_first])
+    return lookup(passes[0].drop(*_LANGUAGE_CHOICE), best.select("row_key", *_LANGUAGE_CHOICE), ["row_key"])
+
+
+def _profiles_among(rows: DataFrame, vocabularies: Sequence[Row], common_words: int) -> DataFrame:
+    """The profile of each text as the one of these languages that has the best ``fit``."""
 
     def profile(rows: Iterator[tuple]) -> Iterator[tuple]:
         histogram = _WordHistogram(vocabularies, common_words)
@@ -194,7 +211,8 @@ def _profiles(rows: DataFrame, vocabularies: Mapping[str | None, Sequence[bytes]
 
     schema = (
         f"id {rows.schema['id'].dataType.simpleString()}, row_key long, {' long, '.join(_BASE_COUNTS)} long, "
-        "family long, n_characters long, character_shares array<double>, language int, word_shares array<double>"
+        "family long, n_characters long, character_shares array<double>, "
+        "language long, fit long, word_shares array<double>"
     )
     return map_rows(rows, profile, schema)
 
@@ -234,35 +252,43 @@ def _character_shares(text: str) -> np.ndarray:
 
 
 class _WordHistogram:
-    """Gives a text's language by number, and the shares of that language's common words and of all others."""
+    """Gives a text's language by number, its fit, and the shares of that language's common words and of all others.
+
+    The fit counts two for each use of a common word and one for the text's own label, which thus only breaks ties.
+    """
 
-    def __init__(self, vocabularies: Mapping[str | None, Sequence[bytes]], common_words: int) -> None:
-        self._languages = {label: number for number, label in enumerate(vocabularies)}
-        self._numbers = {word: number for number, word in enumerate(set().union(*vocabularies.values()), 1)}
+    def __init__(self, vocabularies: Sequence[Row], common_words: int) -> None:
+        self._languages = [vocabulary.language for vocabulary in vocabularies]
+        self._places = {vocabulary.label: place for place, vocabulary in enumerate(vocabularies)}
+        listed = [list(map(bytes, vocabulary.words)) for vocabulary in vocabularies]
+        self._numbers = {word: number for number, word in enumerate(set().union(*listed), 1)}
         self._members = np.zeros((len(vocabularies), common_words), np.int64)
-        for row, words in zip(self._members, vocabularies.values()):
+        for row, words in zip(self._members, listed):
             row[: len(words)] = [self._numbers[word] for word in words]
 
-    def __call__(self, text: str, label: str | None) -> tuple[int | None, np.ndarray | None]:
-        words, language = _plain_words(text), self._languages.get(label)
-        if language is None or not words:
-            return language, None
+    def __call__(self, text: str, label: str | None) -> tuple[int | None, int, np.ndarray | None]:
+        words, own = _plain_words(text), self._places.get(label)
+        if not words or not self._languages:
+            return (None, 0, None) if own is None else (self._languages[own], 1, None)
         known = np.fromiter(filter(None, map(self._numbers.get, words)), np.int64)
         uses = np.bincount(known, minlength=len(self._numbers) + 1)[self._members]
         coverage = uses.sum(axis=1)
-        if coverage.max() > coverage[language]:
-            language = int(coverage.argmax())
-        return language, np.append(uses[language], len(words) - coverage[language]) / len(words)
+        fits = 2 * coverage
+        if own is not None:
+            fits[own] += 1
+        best = fits.argmax()
+        return self._languages[best], int(fits[best]), np.append(uses[best], len(words) - coverage[best]) / len(words)
 
 
-def _references(profiles: DataFrame, language_count: int, rules: QualityRules) -> tuple[Column, Column]:
-    """For a row's language: the median shares of the character classes, and the mean shares of the common words."""
+def _with_references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add for a row's language its median shares as ``usual_characters``, and its mean shares as ``usual_words``."""
 
     def gathered(aggregate, column: str, bins: int) -> Column:
         return F.array(*(aggregate(F.round(F.col(column)[at] * _SHARE_PARTS)) for at in range(bins))).alias(column)
 
-    def normalized(parts: list[float | None]) -> list[float] | None:
-        return [part / sum(parts) for part in parts] if any(parts) else None
+    def normalized(column: str) -> Column:
+        whole = F.aggregate(column, F.lit(0.0), lambda total, part: total + part)
+        return F.when(whole > 0, F.transform(column, lambda part: part / whole))
 
     eligible = profiles.where(~F.col("base_failed") & (F.col("n_characters") >= rules.min_characters_judged))
     voters = first_per_key(eligible, ["family"], ["row_key"])
@@ -272,9 +298,10 @@ def _references(profiles: DataFrame, language_count: int, rules: QualityRules) -
         gathered(F.median, "character_shares", len(CHARACTER_CLASSES)),
         gathered(F.sum, "word_shares", rules.common_words + 1),
     )
-    characters, words = [None] * (language_count + 1), [None] * (language_count + 1)
-    for vote in votes.where(F.col("voters") >= rules.min_reference_documents).collect():
-        if (at := language_count if vote.is_pooled else vote.language) is not None:
-            characters[at], words[at] = normalized(vote.character_shares), normalized(vote.word_shares)
-    characters, words = (constant(table, "array<array<double>>") for table in (characters, words))
-    return F.coalesce(F.get(characters, "language"), F.get(characters, language_count)), F.get(words, "language")
+    usual = normalized("character_shares").alias("usual_characters"), normalized("word_shares").alias("usual_words")
+    votes = votes.where(F.col("voters") >= rules.min_reference_documents)
+    references = materialize(votes.select("language", "is_pooled", *usual))
+    pooled = references.where(F.col("is_pooled") == 1).first()
+    of_corpus = constant(pooled.usual_characters, "array<double>") if pooled else F.lit(None)
+    joined = lookup(profiles, broadcast_if_small(references.drop("is_pooled")), ["language"])
+    return joined.withColumn("usual_characters", F.coalesce("usual_characters", of_corpus))

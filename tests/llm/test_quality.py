@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.llm.jobs import document_quality, read_table
-from ledgermart.llm.quality import drop_low_quality, jensen_shannon, quality_report
+from ledgermart.llm.quality import QualityRules, drop_low_quality, jensen_shannon, quality_report
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, edited, prose, sql_result, with_clashing_columns
 from tests.support import bag
 
@@ -71,6 +71,19 @@ def test_wrong_missing_and_rare_language_labels_reject_no_prose(spark):
     assert bag(report.where("word_distance IS NULL"), "doc_id") == {(81,): 1, (82,): 1}
 
 
+def test_the_smallest_of_hundreds_of_languages_has_its_own_reference(spark):
+    keywords = " ".join(word for word in prose(99, 600).split() if len(word) > 5)
+    rows = [(at, prose(at, 100), "xx", None) for at in range(30)]
+    rows += [(30, prose(30, 100), "l100", None), (31, keywords, "xx", None), (32, "?! " * 60, "xx", None)]
+    rows += [(at, "".join(f"w{at}x{n} " for n in range(32)) * 125, f"l{at}", None) for at in range(100, 400)]
+    rows += [(400, None, None, None)] * 2
+    docs = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
+    report = quality_report(docs)
+    judged = dict(report.where("word_distance IS NOT NULL").select("doc_id", "reason").collect())
+    assert judged == dict.fromkeys(range(31)) | {31: "unusual_words"}
+    assert bag(quality_report(docs, QualityRules(languages_per_pass=120))) == bag(report)
+
+
 def test_the_filter_keeps_whole_rows_and_judges_each_on_its_own(spark):
     good = [(100, prose(1, 50), None, None)] * 2 + [(None, prose(2, 50), "xx", None), (0, prose(3, 50), "xx", None)]
     good = spark.createDataFrame(good, DOCUMENT_SCHEMA)
