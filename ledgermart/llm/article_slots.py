@@ -16,7 +16,8 @@ from ledgermart.llm.wrappers import Node, Term, alike, infer_wrapper
 
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _CONTENT_BONUS = 4
-# A text is the template's own if it is the same on at least so many pages, and on at least this share of the site's.
+# A text is the template's own if it is the same on at least so many pages, and on at least this share of the pages that
+# have its region. Copies of a page count once.
 _MIN_FIXED_PAGES, _MIN_FIXED_SHARE = 3, 0.05
 
 
@@ -29,24 +30,42 @@ class Filling(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """A token stream as a tree, the number of pages that have it, and the filling of each of its slots."""
+    """A token stream as a tree, the number of pages that have it, and the filling of each of its slots.
+
+    So many of those pages are ``copies`` that only repeat the texts of another.
+    """
 
     root: Node
     pages: int
     fillings: Sequence[Filling]
+    copies: int = 0
 
 
 def label_layouts(layouts: Sequence[Layout]) -> tuple[Term, list[list[int]]]:
     """The wrapper of a site's layouts, and for each layout the slots that hold its article."""
     wrapper = infer_wrapper([layout.root for layout in layouts])
-    filled = {term for layout in layouts for term in _record_fillings(layout)}
-    enough = max(_MIN_FIXED_PAGES, _MIN_FIXED_SHARE * sum(layout.pages for layout in layouts))
-    for term in filled:
-        term.is_fixed = len(term.texts) == 1 and len(term.stories) > 1 and term.uses >= enough
+    pages: Counter[Term] = Counter()
+    for layout in layouts:
+        pages.update(dict.fromkeys((node.term for node in layout.root.walk()), layout.pages - layout.copies))
+    reached: Counter[Term] = Counter()
+    for layout in layouts:
+        for text in _record_fillings(layout):
+            reached[text.term] = max(reached[text.term], pages[_region(text).term])
+    for term, around in reached.items():
+        enough = max(_MIN_FIXED_PAGES, _MIN_FIXED_SHARE * around)
+        term.is_fixed = len(term.texts) == 1 and len(term.stories) > 1 and pages[term] >= enough
     return wrapper, [_article_slots(layout.root) for layout in layouts]
 
 
-def _record_fillings(layout: Layout) -> Iterator[Term]:
+def _region(text: Node) -> Node:
+    """The element whose pages could have a text: its parent, or for a paragraph, quote or list the element around it.
+
+    The page as a whole does not count as that, since all of a site's templates share it.
+    """
+    return next((node for node in text.parent.lineage() if node.parent and node.tag not in FLOW), text.parent)
+
+
+def _record_fillings(layout: Layout) -> Iterator[Node]:
     """Add a layout's texts to their terms. Its story is in the slot with most distinct text, so copies tell one."""
 
     def distinct_chars(filling: Filling) -> float:
@@ -62,7 +81,7 @@ def _record_fillings(layout: Layout) -> Iterator[Term]:
         for seen, source in ((term.texts, filling), (term.stories, story)):
             if len(seen) < 2:
                 seen |= {source.least, source.greatest}
-        yield term
+        yield text
 
 
 def _article_slots(root: Node) -> list[int]:

@@ -84,7 +84,7 @@ def _parse(pages: DataFrame, id_column: str, url_column: str, html_column: str)
 
 
 def _layouts(parsed: DataFrame) -> DataFrame:
-    """Each distinct layout of a host, with its ``pages`` and the ``fillings`` of its slots over all of them."""
+    """Each distinct layout of a host, with its ``pages``, the ``copies`` among them, and its slots' ``fillings``."""
     slots = parsed.select("layout_key", F.posexplode("fillings").alias("slot", "filling")).groupBy("layout_key", "slot")
     slots = slots.agg(
         F.sum("filling.chars").alias("chars"),
@@ -92,7 +92,9 @@ def _layouts(parsed: DataFrame) -> DataFrame:
         F.max("filling.digest").alias("greatest"),
     )
     in_order = F.sort_array(F.collect_list(F.array(F.col("slot").cast("long"), "chars", "least", "greatest")))
+    copies = F.count("*") - F.count_distinct(F.xxhash64("fillings"))
     layouts = parsed.groupBy("layout_key", "host", "layout").agg(F.count("*").alias("pages"))
+    layouts = layouts.join(parsed.groupBy("layout_key").agg(copies.alias("copies")), "layout_key")
     return layouts.join(slots.groupBy("layout_key").agg(in_order.alias("fillings")), "layout_key")
 
 
@@ -100,9 +102,10 @@ def _wrappers(parsed: DataFrame, layouts_per_wrapper: int) -> DataFrame:
     def infer(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (host, _), group in groupby(rows, itemgetter(0, 1)):
             keys, layouts = [], []
-            for _, _, key, tokens, pages, fillings in group:
+            for _, _, key, tokens, pages, copies, fillings in group:
                 keys.append(key)
-                layouts.append(Layout(Node.parse(tokens.split(" ")), pages, [Filling(*own) for _, *own in fillings]))
+                root = Node.parse(tokens.split(" "))
+                layouts.append(Layout(root, pages, [Filling(*own) for _, *own in fillings], copies))
             wrapper, chosen = label_layouts(layouts)
             flags = ([slot in slots for slot in one.root.slots] for one, slots in zip(layouts, map(set, chosen)))
             yield host, sum(layout.pages for layout in layouts), expression(wrapper.body), list(zip(keys, flags))
@@ -114,7 +117,8 @@ def _wrappers(parsed: DataFrame, layouts_per_wrapper: int) -> DataFrame:
     schema = (
         "host string, pages long, wrapper string, layouts array<struct<layout_key:binary,is_article:array<boolean>>>"
     )
-    return map_rows(ordered.select("host", "number", "layout_key", "layout", "pages", "fillings"), infer, schema)
+    columns = "host", "number", "layout_key", "layout", "pages", "copies", "fillings"
+    return map_rows(ordered.select(*columns), infer, schema)
 
 
 def _wrapper_count(layouts_per_wrapper: int) -> Column:

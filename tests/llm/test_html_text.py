@@ -138,6 +138,27 @@ def test_a_host_with_many_layouts_gets_several_wrappers(spark):
     assert bag(found, "page_id", "text") == {(n, page("semantic", n)[1]): 1 for n in range(48)}
 
 
+def test_fixed_text_is_found_beside_a_flood_of_copies_or_of_one_layout(spark):
+    floods = {
+        "errors": ["<h1>Not found</h1><p>There is no such page.</p>"] * 500,
+        "stubs": [f"<h1>Item {n}</h1><p>{prose(n, 8)}</p>" for n in range(500)],
+        "copies": [page("meaningless", 30)[0].replace(NOTICE, "<pre>Closed</pre>")] * 500,
+    }
+    articles = [page("meaningless", n) for n in range(24)]
+    sites = {host: [html for html, _ in articles] + flood for host, flood in floods.items()}
+    rows = [(n, f"http://{host}.example/", html) for host, site in sites.items() for n, html in enumerate(site)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).where("page_id < 24")
+    assert bag(found, "page_id", "text") == {(n, text): len(floods) for n, (_, text) in enumerate(articles)}
+
+
+def test_a_quote_that_a_few_articles_of_a_large_site_share_stays(spark):
+    bodies = [(prose(n, 30), prose(999, 10) if n < 3 else "") for n in range(100)]
+    form = "<article><p>{}</p><blockquote>{}</blockquote></article>"
+    rows = [(n, "http://a.example/", form.format(*body)) for n, body in enumerate(bodies)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA))
+    assert bag(found, "page_id", "text") == {(n, " ".join(body).strip()): 1 for n, body in enumerate(bodies)}
+
+
 def test_lone_pages_copies_and_odd_rows(spark):
     (html, text), (other_html, other_text) = page("semantic", 5), page("named", 7)
     rows = [(1, "http://copies.example/", html)] * 5 + [(2, "http://lone.example/", other_html), (3, None, "just 🙂")]
