@@ -8,14 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import midnight
+from ledgermart.functions.dates import midnight, month_of
 from ledgermart.functions.money import or_zero
 from ledgermart.mart.history import filled_rates
 from ledgermart.mart.ledger import daily_rates
 from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.enrichment import convert_currency
-from ledgermart.operators.matching import complete, lookup
+from ledgermart.operators.matching import complete
 from ledgermart.operators.ranking import latest_per_key
+from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.reports.period import FIRST_DAY, LAST_DAY
 from ledgermart.runtime.journal import Journal
 from ledgermart.runtime.scratch import materialize_measured
@@ -25,6 +26,8 @@ from ledgermart.sources.upserts import revise
 from ledgermart.staging.transforms import account_images
 from ledgermart.warehouse import Warehouse
 
+_DAYS_PER_TASK = 750_000
+
 
 def fact_daily_balances(
     spark: SparkSession, source: str, target: str | None = None, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
@@ -36,7 +39,7 @@ def fact_daily_balances(
     """
     warehouse = Warehouse.for_writing(spark, source, target)
     table = stored_balances(warehouse)
-    table.replace(daily_balances(warehouse, first_day, last_day))
+    table.replace(daily_balances(warehouse, first_day, last_day), arranged=True)
     _period_note(table).update([first_day.isoformat(), last_day.isoformat()])
     return table.read()
 
@@ -50,7 +53,7 @@ def refresh_balances(warehouse: Warehouse, run_id: str | None = None) -> None:
     """Replace the daily balances, if they are stored, for the period that they were stored for."""
     table = stored_balances(warehouse)
     if (period := _period(table)) and not table.has_batch(run_id):
-        table.replace(daily_balances(warehouse, *period), run_id)
+        table.replace(daily_balances(warehouse, *period), run_id, arranged=True)
 
 
 def update_balances(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
@@ -86,17 +89,12 @@ def daily_balances(warehouse: Warehouse, first_day: date, last_day: date) -> Dat
         F.coalesce(F.date_sub(next_report, 1), F.lit(last_day)).alias("until"),
     )
     closing, found = materialize_measured(closing, oldest=F.unix_micros(F.min("reported_at")))
-    days = closing.withColumn("balance_date", F.explode(F.sequence("balance_date", "until")))
 
-    at, in_currency = F.col("transaction_timestamp"), [*place, "currency_code"]
+    at = F.col("transaction_timestamp")
     ledger = dated(warehouse["stg_transactions"], "transaction_timestamp")
     ledger = ledger.where(at > F.timestamp_micros(F.lit(found["oldest"])))
-    is_later = at > F.col("reported_at")
-    unreported = lookup(ledger, days.select(*in_currency, "reported_at"), in_currency, "inner", is_later)
-    moves = unreported.groupBy(place).agg(F.sum("amount").alias("moved"))
-    moved = F.sum("moved").over(Window.partitionBy("account_id", "reported_at").orderBy("balance_date"))
     valued = convert_currency(
-        days.join(moves, place, "left").withColumn("closing_balance", F.col("balance") + or_zero(moved)),
+        _day_by_day(_steady_balances(closing, ledger)),
         filled_rates(warehouse["daily_rates"]).withColumnRenamed("rate_date", "balance_date"),
         amount="closing_balance",
         currency="currency_code",
@@ -106,7 +104,40 @@ def daily_balances(warehouse: Warehouse, first_day: date, last_day: date) -> Dat
         base=warehouse.rules.base_currency,
     )
     columns = [*place, "customer_id", "currency_code", "reported_at", "closing_balance", "closing_balance_uah"]
-    return valued.select(surrogate_key(["account_id"]).alias("account_key"), *columns)
+    return valued.select("account_key", *columns)
+
+
+def _steady_balances(reports: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``closing_balance`` of each day with a report or a transaction, and the day ``until`` which it stays."""
+    at, in_currency = F.col("transaction_timestamp"), ["account_id", "currency_code"]
+    in_force = reports.drop("balance_date").withColumn("valid_to", F.date_add("until", 1).cast("timestamp"))
+    ledger = ledger.select(*in_currency, at, "balance_date", "amount")
+    placed = point_in_time_join(ledger, in_force, in_currency, at, "inner", "reported_at")
+    unreported = placed.where(at > F.col("reported_at")).select(*reports.columns, "amount")
+    changes = unreported.unionByName(reports, allowMissingColumns=True)
+    moves = changes.groupBy(reports.columns).agg(F.sum("amount").alias("moved"))
+    since_report = Window.partitionBy("account_id", "reported_at").orderBy("balance_date")
+    return moves.withColumns(
+        {
+            "closing_balance": F.col("balance") + or_zero(F.sum("moved").over(since_report)),
+            "until": F.coalesce(F.date_sub(F.lead("balance_date").over(since_report), 1), "until"),
+        }
+    ).drop("balance", "moved")
+
+
+def _day_by_day(steady: DataFrame) -> DataFrame:
+    """A row for each day of each steady balance, arranged by month and account.
+
+    Spark takes exploded rows to be no larger than their source, and would broadcast them or give them too few tasks.
+    So the days are counted first, and spelt out only after the last shuffle.
+    """
+    steady, found = materialize_measured(steady, days=F.sum(F.datediff("until", "balance_date") + 1))
+    months = F.sequence(month_of("balance_date"), month_of("until"), F.expr("INTERVAL 1 MONTH"))
+    monthly = steady.withColumn("account_key", surrogate_key(["account_id"])).withColumn("month", F.explode(months))
+    arranged = monthly.repartitionByRange((found["days"] or 0) // _DAYS_PER_TASK + 1, "month", "account_id")
+    days = F.sequence(F.greatest("balance_date", "month"), F.least("until", F.last_day("month")))
+    in_order = arranged.sortWithinPartitions("month", "account_id", "balance_date")
+    return in_order.withColumn("balance_date", F.explode(days))
 
 
 def _period_note(table: StoredTable) -> Journal:

@@ -112,11 +112,18 @@ class StoredTable:
             self._publish(_SNAPSHOT, None, schema, [], [])
 
     def replace(
-        self, rows: DataFrame, batch_id: str | None = None, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        batch_id: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        arranged: bool = False,
     ) -> None:
-        """Replace the contents. ``check`` sees the written rows first, and by raising keeps the old contents."""
+        """Replace the contents. ``check`` sees the written rows first, and by raising keeps the old contents.
+
+        Rows that are already ``arranged`` in tasks by month are written without another shuffle.
+        """
         if not self.has_batch(batch_id):
-            own = self._write(rows)
+            own = self._write(rows, arranged)
             if check:
                 check(self._scan(own, rows.schema))
             self._publish(_SNAPSHOT, batch_id, rows.schema, own, [])
@@ -203,14 +210,16 @@ class StoredTable:
             own = self._write(rows if self.by_month else rows.hint("rebalance"))
             self._publish(_FOLD, None, last.schema, own, [part for part in last.parts if part not in folded])
 
-    def _write(self, rows: DataFrame) -> list[Part]:
+    def _write(self, rows: DataFrame, arranged: bool = False) -> list[Part]:
         folder, levels = f"{WRITE}={len(self._journal) + 1:010d}-{new_name()}", [CHANGE]
         if CHANGE not in rows.columns:
             folder, levels = f"{folder}/{CHANGE}={ADDED}", []
         if self.by_month:
-            # Otherwise every task would write a file for every month.
             levels.append(self.month_column)
-            rows = rows.withColumn(self.month_column, month_of(self.by_month)).hint("rebalance", self.month_column)
+            rows = rows.withColumn(self.month_column, month_of(self.by_month))
+            if not arranged:
+                # Otherwise every task would write a file for every month.
+                rows = rows.hint("rebalance", self.month_column)
             rows = rows.sortWithinPartitions(*levels, *self.keys)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
         folders = [folder]
