@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import month_of
 from ledgermart.mart.dimensions import MERCHANT_IDENTITY, TYPE_IDENTITY
-from ledgermart.mart.ledger import has_merchant, with_category, with_customer_version
+from ledgermart.mart.ledger import has_merchant, with_category, with_customer_version, with_owner_version
 from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.history import backdated, scd2
@@ -28,9 +31,8 @@ def transaction_facts(
     The keys of type and merchant are computed from the row itself, so those dimensions need no join and cannot repeat a
     fact. Descriptions are reduced to a type and a name before anything is shuffled.
     """
-    how = "left" if rules.keep_unresolved else "inner"
-    owned = lookup(described, accounts.select("account_id", "account_key", "customer_id"), ["account_id"], how)
-    return _facts_of(owned, customers, rules)
+    owners = accounts.select("account_id", "account_key", "customer_id")
+    return _facts_of(partial(with_owner_version, described, owners), customers, rules)
 
 
 def facts_by_owner(
@@ -50,13 +52,13 @@ def facts_by_owner(
     present = accounts.select("account_id", "account_key", F.col("customer_id").alias("current_customer_id"))
     tenures = materialize(lookup(tenures.drop("is_current"), present, ["account_id"]))
     owned = point_in_time_join(described, tenures, ["account_id"], F.col("transaction_timestamp"), how)
-    return _facts_of(owned.drop("valid_from", "valid_to"), customers, rules, "current_customer_id")
+    return _facts_of(partial(with_customer_version, owned), customers, rules, "current_customer_id")
 
 
-def _facts_of(owned: DataFrame, customers: DataFrame, rules: BusinessRules, *also: str) -> DataFrame:
+def _facts_of(place: Callable[..., DataFrame], customers: DataFrame, rules: BusinessRules, *also: str) -> DataFrame:
     how = "left" if rules.keep_unresolved else "inner"
     version = ["customer_key", F.col("valid_from").alias("customer_valid_from")]
-    return with_customer_version(owned, customers, version, how, rules.backdate_first_version).select(
+    return place(customers, version, how, rules.backdate_first_version).select(
         surrogate_key(["transaction_id"]).alias("transaction_key"),
         "customer_key",
         "account_key",

@@ -18,6 +18,9 @@ from ledgermart.runtime.scratch import materialize
 from ledgermart.runtime.sizes import broadcast_if_small
 from ledgermart.staging.transforms import UNKNOWN_MCC
 
+# Up to this average, pairing accounts with their owners' versions costs less than another shuffle of the ledger.
+_MOST_VERSIONS_PER_ACCOUNT = 16
+
 
 def daily_rates(staged_rates: DataFrame) -> DataFrame:
     """The rate in force for each currency and requested day: that of the latest load, then the highest."""
@@ -95,12 +98,43 @@ def with_customer_version(
     Versions begin when they were loaded, so a transaction can be older than all of them. With ``backdate`` it then
     takes the first.
     """
+    versions, at = _versions(customers, columns, backdate), F.col("transaction_timestamp")
+    return point_in_time_join(transactions, versions, ["customer_id"], at, how, "_from", "_to").drop("_from", "_to")
+
+
+def with_owner_version(
+    transactions: DataFrame,
+    owners: DataFrame,
+    customers: DataFrame,
+    columns: list[Column | str],
+    how: str,
+    backdate: bool,
+) -> DataFrame:
+    """Add the account's row of ``owners``, and ``columns`` of that owner as :func:`with_customer_version` does.
+
+    For an inner join, accounts are paired with their owners' versions first, so that the ledger is shuffled once rather
+    than twice. That is not done where customers with both many accounts and many versions would make too many pairs.
+    """
+    at = F.col("transaction_timestamp")
+    if how == "inner":
+        owners = materialize(owners)
+        if _pairs_are_few(owners, customers):
+            spans = lookup(owners, _versions(customers, columns, backdate), ["customer_id"], how)
+            placed = point_in_time_join(transactions, materialize(spans), ["account_id"], at, how, "_from", "_to")
+            return placed.drop("_from", "_to")
+    owned = lookup(transactions, owners, ["account_id"], how)
+    return with_customer_version(owned, customers, columns, how, backdate)
+
+
+def _versions(customers: DataFrame, columns: list[Column | str], backdate: bool) -> DataFrame:
     bounds = F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
     versions = customers.select("customer_id", *columns, *bounds)
-    if backdate:
-        versions = materialize(backdated(versions, ["customer_id"], "_from"))
-    at = F.col("transaction_timestamp")
-    return point_in_time_join(transactions, versions, ["customer_id"], at, how, "_from", "_to").drop("_from", "_to")
+    return materialize(backdated(versions, ["customer_id"], "_from")) if backdate else versions
+
+
+def _pairs_are_few(owners: DataFrame, customers: DataFrame) -> bool:
+    versions = lookup(owners, customers.groupBy("customer_id").count(), ["customer_id"], "inner")
+    return versions.agg(F.zeroifnull(F.avg("count"))).collect()[0][0] <= _MOST_VERSIONS_PER_ACCOUNT
 
 
 def describe_transactions(transactions: DataFrame, rates: DataFrame, rules: BusinessRules = STANDARD) -> DataFrame:

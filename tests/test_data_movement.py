@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pytest
+
 from ledgermart.mart.balances import daily_balances
 from ledgermart.warehouse import Warehouse
-from tests.support import at, bag, physical_plan, write_archive
+from tests.support import at, bag, physical_plan, settings, write_archive
 
 
 def exchanged(rows):
@@ -33,3 +35,31 @@ def test_an_accounts_days_are_neither_broadcast_nor_shuffled(spark, tmp_path):
     assert not [plan for plan in exchanged(balances) if re.search(r"explode\(sequence\((greatest\()?balance_", plan)]
     expected = {(30, 10): 1, (31, 11): 1, (1, 11): 1, (2, 12): 1, (3, 12): 1}
     assert bag(balances.selectExpr("day(balance_date)", "closing_balance")) == expected
+
+
+def ledger_shuffles(rows):
+    return sum(plan.startswith("Exchange") and "transaction_id#" in plan for plan in exchanged(rows))
+
+
+def bank_with_versions(spark, folder, versions):
+    """An account that passes from c1 to c2 on the 3rd. Both change their name on each of the month's first days."""
+    days = {day: at(f"2024-01-{day:02d}") for day in range(1, 31)}
+    customers = [
+        {"id": name, "first_name": f"n{day}", "_ingested_at": days[day]}
+        for name in ("c1", "c2")
+        for day in range(1, versions + 1)
+    ]
+    accounts = [{"id": "a", "customer_id": name, "_ingested_at": days[day]} for name, day in (("c1", 2), ("c2", 3))]
+    ledger = [{"transaction_id": f"t{day}", "account_id": "a", "transaction_date": str(days[day])} for day in (1, 3, 4)]
+    return Warehouse(
+        spark, write_archive(folder, raw_customers=customers, raw_accounts=accounts, raw_transactions=ledger)
+    )
+
+
+@pytest.mark.parametrize(("versions", "shuffles"), [(4, 1), (30, 2)])
+def test_facts_shuffle_the_ledger_once_unless_owners_have_many_versions(spark, tmp_path, versions, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        facts = bank_with_versions(spark, tmp_path, versions)["fact_transactions"]
+        assert ledger_shuffles(facts) == shuffles
+    found = bag(facts.selectExpr("transaction_id", "customer_id", "day(customer_valid_from)"))
+    assert found == {("t1", "c2", 1): 1, ("t3", "c2", 3): 1, ("t4", "c2", 4): 1}
