@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +12,6 @@ from ledgermart.mart.rules import STANDARD, BusinessRules
 from ledgermart.operators.columns import surrogate_key
 from ledgermart.operators.history import backdated, scd2
 from ledgermart.operators.matching import complete, lookup
-from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.runtime.scratch import materialize
 from ledgermart.staging.transforms import account_images
 
@@ -31,8 +27,7 @@ def transaction_facts(
     The keys of type and merchant are computed from the row itself, so those dimensions need no join and cannot repeat a
     fact. Descriptions are reduced to a type and a name before anything is shuffled.
     """
-    owners = accounts.select("account_id", "account_key", "customer_id")
-    return _facts_of(partial(with_owner_version, described, owners), customers, rules)
+    return _facts_of(described, accounts.select("account_id", "account_key", "customer_id"), customers, rules)
 
 
 def facts_by_owner(
@@ -46,19 +41,19 @@ def facts_by_owner(
 
     An owner's time begins with the load that names them, and the first owner's reaches back without end.
     """
-    how = "left" if rules.keep_unresolved else "inner"
     log = materialize(account_images(raw_accounts).select("account_id", "customer_id", "_ingested_at"))
     tenures = backdated(materialize(scd2(log, ["account_id"], "_ingested_at", ["customer_id"])), ["account_id"])
     present = accounts.select("account_id", "account_key", F.col("customer_id").alias("current_customer_id"))
     tenures = materialize(lookup(tenures.drop("is_current"), present, ["account_id"]))
-    owned = point_in_time_join(described, tenures, ["account_id"], F.col("transaction_timestamp"), how)
-    return _facts_of(partial(with_customer_version, owned), customers, rules, "current_customer_id")
+    return _facts_of(described, tenures, customers, rules, "current_customer_id")
 
 
-def _facts_of(place: Callable[..., DataFrame], customers: DataFrame, rules: BusinessRules, *also: str) -> DataFrame:
+def _facts_of(
+    described: DataFrame, owners: DataFrame, customers: DataFrame, rules: BusinessRules, *also: str
+) -> DataFrame:
     how = "left" if rules.keep_unresolved else "inner"
     version = ["customer_key", F.col("valid_from").alias("customer_valid_from")]
-    return place(customers, version, how, rules.backdate_first_version).select(
+    return with_owner_version(described, owners, customers, version, how, rules.backdate_first_version).select(
         surrogate_key(["transaction_id"]).alias("transaction_key"),
         "customer_key",
         "account_key",

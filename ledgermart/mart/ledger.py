@@ -112,18 +112,27 @@ def with_owner_version(
 ) -> DataFrame:
     """Add the account's row of ``owners``, and ``columns`` of that owner as :func:`with_customer_version` does.
 
+    If ``owners`` has ``valid_from`` and ``valid_to``, the row is the one in force at the transaction's time.
+
     For an inner join, accounts are paired with their owners' versions first, so that the ledger is shuffled once rather
     than twice. That is not done where customers with both many accounts and many versions would make too many pairs.
     """
-    at = F.col("transaction_timestamp")
+    at, is_history = F.col("transaction_timestamp"), "valid_from" in owners.columns
+    owners = owners.withColumnsRenamed({"valid_from": "_since", "valid_to": "_until"})
     if how == "inner":
         owners = materialize(owners)
         if _pairs_are_few(owners, customers):
             spans = lookup(owners, _versions(customers, columns, backdate), ["customer_id"], how)
+            if is_history:
+                overlaps = spans.withColumns({"_from": F.greatest("_from", "_since"), "_to": F.least("_to", "_until")})
+                spans = overlaps.where(F.coalesce(F.col("_from") < F.col("_to"), F.lit(True))).drop("_since", "_until")
             placed = point_in_time_join(transactions, materialize(spans), ["account_id"], at, how, "_from", "_to")
             return placed.drop("_from", "_to")
-    owned = lookup(transactions, owners, ["account_id"], how)
-    return with_customer_version(owned, customers, columns, how, backdate)
+    if is_history:
+        owned = point_in_time_join(transactions, owners, ["account_id"], at, how, "_since", "_until")
+    else:
+        owned = lookup(transactions, owners, ["account_id"], how)
+    return with_customer_version(owned.drop("_since", "_until"), customers, columns, how, backdate)
 
 
 def _versions(customers: DataFrame, columns: list[Column | str], backdate: bool) -> DataFrame:

@@ -63,3 +63,12 @@ def test_facts_shuffle_the_ledger_once_unless_owners_have_many_versions(spark, t
         assert ledger_shuffles(facts) == shuffles
     found = bag(facts.selectExpr("transaction_id", "customer_id", "day(customer_valid_from)"))
     assert found == {("t1", "c2", 1): 1, ("t3", "c2", 3): 1, ("t4", "c2", 4): 1}
+
+
+@pytest.mark.parametrize(("versions", "shuffles"), [(4, 1), (30, 2)])
+def test_facts_by_owner_shuffle_the_ledger_once_unless_owners_have_many_versions(spark, tmp_path, versions, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        facts = bank_with_versions(spark, tmp_path, versions)["facts_by_owner_at_the_time"]
+        assert ledger_shuffles(facts) == shuffles
+    found = bag(facts.selectExpr("transaction_id", "customer_id", "day(customer_valid_from)", "current_customer_id"))
+    assert found == {("t1", "c1", 1, "c2"): 1, ("t3", "c2", 3, "c2"): 1, ("t4", "c2", 4, "c2"): 1}
