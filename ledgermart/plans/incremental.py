@@ -185,8 +185,10 @@ def _update_types_and_merchants(warehouse: Warehouse, batch: Batch, batch_id: st
 
 
 def _load_events(warehouse: Warehouse, batch: Batch, batch_id: str) -> None:
-    parsed = materialize(events.parse_messages(batch["raw_app_events"]))
+    parsed = events.parse_messages(batch["raw_app_events"])
     staged, unique, unidentified = map(warehouse.table, EVENTS.tables)
+    if unique.exists() or unidentified.exists():
+        parsed = materialize(parsed)
     writes = [partial(staged.append, parsed.select(events.EVENT_COLUMNS), batch_id)]
     if unique.exists():
         firsts = events.first_deliveries(parsed)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermart.operators.matching import matching, not_matching
 from ledgermart.operators.ranking import first_per_key
 from ledgermart.plans.incremental import load_batch
+from ledgermart.runtime.scratch import materialize_measured
 from ledgermart.sources.schemas import APP_EVENTS, TRANSACTIONS
 from ledgermart.sources.upserts import within_range
 from ledgermart.streaming.runner import start
@@ -45,8 +46,19 @@ def start_archiving(
 
 
 def _with_new_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The first to have landed of the rows of each transaction id that the raw ledger lacks."""
+    """The first to have landed of the rows of each transaction id that the raw ledger lacks.
+
+    Known and repeated ids are found from the ids alone, so whole rows are shuffled only if there are many of those.
+    """
     warehouse.raw.create([TRANSACTIONS.table])
     key = ["transaction_id"]
-    known = matching(within_range(warehouse[TRANSACTIONS.table].select(key), rows, *key), rows, key)
-    return not_matching(first_per_key(rows, key, ["_ingested_at", *rows.columns]), known, key, unique=True)
+    stored = within_range(warehouse[TRANSACTIONS.table].select(key), rows, *key).withColumn("known", F.lit(True))
+    mentions = stored.union(rows.select(*key, F.lit(False))).groupBy(key)
+    ids = mentions.agg(F.max("known").alias("known"), F.count_if(~F.col("known")).alias("offers"))
+    is_doubtful = F.col("offers") > F.when(F.col("known"), 0).otherwise(1)
+    doubtful, found = materialize_measured(ids.where(is_doubtful), repeated=F.count_if(~F.col("known")))
+    new = not_matching(rows, doubtful, key, unique=True) if found["rows"] else rows
+    if not found["repeated"]:
+        return new
+    repeats = matching(rows, doubtful.where(~F.col("known")), key, unique=True)
+    return new.union(first_per_key(repeats, key, ["_ingested_at", *rows.columns]))

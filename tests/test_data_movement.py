@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from ledgermart.mart.balances import daily_balances
+from ledgermart.streaming.facts import _with_new_ids
 from ledgermart.warehouse import Warehouse
 from tests.support import at, bag, physical_plan, settings, write_archive
 
@@ -72,3 +73,16 @@ def test_facts_by_owner_shuffle_the_ledger_once_unless_owners_have_many_versions
         assert ledger_shuffles(facts) == shuffles
     found = bag(facts.selectExpr("transaction_id", "customer_id", "day(customer_valid_from)", "current_customer_id"))
     assert found == {("t1", "c1", 1, "c2"): 1, ("t3", "c2", 3, "c2"): 1, ("t4", "c2", 4, "c2"): 1}
+
+
+def test_streamed_transactions_are_shuffled_only_if_some_are_known_or_repeated(spark, tmp_path, as_if_huge):
+    def holding(name, *rows):
+        ledger = [{"transaction_id": key, "amount": amount} for key, amount in rows]
+        return Warehouse.for_writing(spark, write_archive(tmp_path / name, raw_transactions=ledger))
+
+    warehouse = holding("stored", ("t2", 0), ("t2", 0))
+    new = _with_new_ids(warehouse, holding("new", ("t1", 1), ("t3", 3))["raw_transactions"])
+    assert not exchanged(new) and new.count() == 2
+    mixed = holding("mixed", ("t1", 1), ("t2", 2), ("t3", 4), ("t3", 3), (None, 6), (None, 5))
+    kept = _with_new_ids(warehouse, mixed["raw_transactions"])
+    assert bag(kept, "transaction_id", "amount") == {("t1", 1): 1, ("t3", 3): 1, (None, 5): 1}
