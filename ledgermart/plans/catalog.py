@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,23 +36,29 @@ def publish(warehouse: Warehouse, prefix: str = "") -> list[str]:
 def column_profile(spark: SparkSession, prefix: str = "") -> DataFrame:
     """What SQL users find under the published names: the rows, nulls and distinct values of every column.
 
-    Each table is scanned once, and its values are counted before they are shuffled.
+    Values are counted before they are shuffled. They keep their own type, since writing every number and time as text
+    would cost more than counting it.
     """
-    cells, listed = [], []
+    cells, listed = defaultdict(list), []
     for name in CORE_TABLES:
-        rows = spark.table(f"`{prefix}{layer_of(name)}`.{name}").drop(FACT_PARTITION)
-        values = (F.left(column, F.lit(0)) if column == _NOT_COMPARABLE else F.col(column) for column in rows.columns)
-        spread = rows.select(F.posexplode(F.array(*(value.cast("string") for value in values))).alias("at", "value"))
-        cells.append(spread.select(F.col("at") + len(listed), "value", F.lit(1)))
-        listed += [f"{layer_of(name)} {name} {column}" for column in rows.columns]
-    # The columns of an empty table get their lines too.
-    cells.append(spark.range(len(listed), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0)))
+        rows, by_type = spark.table(f"`{prefix}{layer_of(name)}`.{name}").drop(FACT_PARTITION), defaultdict(list)
+        for column, kind in rows.dtypes:
+            value = F.left(column, F.lit(0)) if column == _NOT_COMPARABLE else F.col(column)
+            by_type[kind] += [F.lit(len(listed)), value]
+            listed.append(f"{layer_of(name)} {name} {column}")
+        for kind, numbered in by_type.items():
+            cells[kind].append(rows.select(F.stack(F.lit(len(numbered) // 2), *numbered).alias("at", "value")))
+
+    def counted(alike: list[DataFrame]) -> DataFrame:
+        per_value = reduce(DataFrame.union, alike).groupBy("at", "value").count()
+        return per_value.select("at", F.col("value").isNull().alias("is_null"), "count")
 
-    per_value = reduce(DataFrame.union, cells).toDF("at", "value", "rows").groupBy("at", "value")
-    counts = per_value.agg(F.sum("rows").alias("rows")).groupBy("at").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+    # The columns of an empty table get their lines too.
+    every_column = spark.range(len(listed), numPartitions=1).select(F.col("id").cast("int"), F.lit(True), F.lit(0))
+    counts = reduce(DataFrame.union, [*map(counted, cells.values()), every_column]).groupBy("at").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
     )
     names = F.split(F.get(F.split(F.lit(",".join(listed)), ","), "at"), " ")
     return counts.select(

@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 
 from ledgermart.mart.balances import daily_balances
+from ledgermart.plans import catalog
 from ledgermart.streaming.facts import _with_new_ids
-from ledgermart.warehouse import Warehouse
+from ledgermart.warehouse import CORE_TABLES, Warehouse
 from tests.support import at, bag, physical_plan, settings, write_archive
 
 
@@ -86,3 +87,11 @@ def test_streamed_transactions_are_shuffled_only_if_some_are_known_or_repeated(s
     mixed = holding("mixed", ("t1", 1), ("t2", 2), ("t3", 4), ("t3", 3), (None, 6), (None, 5))
     kept = _with_new_ids(warehouse, mixed["raw_transactions"])
     assert bag(kept, "transaction_id", "amount") == {("t1", 1): 1, ("t3", 3): 1, (None, 5): 1}
+
+
+def test_the_column_profile_counts_numbers_and_times_without_writing_them_as_text(spark, monkeypatch):
+    rows = spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS rest", "timestamp_micros(id % 2) AS time")
+    monkeypatch.setattr(spark, "table", lambda name: rows)
+    profile = catalog.column_profile(spark).drop("layer", "table_name")
+    assert " as string)" not in physical_plan(profile)
+    assert bag(profile) == dict.fromkeys([("id", 6, 0, 6), ("rest", 6, 2, 2), ("time", 6, 0, 2)], len(CORE_TABLES))
