@@ -15,7 +15,7 @@ from ledgermart.operators.matching import complete, lookup
 from ledgermart.operators.ranking import latest_per_key
 from ledgermart.operators.temporal import point_in_time_join
 from ledgermart.runtime.scratch import materialize
-from ledgermart.runtime.sizes import broadcast_if_small
+from ledgermart.runtime.sizes import broadcast_if_small, would_be_broadcast
 from ledgermart.staging.transforms import UNKNOWN_MCC
 
 # Up to this average, pairing accounts with their owners' versions costs less than another shuffle of the ledger.
@@ -115,11 +115,12 @@ def with_owner_version(
     If ``owners`` has ``valid_from`` and ``valid_to``, the row is the one in force at the transaction's time.
 
     For an inner join, accounts are paired with their owners' versions first, so that the ledger is shuffled once rather
-    than twice. That is not done where customers with both many accounts and many versions would make too many pairs.
+    than twice. That is not done where one of the two tables is broadcast anyway, or where customers with both many
+    accounts and many versions would make too many pairs.
     """
     at, is_history = F.col("transaction_timestamp"), "valid_from" in owners.columns
     owners = owners.withColumnsRenamed({"valid_from": "_since", "valid_to": "_until"})
-    if how == "inner":
+    if how == "inner" and not any(map(would_be_broadcast, [owners, _versions(customers, columns, backdate=False)])):
         owners = materialize(owners)
         if _pairs_are_few(owners, customers):
             spans = lookup(owners, _versions(customers, columns, backdate), ["customer_id"], how)

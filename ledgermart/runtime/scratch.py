@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 
 from ledgermart.runtime.files import Folder, TemporaryFolder
 
+# Writer options for whole feeds and tables: few bytes on disk, in row groups small enough for tasks to share a file.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(8 << 20),
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -63,11 +70,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, into: SparkSession | None = None, **writer_options: str) -> DataFrame:
     """Compute the rows once and return a scan of the written result, in their own session or in ``into``."""
     spark = into or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**writer_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,6 +22,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast") if source_bytes(table) < limit else table
 
 
+def would_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark takes a table to be small enough to broadcast unasked."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

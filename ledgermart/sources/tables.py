@@ -22,6 +22,7 @@ from ledgermart.functions.dates import month_of
 from ledgermart.operators.matching import join_null_safe
 from ledgermart.runtime.files import Folder, new_name
 from ledgermart.runtime.journal import Journal
+from ledgermart.runtime.scratch import COMPACT_PARQUET
 from ledgermart.sources.parts import ADDED, CHANGE, REMOVED, REPLACED, WRITE, Part, Reading, due_for_folding
 from ledgermart.sources.schemas import require_schema
 
@@ -221,7 +222,7 @@ class StoredTable:
                 # Otherwise every task would write a file for every month.
                 rows = rows.hint("rebalance", self.month_column)
             rows = rows.sortWithinPartitions(*levels, *self.keys)
-        rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+        rows.write.options(**COMPACT_PARQUET).partitionBy(*levels).parquet(f"{self.path}/{folder}")
         folders = [folder]
         for _ in levels:
             folders = [f"{top}/{name}" for top in folders for name in _subfolders(self.spark, f"{self.path}/{top}")]

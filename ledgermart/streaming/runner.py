@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermart.runtime.files import Folder
-from ledgermart.runtime.scratch import materialize, scratch_scope
+from ledgermart.runtime.scratch import COMPACT_PARQUET, materialize, scratch_scope
 from ledgermart.session import configure
 from ledgermart.sources.schemas import Feed
 from ledgermart.warehouse import Warehouse
@@ -44,7 +44,7 @@ def start(
         incarnation = json.loads(Folder(spark, progress).read_text("metadata"))["id"]
         with scratch_scope(spark):
             # Written once, the batch can be read several times and has a size by which Spark chooses its joins.
-            apply_batch(materialize(rows, into=spark), f"{incarnation}-{number}")
+            apply_batch(materialize(rows, into=spark, **COMPACT_PARQUET), f"{incarnation}-{number}")
 
     writer = stream.writeStream.option("checkpointLocation", progress).foreachBatch(on_batch)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

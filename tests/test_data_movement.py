@@ -9,6 +9,7 @@ import pytest
 
 from ledgermart.mart.balances import daily_balances
 from ledgermart.plans import catalog
+from ledgermart.sources.tables import StoredTable
 from ledgermart.streaming.facts import _with_new_ids
 from ledgermart.warehouse import CORE_TABLES, Warehouse
 from tests.support import at, bag, physical_plan, settings, write_archive
@@ -95,3 +96,11 @@ def test_the_column_profile_counts_numbers_and_times_without_writing_them_as_tex
     profile = catalog.column_profile(spark).drop("layer", "table_name")
     assert " as string)" not in physical_plan(profile)
     assert bag(profile) == dict.fromkeys([("id", 6, 0, 6), ("rest", 6, 2, 2), ("time", 6, 0, 2)], len(CORE_TABLES))
+
+
+def test_a_stored_table_is_much_smaller_than_plain_parquet(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=1).selectExpr("concat('tx', 1000000000 + id) AS transaction_id")
+    rows.write.parquet(f"{tmp_path}/plain")
+    StoredTable(spark, f"{tmp_path}/stored").replace(rows)
+    plain, stored = (next((tmp_path / name).rglob("*.parquet")).stat().st_size for name in ("plain", "stored"))
+    assert stored < 0.6 * plain
