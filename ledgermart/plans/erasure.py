@@ -46,8 +46,10 @@ def erase_customers(warehouse: Warehouse, customer_ids: DataFrame | Iterable[str
     with scratch_scope(spark):
         ids = materialize(customer_ids.toDF("customer_id").dropna().distinct())
         catch_up(warehouse)
-        rewritten = _erase_from_alerts(warehouse, ids) + _erase_from_landed_rows(warehouse, ids)
-        rewritten += _follow_raw_layer(warehouse, ids)
+        others, anonymous = _remaining_messages(warehouse["raw_app_events"], ids)
+        rewritten = _erase_from_alerts(warehouse, ids)
+        rewritten += _erase_from_landed_rows(warehouse, ids, others.union(anonymous))
+        rewritten += _follow_raw_layer(warehouse, ids, anonymous)
 
     left = []
     for table in rewritten:
@@ -66,7 +68,14 @@ def _blanked(rows: DataFrame, ids: DataFrame, owner: str, columns: Iterable[str]
 
 
 def _without_their_messages(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """An id in quotes is found by an equality join on the stretches between a message's quotes."""
+    return DataFrame.union(*_remaining_messages(rows, ids))
+
+
+def _remaining_messages(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages of other customers, and those without a customer that do not mention one of ``ids``.
+
+    An id in quotes is found by an equality join on the stretches between a message's quotes.
+    """
     parsed = materialize(parse_messages(rows).select(*rows.columns, "customer_id"))
     unowned, payload = parsed.where(F.col("customer_id").isNull()), F.col("event_payload")
     between_quotes = F.explode(F.array_distinct(F.split(payload, '"')))
@@ -77,7 +86,7 @@ def _without_their_messages(rows: DataFrame, ids: DataFrame) -> DataFrame:
     suspects = suspects.select("digest", F.col("customer_id").alias("mentioned"))
     anonymous = lookup(unowned.withColumn("digest", F.sha2(payload, 256)), suspects, ["digest"], "left_anti", mentions)
     others = not_matching(complete(parsed, "customer_id"), ids, ["customer_id"], unique=True)
-    return others.select(rows.columns).union(anonymous.select(rows.columns))
+    return others.select(rows.columns), anonymous.select(rows.columns)
 
 
 def _erase_from_alerts(warehouse: Warehouse, ids: DataFrame) -> list[StoredTable]:
@@ -99,8 +108,8 @@ def _erase_from_alerts(warehouse: Warehouse, ids: DataFrame) -> list[StoredTable
     )
 
 
-def _erase_from_landed_rows(warehouse: Warehouse, ids: DataFrame) -> list[StoredTable]:
-    """Clear the raw tables and every quarantine that keeps rows as they landed."""
+def _erase_from_landed_rows(warehouse: Warehouse, ids: DataFrame, messages: DataFrame) -> list[StoredTable]:
+    """Clear the raw tables, leaving only these ``messages``, and every quarantine that keeps rows as they landed."""
     erasers = {
         "raw_customers": partial(_blanked, ids=ids, owner="id", columns=_CUSTOMER_DETAILS),
         "raw_accounts": partial(_blanked, ids=ids, owner="customer_id", columns=["account_number"]),
@@ -110,7 +119,9 @@ def _erase_from_landed_rows(warehouse: Warehouse, ids: DataFrame) -> list[Stored
     tables = dict.fromkeys(set_aside, erasers["raw_app_events"])
     for name, erase in erasers.items():
         gated = (warehouse.store(layer, name) for layer in ("accepted", "held"))
-        tables |= dict.fromkeys([warehouse.table(name), *gated], erase)
+        raw = [] if name == "raw_app_events" else [warehouse.table(name)]
+        tables |= dict.fromkeys([*raw, *gated], erase)
+    tables[warehouse.table("raw_app_events")] = lambda _: messages
     return _rewrite(warehouse, tables)
 
 
@@ -122,8 +133,11 @@ def _rewrite(warehouse: Warehouse, erasers: dict[StoredTable, Callable[[DataFram
     return run_together(warehouse.spark, [partial(rewrite, table) for table in erasers if table.exists()])
 
 
-def _follow_raw_layer(warehouse: Warehouse, ids: DataFrame) -> list[StoredTable]:
-    """Stage the three feeds again and revise these customers' versions and facts. The ledger is not rewritten."""
+def _follow_raw_layer(warehouse: Warehouse, ids: DataFrame, anonymous: DataFrame) -> list[StoredTable]:
+    """Stage the three feeds again and revise these customers' versions and facts. The ledger is not rewritten.
+
+    Other customers' staged events stay as they are, so only the remaining ``anonymous`` messages are parsed again.
+    """
     batch_id, restaged = f"erasure-{uuid4().hex}", list(filter(warehouse.has_stored, _RESTAGED))
 
     def revise_star() -> None:
@@ -131,7 +145,14 @@ def _follow_raw_layer(warehouse: Warehouse, ids: DataFrame) -> list[StoredTable]
         update_facts(warehouse, batch_id)
         warehouse.table("dim_customer").compact()
 
-    run_together(warehouse.spark, [revise_star, *(partial(warehouse.refresh, name) for name in restaged)])
+    def restage(name: str) -> None:
+        if name == "stg_app_events":
+            others = not_matching(complete(warehouse[name], "customer_id"), ids, ["customer_id"], unique=True)
+            warehouse.table(name).replace(others.unionByName(warehouse.using(raw_app_events=anonymous).derive(name)))
+        else:
+            warehouse.refresh(name)
+
+    run_together(warehouse.spark, [revise_star, *(partial(restage, name) for name in restaged)])
     rewritten = list(map(warehouse.table, [*restaged, "dim_customer"]))
     if (lossless := warehouse.lossless()).has_stored("dim_customer"):
         refresh_mart(lossless)

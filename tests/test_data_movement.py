@@ -8,11 +8,13 @@ from datetime import date
 import pytest
 
 from ledgermart.mart.balances import daily_balances
-from ledgermart.plans import catalog
+from ledgermart.plans import catalog, erasure
+from ledgermart.plans.incremental import catch_up
 from ledgermart.sources.tables import StoredTable
+from ledgermart.staging import events
 from ledgermart.streaming.facts import _with_new_ids
 from ledgermart.warehouse import CORE_TABLES, Warehouse
-from tests.support import at, bag, physical_plan, settings, write_archive
+from tests.support import at, bag, message, physical_plan, settings, write_archive
 
 
 def exchanged(rows):
@@ -104,3 +106,21 @@ def test_a_stored_table_is_much_smaller_than_plain_parquet(spark, tmp_path):
     StoredTable(spark, f"{tmp_path}/stored").replace(rows)
     plain, stored = (next((tmp_path / name).rglob("*.parquet")).stat().st_size for name in ("plain", "stored"))
     assert stored < 0.6 * plain
+
+
+def test_an_erasure_parses_other_customers_messages_only_once(spark, tmp_path, monkeypatch):
+    # The two broken messages are made up for the test.
+    messages = [{"event_payload": '{"c1"'}, {"event_payload": '{"c2"'}]
+    messages += [message(f"e{number}", "user_login", "2024-01-01 00:00:00", f"c{number}") for number in range(4)]
+    warehouse = Warehouse.for_writing(spark, write_archive(tmp_path, raw_app_events=messages))
+    catch_up(warehouse)
+    parsed, flatten = [], events.flatten_json
+
+    def counting(rows, *arguments):
+        parsed.append(rows.count())
+        return flatten(rows, *arguments)
+
+    monkeypatch.setattr(events, "flatten_json", counting)
+    erasure.erase_customers(warehouse, "c1")
+    assert sum(parsed) == len(messages) + 1
+    assert bag(warehouse["stg_app_events"], "customer_id") == {("c0",): 1, ("c2",): 1, ("c3",): 1, (None,): 1}
