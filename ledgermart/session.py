@@ -25,6 +25,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Spark sizes tasks by compressed bytes, and a ledger row is about ten times as large in memory.
+DEFAULT_SETTINGS = {
+    # A batch lies in a short stretch of a table, which larger splits would leave to one or two cores.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -40,8 +46,9 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. Every job does this to the session it is given."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings, and the defaults for what is unset. Every job does this to its session."""
+    unset = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

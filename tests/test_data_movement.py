@@ -10,6 +10,7 @@ import pytest
 from ledgermart.mart.balances import daily_balances
 from ledgermart.plans import catalog, erasure
 from ledgermart.plans.incremental import catch_up
+from ledgermart.session import configure
 from ledgermart.sources.tables import StoredTable
 from ledgermart.staging import events
 from ledgermart.streaming.facts import _with_new_ids
@@ -124,3 +125,17 @@ def test_an_erasure_parses_other_customers_messages_only_once(spark, tmp_path, m
     erasure.erase_customers(warehouse, "c1")
     assert sum(parsed) == len(messages) + 1
     assert bag(warehouse["stg_app_events"], "customer_id") == {("c0",): 1, ("c2",): 1, ("c3",): 1, (None,): 1}
+
+
+def test_a_short_stretch_of_a_table_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    configure(session).range(0, 1600, 1, 16).write.parquet(f"{tmp_path}/rows")
+    stretch = session.read.parquet(f"{tmp_path}/rows").where("id < 800")
+    assert len(bag(stretch.selectExpr("spark_partition_id()"))) > 1
+
+
+def test_a_task_size_that_the_caller_chose_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert configure(session).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
