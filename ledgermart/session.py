@@ -29,6 +29,10 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # A batch lies in a short stretch of a table, which larger splits would leave to one or two cores.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # These bound what one task sorts for a join or a write, also where one account has much of the ledger.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 STARTUP_SETTINGS = {

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from ledgermart.mart.balances import daily_balances
+from ledgermart.operators.matching import lookup
 from ledgermart.plans import catalog, erasure
 from ledgermart.plans.incremental import catch_up
 from ledgermart.session import configure
@@ -139,3 +140,13 @@ def test_a_task_size_that_the_caller_chose_is_kept(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     assert configure(session).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_a_hot_key_is_split_long_before_it_fills_a_tasks_memory(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 800_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha2(string(id), 512) AS text")
+    table = session.range(1000).selectExpr("id AS key", "id")
+    greatest = lookup(rows, table, ["key"]).selectExpr("max(text)", "max(id)")
+    greatest.collect()
+    assert "skew=true" in physical_plan(greatest)
