@@ -134,7 +134,8 @@ def _day_by_day(steady: DataFrame) -> DataFrame:
     steady, found = materialize_measured(steady, days=F.sum(F.datediff("until", "balance_date") + 1))
     months = F.sequence(month_of("balance_date"), month_of("until"), F.expr("INTERVAL 1 MONTH"))
     monthly = steady.withColumn("account_key", surrogate_key(["account_id"])).withColumn("month", F.explode(months))
-    arranged = monthly.repartitionByRange((found["days"] or 0) // _DAYS_PER_TASK + 1, "month", "account_id")
+    tasks = max((found["days"] or 0) // _DAYS_PER_TASK + 1, steady.sparkSession.sparkContext.defaultParallelism)
+    arranged = monthly.repartitionByRange(tasks, "month", "account_id")
     days = F.sequence(F.greatest("balance_date", "month"), F.least("until", F.last_day("month")))
     in_order = arranged.sortWithinPartitions("month", "account_id", "balance_date")
     return in_order.withColumn("balance_date", F.explode(days))
