@@ -17,8 +17,11 @@ from pyspark.sql.types import DecimalType, StructType
 
 from ledgermart.operators.payloads import flatten_json
 from ledgermart.sources.schemas import APP_EVENTS
+from ledgermart.sources.splitting import split_between_records
 
 _LAST_DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
+# Splitting a CSV file costs further passes over it, which do not pay for one of only a few blocks.
+_MOST_BLOCKS_UNSPLIT = 4
 
 
 class UnreadableDelivery(ValueError):
@@ -32,7 +35,7 @@ class UnreadableDelivery(ValueError):
         self.fault = fault
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every ``line`` up to a line feed, with its ``file`` and a ``position`` that orders the lines of a file."""
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -44,8 +47,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter
 
     Each file's records end as its header does, in LF or CRLF. The files are checked first, and raise
     :class:`UnreadableDelivery` for a wrong header, a record that does not fit, or a decimal that is not plainly written
-    or has more digits than its column. Fields may hold line breaks, so Spark cannot split a file: a large delivery
-    should come as many files.
+    or has more digits than its column. Fields may hold line breaks, so Spark parses each file in one task. A large file
+    is therefore first cut between records into pieces, which are kept as intermediate results in the shared folder.
     """
     files = _files_by_line_end(spark, path, schema.names, delimiter)
     parts = [_read_as_text(spark, paths, schema.names, delimiter, line_end) for line_end, paths in files.items()]
@@ -72,19 +75,28 @@ def _unless_decimal(name: str, kind: DecimalType) -> Column:
 
 
 def _files_by_line_end(spark: SparkSession, path: str, names: list[str], delimiter: str) -> dict[str, list[str]]:
-    """Check each file's header, and that it does not end inside quotes, where the parser would swallow records."""
+    """Check each file's header, and that it does not end inside quotes, where the parser would swallow records.
+
+    Returns the paths to parse: the small files themselves, and the pieces of the large ones.
+    """
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    longest_header = len(delimiter.join(f'"{name}"' for name in names)) + len("\ufeff\r")
+    quoted_header = delimiter.join(f'"{name}"' for name in names)
+    longest_header = len(quoted_header) + len("\ufeff\r")
     header = F.left(F.min_by("line", "position"), F.lit(longest_header + 1))
-    files = defaultdict(list)
+    blocks = F.size(F.collect_set("position.file_block_start"))
+    summaries = read_lines(spark, path).groupBy("file").agg(header, F.sum(quotes), blocks)
+    files, large = defaultdict(list), defaultdict(list)
     # One short row per file.
-    for file, first_line, quote_count in read_lines(spark, path).groupBy("file").agg(header, F.sum(quotes)).collect():
+    for file, first_line, quote_count, block_count in summaries.collect():
         titles = first_line.removeprefix("\ufeff").removesuffix("\r")
         if "\r" in titles or next(csv.reader([titles], delimiter=delimiter), None) != names:
             raise UnreadableDelivery("header", f"{file} does not begin with the columns {', '.join(names)}")
         if quote_count % 2:
             raise UnreadableDelivery("record", f"{file} has a quote that is never closed")
-        files["\r\n" if first_line.endswith("\r") else "\n"].append(_as_path(file))
+        line_end = "\r\n" if first_line.endswith("\r") else "\n"
+        (large if block_count > _MOST_BLOCKS_UNSPLIT else files)[line_end].append(_as_path(file))
+    for line_end, paths in large.items():
+        files[line_end].append(split_between_records(read_lines(spark, paths), quoted_header, delimiter, line_end))
     return files
 
 
